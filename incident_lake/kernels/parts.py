@@ -1,0 +1,63 @@
+"""Subtrees as table rows: each row lists one subtree's nodes level by level in parallel arrays."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from incident_lake.kernels.blocks import Block, Trees, list_array
+from incident_lake.kernels.subtrees import SubtreeGrower
+from incident_lake.settings import ForestSettings
+
+NODE_FIELDS = {
+    "path": pa.int64(), "feature": pa.int32(), "threshold": pa.float64(), "negatives": pa.int64(), "positives": pa.int64()
+}
+SCHEMA = pa.schema(
+    {"tree_no": pa.int32(), "root": pa.int64(), "in_crown": pa.bool_()}
+    | {name: pa.list_(kind) for name, kind in NODE_FIELDS.items()}
+    | {"gains": pa.map_(pa.int32(), pa.float64())}
+)
+SCORES = pa.schema(dict.fromkeys(("row_id", "shares", "votes", "trees"), pa.int64()))
+# Leaf shares are added up as whole multiples of 1 / SHARE_UNIT, so their sum does not depend on the order.
+SHARE_UNIT = 1 << 50
+# Small trees are grown several at a time, until they have about this many rows together.
+_ROWS_AT_ONCE = 100_000
+
+
+def _pack(nodes: dict[str, np.ndarray], root: int, width: int) -> pa.RecordBatch:
+    numbers, sizes = np.unique(nodes["tree_no"], return_counts=True)
+    trees = Trees.in_level_order(sizes, nodes["feature"], nodes["threshold"])
+    impurity = 2 * nodes["negatives"] * nodes["positives"] / (nodes["negatives"] + nodes["positives"])
+    splits = np.flatnonzero(trees.feature >= 0)
+    decrease = (impurity[splits] - impurity[trees.children[splits]].sum(axis=1)).clip(0)
+    cell = np.repeat(np.arange(len(sizes)), sizes)[splits] * width + trees.feature[splits]
+    gains = np.bincount(cell, decrease, len(sizes) * width).reshape(-1, width)
+    by_feature = [list(zip(np.flatnonzero(row).tolist(), row[row > 0].tolist())) for row in gains]
+    arrays = [list_array(sizes, nodes[name]) for name in NODE_FIELDS]
+    return pa.record_batch([numbers.astype(np.int32), [root] * len(sizes), [False] * len(sizes), *arrays, by_feature], SCHEMA)
+
+
+def grow(rows: pa.Table, width: int, trees: np.ndarray, root: int, settings: ForestSettings) -> Iterator[pa.RecordBatch]:
+    """The subtree at path ``root`` of each of the trees, grown on the rows that reach that node."""
+    block = Block.of(rows["features"], width)
+    grower = SubtreeGrower(block, rows["label"].to_numpy(), rows["row_id"].to_numpy(), settings)
+    step = max(_ROWS_AT_ONCE // block.rows, 1)
+    for first in range(0, len(trees), step):
+        yield _pack(grower.grow(trees[first : first + step], root), root, width)
+
+
+def score(rows: pa.Table, width: int, subtrees: pa.Table) -> pa.Table:
+    """Each row's summed leaf shares and positive votes over the subtrees."""
+    if not rows.num_rows or not subtrees.num_rows:
+        return SCORES.empty_table()
+    feature, threshold, negatives, positives = (
+        pc.list_flatten(subtrees[name]).to_numpy() for name in ("feature", "threshold", "negatives", "positives")
+    )
+    trees = Trees.in_level_order(pc.list_value_length(subtrees["feature"]).to_numpy(), feature, threshold)
+    leaf_shares, leaf_votes = np.ceil(positives / (negatives + positives) * SHARE_UNIT).astype(np.int64), positives > negatives
+    shares, votes = np.zeros((2, rows.num_rows), np.int64)
+    for chunk, matrix in Block.of(rows["features"], width).chunks(4 * subtrees.num_rows):
+        leaves = trees.leaves(matrix)
+        shares[chunk], votes[chunk] = leaf_shares[leaves].sum(axis=0), leaf_votes[leaves].sum(axis=0)
+    return pa.table([rows["row_id"], shares, votes, np.full(rows.num_rows, subtrees.num_rows)], schema=SCORES)

@@ -1,0 +1,93 @@
+"""The crown of a tree: its top nodes, which hold too many rows for one task and are split by aggregation."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from incident_lake.kernels.blocks import Block, Trees, list_array
+from incident_lake.kernels.draws import row_weights, tried_features
+from incident_lake.operators.skew import broadcast_if_small
+from incident_lake.operators.splits import best_splits
+from incident_lake.settings import ForestSettings
+
+
+class CrownNode(NamedTuple):
+    """A crown's node. A leaf has feature -1; ``gain`` is a split's decrease of row-weighted impurity."""
+
+    tree_no: int
+    path: int
+    feature: int
+    threshold: float
+    negatives: int
+    positives: int
+    gain: float
+
+
+def _as_trees(trees: range, crown: list[CrownNode]) -> tuple[Trees, np.ndarray]:
+    """The crowns as arrays, in which the nodes just below a crown are leaves, and each node's path."""
+    splits = [node for node in crown if node.feature >= 0]
+    below = [(node.tree_no, 2 * node.path + side) for node in splits for side in (0, 1)]
+    index = {name: at for at, name in enumerate([(tree, 1) for tree in trees] + below)}
+    feature, threshold, children = np.full(len(index), -1), np.zeros(len(index)), np.zeros((len(index), 2), np.intp)
+    for number, node in enumerate(splits):
+        at, left = index[node.tree_no, node.path], len(trees) + 2 * number
+        feature[at], threshold[at], children[at] = node.feature, node.threshold, (left, left + 1)
+    return Trees(np.arange(len(trees)), feature, threshold, children), np.array([path for _, path in index])
+
+
+def send_down(rows: DataFrame, width: int, trees: range, crown: list[CrownNode], settings: ForestSettings) -> DataFrame:
+    """Repeat each row for each ``tree_no``, with its bootstrap ``weight`` and the ``root`` where it leaves the crown."""
+    arrays, paths = _as_trees(trees, crown)
+
+    def descend(row_ids: pa.Array, features: pa.Array) -> pa.Array:
+        reached = np.hstack([arrays.leaves(matrix) for _, matrix in Block.of(features, width).chunks(len(trees))])
+        weights = row_weights(settings, np.array(trees), row_ids.to_numpy())
+        places = pa.StructArray.from_arrays([paths[reached].T.ravel(), weights.T.ravel()], ["root", "weight"])
+        return list_array(np.full(len(row_ids), len(trees)), places)
+
+    places = F.arrow_udf(descend, "array<struct<root: bigint, weight: bigint>>")("row_id", "features")
+    placed = rows.select("*", F.posexplode(places).alias("offset", "place"))
+    return placed.select(*rows.columns, (F.col("offset") + trees.start).alias("tree_no"), "place.*")
+
+
+def _search_level(placed: DataFrame, nodes: np.ndarray, tried: np.ndarray, settings: ForestSettings) -> list:
+    """The best split of each open node, given as rows of (tree, path), from one pass over the training rows."""
+    trials = pa.table(
+        {
+            "tree_no": nodes[:, 0].astype(np.int32),
+            "root": nodes[:, 1],
+            "node": np.arange(len(nodes)),
+            "tried": list_array(np.full(len(tried), tried.shape[1]), tried.ravel().astype(np.int32)),
+        }
+    )
+    lookup = broadcast_if_small(placed.sparkSession.createDataFrame(trials), tried.size)
+    sampled = placed.where(F.col("weight") > 0).join(lookup, ["tree_no", "root"])
+    slots = sampled.select("node", "label", "weight", "features", F.posexplode("tried").alias("slot", "feature"))
+    values = slots.withColumn("value", F.coalesce(F.col("features")[F.col("feature")], F.lit(0.0)))
+    return best_splits(values, ["node"], settings.min_leaf_rows).collect()
+
+
+def grow_crowns(rows: DataFrame, width: int, trees: range, settings: ForestSettings, task_rows: int) -> list[CrownNode]:
+    """Split the trees level by level until each remaining node is a leaf or holds at most ``task_rows`` rows.
+
+    The nodes of a level share no rows, so a tree has at most ``row count / task_rows`` open nodes on each.
+    """
+    crown, opened = [], [(tree, 1) for tree in trees]
+    while opened:
+        nodes, opened = np.array(opened), []
+        tried = tried_features(settings, width, *nodes.T)
+        for best in _search_level(send_down(rows, width, trees, crown, settings), nodes, tried, settings):
+            (tree, path), negatives = nodes[best.node].tolist(), best.rows - best.positives
+            too_deep, too_small = path.bit_length() > settings.max_depth, best.rows < settings.min_split_rows
+            if best.slot is None or too_deep or too_small or not negatives * best.positives:
+                crown.append(CrownNode(tree, path, -1, 0.0, negatives, best.positives, 0.0))
+                continue
+            gain = 2 * negatives * best.positives / best.rows - best.weighted_gini * best.rows
+            feature = int(tried[best.node, best.slot])
+            crown.append(CrownNode(tree, path, feature, best.threshold, negatives, best.positives, max(gain, 0.0)))
+            sizes = (best.left_rows, best.rows - best.left_rows)
+            opened += [(tree, 2 * path + side) for side, size in enumerate(sizes) if size > task_rows]
+    return crown
