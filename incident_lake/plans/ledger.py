@@ -2,18 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incident_lake.jobs.fetching import StoredLedger, process_archives
+from incident_lake.jobs.fetching import process_archives
 from incident_lake.operators import fetching, ledger, replay
 from incident_lake.operators.coordinates import coordinate_totals
-from incident_lake.plans.places import located_incidents
-from incident_lake.settings import FetchPolicy
+from incident_lake.plans.inputs import AS_OF, POLICY, located_incidents, stored_ledger
 from incident_lake.sources.scratch import folder_or_new, freeze
 from incident_lake.sources.tables import read_table
 
-# The named queries stamp changed rows with this fixed time, so that their results repeat.
-AS_OF = "2027-01-01T00:00:00Z"
-POLICY = FetchPolicy()
-
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "request_ledger")
@@ -23,11 +18,6 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fetch_responses")
 
 
-def stored_ledger(spark: SparkSession, data_dir: str, output_dir: str | None) -> StoredLedger:
-    """The ledger of an output folder, which opens with the input table's rows."""
-    return StoredLedger(spark, folder_or_new(spark, output_dir), _ledger(spark, data_dir), POLICY, AS_OF)
-
-
 def queue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the incident records add to the picture queue."""
     totals = coordinate_totals(located_incidents(spark, data_dir))

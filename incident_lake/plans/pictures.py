@@ -6,14 +6,10 @@ from pyspark.sql import functions as F
 from incident_lake.jobs.location_attributes import build_location_attributes
 from incident_lake.operators import lines, pictures, risk
 from incident_lake.operators.features import labelled
+from incident_lake.plans.inputs import map_images
 from incident_lake.sources.pictures import scan_pictures
 from incident_lake.sources.scratch import folder_or_new
-from incident_lake.sources.tables import read_spread, read_table
-
-
-def map_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The picture files, spread over all cores for decoding."""
-    return read_spread(spark, data_dir, "map_images")
+from incident_lake.sources.tables import read_table
 
 
 def _readable(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:

@@ -5,14 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from incident_lake.functions.text import ASCII_WHITE_SPACE
 from incident_lake.operators import coordinates
 from incident_lake.operators.features import with_severity
+from incident_lake.plans.inputs import located_incidents
 from incident_lake.sources.tables import read_table
 
 
-def located_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All records with canonical coordinates."""
-    return coordinates.with_coordinates(read_table(spark, data_dir, "incidents"))
-
-
 def coordinate_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's six-decimal coordinates, or the reason why it has none."""
     return located_incidents(spark, data_dir).select(

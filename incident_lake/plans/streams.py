@@ -6,7 +6,7 @@ Called again with the same ``output_dir``, they process only the files that have
 from pyspark.sql import DataFrame, SparkSession
 
 from incident_lake.operators.deliveries import RAW_COLUMNS
-from incident_lake.plans.ledger import stored_ledger
+from incident_lake.plans.inputs import stored_ledger
 from incident_lake.sources.scratch import folder_or_new
 from incident_lake.sources.tables import read_table, stream_spread, stream_table
 from incident_lake.streaming import files, incidents, responses
