@@ -7,6 +7,8 @@ MIN_VOTES, MIN_LENGTH, MAX_GAP = 40, 25, 15
 # Lines within this many degrees and pixels of each other are the same road.
 SAME_ROAD_DEGREES, SAME_ROAD_PIXELS = 12, 20
 
+# A traced edge wavers by a pixel, and a line's distance is rounded by up to half a pixel.
+_LINE_HALF_WIDTH = 1.5
 _THETA = np.deg2rad(np.arange(180))
 _NORMALS = np.column_stack([np.cos(_THETA), np.sin(_THETA)])
 
@@ -59,7 +61,7 @@ def segments(edges: np.ndarray) -> np.ndarray:
         cells[best] = 0
         theta, column = divmod(best, votes.shape[1])
         cos, sin = _NORMALS[theta]
-        on_line = np.flatnonzero(np.abs(_NORMALS[theta] @ points - (column - shift)) < 1)
+        on_line = np.flatnonzero(np.abs(_NORMALS[theta] @ points - (column - shift)) < _LINE_HALF_WIDTH)
         along = points[1, on_line] * cos - points[0, on_line] * sin
         order = np.argsort(along, kind="stable")
         cuts = np.flatnonzero(np.diff(along[order]) > MAX_GAP + 1 + 1e-9) + 1

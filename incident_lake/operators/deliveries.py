@@ -59,6 +59,7 @@ def incident_records(files: DataFrame) -> DataFrame:
     return (
         records.where((F.col("record_no") > 0) | F.isnotnull("reason"))
         .withColumn("record_no", F.nullif("record_no", F.lit(0)))
+        .withColumns({name: F.nullif(name, F.lit("")) for name in RAW_COLUMNS[2:]})
         .select(*RAW_COLUMNS, reason.alias("reason"), reason.isNull().alias("accepted"))
     )
 
@@ -94,7 +95,7 @@ def location_records(files: DataFrame) -> DataFrame:
 def locations(records: DataFrame) -> DataFrame:
     """The places among ``location_records``, with numeric coordinates."""
     places = records.where(F.col("record_no") > 0).select("file_id", "record_no", "id", "lat", "lon")
-    return standardize_locations(places)
+    return standardize_locations(places.withColumn("id", F.nullif("id", F.lit(""))))
 
 
 def rejected_location_files(records: DataFrame) -> DataFrame:

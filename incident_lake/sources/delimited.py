@@ -56,7 +56,7 @@ def _split(stream: BinaryIO, encoding: str, delimiter: str, locators: list[Locat
         return
     for number, fields in enumerate(lines, start=1):
         count = len(fields)
-        yield number, count > len(header), [fields[place] or None if place < count else None for place in places]
+        yield number, count > len(header), [fields[place] if place < count else None for place in places]
 
 
 def read_records(
@@ -66,7 +66,7 @@ def read_records(
     require_all: bool = False,
     headers_only: bool = False,
 ) -> DataFrame:
-    """One row per record of each file, holding the wanted ``columns`` as text; empty and absent fields are null.
+    """One row per record of each file, holding the wanted ``columns`` as text; absent fields are null.
 
     A file is a row with ``encoding``, ``delimiter`` and either its ``content`` or, given an ``area``, its
     ``object_key``. Its other columns are repeated on its records. ``record_no`` counts from 1, and ``surplus``

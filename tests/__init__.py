@@ -1 +1,5 @@
 """Tests of the library. They need the environment variable TEST_DATA_DIR."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.helpers")
