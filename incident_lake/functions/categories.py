@@ -6,7 +6,8 @@ Arguments named ``lowered`` take lower-cased text, so that a caller lowers each
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from incident_lake.functions.text import first_keyword_group, is_marker, null_if_marker, strip
+from incident_lake.functions.numbers import quotient
+from incident_lake.functions.text import first_keyword_group, is_marker, strip
 
 UNKNOWN = "Desconhecido"
 NO_VICTIMS = "Sem Vítimas"
@@ -82,8 +83,7 @@ def hour_of(clock_time: Column) -> Column:
 
 def day_part(hour: Column) -> Column:
     """The part of the day that an hour lies in."""
-    parts = (F.when(hour < 6 * number, name) for number, name in enumerate(DAY_PARTS, start=1))
-    return F.coalesce(*parts, F.lit(UNKNOWN))
+    return F.coalesce(F.get(F.lit(list(DAY_PARTS)), quotient(hour, 6).cast("int")), F.lit(UNKNOWN))
 
 
 def dangerous_hour(hour: Column) -> Column:
@@ -98,8 +98,8 @@ def weekend_flag(lowered: Column) -> Column:
 
 def region_of(state: Column) -> Column:
     """The region of an exactly spelled state code."""
-    regions = (F.when(state.isin(*states), region) for region, states in REGION_STATES.items())
-    return F.coalesce(*regions, F.lit("Desconhecida"))
+    pairs = ",".join(f"{code}:{region}" for region, codes in REGION_STATES.items() for code in codes)
+    return F.coalesce(F.str_to_map(F.lit(pairs))[state], F.lit("Desconhecida"))
 
 
 def cause_group(lowered: Column) -> Column:
@@ -115,4 +115,4 @@ def layout_kind(lowered: Column) -> Column:
 
 def level_or_unknown(text: Column) -> Column:
     """The text as it was typed, with nulls and missing-value markers as one level of their own."""
-    return F.coalesce(null_if_marker(text), F.lit(UNKNOWN))
+    return F.when(~is_marker(text), text).otherwise(UNKNOWN)

@@ -53,10 +53,19 @@ def object_key(prefix: str, path: Column) -> Column:
     return F.concat(F.lit(as_folder(prefix)), base_name(path))
 
 
+def lowered(text: Column | str) -> Column:
+    """Lower-cased text, with empty text for null.
+
+    Without null checks around each keyword test, the code that Spark generates for a long list of rules stays
+    within the 8,000 bytes up to which the JVM compiles a method. Beyond them it runs four times slower.
+    """
+    return F.lower(F.coalesce(text, F.lit("")))
+
+
 def first_keyword_group(text: Column, groups: Mapping[str, Sequence[str]], fallback: str) -> Column:
     """The name of the first group with a keyword anywhere in the text."""
-    matches = (F.when(reduce(operator.or_, map(text.contains, words)), name) for name, words in groups.items())
-    return F.coalesce(*matches, F.lit(fallback))
+    (condition, name), *later = ((reduce(operator.or_, map(text.contains, words)), name) for name, words in groups.items())
+    return reduce(lambda cases, case: cases.when(*case), later, F.when(condition, name)).otherwise(fallback)
 
 
 def computed_once(value: Column) -> Column:

@@ -13,6 +13,7 @@ from incident_lake.operators import coordinates, deliveries, fetching
 from incident_lake.operators import ledger as ledgers
 from incident_lake.settings import MIB, FetchPolicy
 from incident_lake.sources.delimited import read_records
+from incident_lake.sources.keyed import KeyedTable
 from incident_lake.sources.object_store import LandingArea
 from incident_lake.sources.scratch import freeze, spool
 from incident_lake.sources.tables import SCHEMAS
@@ -37,18 +38,21 @@ class StoredLedger:
     ) -> None:
         self.policy = policy
         self.now = now or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-        self._table = Output(spark, f"{output_dir}/ledger")
+        self._table = KeyedTable(spark, f"{output_dir}/ledger", "request_key", SCHEMAS["request_ledger"], opening)
         self._report = Output(spark, f"{output_dir}/report")
-        self._opening = spark.createDataFrame([], SCHEMAS["request_ledger"]) if opening is None else opening
 
     def read(self) -> DataFrame:
         """The last committed state."""
-        return self._table.read(if_absent=self._opening)
+        return self._table.read()
 
     def replace(self, ledger: DataFrame) -> DataFrame:
         """Commit a new state."""
         return self._table.replace(ledger.select(*ledgers.LEDGER_COLUMNS))
 
+    def update(self, rows: DataFrame) -> None:
+        """Commit some new or changed rows, leaving the others as they are."""
+        self._table.upsert(rows.select(*ledgers.LEDGER_COLUMNS))
+
     def merge(self, totals: DataFrame) -> DataFrame:
         """Merge an export's ``coordinate_totals`` and return the new state."""
         return self.replace(ledgers.merge_export(self.read(), totals, self.policy.rendering, self.now))
@@ -56,14 +60,14 @@ class StoredLedger:
     def recover(self) -> DataFrame:
         """Requeue interrupted requests and return the new state with the flag ``recovered``."""
         recovered = ledgers.recover(self.read(), self.policy.rendering, self.now)
-        self.replace(recovered)
+        self.update(recovered.where("recovered"))
         return recovered
 
     def run_once(self, responses: DataFrame) -> DataFrame:
         """Apply one fetch run, aborted or not, and return its attempts."""
         before = self.read()
         attempts = fetching.run_attempts(before, responses, self.policy)
-        self.replace(fetching.apply_attempts(before, attempts, self.policy, self.now))
+        self.update(fetching.apply_attempts(before, attempts, self.policy, self.now).where("changed"))
         return attempts
 
     def run_with_restarts(self, responses: DataFrame, restarts: int = 2) -> DataFrame:
@@ -86,7 +90,7 @@ class StoredLedger:
     def export_report(self) -> DataFrame:
         """Write the processing report as ordered, semicolon-separated CSV and return its rows."""
         report = ledgers.processing_report(self.read(), self.policy.rendering)
-        self._report.replace_with_csv(report.orderBy("report_row").drop("report_row"), ";")
+        self._report.replace_with_csv(report.drop("report_row"), ";")
         return report
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from incident_lake.jobs.side_by_side import side_by_side
 from incident_lake.operators import coordinates, deliveries, lines, pictures, risk
-from incident_lake.operators.skew import salted_join
+from incident_lake.operators.skew import lookup_join
 from incident_lake.settings import LOCATION_PICTURE_FOLDER
 from incident_lake.sources.pictures import scan_pictures
 from incident_lake.sources.scratch import freeze, spool
@@ -59,7 +59,7 @@ def build_location_attributes(
 
     candidates = images.where(F.col("file_path").startswith(f"{picture_folder}/"))
     described = describe_pictures(candidates.join(wanted.select("file_path").distinct(), "file_path", "left_semi"))
-    joined = salted_join(wanted.withColumnRenamed("id", "image_id"), described, "file_path", spread_by="lat")
+    joined = lookup_join(wanted.withColumnRenamed("id", "image_id"), described, "file_path", spread_by="lat")
     matched = freeze(joined.withColumn("extracted_at", F.current_timestamp()))
 
     times = (F.col("extracted_at").alias(f"{stage}_extracted_at") for stage in ("metadata", "features"))

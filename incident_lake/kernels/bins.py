@@ -1,0 +1,23 @@
+"""Rounding feature values up to a few quantiles, so that histograms of very large nodes stay small.
+
+A border is a complex number, feature + value * 1j, because those sort by feature and then by value.
+"""
+
+import numpy as np
+
+from incident_lake.kernels.blocks import Block
+
+
+def borders_of(sample: Block, bins: int) -> np.ndarray:
+    """For each feature: 0, 1, the largest double, and about ``bins`` quantiles of the sample's other values."""
+    varied = (sample.values != 0) & (sample.values != 1)
+    points = np.sort(sample.features[varied] + 1j * sample.values[varied])
+    feature = points.real.astype(np.intp)
+    place, count = np.arange(len(points)) - np.searchsorted(feature, feature), np.bincount(feature)[feature]
+    fixed = np.arange(sample.width)[:, None] + 1j * np.array([0, 1, np.finfo(float).max])
+    return np.union1d(points[place % np.ceil(count / bins) == 0], fixed)
+
+
+def rounded_up(block: Block, borders: np.ndarray) -> Block:
+    """The block with each value replaced by the lowest border of its feature that is not below it."""
+    return block._replace(values=borders.imag[np.searchsorted(borders, block.features + 1j * block.values)])

@@ -1,0 +1,123 @@
+"""Counting, for many tree nodes at once, the classes at each value of the features that the nodes try.
+
+Rows and nodes keep their features as bit sets, so only values that are both non-zero and tried are visited. A
+*trial* is one tried feature of one node: an index into the flattened matrix ``tried`` of nodes by features. A
+*tally* holds a count of rows in its low half and the positives among them in its high half, so one sum adds both.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from incident_lake.kernels.blocks import Block
+
+
+def tally_of(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The tallies of weighted rows."""
+    return weights * (1 + (labels.astype(np.int64) << 32))
+
+
+def counts_of(tally: np.ndarray | int) -> tuple:
+    """The rows and the positives in tallies."""
+    return tally & 0xFFFF_FFFF, tally >> 32
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+
+
+def _bit_sets(owners: np.ndarray, features: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Each owner's features as 64-bit words, in a matrix of words by owners."""
+    words = np.zeros(shape, np.uint64)
+    np.add.at(words.ravel(), (features >> 6) * shape[1] + owners, 1 << (features & 63).astype(np.uint64))
+    return words
+
+
+def _set_bits(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield (indexes of words, bit numbers) for all set bits, taking the lowest one off every word in each pass."""
+    holders = np.flatnonzero(words != 0)
+    words = words.take(holders)
+    while holders.size:
+        below = words - 1
+        yield holders, np.bitwise_count(below & ~words)
+        words &= below
+        more = np.flatnonzero(words != 0)
+        holders, words = holders.take(more), words.take(more)
+
+
+class Members(NamedTuple):
+    """The rows in a set of nodes: each one's index in the block, its tally and the index of its node."""
+
+    row: np.ndarray
+    tally: np.ndarray
+    node: np.ndarray
+
+
+class Hits(NamedTuple):
+    """The tried values other than 0 and 1: the index of the member that holds each, its trial and its rank."""
+
+    member: np.ndarray
+    trial: np.ndarray
+    rank: np.ndarray
+
+
+class Histogram(NamedTuple):
+    """The sorted distinct (trial, rank) of the non-zero values, and the running tally before and after each."""
+
+    trial: np.ndarray
+    rank: np.ndarray
+    running: np.ndarray
+
+
+class ValueIndex:
+    """A block's values, arranged for counting. Most are 1; the others are kept as ranks among the ``levels``."""
+
+    def __init__(self, block: Block) -> None:
+        owners, shape = np.repeat(np.arange(block.rows), np.diff(block.starts)), (-(-block.width // 64), block.rows)
+        is_one, is_other = block.values == 1, (block.values != 1) & (block.values != 0)
+        self._ones, self._others = (_bit_sets(owners[kind], block.features[kind], shape) for kind in (is_one, is_other))
+        by_word = np.lexsort((block.features[is_other], owners[is_other], block.features[is_other] >> 6))
+        self.levels, ranks = np.unique(np.append([0.0, 1.0], block.values[is_other][by_word]), return_inverse=True)
+        self.rank_of_zero, self._rank_of_one, self._ranks = ranks[0], ranks[1], ranks[2:].astype(np.int32)
+        counts = np.bitwise_count(self._others)
+        self._first_rank = counts.cumsum(dtype=np.int32).reshape(shape) - counts
+
+    def _tried_sets(self, tried: np.ndarray) -> np.ndarray:
+        return _bit_sets(np.arange(tried.size) // tried.shape[1], tried.ravel(), (len(self._ones), len(tried)))
+
+    def has_one(self, members: Members, feature_of_node: np.ndarray) -> np.ndarray:
+        """Whether each member has the value 1 in its node's feature."""
+        words = self._ones.take(((feature_of_node >> 6) * self._ones.shape[1]).take(members.node) + members.row)
+        return words & (1 << (feature_of_node & 63).astype(np.uint64)).take(members.node) != 0
+
+    def has_other(self, members: Members, tried: np.ndarray) -> np.ndarray:
+        """Whether each member has a value other than 0 and 1 in any feature that its node tries."""
+        return (self._others.take(members.row, axis=1) & self._tried_sets(tried).take(members.node, axis=1)).any(axis=0)
+
+    def _visit(self, members: Members, tried: np.ndarray) -> tuple[np.ndarray, Hits]:
+        """The tally of the ones in each trial, and the other values one by one."""
+        cells = ((tried >> 6) * len(tried) + np.arange(len(tried))[:, None]) * 64 + (tried & 63)
+        sums, trial_of = np.zeros((2, len(self._ones), len(tried) * 64), np.int64)
+        trial_of.put(cells, np.arange(tried.size))
+        first_cell, found = members.node * 64, [np.zeros((3, 0), np.int64)]
+        for word, tried_set in enumerate(self._tried_sets(tried)):
+            wanted, others = tried_set.take(members.node), self._others[word].take(members.row)
+            for at, bit in _set_bits(self._ones[word].take(members.row) & wanted):
+                np.add.at(sums[word], first_cell.take(at) + bit, members.tally.take(at))
+            for at, bit in _set_bits(others & wanted):
+                earlier = np.bitwise_count(others.take(at) & (np.uint64(1) << bit) - 1)
+                rank = self._ranks.take(self._first_rank[word].take(members.row.take(at)) + earlier)
+                found.append((at, trial_of[word].take(first_cell.take(at) + bit), rank))
+        return sums.take(cells.ravel()), Hits(*map(np.concatenate, zip(*found)))
+
+    def count(self, members: Members, tried: np.ndarray) -> tuple[Histogram, Hits]:
+        """The histogram of all trials, and the hits that went into it."""
+        ones, hits = self._visit(members, tried)
+        bits, with_ones = len(self.levels).bit_length(), np.flatnonzero(ones != 0)
+        keys = np.concatenate([hits.trial << bits | hits.rank, with_ones << bits | self._rank_of_one])
+        tallies, order = np.concatenate([members.tally.take(hits.member), ones.take(with_ones)]), keys.argsort()
+        starts = run_starts(keys.take(order))
+        distinct, running = keys.take(order.take(starts)), np.append(0, tallies.take(order).cumsum())
+        return Histogram(distinct >> bits, distinct & (1 << bits) - 1, running.take(np.append(starts, len(keys)))), hits

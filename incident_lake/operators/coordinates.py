@@ -10,6 +10,7 @@ from incident_lake.functions.numbers import quotient
 from incident_lake.functions.text import WHITE_SPACE, computed_once
 from incident_lake.operators.ordering import shuffled, top
 from incident_lake.settings import SEED, require_between
+from incident_lake.sources.scratch import freeze
 from incident_lake.sources.tables import require_columns
 
 DECIMAL_PLACES = 6
@@ -39,13 +40,14 @@ def with_coordinates(records: DataFrame, places: int = DECIMAL_PLACES) -> DataFr
 def invalid_examples(records: DataFrame, count: int = 20) -> DataFrame:
     """The first records without a usable place, each with its reason and the number of all such records."""
     judged = with_coordinates(records.withColumn("raw", F.struct("latitude", "longitude")))
-    invalid = judged.where(F.isnull("coordinate_key"))
+    errors = ("latitude_error", "longitude_error")
+    invalid = freeze(judged.where(F.isnull("coordinate_key")).select("source_row", "raw", *errors))
     in_latitude = F.isnotnull("latitude_error")
     return invalid.orderBy("source_row").limit(count).select(
         "source_row",
         F.when(in_latitude, "latitude").otherwise("longitude").alias("bad_column"),
         F.when(in_latitude, F.col("raw.latitude")).otherwise(F.col("raw.longitude")).alias("raw_value"),
-        F.coalesce("latitude_error", "longitude_error").alias("reason"),
+        F.coalesce(*errors).alias("reason"),
         invalid.select(F.count("*")).scalar().alias("invalid_total"),
     )
 
@@ -109,7 +111,7 @@ def first_per_position(locations: DataFrame, order: Sequence[str]) -> DataFrame:
 def in_batches(locations: DataFrame, batch_size: int = 50, seed: int = SEED) -> DataFrame:
     """Put distinct positions in a repeatable random order and cut it into batches that never overlap."""
     position = F.col("position") - 1
-    return shuffled(locations, ["lat", "lon"], seed, "batches").select(
+    return shuffled(freeze(locations), ["lat", "lon"], seed, "batches").select(
         *locations.columns, position.alias("shuffle_position"), quotient(position, batch_size).alias("batch_no")
     )
 

@@ -1,18 +1,31 @@
-"""The crown of a tree: its top nodes, which hold too many rows for one task and are split by aggregation."""
+"""The crown of a tree: its top nodes, which hold too many rows for one task and are split by aggregation.
 
+Each level is one pass over the training rows. Tasks count the classes at each value of the tried features, Spark
+adds up these histograms and finds each node's best split, and only the splits come back.
+"""
+
+from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from incident_lake.kernels.bins import rounded_up
 from incident_lake.kernels.blocks import Block, Trees, list_array
 from incident_lake.kernels.draws import row_weights, tried_features
-from incident_lake.operators.skew import broadcast_if_small
+from incident_lake.kernels.tallies import Members, ValueIndex, counts_of, tally_of
 from incident_lake.operators.splits import best_splits
 from incident_lake.settings import ForestSettings
 
+_HISTOGRAM = pa.schema(
+    {"node": pa.int64(), "slot": pa.int64(), "value": pa.float64(), "rows": pa.int64(), "positives": pa.int64()}
+)
+_BATCHES_PER_BLOCK = 8
+
 
 class CrownNode(NamedTuple):
     """A crown's node. A leaf has feature -1; ``gain`` is a split's decrease of row-weighted impurity."""
@@ -23,71 +36,118 @@ class CrownNode(NamedTuple):
     threshold: float
     negatives: int
     positives: int
-    gain: float
+    gain: float = 0.0
+
+
+class Crowns(NamedTuple):
+    """The crowns of a range of trees as arrays, in which the nodes just below a crown are leaves."""
 
+    trees: range
+    arrays: Trees
+    tree_of_node: np.ndarray
+    path_of_node: np.ndarray
 
-def _as_trees(trees: range, crown: list[CrownNode]) -> tuple[Trees, np.ndarray]:
-    """The crowns as arrays, in which the nodes just below a crown are leaves, and each node's path."""
-    splits = [node for node in crown if node.feature >= 0]
-    below = [(node.tree_no, 2 * node.path + side) for node in splits for side in (0, 1)]
-    index = {name: at for at, name in enumerate([(tree, 1) for tree in trees] + below)}
-    feature, threshold, children = np.full(len(index), -1), np.zeros(len(index)), np.zeros((len(index), 2), np.intp)
-    for number, node in enumerate(splits):
-        at, left = index[node.tree_no, node.path], len(trees) + 2 * number
-        feature[at], threshold[at], children[at] = node.feature, node.threshold, (left, left + 1)
-    return Trees(np.arange(len(trees)), feature, threshold, children), np.array([path for _, path in index])
+    @classmethod
+    def of(cls, trees: range, nodes: list[CrownNode]) -> "Crowns":
+        """Lay out the roots, and then the two children of each split in the order of the list."""
+        splits = [node for node in nodes if node.feature >= 0]
+        below = [(node.tree_no, 2 * node.path + side) for node in splits for side in (0, 1)]
+        index = {name: at for at, name in enumerate([(tree, 1) for tree in trees] + below)}
+        feature, threshold, children = np.full(len(index), -1), np.zeros(len(index)), np.zeros((len(index), 2), np.intp)
+        for number, node in enumerate(splits):
+            at, left = index[node.tree_no, node.path], len(trees) + 2 * number
+            feature[at], threshold[at], children[at] = node.feature, node.threshold, (left, left + 1)
+        return cls(trees, Trees(np.arange(len(trees)), feature, threshold, children), *np.array(list(index)).T)
 
+    def exits(self, block: Block) -> np.ndarray:
+        """The node at which each row leaves each crown, as trees by rows."""
+        return np.hstack([self.arrays.leaves(rows).astype(np.int32) for _, rows in block.chunks(4 * len(self.trees))])
 
-def send_down(rows: DataFrame, width: int, trees: range, crown: list[CrownNode], settings: ForestSettings) -> DataFrame:
-    """Repeat each row for each ``tree_no``, with its bootstrap ``weight`` and the ``root`` where it leaves the crown."""
-    arrays, paths = _as_trees(trees, crown)
+
+def send_down(rows: DataFrame, width: int, crowns: Crowns, sampled_by: ForestSettings | None = None) -> DataFrame:
+    """Repeat each row for each ``tree_no``, with the path ``root`` of the node at which it leaves the crown.
+
+    Given the settings that the trees are ``sampled_by``, a row goes only to the trees whose samples hold it.
+    """
 
     def descend(row_ids: pa.Array, features: pa.Array) -> pa.Array:
-        reached = np.hstack([arrays.leaves(matrix) for _, matrix in Block.of(features, width).chunks(len(trees))])
-        weights = row_weights(settings, np.array(trees), row_ids.to_numpy())
-        places = pa.StructArray.from_arrays([paths[reached].T.ravel(), weights.T.ravel()], ["root", "weight"])
-        return list_array(np.full(len(row_ids), len(trees)), places)
-
-    places = F.arrow_udf(descend, "array<struct<root: bigint, weight: bigint>>")("row_id", "features")
-    placed = rows.select("*", F.posexplode(places).alias("offset", "place"))
-    return placed.select(*rows.columns, (F.col("offset") + trees.start).alias("tree_no"), "place.*")
-
-
-def _search_level(placed: DataFrame, nodes: np.ndarray, tried: np.ndarray, settings: ForestSettings) -> list:
-    """The best split of each open node, given as rows of (tree, path), from one pass over the training rows."""
-    trials = pa.table(
-        {
-            "tree_no": nodes[:, 0].astype(np.int32),
-            "root": nodes[:, 1],
-            "node": np.arange(len(nodes)),
-            "tried": list_array(np.full(len(tried), tried.shape[1]), tried.ravel().astype(np.int32)),
-        }
-    )
-    lookup = broadcast_if_small(placed.sparkSession.createDataFrame(trials), tried.size)
-    sampled = placed.where(F.col("weight") > 0).join(lookup, ["tree_no", "root"])
-    slots = sampled.select("node", "label", "weight", "features", F.posexplode("tried").alias("slot", "feature"))
-    values = slots.withColumn("value", F.coalesce(F.col("features")[F.col("feature")], F.lit(0.0)))
-    return best_splits(values, ["node"], settings.min_leaf_rows).collect()
-
-
-def grow_crowns(rows: DataFrame, width: int, trees: range, settings: ForestSettings, task_rows: int) -> list[CrownNode]:
-    """Split the trees level by level until each remaining node is a leaf or holds at most ``task_rows`` rows.
-
-    The nodes of a level share no rows, so a tree has at most ``row count / task_rows`` open nodes on each.
+        exits = crowns.exits(Block.of(features, width)).T
+        weights = row_weights(sampled_by, np.array(crowns.trees), row_ids.to_numpy()).T if sampled_by else 1
+        wanted = np.broadcast_to(weights > 0, exits.shape)
+        places = [crowns.tree_of_node[exits[wanted]].astype(np.int32), crowns.path_of_node[exits[wanted]]]
+        return list_array(wanted.sum(axis=1), pa.StructArray.from_arrays(places, ["tree_no", "root"]))
+
+    places = F.arrow_udf(descend, "array<struct<tree_no: int, root: bigint>>")("row_id", "features")
+    return rows.select("*", F.inline(places))
+
+
+def _histogram(index: ValueIndex, members: Members, tried: np.ndarray) -> pa.RecordBatch:
+    """The class counts at each value of each trial, zeros included."""
+    totals = np.zeros(len(tried), np.int64)
+    np.add.at(totals, members.node, members.tally)
+    present = np.flatnonzero(totals)
+    found, _ = index.count(members._replace(node=(np.cumsum(totals > 0) - 1).take(members.node)), tried[present])
+    zeros, others = np.repeat(totals[present], tried.shape[1]), np.diff(found.running)
+    np.subtract.at(zeros, found.trial, others)
+    with_zeros = np.flatnonzero(zeros)
+    node, slot = np.divmod(np.append(found.trial, with_zeros), tried.shape[1])
+    values = np.append(index.levels[found.rank], np.zeros(len(with_zeros)))
+    return pa.record_batch([present[node], slot, values, *counts_of(np.append(others, zeros[with_zeros]))], _HISTOGRAM)
+
+
+class CrownGrower:
+    """Splits the top of trees until each remaining node is a leaf or holds at most ``task_rows`` rows.
+
+    With ``borders``, thresholds are sought among them; without, between all neighbouring values.
     """
-    crown, opened = [], [(tree, 1) for tree in trees]
-    while opened:
-        nodes, opened = np.array(opened), []
-        tried = tried_features(settings, width, *nodes.T)
-        for best in _search_level(send_down(rows, width, trees, crown, settings), nodes, tried, settings):
-            (tree, path), negatives = nodes[best.node].tolist(), best.rows - best.positives
-            too_deep, too_small = path.bit_length() > settings.max_depth, best.rows < settings.min_split_rows
-            if best.slot is None or too_deep or too_small or not negatives * best.positives:
-                crown.append(CrownNode(tree, path, -1, 0.0, negatives, best.positives, 0.0))
-                continue
-            gain = 2 * negatives * best.positives / best.rows - best.weighted_gini * best.rows
-            feature = int(tried[best.node, best.slot])
-            crown.append(CrownNode(tree, path, feature, best.threshold, negatives, best.positives, max(gain, 0.0)))
-            sizes = (best.left_rows, best.rows - best.left_rows)
-            opened += [(tree, 2 * path + side) for side, size in enumerate(sizes) if size > task_rows]
-    return crown
+
+    def __init__(
+        self, rows: DataFrame, width: int, settings: ForestSettings, task_rows: int, borders: np.ndarray | None
+    ) -> None:
+        self._rows, self._width, self._settings = rows, width, settings
+        self._task_rows, self._borders = task_rows, borders
+
+    def _search(self, crowns: Crowns, opened: list[int], tried: np.ndarray) -> list[Row]:
+        """The best split of each open node; ``node`` is its place in ``opened``."""
+        width, settings, borders = self._width, self._settings, self._borders
+        place_of = np.full(len(crowns.path_of_node), -1)
+        place_of[opened] = np.arange(len(opened))
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
+                block = Block.of(table["features"], width)
+                row_ids, labels = table["row_id"].to_numpy(), table["label"].to_numpy()
+                index = ValueIndex(block if borders is None else rounded_up(block, borders))
+                for tree, exits in zip(crowns.trees, crowns.exits(block)):
+                    node = place_of.take(exits)
+                    row = np.flatnonzero(node >= 0)
+                    weights = row_weights(settings, np.array([tree]), row_ids.take(row))[0]
+                    row, weights = row[weights > 0], weights[weights > 0]
+                    yield _histogram(index, Members(row, tally_of(weights, labels.take(row)), node.take(row)), tried)
+
+        histograms = self._rows.mapInArrow(count, from_arrow_schema(_HISTOGRAM))
+        return best_splits(histograms, ["node"], settings.min_leaf_rows, midpoints=borders is None).collect()
+
+    def _decide(self, tree: int, path: int, best: Row, tried: np.ndarray) -> CrownNode:
+        negatives = best.rows - best.positives
+        may_split = path.bit_length() <= self._settings.max_depth and best.rows >= self._settings.min_split_rows
+        if best.slot is None or not may_split or not negatives * best.positives:
+            return CrownNode(tree, path, -1, 0.0, negatives, best.positives)
+        gain = 2 * negatives * best.positives / best.rows - best.weighted_gini * best.rows
+        return CrownNode(tree, path, int(tried[best.slot]), best.threshold, negatives, best.positives, max(gain, 0.0))
+
+    def grow(self, trees: range) -> list[CrownNode]:
+        """The crowns' nodes. Those of one level share no rows, so a tree has few on each: rows / ``task_rows``."""
+        nodes, opened = [], list(range(len(trees)))
+        while opened:
+            crowns = Crowns.of(trees, nodes)
+            tree_of, path_of, next_child = crowns.tree_of_node[opened], crowns.path_of_node[opened], len(crowns.path_of_node)
+            tried = tried_features(self._settings, self._width, tree_of, path_of)
+            results, opened = self._search(crowns, opened, tried), []
+            for best in results:
+                nodes.append(self._decide(int(tree_of[best.node]), int(path_of[best.node]), best, tried[best.node]))
+                if nodes[-1].feature >= 0:
+                    sizes = (best.left_rows, best.rows - best.left_rows)
+                    opened += [child for child, size in enumerate(sizes, next_child) if size > self._task_rows]
+                    next_child += 2
+        return nodes

@@ -7,7 +7,7 @@ from incident_lake.functions import dialect
 from incident_lake.functions.text import MISSING_MARKERS
 from incident_lake.operators.coordinates import standardize_locations
 from incident_lake.operators.ordering import running_totals
-from incident_lake.operators.skew import salted_join
+from incident_lake.operators.skew import lookup_join
 from incident_lake.sources.delimited import Locator, named, read_records, spelled_like
 from incident_lake.sources.tables import INCIDENT_TEXT_COLUMNS
 
@@ -130,5 +130,5 @@ def with_source_rows(records: DataFrame, file_key: str) -> DataFrame:
     sizes = records.groupBy(file_key).agg(F.max("record_no").alias("records"))
     through = running_totals(sizes, [file_key], {"through": F.col("records")})
     offsets = through.select(file_key, (F.col("through") - F.col("records") + 1).alias("offset"))
-    placed = salted_join(records, offsets, file_key, spread_by="record_no")
+    placed = lookup_join(records, offsets, file_key, spread_by="record_no")
     return placed.withColumn("source_row", F.col("offset") + F.col("record_no")).drop("offset")

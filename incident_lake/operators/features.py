@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from incident_lake.functions import categories as rules
 from incident_lake.functions.numbers import percentage, sum_or_zero
-from incident_lake.functions.text import is_marker, null_if_marker
+from incident_lake.functions.text import is_marker, lowered, null_if_marker
 
 # The model's categories, in the order of its features.
 CATEGORIES = (
@@ -26,7 +26,7 @@ def with_severity(incidents: DataFrame) -> DataFrame:
     classification = F.col("classificacao_acidente")
     severity = F.when(rules.has_severity(classification), rules.severity_class(F.col("_lowered")))
     return (
-        incidents.withColumn("_lowered", F.lower(classification))
+        incidents.withColumn("_lowered", lowered(classification))
         .withColumn("severity", severity)
         .withColumn("label", rules.victims_label(F.col("severity")))
         .drop("_lowered")
@@ -45,12 +45,12 @@ def unlabelled(incidents: DataFrame) -> DataFrame:
 
 def with_categories(incidents: DataFrame) -> DataFrame:
     """Add the hour ``hora`` and the ``CATEGORIES``, none of which is ever null."""
-    prepared = {"_cause": F.lower("causa_acidente"), "_layout": F.lower("tracado_via")}
+    prepared = {"_cause": lowered("causa_acidente"), "_layout": lowered("tracado_via")}
     hour = F.col("hora")
     derived = {
         "causa_agrupada": rules.cause_group(F.col("_cause")),
         "faixa_horaria": rules.day_part(hour),
-        "fim_de_semana": rules.weekend_flag(F.lower("dia_semana")),
+        "fim_de_semana": rules.weekend_flag(lowered("dia_semana")),
         "regiao": rules.region_of(F.col("uf")),
         "tracado_simplificado": rules.layout_kind(F.col("_layout")),
         "horario_perigoso": rules.dangerous_hour(hour),

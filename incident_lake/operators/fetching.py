@@ -22,6 +22,8 @@ from incident_lake.operators.skew import broadcast_if_small
 from incident_lake.settings import FetchPolicy
 from incident_lake.sources.scratch import freeze
 
+_ATTEMPT_FIELDS = ("attempt", "outcome", "http_status", "media_type", "extension", "etag", "body_text")
+
 
 def classify(answers: DataFrame) -> DataFrame:
     """Add ``media_type``, ``outcome``, the ``status`` it leads to, ``aborts`` and a picture's ``extension``."""
@@ -39,10 +41,10 @@ def classify(answers: DataFrame) -> DataFrame:
     )
 
 
-def _final_answers(responses: DataFrame, *fields: str) -> DataFrame:
-    """The given fields of the last answer to each attempt of each request."""
-    last = responses.groupBy("request_key", "attempt").agg(F.max_by(F.struct(*fields), "response_id").alias("answer"))
-    return last.select("request_key", "attempt", "answer.*")
+def _final_answers(responses: DataFrame) -> DataFrame:
+    """The last answer to each attempt of each request."""
+    answer = F.max_by(F.struct("http_status", "content_type", "etag", "body_text"), "response_id").alias("answer")
+    return responses.groupBy("request_key", "attempt").agg(answer).select("request_key", "attempt", "answer.*")
 
 
 def run_attempts(ledger: DataFrame, responses: DataFrame, policy: FetchPolicy) -> DataFrame:
@@ -56,22 +58,18 @@ def run_attempts(ledger: DataFrame, responses: DataFrame, policy: FetchPolicy) -
         queue = queue.orderBy(*QUEUE_ORDER).limit(policy.run_size)
     attempt = ["request_key", "attempt"]
     relevant = responses.join(broadcast_if_small(queue, policy.run_size), attempt, "left_semi")
-    answers = _final_answers(relevant, "http_status", "content_type", "etag", "body_text")
+    answers = _final_answers(relevant)
     planned = freeze(classify(queue.join(answers, attempt, "left")))
     position = F.struct(*QUEUE_ORDER)
     last_position = planned.select(F.coalesce(F.min(F.when(F.col("aborts"), position)), F.max(position))).scalar()
     return planned.where(position <= last_position)
 
 
-def _picture_key(policy: FetchPolicy, extension: str):
-    stem = requests.object_stem(F.col("latitude"), F.col("longitude"), policy)
-    return F.concat(stem, F.lit("."), F.col(extension))
-
-
 def _record(ledger: DataFrame, policy: FetchPolicy, now: str) -> DataFrame:
     """Write the struct ``last``, a row's latest classified attempt or null if it had none, into the row."""
     outcome = F.col("last.outcome")
     message = requests.failure_message(outcome, F.col("last.http_status"), F.col("last.body_text"))
+    stem = requests.object_stem(F.col("latitude"), F.col("longitude"), policy)
     attempted = update_where(
         ledger,
         outcome.isNotNull(),
@@ -84,21 +82,19 @@ def _record(ledger: DataFrame, policy: FetchPolicy, now: str) -> DataFrame:
     return update_where(
         attempted,
         outcome == "IMAGE",
-        object_key=_picture_key(policy, "last.extension"),
+        object_key=F.concat(stem, F.lit("."), "last.extension"),
         content_type=F.col("last.media_type"),
         etag=F.coalesce(strip(F.col("last.etag"), '"'), F.lit("")),
     )
 
 
-_ATTEMPT_FIELDS = ("attempt", "outcome", "http_status", "media_type", "extension", "etag", "body_text")
-
-
 def apply_attempts(ledger: DataFrame, attempts: DataFrame, policy: FetchPolicy, now: str) -> DataFrame:
-    """The ledger after a run: interrupted rows are recovered, and then ``run_attempts`` are recorded."""
+    """The ledger after a run: interrupted rows recovered, ``run_attempts`` recorded, both flagged ``changed``."""
     results = attempts.select("request_key", F.struct(*_ATTEMPT_FIELDS).alias("last"))
     recovered = recover(ledger, policy.rendering, now)
     joined = recovered.join(broadcast_if_small(results, policy.run_size), "request_key", "left")
-    return _record(joined, policy, now).select(*LEDGER_COLUMNS)
+    changed = (F.col("recovered") | F.isnotnull("last")).alias("changed")
+    return _record(joined, policy, now).select(*LEDGER_COLUMNS, changed)
 
 
 def run_counters(ledger: DataFrame, attempts: DataFrame, policy: FetchPolicy) -> DataFrame:
@@ -125,7 +121,7 @@ def drain(ledger: DataFrame, responses: DataFrame, policy: FetchPolicy, now: str
     ``max_attempts`` answers to it.
     """
     reachable = responses.where(F.col("attempt") <= policy.max_attempts)
-    answers = classify(_final_answers(reachable, "http_status", "content_type", "etag", "body_text"))
+    answers = classify(_final_answers(reachable))
     logs = answers.groupBy("request_key").agg(F.sort_array(F.collect_list(F.struct(*_ATTEMPT_FIELDS))).alias("log"))
 
     def first_picture(answer):

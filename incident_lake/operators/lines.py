@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from incident_lake.functions.numbers import wide
 from incident_lake.kernels.hough import SAME_ROAD_DEGREES, SAME_ROAD_PIXELS
 from incident_lake.operators.ordering import top
-from incident_lake.operators.skew import broadcast_if_small, salted_join
+from incident_lake.operators.skew import broadcast_if_small, lookup_join
 from incident_lake.settings import Rendering
 from incident_lake.sources.scratch import freeze
 
@@ -65,6 +65,10 @@ def _seeds(strokes: DataFrame) -> DataFrame:
     return strokes.groupBy("image_id").agg(F.aggregate(in_order, none_yet, admit).alias("seeds"))
 
 
+def _with_seeds(strokes: DataFrame, seeds: DataFrame) -> DataFrame:
+    return lookup_join(strokes, seeds, "image_id", spread_by="stroke", row_size=F.size("seeds"))
+
+
 def _thin_out(strokes: DataFrame, limit: int) -> DataFrame:
     """Leave out strokes that cannot be seeds until no picture has more than ``limit`` undecided ones.
 
@@ -83,15 +87,15 @@ def _thin_out(strokes: DataFrame, limit: int) -> DataFrame:
         seeds = freeze(_seeds(earliest))
         kept += [strokes.join(crowded, "image_id", "left_anti"), seeds.select("image_id", F.explode("seeds"))]
         taken = F.exists("seeds", lambda seed: _same_road(seed, F.col("stroke")))
-        strokes = freeze(salted_join(undecided, seeds, "image_id", "stroke").where(~taken).drop("seeds"))
+        strokes = freeze(_with_seeds(undecided, seeds).where(~taken).drop("seeds"))
 
 
-def _with_seed(strokes: DataFrame, limit: int) -> DataFrame:
+def _assign(strokes: DataFrame, limit: int) -> DataFrame:
     """Add the geometry and ``seed_id``, the first seed that a stroke is the same road as."""
     shaped = with_geometry(strokes).withColumn("stroke", F.struct("segment_id", "angle_deg", "rho"))
     seeds = _seeds(_thin_out(shaped.select("image_id", "stroke"), limit))
     first_seed = F.filter("seeds", lambda seed: _same_road(seed, F.col("stroke")))[0]["segment_id"]
-    return salted_join(shaped, seeds, "image_id", "segment_id").withColumn("seed_id", first_seed).drop("seeds", "stroke")
+    return _with_seeds(shaped, seeds).withColumn("seed_id", first_seed).drop("seeds", "stroke")
 
 
 def _longest(value: Column | str) -> Column:
@@ -100,12 +104,12 @@ def _longest(value: Column | str) -> Column:
 
 def cluster_strokes(strokes: DataFrame, strokes_per_group: int = STROKES_PER_GROUP) -> DataFrame:
     """Give each stroke its road's ``seed_id``, the road's longest stroke and its number of strokes."""
-    seeded = _with_seed(strokes, strokes_per_group)
+    seeded = _assign(strokes, strokes_per_group)
     members = freeze(seeded.select("segment_id", F.struct("image_id", "seed_id").alias("road"), "length_px"))
     roads = members.groupBy("road").agg(
         _longest("segment_id").alias("representative_id"), F.count("*").alias("cluster_size")
     )
-    joined = salted_join(members, roads, "road", "segment_id")
+    joined = lookup_join(members, roads, "road", "segment_id")
     return joined.select("segment_id", "road.*", "representative_id", "cluster_size")
 
 
@@ -121,7 +125,7 @@ def road_lines(strokes: DataFrame, strokes_per_group: int = STROKES_PER_GROUP) -
     equation = [(y2 - y1).alias("a"), (x1 - x2).alias("b"), (x1 * y2 - x2 * y1).alias("c")]
     picture = ["image_id", "width", "height"]
     longest = _longest(F.struct("segment_id", "angle_deg", "x1", "y1", "x2", "y2")).alias("longest")
-    roads = _with_seed(strokes, strokes_per_group).groupBy(*picture, "seed_id").agg(longest)
+    roads = _assign(strokes, strokes_per_group).groupBy(*picture, "seed_id").agg(longest)
     lines = F.sort_array(F.collect_list(F.struct("segment_id", "angle_deg", *equation)))
     return roads.select(*picture, "longest.*").groupBy(*picture).agg(lines.alias("lines"))
 

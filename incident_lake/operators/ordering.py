@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from incident_lake.functions.numbers import random_bits
+from incident_lake.functions.numbers import random_bits, unit_interval
 from incident_lake.sources.scratch import freeze
 
 # A random order is cut by the leading bits of its draws: 16,384 even slices for each group.
@@ -46,9 +46,15 @@ def running_totals(
     return _accumulate(freeze(ranged), by, order, amounts)
 
 
-def numbered(frame: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 1."""
-    return running_totals(frame, order, {name: F.lit(1)}, by).drop(f"{name}_total")
+def numbered(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort all rows and number them from 1, with one shuffle. The result's partitions follow the order."""
+    places = {"_slice_no": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    placed = freeze(frame.orderBy(*order).withColumns(places))
+    slices = placed.groupBy("_slice_no").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
+    # One row per partition, whatever the number of rows.
+    shift = F.sum("rows").over(Window.orderBy("_slice_no")) - F.col("last")
+    shifted = placed.join(F.broadcast(slices.select("_slice_no", shift.alias("_shift"))), "_slice_no")
+    return shifted.select(*frame.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
 def shuffled(frame: DataFrame, keys: Sequence[str], seed: int, purpose: str, by: Sequence[str] = ()) -> DataFrame:
@@ -58,6 +64,12 @@ def shuffled(frame: DataFrame, keys: Sequence[str], seed: int, purpose: str, by:
     return _accumulate(sliced, by, ["_draw", *keys], {"position": F.lit(1)}).drop("_draw")
 
 
+def random_rows(frame: DataFrame, key: str, wanted: int, rows: int, seed: int) -> DataFrame:
+    """A repeatable sample of at most ``wanted`` of a frame's ``rows`` rows, to choose partition borders from."""
+    draw = unit_interval(random_bits(seed, "sample", key))
+    return frame.where(draw * rows < 2 * wanted).orderBy(draw, key).limit(wanted)
+
+
 def top(frame: DataFrame, order: Sequence[Column | str], count: int, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Keep and rank the first ``count`` rows of each group. Spark trims every partition before it shuffles."""
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))

@@ -1,7 +1,7 @@
 """Visual features of map pictures, computed from the arrays of ``sources.pictures.scan_pictures``.
 
-Each step adds columns to the picture's one row. So steps combine freely over a single decoding, need neither a
-join nor a shuffle, and work on streams. Features of an unreadable picture are null unless stated otherwise.
+Each step adds columns to the picture's one row, so steps combine freely over a single decoding and without a
+join. Features of an unreadable picture are null unless stated otherwise.
 """
 
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incident_lake.functions import colour as colours
-from incident_lake.functions.numbers import share
+from incident_lake.functions.numbers import share, sum_or_zero
 from incident_lake.functions.text import base_name, file_stem
 from incident_lake.kernels.pixels import MODEL_SIDE
 
@@ -110,10 +110,19 @@ def with_segmentation(scanned: DataFrame) -> DataFrame:
 
 
 def with_map_shares(scanned: DataFrame) -> DataFrame:
-    """Add the ``MAP_SHARES`` of main road and vegetation, 0 if unreadable. Needs ``resampled_colours``."""
-    rules = (colours.is_main_road, colours.is_vegetation)
-    shares = {name: _total("_tones", rule) / MODEL_SIDE**2 for name, rule in zip(MAP_SHARES, rules)}
-    return scanned.withColumn("_tones", _tones("resampled_colours")).withColumns(shares).drop("_tones")
+    """Replace the measure ``resampled_colours`` by the ``MAP_SHARES`` of main road and vegetation; 0 if unreadable.
+
+    Resampling blends thousands of colours, for which compiled aggregation is far quicker than array functions.
+    It is complete before its shuffle, which moves one row per picture.
+    """
+    picture, tone = scanned.drop("resampled_colours").columns, F.col("tone")
+    entries = scanned.select(F.struct(*picture).alias("picture"), F.explode_outer("resampled_colours").alias("colour"))
+    toned = entries.withColumn("tone", F.struct(*colours.tone_fields(F.col("colour"))))
+    shares = (
+        (sum_or_zero(F.when(rule(tone), F.col("colour.pixel_count"))) / MODEL_SIDE**2).alias(name)
+        for name, rule in zip(MAP_SHARES, (colours.is_main_road, colours.is_vegetation))
+    )
+    return toned.groupBy("picture").agg(*shares).select("picture.*", *MAP_SHARES)
 
 
 def with_texture(scanned: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Joins that stay even when one key holds a large share of the rows, and broadcasts behind a size check."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from incident_lake.sources.scratch import freeze
+
 # The most rows of one key that one task of a salted join is meant to take.
 ROWS_PER_SALT = 250_000
 # The most narrow rows that are copied to every executor.
@@ -32,9 +34,20 @@ def salted(
     )
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    row_size: Column | int = 1,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Left-join facts with a lookup table that may be too large to broadcast."""
-    facts, lookup = salted(facts, lookup, key, spread_by, rows_per_salt)
+    """Left-join facts with a lookup table: by broadcast if it proves small, else by a salted shuffle.
+
+    ``row_size`` says how many narrow rows a lookup row is worth, for those that hold arrays.
+    """
+    lookup = freeze(lookup)
+    if (lookup.agg(F.sum(F.lit(row_size))).first()[0] or 0) <= broadcast_rows:
+        return facts.join(F.broadcast(lookup), key, "left")
+    facts, lookup = salted(facts, lookup, key, spread_by)
     return facts.join(lookup, [key, "_salt"], "left").drop("_salt")

@@ -71,7 +71,9 @@ class ForestSettings:
     """How trees are grown.
 
     ``features_tried`` is 'sqrt', 'log2', 'all', a count or a fraction. The features are drawn anew at each
-    node, or once for each tree if ``subset_per_tree`` is set.
+    node, or once for each tree if ``subset_per_tree`` is set. A node with more rows than one task holds tries
+    ``crown_bins`` quantiles of each feature as thresholds, or every midpoint if that is None; all smaller nodes
+    always try every midpoint.
     """
 
     trees: int = 300
@@ -81,6 +83,7 @@ class ForestSettings:
     features_tried: str | int | float = "sqrt"
     subset_per_tree: bool = False
     bootstrap: bool = True
+    crown_bins: int | None = 64
     seed: int = SEED
 
     def __post_init__(self) -> None:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # The header names of an incident export after ``id``, in file order.
 INCIDENT_TEXT_COLUMNS = (
@@ -39,6 +40,11 @@ def columns_of(name: str) -> list[str]:
     return [field.split()[0] for field in SCHEMAS[name].split(", ")]
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame without rows. The limit lets Catalyst see that, and drop it from any plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -10,8 +10,9 @@ from incident_lake.settings import LANDING_PREFIX
 from incident_lake.sources.object_store import LandingArea, put_objects
 from incident_lake.sources.pictures import scan_pictures
 from incident_lake.sources.scratch import freeze, spool
+from incident_lake.sources.tables import empty_frame
 from incident_lake.sources.versions import Output
-from incident_lake.streaming.sinks import BatchTable, append_to_table, for_each_arrival
+from incident_lake.streaming.sinks import BatchTable, append_batches, append_to_table, for_each_arrival
 
 
 def land_arriving_archives(
@@ -24,7 +25,7 @@ def land_arriving_archives(
     """
     spark = downloads.sparkSession
     area, landed = LandingArea(spark, f"{output_dir}/landing"), Output(spark, f"{output_dir}/landed")
-    nothing = spark.createDataFrame([], archive_manifest(downloads, prefix).schema).limit(0)
+    nothing = empty_frame(spark, archive_manifest(downloads, prefix).schema)
 
     def rejections(manifest: DataFrame) -> DataFrame:
         return manifest.where(F.col("status") != "OK").select("download_id", F.col("status").alias("reason"))
@@ -49,11 +50,12 @@ def load_arriving_files(files: DataFrame, output_dir: str) -> DataFrame:
 
 def describe_arriving_pictures(images: DataFrame, output_dir: str) -> DataFrame:
     """Append each picture's brightness, land cover and model shares to a table, decoding it once."""
-    described = (
-        scan_pictures(images, "colours", "resampled_colours")
-        .transform(pictures.with_basic_features)
-        .transform(pictures.with_segmentation)
-        .transform(pictures.with_map_shares)
-    )
-    features = ("brightness_mean", "pct_area_construida", "pct_vegetacao", *pictures.MAP_SHARES)
-    return append_to_table(described.select("file_path", "readable", *features), output_dir)
+
+    def describe(arrival: DataFrame) -> DataFrame:
+        scanned = scan_pictures(arrival, "colours", "resampled_colours")
+        cover = pictures.with_segmentation(pictures.with_basic_features(scanned)).select(
+            "file_path", "readable", "brightness_mean", "pct_area_construida", "pct_vegetacao", "resampled_colours"
+        )
+        return pictures.with_map_shares(cover)
+
+    return append_batches(images, output_dir, describe)

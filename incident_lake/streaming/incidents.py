@@ -7,8 +7,7 @@ from incident_lake.jobs.fetching import StoredLedger
 from incident_lake.operators import ledger as ledgers
 from incident_lake.operators import stored_forests
 from incident_lake.operators.coordinates import coordinate_totals, with_coordinates
-from incident_lake.operators.encoding import named_features
-from incident_lake.operators.features import with_categories
+from incident_lake.operators.features import CATEGORIES, with_categories
 from incident_lake.operators.metrics import dispatches
 from incident_lake.settings import DISPATCH_THRESHOLD, Rendering
 from incident_lake.sources.scratch import freeze
@@ -38,15 +37,15 @@ def merge_streamed_export(incidents: DataFrame, ledger: StoredLedger, output_dir
     if known_before.current() is None:
         cleared = ledger.replace(ledgers.begin_export(ledger.read(), rendering, ledger.now))
         known_before.replace(cleared.where(ledgers.is_rendered_as(rendering)).select("request_key"))
-    old_keys = known_before.read()
+    old_keys = known_before.read().withColumn("known", F.lit(True))
 
     def upsert(totals: DataFrame, _: int) -> None:
-        requests = freeze(ledgers.new_requests(totals, rendering, ledger.now))
+        requests = freeze(ledgers.new_requests(totals, rendering, ledger.now).join(old_keys, "request_key", "left"))
         # A place that this export added moves up the queue if an earlier record of it arrives late.
-        added = requests.join(old_keys, "request_key", "left_anti")
-        placed = ledger.read().join(added.selectExpr("request_key", "first_source_row as first"), "request_key", "left")
-        requeued = placed.withColumn("first_source_row", F.coalesce("first", "first_source_row"))
-        ledger.replace(ledgers.upsert(requeued, requests))
+        positions = requests.select("request_key", F.when(F.isnull("known"), F.col("first_source_row")).alias("first"))
+        touched = ledger.read().join(positions, "request_key")
+        requeued = touched.withColumn("first_source_row", F.coalesce("first", "first_source_row"))
+        ledger.update(ledgers.upsert(requeued, requests))
 
     for_each_arrival(coordinate_totals(with_coordinates(incidents)), output_dir, upsert)
     return ledger.read()
@@ -57,11 +56,10 @@ def decide_dispatches(
 ) -> DataFrame:
     """Append, for each record, a stored forest's probability of victims and whether to send help."""
     score = stored_forests.scorer(nodes.where(F.col("model_name") == model_name))
-    described = with_categories(incidents)
-    rows = described.select("source_row", "id", named_features(described).alias("values"))
     dispatch = dispatches("probability", threshold).alias("dispatch")
 
     def decide(arrival: DataFrame) -> DataFrame:
-        return score(arrival).select("source_row", "id", "probability", dispatch)
+        scores = score(with_categories(arrival).select("source_row", "id", *CATEGORIES))
+        return scores.select("source_row", "id", "probability", dispatch)
 
-    return append_batches(rows, output_dir, decide)
+    return append_batches(incidents, output_dir, decide)

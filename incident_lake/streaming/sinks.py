@@ -3,14 +3,12 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from incident_lake.sources.keyed import KeyedTable
+from incident_lake.sources.tables import empty_frame
 from incident_lake.sources.versions import Output, numbered_folders
 
-# Every so many batches an upserted table is rewritten in full, which bounds what a reader has to merge.
-_BATCHES_PER_REWRITE = 50
-
 
 def _catch_up(writer: DataStreamWriter, output_dir: str) -> None:
     writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
@@ -37,49 +35,25 @@ class BatchTable:
     def _batch(self, number: int) -> Output:
         return Output(self._spark, f"{self._root}/batch-{number}")
 
-    def batches(self) -> list[int]:
-        """The numbers of the batches that have been begun."""
-        return numbered_folders(self._spark, self._root, "batch-")
-
-    def is_committed(self, number: int) -> bool:
-        """Whether a batch has been written in full."""
-        return self._batch(number).current() is not None
-
     def write(self, rows: DataFrame, number: int) -> None:
         """Store the rows of one batch."""
         self._batch(number).replace(rows)
 
-    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
-        folders = (self._batch(number).current() for number in (self.batches() if numbers is None else numbers))
+    def read(self) -> DataFrame:
+        """The rows of all committed batches."""
+        folders = (self._batch(number).current() for number in numbered_folders(self._spark, self._root, "batch-"))
         return self._spark.read.schema(self._schema).parquet(*filter(None, folders))
 
 
 def append_batches(stream: DataFrame, output_dir: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Append what a batch operator makes of each arrival to ``<output_dir>/table`` and return the table."""
-    table = BatchTable(transform(stream.sparkSession.createDataFrame([], stream.schema)), f"{output_dir}/table")
+    table = BatchTable(transform(empty_frame(stream.sparkSession, stream.schema)), f"{output_dir}/table")
     for_each_arrival(stream, output_dir, lambda arrival, number: table.write(transform(arrival), number))
     return table.read()
 
 
-def upsert_into_table(
-    updates: DataFrame, key: str, output_dir: str, batches_per_rewrite: int = _BATCHES_PER_REWRITE
-) -> DataFrame:
-    """Keep the latest row per key of a streaming aggregation in ``<output_dir>/table`` and return the table.
-
-    A batch writes only the rows it changed, and reading picks each key's newest row.
-    """
-    table = BatchTable(updates.withColumn("batch", F.lit(0).cast("bigint")), f"{output_dir}/table")
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), "batch").alias("row")).select("row.*")
-
-    def upsert(changed: DataFrame, number: int) -> None:
-        rows = changed.withColumn("batch", F.lit(number).cast("bigint"))
-        if number and number % batches_per_rewrite == 0:
-            rows = newest(rows.unionByName(table.read(range(number - batches_per_rewrite, number))))
-        table.write(rows, number)
-
-    for_each_arrival(updates, output_dir, upsert)
-    last = next(filter(table.is_committed, reversed(table.batches())), 0)
-    return newest(table.read(range(last - last % batches_per_rewrite, last + 1))).drop("batch")
+def upsert_into_table(updates: DataFrame, key: str, output_dir: str) -> DataFrame:
+    """Keep the latest row per key of a streaming aggregation in ``<output_dir>/table`` and return the table."""
+    table = KeyedTable(updates.sparkSession, f"{output_dir}/table", key, updates.schema)
+    for_each_arrival(updates, output_dir, lambda changed, _: table.upsert(changed))
+    return table.read()

@@ -60,7 +60,10 @@ def test_single_tree_that_is_too_large_for_a_task(rows, many_partitions):
 @pytest.mark.parametrize("task_rows", [1_000, 40])
 @pytest.mark.parametrize(
     "settings",
-    [ForestSettings(trees=11), ForestSettings(trees=10, features_tried=0.5, subset_per_tree=True, max_depth=3, seed=7)],
+    [
+        ForestSettings(trees=11, crown_bins=None),
+        ForestSettings(trees=10, features_tried=0.5, subset_per_tree=True, max_depth=3, crown_bins=None, seed=7),
+    ],
     ids=["per node", "per tree"],
 )
 def test_forest_nodes_gains_and_scores(spark, rows, settings, task_rows, tmp_path):
@@ -92,13 +95,27 @@ def test_forest_nodes_gains_and_scores(spark, rows, settings, task_rows, tmp_pat
     assert_rows(score_rows(forest, rows), expected)
 
 
+def test_binned_crowns_count_the_rows_that_their_thresholds_let_through(rows):
+    settings = ForestSettings(trees=6, crown_bins=3)
+    nodes = {(node.tree_no, node.path): node for node in grow_forest(rows, WIDTH, settings, 40).nodes().collect()}
+    points, labels, ids = _arrays(awkward.training_vectors())
+    reaching = {(number, 1): weights for number, weights in enumerate(row_weights(settings, np.arange(6), ids))}
+    for (number, path), node in sorted(nodes.items()):
+        weights = reaching.pop((number, path))
+        assert (node.negatives, node.positives) == (weights @ (1 - labels), weights @ labels)
+        if node.feature is not None:
+            left = points[:, node.feature] <= node.threshold
+            reaching[number, 2 * path], reaching[number, 2 * path + 1] = weights * left, weights * ~left
+    assert not reaching and len(nodes) > 60
+
+
 def test_splits_are_compared_beyond_double_precision(spark):
     many = 10**11
     tallies = {0: (many, many + 1, many + 1, many), 1: (many, many + 2, many + 1, many - 1)}
     cells = [(0.0, 0), (0.0, 1), (1.0, 0), (1.0, 1)]
     values = [(0, slot, *cell, weight) for slot, weights in tallies.items() for cell, weight in zip(cells, weights)]
-    frame = spark.createDataFrame(values, "node int, slot int, value double, label int, weight bigint")
-    assert best_splits(frame, ["node"], 2).first().slot == 1
+    frame = spark.createDataFrame(values, "node int, slot int, value double, label int, rows bigint")
+    assert best_splits(frame.selectExpr("*", "label * rows as positives"), ["node"], 2).first().slot == 1
 
 
 def test_feature_draws_are_distinct_and_even():

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from incident_lake import cli
 from incident_lake.operators.features import nullify_markers
-from incident_lake.operators.ordering import running_totals
-from incident_lake.operators.skew import salted, salted_join
+from incident_lake.operators.ordering import numbered, running_totals
+from incident_lake.operators.skew import lookup_join, salted
 from incident_lake.settings import FetchPolicy, ForestSettings, Rendering
+from incident_lake.sources.keyed import KeyedTable
 from incident_lake.sources.scratch import new_folder, shared_root
 from incident_lake.sources.versions import Output
 from tests.helpers import assert_rows, collected
@@ -35,7 +36,27 @@ def test_hot_key_is_split_and_only_its_lookup_row_repeats(spark, skewed):
     facts, repeated = salted(skewed, lookup, "key", "id", rows_per_salt=300)
     assert facts.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 400
     assert repeated.count() == lookup.count() + 9
-    assert_rows(salted_join(skewed, lookup, "key", "id", 300), collected(skewed.join(lookup, "key", "left")))
+    expected = collected(skewed.join(lookup, "key", "left"))
+    assert_rows(facts.join(repeated, ["key", "_salt"], "left").drop("_salt"), expected)
+    for broadcast_rows in (40, 41):
+        assert_rows(lookup_join(skewed, lookup, "key", "id", broadcast_rows=broadcast_rows), expected)
+
+
+def test_numbering_runs_through_all_partitions(skewed, many_partitions):
+    expected = skewed.withColumn("number", F.row_number().over(Window.orderBy("key", "id")))
+    assert collected(numbered(skewed, ["key", "id"], "number")) == collected(expected)
+
+
+def test_keyed_table_rewrites_its_base_only_once_many_rows_have_changed(spark, tmp_path):
+    table, base = KeyedTable(spark, str(tmp_path), "id", "id bigint, step int"), Output(spark, f"{tmp_path}/base")
+    assert table.read().isEmpty()
+    expected, versions = {}, []
+    for step, keys in enumerate([range(100), range(98, 102), range(99, 104), range(20), range(1)]):
+        table.upsert(spark.range(keys.start, keys.stop).withColumn("step", F.lit(step)))
+        expected |= dict.fromkeys(keys, step)
+        assert sorted(table.read().collect()) == sorted(expected.items())
+        versions.append(base.current()[-1])
+    assert versions == ["1", "1", "1", "2", "2"]
 
 
 def test_failed_write_leaves_the_earlier_content(spark, tmp_path):

@@ -20,8 +20,8 @@ from tests.by_hand import files
 from tests.helpers import as_table, assert_rows, collected, rows_of, run_sql, write_tables
 
 
-def _stored(spark, folder, name="ledger"):
-    return Output(spark, f"{folder}/{name}").read()
+def _stored(spark, folder, name=None):
+    return (Output(spark, f"{folder}/{name}") if name else StoredLedger(spark, str(folder))).read()
 
 
 def test_merging_the_same_export_again_changes_nothing(spark, awkward_dir, tmp_path):
