@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from incident_lake.kernels.blocks import Block, Trees, list_array
+from incident_lake.kernels.blocks import CHUNK_CELLS, Trees, list_array
+from incident_lake.kernels.packing import PackedRows
 from incident_lake.kernels.subtrees import SubtreeGrower
 from incident_lake.settings import ForestSettings
 
@@ -25,7 +26,7 @@ SHARE_UNIT = 1 << 50
 _ROWS_AT_ONCE = 100_000
 
 
-def _pack(nodes: dict[str, np.ndarray], root: int, width: int) -> pa.RecordBatch:
+def _as_rows(nodes: dict[str, np.ndarray], root: int, width: int) -> pa.RecordBatch:
     numbers, sizes = np.unique(nodes["tree_no"], return_counts=True)
     trees = Trees.in_level_order(sizes, nodes["feature"], nodes["threshold"])
     impurity = 2 * nodes["negatives"] * nodes["positives"] / (nodes["negatives"] + nodes["positives"])
@@ -38,26 +39,28 @@ def _pack(nodes: dict[str, np.ndarray], root: int, width: int) -> pa.RecordBatch
     return pa.record_batch([numbers.astype(np.int32), [root] * len(sizes), [False] * len(sizes), *arrays, by_feature], SCHEMA)
 
 
-def grow(rows: pa.Table, width: int, trees: np.ndarray, root: int, settings: ForestSettings) -> Iterator[pa.RecordBatch]:
-    """The subtree at path ``root`` of each of the trees, grown on the rows that reach that node."""
-    block = Block.of(rows["features"], width)
-    grower = SubtreeGrower(block, rows["label"].to_numpy(), rows["row_id"].to_numpy(), settings)
-    step = max(_ROWS_AT_ONCE // block.rows, 1)
+def grow(packs: pa.Table, width: int, trees: np.ndarray, settings: ForestSettings) -> Iterator[pa.RecordBatch]:
+    """The subtree of each of the trees at the node ``root`` that the packed rows have reached."""
+    rows, root = PackedRows.from_packs(packs, width), packs["root"][0].as_py()
+    grower, step = SubtreeGrower(rows, width, settings), max(_ROWS_AT_ONCE // len(rows.heads), 1)
     for first in range(0, len(trees), step):
-        yield _pack(grower.grow(trees[first : first + step], root), root, width)
+        yield _as_rows(grower.grow(trees[first : first + step], root), root, width)
 
 
-def score(rows: pa.Table, width: int, subtrees: pa.Table) -> pa.Table:
-    """Each row's summed leaf shares and positive votes over the subtrees."""
-    if not rows.num_rows or not subtrees.num_rows:
+def score(packs: pa.Table, width: int, subtrees: pa.Table) -> pa.Table:
+    """Each packed row's summed leaf shares and positive votes over the subtrees."""
+    if not packs.num_rows or not subtrees.num_rows:
         return SCORES.empty_table()
     feature, threshold, negatives, positives = (
         pc.list_flatten(subtrees[name]).to_numpy() for name in ("feature", "threshold", "negatives", "positives")
     )
     trees = Trees.in_level_order(pc.list_value_length(subtrees["feature"]).to_numpy(), feature, threshold)
-    leaf_shares, leaf_votes = np.ceil(positives / (negatives + positives) * SHARE_UNIT).astype(np.int64), positives > negatives
-    shares, votes = np.zeros((2, rows.num_rows), np.int64)
-    for chunk, matrix in Block.of(rows["features"], width).chunks(4 * subtrees.num_rows):
-        leaves = trees.leaves(matrix)
-        shares[chunk], votes[chunk] = leaf_shares[leaves].sum(axis=0), leaf_votes[leaves].sum(axis=0)
-    return pa.table([rows["row_id"], shares, votes, np.full(rows.num_rows, subtrees.num_rows)], schema=SCORES)
+    share, vote = np.ceil(positives / (negatives + positives) * SHARE_UNIT).astype(np.int64), positives > negatives
+    rows, step = PackedRows.from_packs(packs, width), max(CHUNK_CELLS // max(width, 4 * len(subtrees)), 16)
+    count, starts = len(rows.heads), rows.value_starts()
+    shares, votes = np.zeros((2, count), np.int64)
+    for first in range(0, count, step):
+        stop = min(first + step, count)
+        leaves = trees.leaves(PackedRows(rows.heads[first:stop], rows.values[starts[first] : starts[stop]]).dense())
+        shares[first:stop], votes[first:stop] = share[leaves].sum(axis=0), vote[leaves].sum(axis=0)
+    return pa.table([rows.row_ids, shares, votes, np.full(count, len(subtrees))], schema=SCORES)

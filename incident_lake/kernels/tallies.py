@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from incident_lake.kernels.blocks import Block
+from incident_lake.kernels.packing import PackedRows, bit_sets
 
 
 def tally_of(weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -28,13 +28,6 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
 
 
-def _bit_sets(owners: np.ndarray, features: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """Each owner's features as 64-bit words, in a matrix of words by owners."""
-    words = np.zeros(shape, np.uint64)
-    np.add.at(words.ravel(), (features >> 6) * shape[1] + owners, 1 << (features & 63).astype(np.uint64))
-    return words
-
-
 def _set_bits(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield (indexes of words, bit numbers) for all set bits, taking the lowest one off every word in each pass."""
     holders = np.flatnonzero(words != 0)
@@ -74,18 +67,15 @@ class Histogram(NamedTuple):
 class ValueIndex:
     """A block's values, arranged for counting. Most are 1; the others are kept as ranks among the ``levels``."""
 
-    def __init__(self, block: Block) -> None:
-        owners, shape = np.repeat(np.arange(block.rows), np.diff(block.starts)), (-(-block.width // 64), block.rows)
-        is_one, is_other = block.values == 1, (block.values != 1) & (block.values != 0)
-        self._ones, self._others = (_bit_sets(owners[kind], block.features[kind], shape) for kind in (is_one, is_other))
-        by_word = np.lexsort((block.features[is_other], owners[is_other], block.features[is_other] >> 6))
-        self.levels, ranks = np.unique(np.append([0.0, 1.0], block.values[is_other][by_word]), return_inverse=True)
+    def __init__(self, rows: PackedRows) -> None:
+        self._ones, self._others = (np.ascontiguousarray(words.T) for words in rows.sets())
+        self.levels, ranks = np.unique(np.append([0.0, 1.0], rows.values), return_inverse=True)
         self.rank_of_zero, self._rank_of_one, self._ranks = ranks[0], ranks[1], ranks[2:].astype(np.int32)
         counts = np.bitwise_count(self._others)
-        self._first_rank = counts.cumsum(dtype=np.int32).reshape(shape) - counts
+        self._first_rank = (rows.value_starts()[:-1] + counts.cumsum(axis=0, dtype=np.intp) - counts).astype(np.int32)
 
     def _tried_sets(self, tried: np.ndarray) -> np.ndarray:
-        return _bit_sets(np.arange(tried.size) // tried.shape[1], tried.ravel(), (len(self._ones), len(tried)))
+        return bit_sets(np.arange(tried.size) // tried.shape[1], tried.ravel(), len(tried), 64 * len(self._ones))
 
     def has_one(self, members: Members, feature_of_node: np.ndarray) -> np.ndarray:
         """Whether each member has the value 1 in its node's feature."""

@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from incident_lake.kernels.bins import rounded_up
-from incident_lake.kernels.blocks import Block, Trees, list_array
+from incident_lake.kernels.blocks import Block, Trees
 from incident_lake.kernels.draws import row_weights, tried_features
-from incident_lake.kernels.tallies import Members, ValueIndex, counts_of, tally_of
+from incident_lake.kernels.packing import PACK_FIELDS, PackedRows
+from incident_lake.kernels.tallies import Members, ValueIndex, counts_of, run_starts, tally_of
 from incident_lake.operators.splits import best_splits
 from incident_lake.settings import ForestSettings
 
 _HISTOGRAM = pa.schema(
     {"node": pa.int64(), "slot": pa.int64(), "value": pa.float64(), "rows": pa.int64(), "positives": pa.int64()}
 )
+_PACKS = pa.schema({"tree_no": pa.int32(), "root": pa.int64()} | PACK_FIELDS)
 _BATCHES_PER_BLOCK = 8
 
 
@@ -64,21 +66,30 @@ class Crowns(NamedTuple):
         return np.hstack([self.arrays.leaves(rows).astype(np.int32) for _, rows in block.chunks(4 * len(self.trees))])
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Table, Block]]:
+    for table in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
+        yield table, Block.of(table["features"], width)
+
+
 def send_down(rows: DataFrame, width: int, crowns: Crowns, sampled_by: ForestSettings | None = None) -> DataFrame:
-    """Repeat each row for each ``tree_no``, with the path ``root`` of the node at which it leaves the crown.
+    """Pack the rows for each ``tree_no`` by the path ``root`` of the node at which they leave its crown.
 
     Given the settings that the trees are ``sampled_by``, a row goes only to the trees whose samples hold it.
     """
 
-    def descend(row_ids: pa.Array, features: pa.Array) -> pa.Array:
-        exits = crowns.exits(Block.of(features, width)).T
-        weights = row_weights(sampled_by, np.array(crowns.trees), row_ids.to_numpy()).T if sampled_by else 1
-        wanted = np.broadcast_to(weights > 0, exits.shape)
-        places = [crowns.tree_of_node[exits[wanted]].astype(np.int32), crowns.path_of_node[exits[wanted]]]
-        return list_array(wanted.sum(axis=1), pa.StructArray.from_arrays(places, ["tree_no", "root"]))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, block in _blocks(batches, width):
+            packed = PackedRows.of(table, block)
+            row_ids, value_starts = packed.row_ids, packed.value_starts()
+            for tree, exits in zip(crowns.trees, crowns.exits(block)):
+                chosen = np.argsort(exits)
+                if sampled_by is not None:
+                    chosen = chosen[row_weights(sampled_by, np.array([tree]), row_ids.take(chosen))[0] > 0]
+                starts = run_starts(exits.take(chosen))
+                places = [np.full(len(starts), tree, np.int32), crowns.path_of_node[exits[chosen[starts]]]]
+                yield pa.record_batch(places + packed.to_packs(chosen, np.append(starts, len(chosen)), value_starts), _PACKS)
 
-    places = F.arrow_udf(descend, "array<struct<tree_no: int, root: bigint>>")("row_id", "features")
-    return rows.select("*", F.inline(places))
+    return rows.mapInArrow(pack, from_arrow_schema(_PACKS))
 
 
 def _histogram(index: ValueIndex, members: Members, tried: np.ndarray) -> pa.RecordBatch:
@@ -114,10 +125,9 @@ class CrownGrower:
         place_of[opened] = np.arange(len(opened))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
-                block = Block.of(table["features"], width)
-                row_ids, labels = table["row_id"].to_numpy(), table["label"].to_numpy()
-                index = ValueIndex(block if borders is None else rounded_up(block, borders))
+            for table, block in _blocks(batches, width):
+                packed = PackedRows.of(table, block if borders is None else rounded_up(block, borders))
+                index, row_ids, labels = ValueIndex(packed), packed.row_ids, packed.labels
                 for tree, exits in zip(crowns.trees, crowns.exits(block)):
                     node = place_of.take(exits)
                     row = np.flatnonzero(node >= 0)

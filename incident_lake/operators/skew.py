@@ -17,15 +17,20 @@ def broadcast_if_small(frame: DataFrame, rows: int | None) -> DataFrame:
 
 
 def salted(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    rows_per_salt: int = ROWS_PER_SALT,
+    weight: Column | int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides, so that the facts of a hot key meet its lookup rows in many tasks.
 
-    Each hot key gets as many salts as its count calls for, and only its lookup rows are repeated. Facts pick a
-    salt by their ``spread_by`` column. The broadcast list holds the ``BROADCAST_ROWS`` hottest keys at most; a
-    key beyond it has too small a share of the rows to matter and is joined unsalted.
+    Each hot key gets as many salts as the ``weight`` of its facts calls for, and only its lookup rows are repeated.
+    Facts pick a salt by their ``spread_by`` column. The broadcast list holds the ``BROADCAST_ROWS`` hottest keys at
+    most; a key beyond it has too small a share of the rows to matter and is joined unsalted.
     """
-    salts = facts.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    salts = facts.groupBy(key).agg(F.ceil(F.sum(F.lit(weight)) / rows_per_salt).alias("_salts"))
     hot = F.broadcast(salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), key).limit(BROADCAST_ROWS))
     count = F.coalesce(F.col("_salts"), F.lit(1))
     return (
