@@ -27,7 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, query in named_queries().items():
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--output-dir", help="where the job keeps its state and outputs, and the rows under 'result'")
+        command.add_argument("--output-dir", help="where the job keeps its state, its outputs and its 'result'")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
         command.set_defaults(query=query)
     return parser

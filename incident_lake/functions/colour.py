@@ -29,7 +29,7 @@ def brightness_units(colour: Column) -> Column:
 
 
 def _scaled(amount: Column, span: int, divisor: Column) -> Column:
-    """``amount * span / divisor`` in 12-bit fixed point, rounded the way 8-bit imaging libraries round it."""
+    """``amount * span / divisor`` in the 12-bit fixed point that 8-bit imaging libraries use."""
     factor = (span * 4096 / F.greatest(divisor, F.lit(1)) + 0.5).cast("int")
     return F.shiftright(amount * factor + 2048, 12)
 

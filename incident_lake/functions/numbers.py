@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def wide(count: Column) -> Column:
-    """A count as a decimal, so that products of very large counts neither overflow nor round."""
+    """A count as a decimal, so that products of very large counts stay exact."""
     return count.cast("decimal(38,0)")
 
 

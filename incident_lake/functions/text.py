@@ -64,8 +64,8 @@ def lowered(text: Column | str) -> Column:
 
 def first_keyword_group(text: Column, groups: Mapping[str, Sequence[str]], fallback: str) -> Column:
     """The name of the first group with a keyword anywhere in the text."""
-    (condition, name), *later = ((reduce(operator.or_, map(text.contains, words)), name) for name, words in groups.items())
-    return reduce(lambda cases, case: cases.when(*case), later, F.when(condition, name)).otherwise(fallback)
+    cases = [(reduce(operator.or_, map(text.contains, words)), name) for name, words in groups.items()]
+    return reduce(lambda chain, case: chain.when(*case), cases[1:], F.when(*cases[0])).otherwise(fallback)
 
 
 def computed_once(value: Column) -> Column:

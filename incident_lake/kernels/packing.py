@@ -1,0 +1,89 @@
+"""Labelled rows in a compact form for the forest's shuffles, where every row travels once for each tree.
+
+Indicators take one bit each. Many rows share one Spark row, a *pack*, which the JVM moves as plain bytes.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from incident_lake.kernels.blocks import Block
+
+PACK_FIELDS = {"rows": pa.int64(), "first_id": pa.int64(), "heads": pa.binary(), "values": pa.binary()}
+
+
+def words_for(width: int) -> int:
+    """How many 64-bit words hold one bit per feature."""
+    return -(-width // 64)
+
+
+def bit_sets(owners: np.ndarray, features: np.ndarray, count: int, width: int) -> np.ndarray:
+    """The features of each of ``count`` owners as bits, in a matrix of words by owners."""
+    words = np.zeros((words_for(width), count), np.uint64)
+    np.add.at(words.ravel(), (features >> 6) * count + owners, 1 << (features & 63).astype(np.uint64))
+    return words
+
+
+def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    offsets = (bounds * data[:1].nbytes).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+class PackedRows(NamedTuple):
+    """Each row's head holds its id, its label, the set of features that are 1 and the set of other non-zero ones.
+
+    ``values`` lists those other values, by row and then by feature.
+    """
+
+    heads: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, block: Block) -> "PackedRows":
+        """Pack a block of features with the ``row_id`` and ``label`` of its rows."""
+        owners = np.repeat(np.arange(block.rows), np.diff(block.starts))
+        is_one, is_other = block.values == 1, (block.values != 1) & (block.values != 0)
+        sets = (bit_sets(owners[kind], block.features[kind], block.rows, block.width) for kind in (is_one, is_other))
+        heads = np.vstack([*(rows[name].to_numpy().astype(np.uint64) for name in ("row_id", "label")), *sets])
+        order = np.argsort(owners[is_other] * block.width + block.features[is_other])
+        return cls(np.ascontiguousarray(heads.T), block.values[is_other][order])
+
+    @classmethod
+    def from_packs(cls, packs: pa.Table, width: int) -> "PackedRows":
+        """The rows of many packs together."""
+        heads, values = (b"".join(packs[name].to_pylist()) for name in ("heads", "values"))
+        return cls(np.frombuffer(heads, np.uint64).reshape(-1, 2 + 2 * words_for(width)), np.frombuffer(values))
+
+    @property
+    def row_ids(self) -> np.ndarray:
+        """The rows' ids."""
+        return self.heads[:, 0].astype(np.int64)
+
+    @property
+    def labels(self) -> np.ndarray:
+        """The rows' labels."""
+        return self.heads[:, 1].astype(np.int8)
+
+    def sets(self) -> list[np.ndarray]:
+        """The bit sets of the ones and of the other values, each as rows by words."""
+        return np.hsplit(self.heads[:, 2:], 2)
+
+    def value_starts(self) -> np.ndarray:
+        """Where each row's values begin, and where the last row's end."""
+        return np.append(0, sum(np.bitwise_count(words).astype(np.intp) for words in self.sets()[1].T).cumsum())
+
+    def to_packs(self, chosen: np.ndarray, bounds: np.ndarray, value_starts: np.ndarray) -> list:
+        """The ``PACK_FIELDS`` of the chosen rows, cut into packs at the bounds."""
+        heads = self.heads.take(chosen, axis=0)
+        lists = pa.ListArray.from_arrays(value_starts, self.values).take(chosen)
+        values = _binary(lists.values.to_numpy(), lists.offsets.to_numpy()[bounds])
+        return [np.diff(bounds), heads[bounds[:-1], 0].astype(np.int64), _binary(heads, bounds), values]
+
+    def dense(self) -> np.ndarray:
+        """All rows as a matrix, whose width is rounded up to whole words."""
+        ones, others = (np.unpackbits(words.copy().view(np.uint8), axis=1, bitorder="little") for words in self.sets())
+        matrix = ones.astype(float)
+        matrix[others.view(bool)] = self.values
+        return matrix

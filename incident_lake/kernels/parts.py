@@ -12,7 +12,11 @@ from incident_lake.kernels.subtrees import SubtreeGrower
 from incident_lake.settings import ForestSettings
 
 NODE_FIELDS = {
-    "path": pa.int64(), "feature": pa.int32(), "threshold": pa.float64(), "negatives": pa.int64(), "positives": pa.int64()
+    "path": pa.int64(),
+    "feature": pa.int32(),
+    "threshold": pa.float64(),
+    "negatives": pa.int64(),
+    "positives": pa.int64(),
 }
 SCHEMA = pa.schema(
     {"tree_no": pa.int32(), "root": pa.int64(), "in_crown": pa.bool_()}
@@ -36,7 +40,8 @@ def _as_rows(nodes: dict[str, np.ndarray], root: int, width: int) -> pa.RecordBa
     gains = np.bincount(cell, decrease, len(sizes) * width).reshape(-1, width)
     by_feature = [list(zip(np.flatnonzero(row).tolist(), row[row > 0].tolist())) for row in gains]
     arrays = [list_array(sizes, nodes[name]) for name in NODE_FIELDS]
-    return pa.record_batch([numbers.astype(np.int32), [root] * len(sizes), [False] * len(sizes), *arrays, by_feature], SCHEMA)
+    places = [numbers.astype(np.int32), [root] * len(sizes), [False] * len(sizes)]
+    return pa.record_batch([*places, *arrays, by_feature], SCHEMA)
 
 
 def grow(packs: pa.Table, width: int, trees: np.ndarray, settings: ForestSettings) -> Iterator[pa.RecordBatch]:

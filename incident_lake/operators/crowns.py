@@ -11,7 +11,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from incident_lake.kernels.bins import rounded_up
@@ -87,7 +86,8 @@ def send_down(rows: DataFrame, width: int, crowns: Crowns, sampled_by: ForestSet
                     chosen = chosen[row_weights(sampled_by, np.array([tree]), row_ids.take(chosen))[0] > 0]
                 starts = run_starts(exits.take(chosen))
                 places = [np.full(len(starts), tree, np.int32), crowns.path_of_node[exits[chosen[starts]]]]
-                yield pa.record_batch(places + packed.to_packs(chosen, np.append(starts, len(chosen)), value_starts), _PACKS)
+                packs = packed.to_packs(chosen, np.append(starts, len(chosen)), value_starts)
+                yield pa.record_batch(places + packs, _PACKS)
 
     return rows.mapInArrow(pack, from_arrow_schema(_PACKS))
 
@@ -151,7 +151,8 @@ class CrownGrower:
         nodes, opened = [], list(range(len(trees)))
         while opened:
             crowns = Crowns.of(trees, nodes)
-            tree_of, path_of, next_child = crowns.tree_of_node[opened], crowns.path_of_node[opened], len(crowns.path_of_node)
+            tree_of, path_of = crowns.tree_of_node[opened], crowns.path_of_node[opened]
+            next_child = len(crowns.path_of_node)
             tried = tried_features(self._settings, self._width, tree_of, path_of)
             results, opened = self._search(crowns, opened, tried), []
             for best in results:

@@ -172,7 +172,7 @@ def processing_report(ledger: DataFrame, rendering: Rendering) -> DataFrame:
 
 
 def reconcile(ledger: DataFrame, listing: DataFrame, prefix: str) -> DataFrame:
-    """Check each picture that the ledger calls uploaded against the store's listing, and the other way round."""
+    """Check the pictures that the ledger calls uploaded and the store's listing against each other."""
     # Claims without a key match nothing; their request key spreads them over the join's tasks.
     spread = F.when(F.isnull("object_key"), F.col("request_key")).otherwise("")
     claims = ledger.where(is_uploaded()).select(

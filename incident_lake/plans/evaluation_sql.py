@@ -10,7 +10,8 @@ coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1
 """
 
 CONFUSION_MATRIX = f"""
-SELECT model_name, cell // 2 AS actual, cell % 2 AS predicted, count(*) FILTER (2 * label + decision = cell) AS row_count
+SELECT model_name, cell // 2 AS actual, cell % 2 AS predicted,
+    count(*) FILTER (2 * label + decision = cell) AS row_count
 FROM (SELECT model_name, label, predicted AS decision, unnest([0, 1, 2, 3]) AS cell FROM {_DECIDED})
 GROUP BY model_name, cell
 """
@@ -92,7 +93,8 @@ def area_by(groups: str) -> str:
     """SQL for the exact ROC area of each group, by the rank-sum formula."""
     return f"""
     SELECT {groups}, sum(label)::BIGINT AS positives, sum(1 - label)::BIGINT AS negatives,
-        coalesce((sum(label * mid_rank) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0), 0.5) AS auc
+        coalesce((sum(label * mid_rank) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0), 0.5)
+            AS auc
     FROM (
         SELECT *, (rank() OVER ascending + count(*) OVER ascending) / 2 AS mid_rank
         FROM {USED_SCORES} WINDOW ascending AS (PARTITION BY {groups} ORDER BY score)

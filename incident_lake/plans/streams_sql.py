@@ -35,7 +35,8 @@ FROM walks JOIN nodes USING (node_id) JOIN records USING (source_row) WHERE is_l
 STREAM_FETCH_OUTCOMES = f"""
 SELECT request_key, count(*) OVER request AS responses, count(*) FILTER (outcome <> 'IMAGE') OVER request AS failures,
     attempt AS last_attempt, http_status, outcome, status
-FROM ({RESPONSE_CLASSIFICATION}) JOIN (SELECT DISTINCT response_id, http_status FROM fetch_responses) USING (response_id)
+FROM ({RESPONSE_CLASSIFICATION})
+JOIN (SELECT DISTINCT response_id, http_status FROM fetch_responses) USING (response_id)
 WINDOW request AS (PARTITION BY request_key)
 QUALIFY row_number() OVER (PARTITION BY request_key ORDER BY attempt DESC, response_id DESC) = 1
 """

@@ -42,7 +42,8 @@ def _record_type(measure: str) -> pa.StructType:
 def _as_lists(measure: str, tables: list[np.ndarray]) -> pa.ListArray:
     kind = _record_type(measure)
     stacked = np.concatenate([table.reshape(-1, len(kind)) for table in tables])
-    records = pa.StructArray.from_arrays([pa.array(*pair) for pair in zip(stacked.T, (f.type for f in kind))], type=kind)
+    fields = [pa.array(values, field.type) for values, field in zip(stacked.T, kind)]
+    records = pa.StructArray.from_arrays(fields, type=kind)
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, tables)]), records)
 
 

@@ -11,7 +11,8 @@ from incident_lake.sources.versions import Output, numbered_folders
 
 
 def _catch_up(writer: DataStreamWriter, output_dir: str) -> None:
-    writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def for_each_arrival(stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None]) -> None:

@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. All of it, the damaged files and service answers too, is made up for the tests."""
+"""Small input tables full of odd rows. All of it, damaged files and service answers too, is made up for the tests."""
 
 import hashlib
 import random
@@ -30,12 +30,16 @@ def incidents() -> list[dict]:
             None, "00:00:00", "5:59:59", "06:0:0", "12:00:00", "17:59:59", "22:59:59", "23:00:00", "24:00:00",
             "10:60:00", "10:00:60", " 10:00:00", "10:00:00\n", "10:00", "١٠:00:00",
         ],
-        "dia_semana": [None, "SÁBADO", "sabado", "domingo ", "Domingo", "segunda-feira", "nan", "sábado"],
+        "dia_semana": [None, "SÁBADO", "sabado", "domingo ", "Domingo", "segunda-feira", "nan", "sa\u0301bado"],
         "uf": [None, "SP", "sp", " SP", "AC", "DF", "RS", "BA", "NA", "Desconhecido", "ＳP", "😀"],
-        "causa_acidente": [None, "Pedestre na pista", "ÁLCOOL", "álcool", "x" * 5000 + "\nsono", "Não guardar", "?"],
+        "causa_acidente": [
+            None, "Pedestre na pista", "ÁLCOOL", "álcool", "x" * 5000 + "\nsono", "Não guardar", "?",
+        ],
         "tracado_via": [None, "Reta;Curva", "CURVA", "Carreta", "Ponte;Rotatória", "Cruzamento", "Viaduto", "Túnel"],
         "tipo_acidente": [None, "Queda", "Choque", "null", "Capotamento"],
-        "caminho_imagem": [None, "", "  ", "NA", " NA ", " maps/roads.png\t", "maps/cut.png", "maps/none.png", "maps/green.png"],
+        "caminho_imagem": [
+            None, "", "  ", "NA", " NA ", " maps/roads.png\t", "maps/cut.png", "maps/none.png", "maps/green.png",
+        ],
     }
     rows = []
     for number in range(400):
@@ -79,8 +83,9 @@ def request_ledger() -> list[dict]:
         picture,
         {},
     ]
-    rows = [request(place, **{"first_source_row": row} | state) for row, (place, state) in enumerate(zip(PLACES, states))]
-    return [*rows, request(PLACES[23], first_source_row=99), request(PLACES[0], Rendering(zoom=15), status="PROCESSING")]
+    rows = [request(PLACES[row], first_source_row=row) | state for row, state in enumerate(states)]
+    zoomed_out = request(PLACES[0], Rendering(zoom=15), status="PROCESSING")
+    return [*rows, request(PLACES[23], first_source_row=99), zoomed_out]
 
 
 def fetch_responses() -> list[dict]:
@@ -120,9 +125,11 @@ def downloads() -> list[dict]:
     several = zipped({"novo/c.csv": "lat,lng,região\r\n-11.5,-41.25,é\r\n".encode("latin-1"), "velho/C.CSV": b"x\n"})
     files = [
         ("plain.zip", None, plain), ("again/plain.zip", " ", plain), ("PLAIN.ZIP", " A.CSV\t", plain),
-        ("plain.zip", None, b""), ("plain.tmp", None, plain), ("failed.zip", None, None), ("cut.zip", None, plain[:-30]),
+        ("plain.zip", None, b""), ("plain.tmp", None, plain), ("failed.zip", None, None),
+        ("cut.zip", None, plain[:-30]),
         ("page.zip", None, b"<!doctype html>"), ("hollow.zip", None, zipped({})),
-        ("nested.zip", "", zipped({"inner.zip": plain})), ("two.zip", None, several), ("two.zip", "novo/c.csv", several),
+        ("nested.zip", "", zipped({"inner.zip": plain})),
+        ("two.zip", None, several), ("two.zip", "novo/c.csv", several),
         ("two.zip", "NOVO\\c.csv", several), ("two.zip", "d.csv", several), ("blank.zip", None, zipped({"e.csv": b""})),
         ("sum.zip", None, stored.replace(b"surplus", b"SURPLUS")),
         ("huge.zip", None, stored[: directory + 24] + struct.pack("<I", 600 << 20) + stored[directory + 28 :]),
@@ -162,8 +169,9 @@ def location_files() -> list[dict]:
     return _deliveries(
         [
             astride, start + b"x" * 70_000 + b"\n\xe9;5;6\n", b"id,lat,lon\n1,2,3\n\xc3", b"", b"x\n<!DOCTYPE html>",
-            '﻿"a;b;c",id,latitude,longitude\r\n,cut,"-0,0",1e1\r\n\r\n,,8,9,surplus\r\n,none,NaN,1e999\r\n,roads'.encode(),
-            "id\tLATITÚDE\t L.n.g\tlat\tlon\nroads\t0\t0\t\xa07\t7\nflat\t0\t0\t0\t10\nflat\t\t\t9\t9\n".encode("latin-1"),
+            b'\xef\xbb\xbf"a;b;c",id,latitude,longitude\r\n,cut,"-0,0",1e1\r\n\r\n'
+            b",,8,9,surplus\r\n,none,NaN,1e999\r\n,roads",
+            b"id\tLATIT\xdaDE\t L.n.g\tlat\tlon\nroads\t0\t0\t\xa07\t7\nflat\t0\t0\t0\t10\nflat\t\t\t9\t9\n",
             "id|lat|ＬＡＴ|longitude\n1|2|3|4\n".encode(), b"id\n1,2,3\n", b"id,lat;lon\n", b"id,lat,lon\nnone,11,12\n",
         ]
     )
@@ -238,7 +246,8 @@ def model_scores() -> list[dict]:
 
 def forest_nodes() -> list[dict]:
     nodes = [
-        (1, "tabular", 1, 0, "uf_SP", 0.5, 2, 3, 70, 40), (2, "tabular", 1, 1, "tipo_acidente_Queda", 0.0, 4, 5, 66, 14),
+        (1, "tabular", 1, 0, "uf_SP", 0.5, 2, 3, 70, 40),
+        (2, "tabular", 1, 1, "tipo_acidente_Queda", 0.0, 4, 5, 66, 14),
         (3, "tabular", 1, 1, "uf_AC", None, None, None, 4, 26), (4, "tabular", 1, 2, None, None, None, None, 60, 1),
         (5, "tabular", 1, 2, None, None, None, None, 6, 13), (6, "tabular", 2, 0, None, None, None, None, 5, 5),
         (7, "maps", 1, 0, "prop_vegetacao", 0.25, 8, 9, 12, 9), (8, "maps", 1, 1, "never_seen", -1.0, 10, 11, 12, 4),

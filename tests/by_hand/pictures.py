@@ -85,7 +85,8 @@ def _texture(pixels: np.ndarray) -> dict:
     values = [0.0, 0.0, 0.0, 1.0]
     if i.size:
         correlation = np.corrcoef(i, j)[0, 1] if i.std() else 1.0
-        values = [np.mean((i - j) ** 2), np.mean(1 / (1 + (i - j) ** 2)), math.hypot(*np.bincount(8 * i + j)) / i.size, correlation]
+        energy = math.hypot(*np.bincount(8 * i + j)) / i.size
+        values = [np.mean((i - j) ** 2), np.mean(1 / (1 + (i - j) ** 2)), energy, correlation]
     names = ("contrast", "homogeneity", "energy", "correlation")
     return {f"texture_{name}": float(value) for name, value in zip(names, values)}
 
@@ -136,7 +137,8 @@ def edges(pixels: np.ndarray) -> tuple[set, set]:
     reached, newest = set(), strong
     while newest:
         reached |= newest
-        newest = {(x + dx, y + dy) for x, y in newest for dx, dy in product((-1, 0, 1), repeat=2)} & candidates - reached
+        around = {(x + dx, y + dy) for x, y in newest for dx, dy in product((-1, 0, 1), repeat=2)}
+        newest = (around & candidates) - reached
     return strong, reached
 
 
@@ -145,7 +147,8 @@ def peaks(points: set) -> list[dict]:
     cells = []
     for theta in range(180):
         rho = np.floor(x * math.cos(math.radians(theta)) + y * math.sin(math.radians(theta)) + 0.500000001)
-        cells += [(-int(votes), theta, int(at)) for at, votes in zip(*np.unique(rho, return_counts=True)) if votes >= 40]
+        counted = zip(*np.unique(rho, return_counts=True))
+        cells += [(-int(votes), theta, int(at)) for at, votes in counted if votes >= 40]
     cells.sort()
     return [
         {"theta": theta, "rho": rho, "votes": -votes}
@@ -163,7 +166,8 @@ def line_summary(strokes: list[dict], width: int = 400, height: int = 300) -> di
         waiting.append((math.degrees(angle), y * math.cos(angle) - x * math.sin(angle), x, y, dx, dy))
     while waiting:
         angle, rho, *_ = waiting[0]
-        road = [line for line in waiting if abs(math.remainder(line[0] - angle, 180)) <= 12 and abs(line[1] - rho) <= 20 + 1e-9]
+        parallel = [line for line in waiting if abs(math.remainder(line[0] - angle, 180)) <= 12]
+        road = [line for line in parallel if abs(line[1] - rho) <= 20 + 1e-9]
         roads.append(max(road, key=lambda line: line[4] ** 2 + line[5] ** 2))
         waiting = [line for line in waiting if line not in road]
     meetings = 0
@@ -180,8 +184,10 @@ def line_summary(strokes: list[dict], width: int = 400, height: int = 300) -> di
 
 def with_risk(row: dict) -> dict:
     kinds = {
-        "urbana_com_edificacoes": row["pct_area_construida"] >= 12, "urbana_com_cruzamento": row["line_intersection_count"] > 0,
-        "aberta_rural_arborizada": row["pct_vegetacao"] >= 30, "via_simples": True,
+        "urbana_com_edificacoes": row["pct_area_construida"] >= 12,
+        "urbana_com_cruzamento": row["line_intersection_count"] > 0,
+        "aberta_rural_arborizada": row["pct_vegetacao"] >= 30,
+        "via_simples": True,
     }
     return row | {
         "possui_cruzamento": kinds["urbana_com_cruzamento"], "curva_via": row["line_angle_std"] >= 20,

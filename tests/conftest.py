@@ -49,6 +49,13 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    if not (data_root / "odd").is_dir():
+        pytest.skip("the data folder has no copy with extra nulls and repeats")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
@@ -59,7 +66,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="session", params=["sample", "odd", "awkward", "empty"])
 def data_dir(request):
-    """The supplied sample, the hand-made odd rows and tables without rows, one after the other."""
+    """In turn: the supplied sample, its copy with nulls and repeats, the hand-made rows, and empty tables."""
     return request.getfixturevalue(f"{request.param}_dir")

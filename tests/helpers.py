@@ -105,5 +105,5 @@ def png_file(pixels: np.ndarray, filters: Iterable[int] = (0,), palette: np.ndar
     chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0))]
     chunks += [] if palette is None else [(b"PLTE", palette.astype(np.uint8).tobytes())]
     chunks += [(b"IDAT", data[:7]), (b"IDAT", data[7:]), (b"IEND", b"")]
-    packed = (struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body)) for kind, body in chunks)
+    packed = (len(body).to_bytes(4) + kind + body + zlib.crc32(kind + body).to_bytes(4) for kind, body in chunks)
     return b"\x89PNG\r\n\x1a\n" + b"".join(packed)

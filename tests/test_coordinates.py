@@ -13,7 +13,7 @@ from tests.helpers import assert_rows, collected, run_sql
 
 
 def _normalised(spark, texts, decimals=6):
-    rows = spark.createDataFrame([(text, text, text) for text in texts], "raw string, latitude string, longitude string")
+    rows = spark.createDataFrame([[text] * 3 for text in texts], "raw string, latitude string, longitude string")
     return coordinates.with_coordinates(rows, decimals)
 
 
@@ -77,7 +77,7 @@ def test_place_estimates_of_small_exports_are_exact(spark, data_dir):
 
 
 def test_place_estimates_of_large_exports_are_close_and_ignore_repeats(spark):
-    located = spark.range(600_000).selectExpr("cast(id div 200000 as int) export_no", "string(id % 300000) coordinate_key")
+    located = spark.range(600_000).selectExpr("int(id div 200000) export_no", "string(id % 300000) coordinate_key")
     estimates = coordinates.estimate_places(located).drop("valid_rows")
     truth = [(0, 200_000, 200_000), (1, 200_000, 300_000), (2, 200_000, 300_000)]
     assert np.allclose(sorted(estimates.collect()), truth, rtol=0.03)

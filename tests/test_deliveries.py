@@ -33,6 +33,7 @@ def test_dialects(spark, data_dir):
 
 
 def test_only_a_cut_character_is_forgiven_at_the_end_of_the_sample(spark):
+    # The cut and broken characters are made up for the test.
     sound = [character.encode()[:kept] for character in "éࠀ퟿\U00010000\U0010ffff" for kept in (1, 2, 3)]
     broken = [b"\x80", b"\xc0", b"\xe0\x80", b"\xed\xa0", b"\xf4\x90", b"\xf5"]
     rows = [(ending in sound, b"x" * (65_536 - len(ending)) + ending + b"\xff") for ending in sound + broken]
@@ -93,7 +94,11 @@ def test_mart_holds_the_features_of_the_files(spark, data_dir, tmp_path):
 def test_folders_become_input_tables(spark, empty_dir, tmp_path):
     (tmp_path / "maio 2026").mkdir()
     (tmp_path / "maio 2026" / "região+1%.csv").write_bytes(b"x")
-    readers = {"downloads": folders.read_downloads, "location_files": folders.read_deliveries, "map_images": folders.read_pictures}
+    readers = {
+        "downloads": folders.read_downloads,
+        "location_files": folders.read_deliveries,
+        "map_images": folders.read_pictures,
+    }
     for name, read in readers.items():
         table = read(spark, f"{tmp_path}/")
         assert table.dtypes == read_table(spark, empty_dir, name).dtypes

@@ -13,7 +13,7 @@ from incident_lake.settings import ForestSettings
 from incident_lake.sources.tables import read_table
 from tests import awkward
 from tests.by_hand.learning import tree
-from tests.helpers import assert_rows, collected, rows_of
+from tests.helpers import assert_rows, rows_of
 
 WIDTH = 6
 
@@ -35,7 +35,8 @@ def _plain_forest(settings):
             return tried_features(settings, WIDTH, np.array([number]), np.array([_number(path)]))[0].tolist()
 
         nodes = tree(points.repeat(weights, 0), labels.repeat(weights), "T", features_at, settings.max_depth)
-        yield {_number(node["node_path"]): node | {"tree_no": number, "feature": node["feature_index"]} for node in nodes}
+        renamed = (node | {"tree_no": number, "feature": node["feature_index"]} for node in nodes)
+        yield {_number(node["node_path"]): node for node in renamed}
 
 
 def _impurity(node):
@@ -130,6 +131,8 @@ def test_bootstrap_weights_are_those_of_drawing_with_replacement():
     assert np.abs(np.corrcoef(weights) - np.eye(50)).max() < 0.05
 
 
-@pytest.mark.parametrize(("rule", "size"), [("sqrt", 10), ("log2", 6), ("all", 110), (7, 7), (500, 110), (0.25, 27), (0.001, 1)])
+@pytest.mark.parametrize(
+    ("rule", "size"), [("sqrt", 10), ("log2", 6), ("all", 110), (7, 7), (500, 110), (0.25, 27), (0.001, 1)]
+)
 def test_subset_sizes(rule, size):
     assert ForestSettings(features_tried=rule).subset_size(110) == size

@@ -86,7 +86,8 @@ def test_only_exact_markers_become_null(spark):
     ("settings", "values"),
     [
         (Rendering, {"style": "plain"}), (Rendering, {"zoom": 23}), (Rendering, {"width": 0}),
-        (FetchPolicy, {"run_size": 0}), (FetchPolicy, {"max_attempts": 21}), (ForestSettings, {"features_tried": "half"}),
+        (FetchPolicy, {"run_size": 0}), (FetchPolicy, {"max_attempts": 21}),
+        (ForestSettings, {"features_tried": "half"}),
     ],
 )
 def test_settings_out_of_range_are_refused(settings, values):

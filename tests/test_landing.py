@@ -23,7 +23,8 @@ def test_members_are_listed(spark, data_dir):
 
 
 def test_member_is_chosen(spark, data_dir):
-    assert_rows(queries.archive_member_choice(spark, data_dir), map(files.member_choice, rows_of(data_dir, "downloads")))
+    expected = map(files.member_choice, rows_of(data_dir, "downloads"))
+    assert_rows(queries.archive_member_choice(spark, data_dir), expected)
 
 
 def test_archive_csvs_land_byte_for_byte(spark, data_dir, tmp_path):
@@ -64,7 +65,10 @@ def test_prefix_and_size_limit_are_settings(spark, tmp_path):
 
 def test_names_that_cannot_be_files_stay_inside_the_folder(spark, tmp_path):
     names = ["..", "folder/", "n" * 300, "kept.gz"]
-    rows = [{"download_id": n, "file_name": name, "downloaded_at": at(0), "content": b"%d" % n} for n, name in enumerate(names)]
+    rows = [
+        {"download_id": number, "file_name": name, "downloaded_at": at(0), "content": b"%d" % number}
+        for number, name in enumerate(names)
+    ]
     land_files(spark.createDataFrame(as_table("downloads", rows)), str(tmp_path / "landing"), prefix="")
     assert sorted(files_under(tmp_path / "landing").values()) == [b"0", b"1", b"2", b"3"]
     assert len(files_under(tmp_path)) == 4
@@ -85,6 +89,6 @@ def test_interrupted_write_keeps_the_older_object(spark, tmp_path):
 
 
 def test_object_of_the_wrong_size_fails_the_job(spark, tmp_path):
-    objects = spark.createDataFrame([("a.csv", 9, "", b"short")], "object_key string, size_bytes long, sha256 string, content binary")
+    objects = spark.createDataFrame([("a.csv", 9, "", b"short")], ["object_key", "size_bytes", "sha256", "content"])
     with pytest.raises(OSError, match="wrong size, such as a.csv"):
         put_objects(objects, LandingArea(spark, str(tmp_path / "landing")))

@@ -33,11 +33,12 @@ def test_merging_the_same_export_again_changes_nothing(spark, awkward_dir, tmp_p
 def test_recovery_is_stored_and_finds_nothing_the_second_time(spark, awkward_dir, tmp_path):
     first = collected(queries.ledger_recovery(spark, awkward_dir, str(tmp_path)))
     assert sum(row["recovered"] for row in first) == 2
-    assert_rows(queries.ledger_recovery(spark, awkward_dir, str(tmp_path)), [row | {"recovered": False} for row in first])
+    second = queries.ledger_recovery(spark, awkward_dir, str(tmp_path))
+    assert_rows(second, [row | {"recovered": False} for row in first])
 
 
 def test_drain_equals_repeated_runs(spark, awkward_dir, tmp_path):
-    opening = read_table(spark, awkward_dir, "request_ledger").where("first_source_row is null or first_source_row < 17")
+    opening = read_table(spark, awkward_dir, "request_ledger")
     responses, policy = read_table(spark, awkward_dir, "fetch_responses"), FetchPolicy(run_size=4)
     stepwise = StoredLedger(spark, str(tmp_path / "stepwise"), opening, policy, AS_OF)
     while not stepwise.read().where(ledger.is_outstanding(policy)).isEmpty():
@@ -49,7 +50,8 @@ def test_drain_equals_repeated_runs(spark, awkward_dir, tmp_path):
 
 
 def test_replay_equals_merging_export_by_export(spark, awkward_dir, tmp_path):
-    located, stepwise = located_incidents(spark, awkward_dir), StoredLedger(spark, str(tmp_path / "stepwise"), now=AS_OF)
+    located = located_incidents(spark, awkward_dir)
+    stepwise = StoredLedger(spark, str(tmp_path / "stepwise"), now=AS_OF)
     for export in sorted({row["export_no"] for row in rows_of(awkward_dir, "incidents")}):
         stepwise.merge(coordinate_totals(located.where(F.col("export_no") == export)))
     queries.ledger_export_replay(spark, awkward_dir, str(tmp_path))
@@ -71,7 +73,8 @@ def test_run_ends_at_its_size_or_at_the_first_abort(spark, run_size, attempted):
 def test_plan_follows_the_policy(spark):
     policy = FetchPolicy(Rendering("team/night", 9.5, 64, 48), run_size=None, requests_per_minute=40, picture_prefix="")
     queue = [awkward.request((f"-{row}.5", "2.0"), policy.rendering, first_source_row=row) for row in range(3)]
-    last = ledger.plan_requests(spark.createDataFrame(as_table("request_ledger", queue)), policy).where("seq = 3").first()
+    plan = ledger.plan_requests(spark.createDataFrame(as_table("request_ledger", queue)), policy)
+    last = plan.where("seq = 3").first()
     assert (last.run_no, last.start_offset_ms) == (1, 3000)
     assert last.url_path == "/styles/v1/team/night/static/2.0,-2.5,9.50,0,0/64x48"
     assert last.object_stem == f"lat_m2p5_lon_2p0_{policy.rendering.tag}"
@@ -95,7 +98,8 @@ def test_archives_lead_to_the_report_of_the_single_steps(spark, data_dir, tmp_pa
         header, *lines = files.lines_of(download["data"]) if download["status"] == "LANDED" else [[]]
         north, east = files.coordinate_places(header)
         for fields in (dict(enumerate(line)) for line in lines if None not in (north, east)):
-            records.append({"source_row": len(records) + 2, "latitude": fields.get(north), "longitude": fields.get(east)})
+            place = {"latitude": fields.get(north), "longitude": fields.get(east)}
+            records.append(place | {"source_row": len(records) + 2})
 
     def step(sql, state):
         responses = rows_of(data_dir, "fetch_responses")
@@ -113,7 +117,8 @@ def test_archives_lead_to_the_report_of_the_single_steps(spark, data_dir, tmp_pa
 
 
 def test_rerun_does_not_fetch_uploaded_pictures_again(spark, awkward_dir, tmp_path):
-    uploaded = collected(queries.archives_to_fetch_report(spark, awkward_dir, str(tmp_path)).where("status = 'UPLOADED'"))
+    first = queries.archives_to_fetch_report(spark, awkward_dir, str(tmp_path))
+    uploaded = collected(first.where("status = 'UPLOADED'"))
     again = collected(queries.archives_to_fetch_report(spark, awkward_dir, str(tmp_path)))
     assert uploaded and all(row in again for row in uploaded)
     rejected = [row for row in files.landed_archives(awkward.downloads()) if row["object_key"] is None]

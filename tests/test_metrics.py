@@ -17,7 +17,7 @@ def test_model_that_always_dispatches(spark):
     measures = metrics.with_measures(counts).select("accuracy", "balanced_accuracy", "precision", "recall", "f1")
     assert list(measures.first()) == pytest.approx([0.8237, 0.5, 0.8237, 1, 0.9033], abs=5e-5)
     report = {row.entry: row.f1 for row in metrics.per_class_report(counts).collect()}
-    expected = {"Sem Vítimas": 0, "Com Vítimas": 0.9033, "accuracy": 0.8237, "macro avg": 0.4517, "weighted avg": 0.7440}
+    expected = {"Sem Vítimas": 0, "Com Vítimas": 0.9033, "accuracy": 0.8237, "macro avg": 0.4517, "weighted avg": 0.744}
     assert report == pytest.approx(expected, abs=1e-4)
     assert metrics.impact(counts).first() == (1_140, 939, 100.0, 0, 201, 100.0, 0, 0.0)
     assert roc.area_under_curve(scored).first() == (939, 201, 0.5)
@@ -31,13 +31,20 @@ def test_monthly_areas_are_close(spark, data_dir):
     assert len(estimates) == len(months)
     for estimate in estimates:
         rows = months[estimate["model_name"], estimate["score_month"]]
-        assert [estimate["negatives"], estimate["positives"]] == [sum(row["label"] == label for row in rows) for label in (0, 1)]
+        labels = [row["label"] for row in rows]
+        assert (estimate["negatives"], estimate["positives"]) == (labels.count(0), labels.count(1))
         assert estimate["auc_estimate"] == pytest.approx(roc_area(rows, "score"), abs=0.003)
 
 
 @pytest.mark.parametrize(
-    "score", ["0.5 + 1e-9 * (rand(1) + label / 4)", "round(rand(1) + label / 4, 1)", "if(id % 3 = 0, 0.5, rand(1) * (1 + label))"]
+    "score",
+    [
+        "0.5 + 1e-9 * (rand(1) + label / 4)",
+        "round(rand(1) + label / 4, 1)",
+        "if(id % 3 = 0, 0.5, rand(1) * (1 + label))",
+    ],
 )
 def test_estimate_holds_for_crowded_and_tied_scores(spark, many_partitions, score):
     scored = spark.range(300_000).selectExpr("int(id % 5 > 0) as label", f"{score} as score")
-    assert roc.estimate_area(scored).first().auc_estimate == pytest.approx(roc.area_under_curve(scored).first().auc, abs=0.003)
+    exact = roc.area_under_curve(scored).first().auc
+    assert roc.estimate_area(scored).first().auc_estimate == pytest.approx(exact, abs=0.003)

@@ -30,7 +30,8 @@ def _frame(spark, labels):
 def test_search_over_many_cells_is_exact(spark, data_dir, cell_rows):
     rows = rows_of(data_dir, "training_vectors")
     width = len(rows[0]["features"]) if rows else 0
-    assert_rows(nearest_neighbours(read_table(spark, data_dir, "training_vectors"), width, cell_rows=cell_rows), _truth(rows))
+    found = nearest_neighbours(read_table(spark, data_dir, "training_vectors"), width, cell_rows=cell_rows)
+    assert_rows(found, _truth(rows))
 
 
 def test_approximate_search_finds_most_neighbours(spark, sample_dir):
@@ -58,7 +59,8 @@ def test_synthetic_rows_balance_the_classes(spark, data_dir, tmp_path):
     assert_rows(Output(spark, f"{tmp_path}/balancing").read(), report)
 
     added = collected(balanced.where("synthetic"))
-    pairs = {(row["row_id"], row["neighbour_id"]) for row in _truth([row for row in real.values() if row["label"] == 0])}
+    rare = [row for row in real.values() if row["label"] == 0]
+    pairs = {(row["row_id"], row["neighbour_id"]) for row in _truth(rare)}
     assert sorted(row["sample_id"] for row in added) == list(range(1, sizes[1] - sizes[0] + 1))
     for row in added:
         base, neighbour = (np.array(real[row[end]]["features"]) for end in ("base_id", "neighbour_id"))

@@ -19,7 +19,6 @@ from incident_lake.plans.incidents_sql import SEVERITY_LABELS
 from incident_lake.sources.pictures import scan_pictures
 from incident_lake.sources.tables import read_table
 from incident_lake.sources.versions import Output
-from tests import awkward
 from tests.by_hand import files, pictures
 from tests.by_hand.learning import incident_pictures
 from tests.helpers import assert_rows, collected, png_file, rows_of, run_sql
@@ -37,14 +36,16 @@ def test_pixels_survive_encoding_with_any_filters(pixels, filters):
 
 
 def test_cut_or_damaged_files_are_unreadable():
+    # The damage is made up for the test: every possible cut, and a flipped bit in every byte.
     content = png_file(np.arange(12).reshape(3, 4))
     assert all(png.decode(content[:kept]) is None for kept in range(len(content)))
-    assert all(png.decode(content[:at] + bytes([byte ^ 1]) + content[at + 1 :]) is None for at, byte in enumerate(content))
+    flipped = (content[:at] + bytes([byte ^ 1]) + content[at + 1 :] for at, byte in enumerate(content))
+    assert not any(map(png.decode, flipped))
     assert png.decode(png_file(np.array([[0, 2]]), palette=np.zeros((2, 3)))) is None
 
 
 def test_pixels_can_be_listed(spark):
-    images = spark.createDataFrame([("a", png_file(np.arange(12).reshape(2, 2, 3)))], "file_path string, content binary")
+    images = spark.createDataFrame([("a", png_file(np.arange(12).reshape(2, 2, 3)))], ["file_path", "content"])
     listed = scan_pictures(images, "pixels").select(F.inline("pixels"))
     assert listed.collect() == [(0, 0, 0, 1, 2), (1, 0, 3, 4, 5), (0, 1, 6, 7, 8), (1, 1, 9, 10, 11)]
 
@@ -52,7 +53,8 @@ def test_pixels_can_be_listed(spark):
 def test_metadata(spark, data_dir):
     unreadable = {"readable": False} | dict.fromkeys(("format", "width", "height", "mode"))
     expected = [
-        pictures.file_details(row["file_path"], len(row["content"])) | pictures.features(data_dir).get(row["file_path"], unreadable)
+        pictures.file_details(row["file_path"], len(row["content"]))
+        | pictures.features(data_dir).get(row["file_path"], unreadable)
         for row in rows_of(data_dir, "map_images")
     ]
     assert_rows(queries.image_metadata(spark, data_dir), expected)
@@ -60,7 +62,12 @@ def test_metadata(spark, data_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.image_basic_features, queries.colour_segmentation, queries.road_vegetation_shares, queries.texture_features],
+    [
+        queries.image_basic_features,
+        queries.colour_segmentation,
+        queries.road_vegetation_shares,
+        queries.texture_features,
+    ],
 )
 def test_features(spark, data_dir, query):
     assert_rows(query(spark, data_dir), pictures.features(data_dir).values())
@@ -86,7 +93,8 @@ def test_edges_and_their_line_peaks(spark, data_dir):
     for path, (_, pixels) in pictures.decoded(data_dir).items():
         strong, traced = pictures.edges(pixels)
         density = len(traced) / pixels[..., 0].size
-        counts.append({"file_path": path, "strong_count": len(strong), "edge_count": len(traced), "edge_density": density})
+        sizes = {"strong_count": len(strong), "edge_count": len(traced)}
+        counts.append(sizes | {"file_path": path, "edge_density": density})
         peaks += [peak | {"file_path": path} for peak in pictures.peaks(traced)]
     assert_rows(queries.edge_tracing(spark, data_dir), counts)
     assert_rows(queries.line_vote_peaks(spark, data_dir), peaks)

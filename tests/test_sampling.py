@@ -42,13 +42,15 @@ def test_assignment_follows_neither_ids_nor_storage(rows, assign):
     assigned = assign(rows)
     assert_rows(assign(rows.orderBy(F.desc("row_id")).repartition(3)), collected(assigned))
     lower_half = F.avg((F.col("row_id") < (808 + 4_565) / 2).cast("int"))
-    assert all(0.4 < row[1] < 0.6 for row in assigned.where("label = 1").groupBy(assigned.columns[-1]).agg(lower_half).collect())
+    groups = assigned.where("label = 1").groupBy(assigned.columns[-1]).agg(lower_half)
+    assert all(0.4 < share < 0.6 for _, share in groups.collect())
 
 
 @pytest.mark.parametrize("fan_out_bits", [10, 3])
 def test_bootstrap_samples_are_exact_independent_and_repeatable(rows, fan_out_bits):
     def matrix(frame):
-        return np.stack(sampling.bootstrap_draws(frame, fan_out_bits=fan_out_bits).toPandas().sort_values("row_id").draws)
+        drawn = sampling.bootstrap_draws(frame, fan_out_bits=fan_out_bits)
+        return np.stack(drawn.toPandas().sort_values("row_id").draws)
 
     draws = matrix(rows)
     assert draws.shape == (4_565, 300) and (draws.sum(axis=0) == 4_565).all()

@@ -23,7 +23,8 @@ def _raw_records(data_dir):
 def _picture_features(data_dir):
     unreadable = {"readable": False, "prop_via_principal": 0.0, "prop_vegetacao": 0.0}
     unreadable |= dict.fromkeys(("brightness_mean", "pct_area_construida", "pct_vegetacao"))
-    return [pictures.features(data_dir).get(row["file_path"], row | unreadable) for row in rows_of(data_dir, "map_images")]
+    readable = pictures.features(data_dir)
+    return [readable.get(row["file_path"], row | unreadable) for row in rows_of(data_dir, "map_images")]
 
 
 def _by_sql(sql):
