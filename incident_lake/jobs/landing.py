@@ -1,26 +1,40 @@
 """Landing downloads in the raw area: as they are, or as the one CSV that each archive holds."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_lake.operators.landing import CSV_SIZE_LIMIT, archive_manifest, file_manifest, settle
+from incident_lake.operators.landing import CSV_SIZE_LIMIT, inspect_archives, inspect_files, settle
+from incident_lake.operators.skew import BROADCAST_IDS, broadcast_if_small
 from incident_lake.settings import LANDING_PREFIX
 from incident_lake.sources.object_store import LandingArea, put_objects
-from incident_lake.sources.scratch import freeze, spool
+from incident_lake.sources.scratch import freeze
+
+Inspector = Callable[[DataFrame], DataFrame]
+
+
+def write_winners(downloads: DataFrame, winners: DataFrame, inspect: Inspector, landing_dir: str) -> None:
+    """Write the objects of the downloads that a manifest lists.
+
+    Only ids are joined with the downloads, and these are inspected again. That keeps the join a broadcast, and
+    the contents out of the shuffle, for millions of files.
+    """
+    ids = broadcast_if_small(winners.select("download_id"), winners.count(), BROADCAST_IDS)
+    chosen = downloads.join(ids, "download_id", "left_semi")
+    put_objects(inspect(chosen), LandingArea(downloads.sparkSession, landing_dir))
 
 
-def _land(downloads: DataFrame, manifest: DataFrame, landing_dir: str) -> DataFrame:
-    # Spark knows the size of a written manifest and broadcasts it while it is small, leaving the contents in place.
-    settled = spool(settle(freeze(manifest)))
-    landed = settled.where(F.col("status") == "LANDED")
-    objects = downloads.select("download_id", "content").join(landed, "download_id")
-    put_objects(objects, LandingArea(downloads.sparkSession, landing_dir))
+def _land(downloads: DataFrame, inspect: Inspector, landing_dir: str) -> DataFrame:
+    settled = freeze(settle(freeze(inspect(downloads).drop("content"))))
+    write_winners(downloads, settled.where(F.col("status") == "LANDED"), inspect, landing_dir)
     return settled
 
 
 def land_files(downloads: DataFrame, landing_dir: str, prefix: str = LANDING_PREFIX) -> DataFrame:
     """Copy the newest non-empty download of each name into the landing folder; return every download's fate."""
-    return _land(downloads, file_manifest(downloads, prefix), landing_dir)
+    return _land(downloads, partial(inspect_files, prefix=prefix), landing_dir)
 
 
 def land_archives(
@@ -31,4 +45,5 @@ def land_archives(
     delimiter: str | None = None,
 ) -> DataFrame:
     """Land the newest sound CSV of each name from ZIP downloads; return every download's fate."""
-    return _land(downloads, archive_manifest(downloads, prefix, size_limit, delimiter), landing_dir)
+    inspect = partial(inspect_archives, prefix=prefix, size_limit=size_limit, delimiter=delimiter)
+    return _land(downloads, inspect, landing_dir)

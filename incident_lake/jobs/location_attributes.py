@@ -59,7 +59,7 @@ def build_location_attributes(
 
     candidates = images.where(F.col("file_path").startswith(f"{picture_folder}/"))
     described = describe_pictures(candidates.join(wanted.select("file_path").distinct(), "file_path", "left_semi"))
-    joined = lookup_join(wanted.withColumnRenamed("id", "image_id"), described, "file_path", spread_by="lat")
+    joined = lookup_join(wanted.withColumnRenamed("id", "image_id"), described, "file_path", F.struct("lat", "lon"))
     matched = freeze(joined.withColumn("extracted_at", F.current_timestamp()))
 
     times = (F.col("extracted_at").alias(f"{stage}_extracted_at") for stage in ("metadata", "features"))

@@ -1,6 +1,7 @@
 """The warehouse layers: a raw table of incident records, views that stage and type it, and a modelling mart."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from incident_lake.operators.deliveries import RAW_COLUMNS, TYPED_COLUMNS, incident_records
 from incident_lake.operators.features import modelling_table
@@ -38,10 +39,10 @@ class Warehouse:
         self.root = qualified(spark, root)
 
     def create_layers(self) -> DataFrame:
-        """Create the schemas that are absent and list all schemas."""
+        """Create the schemas that are absent and list all schemas of the current catalog."""
         for layer in LAYERS:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {_sql_text(f'{self.root}/{layer}')}")
-        return self.spark.sql("SHOW SCHEMAS")
+        return self.spark.sql("SHOW SCHEMAS").withColumn("catalog", F.current_catalog())
 
     def _files_of(self, table: str) -> Output:
         return Output(self.spark, f"{self.root}/{table.replace('.', '/')}")

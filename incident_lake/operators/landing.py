@@ -1,7 +1,7 @@
 """Deciding which downloads land, under which key, and whether the store agrees afterwards.
 
 A bad download gets a status instead of raising, so it never affects another. File contents are never shuffled
-to reach these decisions: they are made on narrow manifests.
+to reach these decisions: they are made on manifests, which are inspected downloads without their ``content``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -66,7 +66,7 @@ def choose_members(downloads: DataFrame, size_limit: int = CSV_SIZE_LIMIT) -> Da
     )
 
 
-def archive_manifest(
+def inspect_archives(
     downloads: DataFrame, prefix: str, size_limit: int = CSV_SIZE_LIMIT, delimiter: str | None = None
 ) -> DataFrame:
     """Unpack and check each download's CSV. Rows with status OK describe the object that it would become."""
@@ -95,11 +95,12 @@ def archive_manifest(
             "status",
             "member_path",
             *(F.when(chosen, value).alias(name) for name, value in described.items()),
+            "content",
         )
     )
 
 
-def file_manifest(downloads: DataFrame, prefix: str) -> DataFrame:
+def inspect_files(downloads: DataFrame, prefix: str) -> DataFrame:
     """Describe the object that each download would become as it is; the status is OK or EMPTY."""
     filled = _content_size() > 0
     return downloads.select(
@@ -109,6 +110,7 @@ def file_manifest(downloads: DataFrame, prefix: str) -> DataFrame:
         F.when(filled, "OK").otherwise("EMPTY").alias("status"),
         _content_size().alias("size_bytes"),
         F.when(filled, F.sha2("content", 256)).alias("sha256"),
+        "content",
     )
 
 

@@ -11,6 +11,7 @@ from incident_lake.functions.numbers import quotient, sum_or_zero
 from incident_lake.functions.requests import object_stem, request_key, url_path
 from incident_lake.functions.text import as_folder
 from incident_lake.operators.ordering import numbered
+from incident_lake.operators.skew import lookup_join
 from incident_lake.settings import FetchPolicy, Rendering
 from incident_lake.sources.tables import columns_of
 
@@ -173,12 +174,13 @@ def processing_report(ledger: DataFrame, rendering: Rendering) -> DataFrame:
 
 def reconcile(ledger: DataFrame, listing: DataFrame, prefix: str) -> DataFrame:
     """Check the pictures that the ledger calls uploaded and the store's listing against each other."""
-    # Claims without a key match nothing; their request key spreads them over the join's tasks.
-    spread = F.when(F.isnull("object_key"), F.col("request_key")).otherwise("")
-    claims = ledger.where(is_uploaded()).select(
-        "object_key", spread.alias("spread"), "request_key", F.col("etag").alias("claimed_etag")
+    # Claims without an object key join under empty text, which no object has.
+    claims = ledger.where(is_uploaded()).selectExpr(
+        "coalesce(object_key, '') as key", "object_key", "request_key", "etag as claimed_etag"
     )
-    objects = listing.where(F.col("object_key").startswith(as_folder(prefix))).withColumn("spread", F.lit(""))
+    pictures = listing.where(F.col("object_key").startswith(as_folder(prefix)))
+    objects = pictures.selectExpr("object_key as key", "size_bytes", "etag")
+    unclaimed = objects.join(claims.select("key").distinct(), "key", "left_anti").withColumn("object_key", F.col("key"))
     finding = (
         F.when(F.isnull("request_key"), "ORPHAN")
         .when(F.isnull("size_bytes"), "MISSING")
@@ -186,7 +188,5 @@ def reconcile(ledger: DataFrame, listing: DataFrame, prefix: str) -> DataFrame:
         .when(F.col("etag") != F.col("claimed_etag"), "ETAG_MISMATCH")
         .otherwise("OK")
     )
-    sides = [side.withColumn("key", F.struct("object_key", "spread")) for side in (claims, objects)]
-    return sides[0].join(sides[1], "key", "full").select(
-        "key.object_key", "request_key", "size_bytes", finding.alias("finding")
-    )
+    both = lookup_join(claims, objects, "key", spread_by="request_key").unionByName(unclaimed, allowMissingColumns=True)
+    return both.select("object_key", "request_key", "size_bytes", finding.alias("finding"))

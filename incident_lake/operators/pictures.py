@@ -39,11 +39,9 @@ def _tones(entries: str) -> Column:
 
 
 def with_file_details(scanned: DataFrame) -> DataFrame:
-    """Add ``file_name``, ``image_id`` and ``format``."""
+    """Add ``file_name`` and ``image_id``."""
     path = F.col("file_path")
-    return scanned.withColumns(
-        {"file_name": base_name(path), "image_id": file_stem(path), "format": F.when(F.col("readable"), "PNG")}
-    )
+    return scanned.withColumns({"file_name": base_name(path), "image_id": file_stem(path)})
 
 
 def colour_table(scanned: DataFrame) -> DataFrame:
@@ -115,14 +113,14 @@ def with_map_shares(scanned: DataFrame) -> DataFrame:
     Resampling blends thousands of colours, for which compiled aggregation is far quicker than array functions.
     It is complete before its shuffle, which moves one row per picture.
     """
-    picture, tone = scanned.drop("resampled_colours").columns, F.col("tone")
-    entries = scanned.select(F.struct(*picture).alias("picture"), F.explode_outer("resampled_colours").alias("colour"))
-    toned = entries.withColumn("tone", F.struct(*colours.tone_fields(F.col("colour"))))
+    picture, tone = scanned.drop("resampled_colours").columns, F.struct("hue", "sat", "val")
+    entries = scanned.select(*picture, F.explode_outer("resampled_colours").alias("colour"))
+    toned = entries.select(*picture, "colour.pixel_count", *colours.tone_fields(F.col("colour")))
     shares = (
-        (sum_or_zero(F.when(rule(tone), F.col("colour.pixel_count"))) / MODEL_SIDE**2).alias(name)
+        (sum_or_zero(F.when(rule(tone), F.col("pixel_count"))) / MODEL_SIDE**2).alias(name)
         for name, rule in zip(MAP_SHARES, (colours.is_main_road, colours.is_vegetation))
     )
-    return toned.groupBy("picture").agg(*shares).select("picture.*", *MAP_SHARES)
+    return toned.groupBy(*picture).agg(*shares)
 
 
 def with_texture(scanned: DataFrame) -> DataFrame:

@@ -7,20 +7,21 @@ from incident_lake.sources.scratch import freeze
 
 # The most rows of one key that one task of a salted join is meant to take.
 ROWS_PER_SALT = 250_000
-# The most narrow rows that are copied to every executor.
+# The most narrow rows, or bare 64-bit ids, that are copied to every executor.
 BROADCAST_ROWS = 200_000
+BROADCAST_IDS = 4_000_000
 
 
-def broadcast_if_small(frame: DataFrame, rows: int | None) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, rows: int | None, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Ask for a broadcast if the frame is known to have few rows; otherwise leave the join to a shuffle."""
-    return F.broadcast(frame) if rows is not None and rows <= BROADCAST_ROWS else frame
+    return F.broadcast(frame) if rows is not None and rows <= limit else frame
 
 
 def salted(
     facts: DataFrame,
     lookup: DataFrame,
     key: str,
-    spread_by: str,
+    spread_by: Column | str,
     rows_per_salt: int = ROWS_PER_SALT,
     weight: Column | int = 1,
 ) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +44,7 @@ def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     key: str,
-    spread_by: str,
+    spread_by: Column | str,
     row_size: Column | int = 1,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:

@@ -36,7 +36,7 @@ def archive_member_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed files the object store lacks, holds unexpectedly or holds with the wrong size."""
-    manifest = landing.file_manifest(read_table(spark, data_dir, "downloads"), LANDING_PREFIX)
+    manifest = landing.inspect_files(read_table(spark, data_dir, "downloads"), LANDING_PREFIX)
     return landing.compare_with_store(manifest, read_table(spark, data_dir, "stored_objects"), LANDING_PREFIX)
 
 

@@ -84,4 +84,4 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's F1 on each of five folds of the balanced rows, with its mean and spread."""
     rows = _vectors(spark, data_dir)
     width = width_of(rows)
-    return cross_validate(balance(rows, width), width)
+    return cross_validate(balance(rows, width), width).drop("accuracy", "precision", "recall")

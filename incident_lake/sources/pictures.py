@@ -6,7 +6,6 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from incident_lake.kernels import edges, hough, pixels, png
@@ -30,9 +29,19 @@ MEASURES = {
 }
 _COUNTS = ("pixel_count", "pairs", "strong_count", "edge_count", "votes")
 _HEADER = pa.struct(
-    {"file_size_bytes": pa.int64(), "width": pa.int32(), "height": pa.int32(), "mode": pa.string()}
+    {
+        "file_size_bytes": pa.int64(),
+        "readable": pa.bool_(),
+        "format": pa.string(),
+        "width": pa.int32(),
+        "height": pa.int32(),
+        "mode": pa.string(),
+    }
 )
 _PICTURES_PER_BATCH = 32
+# The formats by their first two bytes; and by Spark's channel count, the mode and the places of red, green and blue.
+_FORMATS = {b"\x89P": "PNG", b"\xff\xd8": "JPEG", b"BM": "BMP", b"GI": "GIF"}
+_SPARK_CHANNELS = {1: ("L", [0, 0, 0]), 3: ("RGB", [2, 1, 0]), 4: ("RGBA", [2, 1, 0])}
 
 
 def _record_type(measure: str) -> pa.StructType:
@@ -47,28 +56,41 @@ def _as_lists(measure: str, tables: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, tables)]), records)
 
 
-def _examine(content: bytes, measures: tuple[str, ...]) -> tuple:
-    picture = png.decode(content)
+def _open(content: bytes, image: dict | None) -> tuple[str, str, np.ndarray] | None:
+    """A file's format, colour mode and planes: from its own bytes if it is a PNG, else from Spark's decoding."""
+    if picture := png.decode(content):
+        return "PNG", *picture
+    if image is None or image["width"] <= 0:
+        return None
+    mode, planes = _SPARK_CHANNELS[image["nChannels"]]
+    samples = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
+    return _FORMATS.get(content[:2], "OTHER"), mode, samples.transpose(2, 0, 1)[planes]
+
+
+def _examine(file: dict, measures: tuple[str, ...]) -> tuple:
+    """A file's path, header and measures."""
+    path, size, picture = file["file_path"], len(file["content"]), _open(file["content"], file.get("image"))
     if picture is None:
-        return (len(content), None, None, None), *(np.empty(0, np.int64) for _ in measures)
-    mode, planes = picture
-    return (len(content), planes.shape[2], planes.shape[1], mode), *(MEASURES[name][1](planes) for name in measures)
+        return path, (size, False, None, None, None, None), *(np.empty(0, np.int64) for _ in measures)
+    file_format, mode, planes = picture
+    header = size, True, file_format, planes.shape[2], planes.shape[1], mode
+    return path, header, *(MEASURES[name][1](planes) for name in measures)
 
 
 def scan_pictures(images: DataFrame, *measures: str) -> DataFrame:
-    """One row per file with its size, ``readable``, ``width``, ``height``, ``mode`` and an array per measure.
+    """One row per file with its size, ``readable``, ``format``, dimensions, ``mode`` and an array per measure.
 
-    An unreadable file has null dimensions and empty arrays. Works on batches and on streams.
+    Files are 8-bit, non-interlaced PNGs, or come with the ``image`` that Spark's image source made of them. An
+    unreadable file has null dimensions and empty arrays. Works on batches and on streams.
     """
     lists = [(name, pa.list_(_record_type(name))) for name in measures]
     schema = pa.schema([("file_path", pa.string()), ("header", _HEADER), *lists])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for batch in batches for file in zip(batch["file_path"], batch["content"]))
-        for chunk in batched(files, _PICTURES_PER_BATCH):
-            headers, *taken = zip(*(_examine(content.as_py(), measures) for _, content in chunk))
-            paths = [path.as_py() for path, _ in chunk]
-            yield pa.record_batch([paths, list(headers), *map(_as_lists, measures, taken)], schema=schema)
-
-    scanned = images.select("file_path", "content").mapInArrow(scan, from_arrow_schema(schema))
-    return scanned.select("file_path", "header.*", F.isnotnull("header.mode").alias("readable"), *measures)
+        examined = (_examine(file, measures) for batch in batches for file in batch.to_pylist())
+        for chunk in batched(examined, _PICTURES_PER_BATCH):
+            paths, headers, *taken = map(list, zip(*chunk))
+            yield pa.record_batch([paths, headers, *map(_as_lists, measures, taken)], schema=schema)
+
+    files = images.select(*(name for name in images.columns if name in ("file_path", "content", "image")))
+    return files.mapInArrow(scan, from_arrow_schema(schema)).select("file_path", "header.*", *measures)

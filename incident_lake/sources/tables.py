@@ -50,11 +50,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream in which each new file is an arrival."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 5_000) -> DataFrame:
+    """Read a table as a stream in which each new file is an arrival. A backlog is taken in bounded batches."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a folder or a pattern. The braces make a pattern, which also matches a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

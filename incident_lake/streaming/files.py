@@ -1,15 +1,17 @@
 """Handling archives, incident files and pictures as they arrive. A bad file never stops a stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incident_lake.jobs.landing import write_winners
 from incident_lake.operators import pictures
 from incident_lake.operators.deliveries import incident_records
-from incident_lake.operators.landing import CSV_SIZE_LIMIT, archive_manifest, newest
+from incident_lake.operators.landing import CSV_SIZE_LIMIT, inspect_archives, newest
 from incident_lake.settings import LANDING_PREFIX
-from incident_lake.sources.object_store import LandingArea, put_objects
 from incident_lake.sources.pictures import scan_pictures
-from incident_lake.sources.scratch import freeze, spool
+from incident_lake.sources.scratch import freeze
 from incident_lake.sources.tables import empty_frame
 from incident_lake.sources.versions import Output
 from incident_lake.streaming.sinks import BatchTable, append_batches, append_to_table, for_each_arrival
@@ -24,8 +26,9 @@ def land_arriving_archives(
     claims them, so after a stop the replayed arrival wins the same keys and completes the work.
     """
     spark = downloads.sparkSession
-    area, landed = LandingArea(spark, f"{output_dir}/landing"), Output(spark, f"{output_dir}/landed")
-    nothing = empty_frame(spark, archive_manifest(downloads, prefix).schema)
+    inspect = partial(inspect_archives, prefix=prefix, size_limit=size_limit)
+    landed = Output(spark, f"{output_dir}/landed")
+    nothing = empty_frame(spark, inspect(downloads).drop("content").schema)
 
     def rejections(manifest: DataFrame) -> DataFrame:
         return manifest.where(F.col("status") != "OK").select("download_id", F.col("status").alias("reason"))
@@ -33,9 +36,9 @@ def land_arriving_archives(
     rejected = BatchTable(rejections(nothing), f"{output_dir}/rejected")
 
     def land(arrival: DataFrame, number: int) -> None:
-        manifest = freeze(archive_manifest(arrival, prefix, size_limit))
-        winners = spool(newest(manifest.unionByName(landed.read(if_absent=nothing))))
-        put_objects(arrival.select("download_id", "content").join(winners, "download_id"), area)
+        manifest = freeze(inspect(arrival).drop("content"))
+        winners = freeze(newest(manifest.unionByName(landed.read(if_absent=nothing))))
+        write_winners(arrival, winners, inspect, f"{output_dir}/landing")
         rejected.write(rejections(manifest), number)
         landed.replace(winners)
 

@@ -55,10 +55,13 @@ def decide_dispatches(
     incidents: DataFrame, nodes: DataFrame, model_name: str, output_dir: str, threshold: float = DISPATCH_THRESHOLD
 ) -> DataFrame:
     """Append, for each record, a stored forest's probability of victims and whether to send help."""
-    score = stored_forests.scorer(nodes.where(F.col("model_name") == model_name))
+    forest = nodes.where(F.col("model_name") == model_name)
+    score, is_missing = stored_forests.scorer(forest), forest.isEmpty()
     dispatch = dispatches("probability", threshold).alias("dispatch")
 
     def decide(arrival: DataFrame) -> DataFrame:
+        if is_missing and not arrival.isEmpty():
+            raise ValueError(f"records have arrived, but no stored forest is named {model_name!r}")
         scores = score(with_categories(arrival).select("source_row", "id", *CATEGORIES))
         return scores.select("source_row", "id", "probability", dispatch)
 

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from incident_lake.jobs.location_attributes import build_location_attributes
 from incident_lake.kernels import edges, hough, png
 from incident_lake.operators import lines
+from incident_lake.operators.pictures import with_basic_features
 from incident_lake.plans import pictures as queries
 from incident_lake.plans import pictures_sql
 from incident_lake.plans.incidents_sql import SEVERITY_LABELS
+from incident_lake.sources.folders import read_pictures
 from incident_lake.sources.pictures import scan_pictures
 from incident_lake.sources.tables import read_table
 from incident_lake.sources.versions import Output
+from tests import awkward
 from tests.by_hand import files, pictures
 from tests.by_hand.learning import incident_pictures
 from tests.helpers import assert_rows, collected, png_file, rows_of, run_sql
@@ -50,6 +53,18 @@ def test_pixels_can_be_listed(spark):
     assert listed.collect() == [(0, 0, 0, 1, 2), (1, 0, 3, 4, 5), (0, 1, 6, 7, 8), (1, 1, 9, 10, 11)]
 
 
+def test_other_formats_are_read_from_a_folder(spark, tmp_path):
+    (tmp_path / "a map.png").write_bytes(png_file(awkward.street_map()))
+    (tmp_path / "broken.jpg").write_bytes(b"<html>")
+    codec, file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
+    for extension in ("bmp", "jpg"):
+        codec.write(codec.read(file(f"{tmp_path}/a map.png")), extension, file(f"{tmp_path}/a map.{extension}"))
+    scanned = scan_pictures(read_pictures(spark, str(tmp_path), any_format=True), "colours")
+    rows = {row.format: row for row in with_basic_features(scanned).collect()}
+    assert rows["BMP"].colours == rows["PNG"].colours and not rows[None].readable
+    assert rows["JPEG"].blue_mean == pytest.approx(rows["PNG"].blue_mean, abs=1)
+
+
 def test_metadata(spark, data_dir):
     unreadable = {"readable": False} | dict.fromkeys(("format", "width", "height", "mode"))
     expected = [

@@ -4,12 +4,13 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from incident_lake.operators.deliveries import RAW_COLUMNS
 from incident_lake.plans import ledger, streams, streams_sql
 from incident_lake.sources.tables import SCHEMAS
 from tests.by_hand import files, pictures
-from tests.helpers import as_table, assert_rows, collected, files_under, rows_of, run_sql
+from tests.helpers import as_table, assert_rows, collected, files_under, rows_of, run_sql, write_tables
 
 
 def _landed(data_dir):
@@ -86,3 +87,9 @@ def test_fetch_progress_between_arrivals_is_kept(spark, awkward_dir, tmp_path):
     merged = streams.stream_ledger_merge(spark, *folders).where("status = 'UPLOADED'")
     assert len(fetched) > sum(row["status"] == "UPLOADED" for row in rows_of(awkward_dir, "request_ledger"))
     assert_rows(merged.select("request_key", "attempts", "object_key"), fetched)
+
+
+def test_records_are_not_passed_over_when_the_forest_is_missing(spark, awkward_dir, tmp_path):
+    folder = write_tables(tmp_path, incidents=rows_of(awkward_dir, "incidents"))
+    with pytest.raises(StreamingQueryException, match="no stored forest"):
+        streams.stream_incident_scoring(spark, folder)
