@@ -14,6 +14,11 @@ def sum_or_zero(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def stable_sum(amount: Column) -> Column:
+    """A sum of doubles that is the same to the last digit in any row order, because it is taken in decimals."""
+    return F.sum(amount.cast("decimal(38,22)")).cast("double")
+
+
 def share(part: Column, whole: Column) -> Column:
     """``part / whole``, and 0 if the whole is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incident_lake.functions import categories as rules
-from incident_lake.functions.numbers import percentage, sum_or_zero
+from incident_lake.functions.numbers import percentage, stable_sum, sum_or_zero
 from incident_lake.functions.text import is_marker, lowered, null_if_marker
 from incident_lake.operators.skew import broadcast_if_small
 from incident_lake.sources.scratch import freeze
@@ -77,7 +77,7 @@ def level_impurity(table: DataFrame) -> DataFrame:
     """The Gini impurity of the label within each level, and its row-weighted mean over the level's category."""
     rows, victims = F.col("row_count"), F.col("victim_rows")
     levels = freeze(level_counts(table).withColumn("gini", 2 * ((victims / rows) * ((rows - victims) / rows))))
-    means = levels.groupBy("category").agg((F.sum(F.col("gini") * rows) / F.sum(rows)).alias("weighted_gini"))
+    means = levels.groupBy("category").agg((stable_sum(F.col("gini") * rows) / F.sum(rows)).alias("weighted_gini"))
     return levels.join(broadcast_if_small(means, len(CATEGORIES)), "category")
 
 

@@ -144,7 +144,9 @@ def spread(deviation: Column) -> Column:
 def summarise_folds(fold_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The mean and spread of each measure over a group's folds, given one row of counts per fold."""
     scores = with_measures(fold_counts).unpivot(list(by), ["accuracy", *_CLASS_MEASURES], "metric", "value")
-    return scores.groupBy(*by, "metric").agg(
+    # Adding the folds in a fixed order makes the last digits repeat.
+    in_order = scores.repartition(*by, "metric").sortWithinPartitions("value")
+    return in_order.groupBy(*by, "metric").agg(
         F.count("*").cast("int").alias("folds"),
         F.avg("value").alias("mean_score"),
         spread(F.stddev_pop("value")).alias("spread"),
