@@ -31,7 +31,9 @@ def _accumulate(
     )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.col(f"_before_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return sliced.join(shifts, "_slice").withColumns(running).drop("_slice", *(f"_before_{name}" for name in amounts))
+    # Every slice has its shift. Joining left only keeps Spark from ever broadcasting the rows instead.
+    shifted = sliced.join(shifts, "_slice", "left")
+    return shifted.withColumns(running).drop("_slice", *(f"_before_{name}" for name in amounts))
 
 
 def running_totals(
