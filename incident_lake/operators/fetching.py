@@ -4,7 +4,7 @@ No request is sent from here: a fetcher works through ``ledger.plan_requests`` a
 these operators turn that log into ledger state.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incident_lake.functions import requests
@@ -124,10 +124,10 @@ def drain(ledger: DataFrame, responses: DataFrame, policy: FetchPolicy, now: str
     answers = classify(_final_answers(reachable))
     logs = answers.groupBy("request_key").agg(F.sort_array(F.collect_list(F.struct(*_ATTEMPT_FIELDS))).alias("log"))
 
-    def first_picture(answer):
+    def first_picture(answer: Column) -> Column:
         return (answer.attempt > F.col("attempts")) & (answer.outcome == "IMAGE")
 
-    def received(answer):
+    def received(answer: Column) -> Column:
         return answer.attempt.between(F.col("attempts") + 1, F.col("stop")) & answer.http_status.isNotNull()
 
     stop = F.coalesce(F.get(F.filter("log", first_picture), 0).attempt, F.lit(policy.max_attempts))

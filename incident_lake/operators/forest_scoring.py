@@ -1,0 +1,75 @@
+"""Applying a fitted forest. Rows and subtrees meet in a shuffle, so a forest of any size is never broadcast."""
+
+import math
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from incident_lake.kernels import parts
+from incident_lake.operators.crowns import CrownNode, Crowns, send_down
+from incident_lake.operators.forest import Forest, by_subtree, task_count, to_bundles
+from incident_lake.operators.skew import ROWS_PER_SALT, salted
+
+# The most nodes that one task is handed, reckoning a node for every training row, which no tree exceeds by much.
+_TASK_NODES = 1 << 25
+_WALKED = ("feature", "threshold", "negatives", "positives")
+
+
+def _walk(packs: DataFrame, subtrees: DataFrame, width: int, tasks: int) -> DataFrame:
+    """Send packed rows down the subtrees with the same bundle, root and salt."""
+
+    def score(rows: pa.Table, group: pa.Table) -> pa.Table:
+        return parts.score(rows, width, group)
+
+    left, right = (by_subtree(side, tasks, "_salt") for side in (packs, subtrees))
+    return left.cogroup(right).applyInArrow(score, from_arrow_schema(parts.SCORES))
+
+
+def _through_whole_trees(forest: Forest, rows: DataFrame, blocks: int) -> DataFrame:
+    """Bundles are as large as memory allows, so that rows are copied rarely, unless cores would then stand idle."""
+    trees, cores = forest.settings.trees, rows.sparkSession.sparkContext.defaultParallelism
+    per_bundle = min(math.ceil(trees * blocks / cores), max(_TASK_NODES // (forest.layout.rows + 1), 1))
+    bundles = math.ceil(trees / per_bundle)
+    salt = F.pmod(F.xxhash64("first_id"), F.lit(blocks)).cast("int")
+    packs = to_bundles(rows, forest.layout.width, bundles).withColumn("_salt", salt)
+    subtrees = forest.parts.select(
+        (F.col("tree_no") / per_bundle).cast("int").alias("bundle"),
+        "root",
+        *_WALKED,
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_salt"),
+    )
+    return _walk(packs, subtrees, forest.layout.width, task_count(rows, bundles * blocks))
+
+
+def _through_crowns(forest: Forest, rows: DataFrame, trees: range, blocks: int, block_rows: int) -> DataFrame:
+    """Each row goes only to the subtree below its way through a crown. A much-visited subtree is salted."""
+    wave = forest.parts.where(F.col("tree_no").between(trees[0], trees[-1]))
+    is_crown_split = F.col("in_crown") & (F.col("feature")[0] >= 0)
+    splits = wave.where(is_crown_split).select("tree_no", *(F.col(name)[0] for name in parts.NODE_FIELDS))
+    packs = send_down(rows, forest.layout.width, Crowns.of(trees, [CrownNode(*node) for node in splits.collect()]))
+    subtrees = wave.where(~is_crown_split).select("tree_no", "root", *_WALKED)
+    keys = {"bundle": F.col("tree_no"), "subtree": F.struct("tree_no", "root")}
+    keyed = packs.withColumns(keys), subtrees.withColumns(keys)
+    sides = salted(*keyed, "subtree", spread_by="first_id", rows_per_salt=block_rows, weight=F.col("rows"))
+    return _walk(*sides, forest.layout.width, task_count(rows, len(trees) * blocks // 4))
+
+
+def score_rows(forest: Forest, rows: DataFrame, block_rows: int = ROWS_PER_SALT) -> DataFrame:
+    """For each unique ``row_id``, the trees' mean leaf share of label 1 as ``probability``, and their ``vote``.
+
+    A tied vote is 0. A task scores about ``block_rows`` rows at a time.
+    """
+    rows = rows.select("row_id", F.lit(0).alias("label"), "features")
+    blocks = rows.count() // block_rows + 1
+    if forest.layout.crowned:
+        waves = forest.layout.waves(forest.settings)
+        sums = reduce(DataFrame.union, (_through_crowns(forest, rows, trees, blocks, block_rows) for trees in waves))
+    else:
+        sums = _through_whole_trees(forest, rows, blocks)
+    return sums.groupBy("row_id").agg(
+        (F.sum("shares") / F.sum("trees") / parts.SHARE_UNIT).alias("probability"),
+        (2 * F.sum("votes") > F.sum("trees")).cast("int").alias("vote"),
+    )

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 
 from incident_lake.functions.vectors import to_sparse
 from incident_lake.kernels.draws import row_weights, tried_features
-from incident_lake.operators.forest import Forest, grow_forest, score_rows, tree_rules
+from incident_lake.operators.forest import Forest, grow_forest, tree_rules
+from incident_lake.operators.forest_scoring import score_rows
 from incident_lake.operators.splits import best_splits
 from incident_lake.plans import learning
 from incident_lake.settings import ForestSettings
 from incident_lake.sources.tables import read_table
 from tests import awkward
 from tests.by_hand.learning import tree
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, collected, rows_of
 
 WIDTH = 6
 
@@ -94,6 +95,17 @@ def test_forest_nodes_gains_and_scores(spark, rows, settings, task_rows, tmp_pat
         shares = np.array([leaf_share(nodes, row["features"]) for nodes in plain])
         expected.append(row | {"probability": float(shares.mean()), "vote": int((shares > 0.5).mean() > 0.5)})
     assert_rows(score_rows(forest, rows), expected)
+    assert_rows(score_rows(forest, rows.repartition(6), block_rows=40), expected)
+
+
+def test_trees_are_the_same_when_grown_in_waves(rows, monkeypatch):
+    settings = ForestSettings(trees=3, max_depth=2, crown_bins=None)
+    whole = grow_forest(rows, WIDTH, settings)
+    monkeypatch.setattr("incident_lake.operators.forest._CROWN_NODES", 12)
+    in_waves = grow_forest(rows, WIDTH, settings, task_rows=100)
+    assert list(in_waves.layout.waves(settings)) == [range(2), range(2, 3)]
+    assert_rows(in_waves.nodes(), collected(whole.nodes()))
+    assert_rows(score_rows(in_waves, rows), collected(score_rows(whole, rows)))
 
 
 def test_binned_crowns_count_the_rows_that_their_thresholds_let_through(rows):
