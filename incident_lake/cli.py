@@ -2,14 +2,26 @@
 
 import argparse
 import inspect
+import typing
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from incident_lake.jobs.fetching import current_time
 from incident_lake.plans import evaluation, files, incidents, learning, ledger, models, pictures, places, streams
 from incident_lake.session import session_builder
 from incident_lake.sources.versions import Output
 
+_OPTION_HELP = {
+    "now": "the time that changed ledger rows are stamped with",
+    "export": "the name of the export that is arriving",
+    "prefix": "the folder of the landed objects' keys",
+    "size_limit": "the largest CSV to unpack, in bytes",
+    "threshold": "the probability of victims from which help is dispatched",
+    "batch_start": "how many of the shuffled places to skip",
+    "batch_size": "how many places to describe",
+}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules, by name."""
@@ -21,24 +33,35 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _settings_of(query: Callable) -> list[inspect.Parameter]:
+    """A query's parameters after the session and the data folder."""
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="incident_lake", description="Run one of the library's named queries.")
     commands = parser.add_subparsers(required=True, metavar="query")
     for name, query in named_queries().items():
-        command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
+        purpose = query.__doc__.replace("``", "'")
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--output-dir", help="where the job keeps its state, its outputs and its 'result'")
+        command.add_argument("--output-dir", help=f"where state and outputs are kept, and the rows in results/{name}")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
-        command.set_defaults(query=query)
+        for setting in _settings_of(query):
+            if setting.name != "output_dir":
+                kind, *_ = typing.get_args(setting.annotation) or [setting.annotation]
+                flag, text = setting.name.replace("_", "-"), f"{_OPTION_HELP[setting.name]} (default: %(default)s)"
+                command.add_argument(f"--{flag}", type=kind, default=setting.default, help=text)
+        command.set_defaults(query=query, now=current_time())
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the query that the arguments name, store its rows if there is an output folder, and print some."""
     options = _parser().parse_args(arguments)
-    spark = session_builder(options.query.__name__).getOrCreate()
-    stores = "output_dir" in inspect.signature(options.query).parameters
-    result = options.query(spark, options.data_dir, **({"output_dir": options.output_dir} if stores else {}))
+    query = options.query
+    spark = session_builder(query.__name__).getOrCreate()
+    result = query(spark, options.data_dir, *(getattr(options, setting.name) for setting in _settings_of(query)))
     if options.output_dir:
-        result = Output(spark, f"{options.output_dir}/result").replace(result)
+        result = Output(spark, f"{options.output_dir}/results/{query.__name__}").replace(result)
     result.show(options.show)

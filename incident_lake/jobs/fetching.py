@@ -22,6 +22,11 @@ from incident_lake.sources.versions import Output
 _CSV_BYTES_PER_TASK = 128 * MIB
 
 
+def current_time() -> str:
+    """The present moment as the ledger writes it."""
+    return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
 class StoredLedger:
     """The ledger kept under ``<output_dir>/ledger``, with the steps that change it.
 
@@ -37,7 +42,7 @@ class StoredLedger:
         now: str | None = None,
     ) -> None:
         self.policy = policy
-        self.now = now or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+        self.now = now or current_time()
         self._table = KeyedTable(spark, f"{output_dir}/ledger", "request_key", SCHEMAS["request_ledger"], opening)
         self._report = Output(spark, f"{output_dir}/report")
 

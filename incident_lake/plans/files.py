@@ -11,15 +11,25 @@ from incident_lake.sources.tables import read_table
 from incident_lake.sources.versions import Output
 
 
-def land_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def land_raw_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str = LANDING_PREFIX
+) -> DataFrame:
     """Copy the newest download of each name into ``landing`` and list every download's size, digest and fate."""
-    landed = land_files(read_table(spark, data_dir, "downloads"), f"{folder_or_new(spark, output_dir)}/landing")
+    folder = f"{folder_or_new(spark, output_dir)}/landing"
+    landed = land_files(read_table(spark, data_dir, "downloads"), folder, prefix)
     return landed.select("download_id", "object_key", "status", "size_bytes", "sha256")
 
 
-def land_archive_csvs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def land_archive_csvs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prefix: str = LANDING_PREFIX,
+    size_limit: int = landing.CSV_SIZE_LIMIT,
+) -> DataFrame:
     """Extract, check and land the one CSV of each ZIP download, and list every download's fate."""
-    landed = land_archives(read_table(spark, data_dir, "downloads"), f"{folder_or_new(spark, output_dir)}/landing")
+    folder = f"{folder_or_new(spark, output_dir)}/landing"
+    landed = land_archives(read_table(spark, data_dir, "downloads"), folder, prefix, size_limit)
     return landed.select("download_id", "status", "object_key", "size_bytes", "sha256", "encoding")
 
 

@@ -8,7 +8,7 @@ from incident_lake.settings import FetchPolicy
 from incident_lake.sources.scratch import folder_or_new
 from incident_lake.sources.tables import read_spread, read_table
 
-# The named queries stamp changed ledger rows with this fixed time, so that their results repeat.
+# Unless given a time, the named queries stamp changed ledger rows with this one, so that their results repeat.
 AS_OF = "2027-01-01T00:00:00Z"
 POLICY = FetchPolicy()
 
@@ -23,7 +23,7 @@ def map_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "map_images")
 
 
-def stored_ledger(spark: SparkSession, data_dir: str, output_dir: str | None) -> StoredLedger:
+def stored_ledger(spark: SparkSession, data_dir: str, output_dir: str | None, now: str = AS_OF) -> StoredLedger:
     """The ledger of an output folder, which opens with the rows of ``request_ledger``."""
     opening = read_table(spark, data_dir, "request_ledger")
-    return StoredLedger(spark, folder_or_new(spark, output_dir), opening, POLICY, AS_OF)
+    return StoredLedger(spark, folder_or_new(spark, output_dir), opening, POLICY, now)

@@ -1,4 +1,8 @@
-"""Queries that read or advance the request ledger. Those that advance it start from ``request_ledger``."""
+"""Queries that read or advance the request ledger.
+
+The ledger is the one stored in ``output_dir``, which opens with the rows of ``request_ledger``. Rows that change
+are stamped with ``now``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,38 +14,35 @@ from incident_lake.sources.scratch import folder_or_new, freeze
 from incident_lake.sources.tables import read_table
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "request_ledger")
-
-
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fetch_responses")
 
 
-def queue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What the incident records add to the picture queue."""
     totals = coordinate_totals(located_incidents(spark, data_dir))
-    return ledger.queue_counters(totals, _ledger(spark, data_dir), POLICY)
+    return ledger.queue_counters(totals, stored_ledger(spark, data_dir, output_dir).read(), POLICY)
 
 
-def image_coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_coverage_by_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each state, how many records have their picture, wait for it or cannot get one."""
-    return ledger.coverage_by_state(located_incidents(spark, data_dir), _ledger(spark, data_dir), POLICY)
+    requests = stored_ledger(spark, data_dir, output_dir).read()
+    return ledger.coverage_by_state(located_incidents(spark, data_dir), requests, POLICY)
 
 
-def ledger_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ledger_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF) -> DataFrame:
     """Merge the places of all incident records into the ledger, keeping its fetch progress."""
-    return stored_ledger(spark, data_dir, output_dir).merge(coordinate_totals(located_incidents(spark, data_dir)))
+    return stored_ledger(spark, data_dir, output_dir, now).merge(coordinate_totals(located_incidents(spark, data_dir)))
 
 
-def ledger_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ledger_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF) -> DataFrame:
     """Put the requests that a crash left in progress back into the queue."""
-    return stored_ledger(spark, data_dir, output_dir).recover()
+    return stored_ledger(spark, data_dir, output_dir, now).recover()
 
 
-def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The outstanding requests with their order, run, paced start, path and target name."""
-    return ledger.plan_requests(_ledger(spark, data_dir), POLICY)
+    return ledger.plan_requests(stored_ledger(spark, data_dir, output_dir).read(), POLICY)
 
 
 def response_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,37 +52,45 @@ def response_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.classify(answers).select(*key, "media_type", "outcome", "status", "aborts", "extension")
 
 
-def ledger_fetch_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ledger_fetch_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF) -> DataFrame:
     """The ledger after one fetch run, which stops at the first aborting answer."""
-    stored = stored_ledger(spark, data_dir, output_dir)
+    stored = stored_ledger(spark, data_dir, output_dir, now)
     stored.run_once(_responses(spark, data_dir))
     return stored.read()
 
 
-def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What one fetch run achieves and how much work it leaves. Nothing is stored."""
-    before = _ledger(spark, data_dir)
+def fetch_run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What the next fetch run achieves and how much work it leaves. The stored ledger stays as it is."""
+    before = stored_ledger(spark, data_dir, output_dir).read()
     attempts = fetching.run_attempts(before, _responses(spark, data_dir), POLICY)
     return fetching.run_counters(fetching.apply_attempts(before, attempts, POLICY, AS_OF), attempts, POLICY)
 
 
-def fetch_with_restarts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fetch_with_restarts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF
+) -> DataFrame:
     """Each request's state after a fetch run that is restarted up to twice when it aborts."""
-    final = stored_ledger(spark, data_dir, output_dir).run_with_restarts(_responses(spark, data_dir))
+    final = stored_ledger(spark, data_dir, output_dir, now).run_with_restarts(_responses(spark, data_dir))
     return final.select("request_key", "status", "attempts", "object_key", "http_status", "last_run")
 
 
-def ledger_drain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ledger_drain(spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF) -> DataFrame:
     """Each current request's state once it is uploaded or out of attempts."""
-    drained = stored_ledger(spark, data_dir, output_dir).drain(_responses(spark, data_dir))
+    drained = stored_ledger(spark, data_dir, output_dir, now).drain(_responses(spark, data_dir))
     current = drained.where(ledger.is_current(POLICY.rendering))
     return current.select("request_key", "status", "attempts", "tries", "http_status", "object_key")
 
 
-def ledger_export_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the ledger from the monthly exports alone, and show how each of them changes the queue."""
+def ledger_export_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF
+) -> DataFrame:
+    """Rebuild a ledger from the monthly exports alone, and show how each of them changes the queue.
+
+    It knows no fetch progress, so it is stored under ``replayed`` and not in place of the working ledger.
+    """
     seen = freeze(replay.sightings(located_incidents(spark, data_dir)))
-    stored_ledger(spark, data_dir, output_dir).replace(replay.final_ledger(seen, POLICY.rendering, AS_OF))
+    rebuilt = stored_ledger(spark, data_dir, f"{folder_or_new(spark, output_dir)}/replayed")
+    rebuilt.replace(replay.final_ledger(seen, POLICY.rendering, now))
     return replay.queue_changes(seen)
 
 
@@ -90,14 +99,16 @@ def ledger_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return stored_ledger(spark, data_dir, output_dir).export_report()
 
 
-def ledger_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_store_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each uploaded picture is intact in the store, and which stored pictures nobody claims."""
     listing = read_table(spark, data_dir, "stored_objects")
-    return ledger.reconcile(_ledger(spark, data_dir), listing, POLICY.picture_prefix)
+    return ledger.reconcile(stored_ledger(spark, data_dir, output_dir).read(), listing, POLICY.picture_prefix)
 
 
-def archives_to_fetch_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archives_to_fetch_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF
+) -> DataFrame:
     """From ZIP downloads through landing, the ledger and one fetch run to the processing report."""
     folder = folder_or_new(spark, output_dir)
     downloads = read_table(spark, data_dir, "downloads")
-    return process_archives(downloads, _responses(spark, data_dir), stored_ledger(spark, data_dir, folder), folder)
+    return process_archives(downloads, _responses(spark, data_dir), stored_ledger(spark, data_dir, folder, now), folder)

@@ -117,7 +117,13 @@ def incident_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return attached.select("source_row", "image_path", "image_found", *pictures.MAP_SHARES)
 
 
-def location_attribute_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def location_attribute_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_start: int = 0,
+    batch_size: int | None = None,
+) -> DataFrame:
     """Write and return the file details, visual features and risk attributes of every listed place."""
-    lists = read_table(spark, data_dir, "location_files")
-    return build_location_attributes(lists, map_images(spark, data_dir), folder_or_new(spark, output_dir))
+    lists, images = read_table(spark, data_dir, "location_files"), map_images(spark, data_dir)
+    return build_location_attributes(lists, images, folder_or_new(spark, output_dir), batch_start, batch_size)

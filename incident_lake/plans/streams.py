@@ -1,61 +1,71 @@
 """Queries that read a table as a stream, take in all that has arrived and return the table they maintain.
 
-Called again with the same ``output_dir``, they process only the files that have arrived since.
+Each keeps its table and checkpoint in its own folder of ``output_dir``. Called again with the same ``output_dir``,
+it processes only the files that have arrived since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from incident_lake.operators.deliveries import RAW_COLUMNS
-from incident_lake.plans.inputs import stored_ledger
+from incident_lake.plans.inputs import AS_OF, stored_ledger
 from incident_lake.sources.scratch import folder_or_new
 from incident_lake.sources.tables import read_table, stream_spread, stream_table
 from incident_lake.streaming import files, incidents, responses
 
 
+def _own_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    return f"{folder_or_new(spark, output_dir)}/{name}"
+
+
 def stream_archive_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the CSV of each arriving ZIP download, never replacing a newer file by an older one."""
-    landed = files.land_arriving_archives(stream_table(spark, data_dir, "downloads"), folder_or_new(spark, output_dir))
+    arrivals = stream_table(spark, data_dir, "downloads")
+    landed = files.land_arriving_archives(arrivals, _own_folder(spark, output_dir, "archives"))
     return landed.select("object_key", "download_id", "size_bytes", "sha256")
 
 
 def stream_incident_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the records of each arriving incident file to the raw table exactly once."""
     arrivals = stream_table(spark, data_dir, "incident_files")
-    return files.load_arriving_files(arrivals, folder_or_new(spark, output_dir)).where("accepted").select(*RAW_COLUMNS)
+    records = files.load_arriving_files(arrivals, _own_folder(spark, output_dir, "raw_records"))
+    return records.where("accepted").select(*RAW_COLUMNS)
 
 
 def stream_image_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the features of each arriving picture exactly once."""
     arrivals = stream_spread(spark, data_dir, "map_images")
-    return files.describe_arriving_pictures(arrivals, folder_or_new(spark, output_dir))
+    return files.describe_arriving_pictures(arrivals, _own_folder(spark, output_dir, "picture_features"))
 
 
-def stream_ledger_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the ledger current while the records of one export arrive."""
+def stream_ledger_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF, export: str = "current"
+) -> DataFrame:
+    """Keep the ledger current while the records of one export arrive. Give each export its own name."""
     folder = folder_or_new(spark, output_dir)
     arrivals = stream_table(spark, data_dir, "incidents")
-    return incidents.merge_streamed_export(arrivals, stored_ledger(spark, data_dir, folder), folder)
+    ledger = stored_ledger(spark, data_dir, folder, now)
+    return incidents.merge_streamed_export(arrivals, ledger, f"{folder}/exports/{export}")
 
 
 def stream_coordinate_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Emit each place that still needs a picture exactly once."""
-    arrivals, ledger = stream_table(spark, data_dir, "incidents"), read_table(spark, data_dir, "request_ledger")
-    return incidents.emit_new_requests(arrivals, ledger, folder_or_new(spark, output_dir))
+    arrivals, ledger = stream_table(spark, data_dir, "incidents"), stored_ledger(spark, data_dir, output_dir).read()
+    return incidents.emit_new_requests(arrivals, ledger, _own_folder(spark, output_dir, "new_requests"))
 
 
 def stream_incident_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide for each arriving record, with the stored tabular forest, whether to send help."""
     arrivals, nodes = stream_spread(spark, data_dir, "incidents"), read_table(spark, data_dir, "forest_nodes")
-    return incidents.decide_dispatches(arrivals, nodes, "tabular", folder_or_new(spark, output_dir))
+    return incidents.decide_dispatches(arrivals, nodes, "tabular", _own_folder(spark, output_dir, "dispatches"))
 
 
 def stream_fetch_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each request's latest outcome current from late and repeated answers."""
     arrivals = stream_table(spark, data_dir, "fetch_responses")
-    return responses.track_outcomes(arrivals, folder_or_new(spark, output_dir))
+    return responses.track_outcomes(arrivals, _own_folder(spark, output_dir, "fetch_outcomes"))
 
 
 def stream_request_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count answers and push-backs minute by minute, and flag the minutes above the rate limit."""
     arrivals = stream_table(spark, data_dir, "fetch_responses")
-    return responses.track_request_rate(arrivals, folder_or_new(spark, output_dir))
+    return responses.track_request_rate(arrivals, _own_folder(spark, output_dir, "request_rate"))

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from incident_lake import cli
+from incident_lake.jobs.fetching import StoredLedger, current_time
 from incident_lake.operators.features import nullify_markers
 from incident_lake.operators.ordering import numbered, running_totals
 from incident_lake.operators.skew import lookup_join, salted
@@ -14,7 +15,7 @@ from incident_lake.settings import FetchPolicy, ForestSettings, Rendering
 from incident_lake.sources.keyed import KeyedTable
 from incident_lake.sources.scratch import new_folder, shared_root
 from incident_lake.sources.versions import Output
-from tests.helpers import assert_rows, collected
+from tests.helpers import assert_rows, collected, files_under
 
 
 @pytest.fixture
@@ -98,5 +99,19 @@ def test_settings_out_of_range_are_refused(settings, values):
 def test_command_line_runs_a_job_and_stores_its_rows(spark, awkward_dir, tmp_path, capsys):
     cli.main(["ledger_report", awkward_dir, "--output-dir", str(tmp_path), "--show", "1"])
     assert "occurrences_no_csv" in capsys.readouterr().out
-    assert Output(spark, f"{tmp_path}/result").read().count() == 17
+    assert Output(spark, f"{tmp_path}/results/ledger_report").read().count() == 17
     assert list(Path(Output(spark, f"{tmp_path}/report").current()).glob("*.csv"))
+
+
+def test_command_line_jobs_build_on_the_stored_ledger(spark, awkward_dir, tmp_path):
+    folders, started = [awkward_dir, "--output-dir", str(tmp_path)], current_time()
+    cli.main(["ledger_drain", *folders])
+    stamps = {row.updated_at for row in StoredLedger(spark, str(tmp_path)).read().collect()}
+    assert any(started <= stamp <= current_time() for stamp in stamps)
+    cli.main(["request_manifest", *folders])
+    assert Output(spark, f"{tmp_path}/results/request_manifest").read().isEmpty()
+
+
+def test_command_line_passes_settings_on(spark, awkward_dir, tmp_path):
+    cli.main(["land_archive_csvs", awkward_dir, "--output-dir", str(tmp_path), "--prefix", "in", "--size-limit", "20"])
+    assert list(files_under(tmp_path / "landing")) == ["in/relatório #1 100%.csv"]

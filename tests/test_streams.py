@@ -70,11 +70,13 @@ def test_restarts_and_a_replayed_arrival(spark, awkward_dir, tmp_path, query, ta
         result = query(spark, str(inputs), str(output))
         if number == 1:
             # As if the job had stopped after writing its output and before noting that it had.
+            (commits,) = output.rglob("checkpoint/commits")
             for name in ("1", ".1.crc"):
-                (output / "checkpoint" / "commits" / name).unlink()
+                (commits / name).unlink()
     assert_rows(result, expected(awkward_dir))
     if table == "downloads":
-        assert files_under(output / "landing") == {row["object_key"]: row["data"] for row in expected(awkward_dir)}
+        objects = {row["object_key"]: row["data"] for row in expected(awkward_dir)}
+        assert files_under(output / "archives" / "landing") == objects
 
 
 def test_fetch_progress_between_arrivals_is_kept(spark, awkward_dir, tmp_path):
@@ -93,3 +95,8 @@ def test_records_are_not_passed_over_when_the_forest_is_missing(spark, awkward_d
     folder = write_tables(tmp_path, incidents=rows_of(awkward_dir, "incidents"))
     with pytest.raises(StreamingQueryException, match="no stored forest"):
         streams.stream_incident_scoring(spark, folder)
+
+
+def test_streams_can_share_an_output_folder(spark, awkward_dir, tmp_path):
+    for query, _, expected in RECORD_STREAMS[-2:]:
+        assert_rows(query(spark, awkward_dir, str(tmp_path)), expected(awkward_dir))
