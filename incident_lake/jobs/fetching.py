@@ -11,6 +11,7 @@ from incident_lake.jobs.landing import land_archives
 from incident_lake.jobs.side_by_side import side_by_side
 from incident_lake.operators import coordinates, deliveries, fetching
 from incident_lake.operators import ledger as ledgers
+from incident_lake.operators.skew import task_count
 from incident_lake.settings import MIB, FetchPolicy
 from incident_lake.sources.delimited import read_records
 from incident_lake.sources.keyed import KeyedTable
@@ -118,7 +119,7 @@ def _landed_coordinates(manifest: DataFrame, landing_dir: str, export: ExportFor
     tasks = (landed.agg(F.sum("size_bytes")).first()[0] or 0) // _CSV_BYTES_PER_TASK
     files = landed.select("download_id", "object_key", "encoding", "delimiter")
     columns = deliveries.coordinate_columns(export.latitude_column, export.longitude_column)
-    spread = files.repartition(max(tasks, spark.sparkContext.defaultParallelism))
+    spread = files.repartition(task_count(spark, tasks))
     return spool(read_records(spread, columns, LandingArea(spark, landing_dir), require_all=True))
 
 

@@ -10,8 +10,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from incident_lake.kernels import parts
 from incident_lake.operators.crowns import CrownNode, Crowns, send_down
-from incident_lake.operators.forest import Forest, by_subtree, task_count, to_bundles
-from incident_lake.operators.skew import ROWS_PER_SALT, salted
+from incident_lake.operators.forest import Forest, by_subtree, to_bundles
+from incident_lake.operators.skew import ROWS_PER_SALT, salted, task_count
 
 # The most nodes that one task is handed, reckoning a node for every training row, which no tree exceeds by much.
 _TASK_NODES = 1 << 25
@@ -41,7 +41,7 @@ def _through_whole_trees(forest: Forest, rows: DataFrame, blocks: int) -> DataFr
         *_WALKED,
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_salt"),
     )
-    return _walk(packs, subtrees, forest.layout.width, task_count(rows, bundles * blocks))
+    return _walk(packs, subtrees, forest.layout.width, task_count(rows.sparkSession, bundles * blocks))
 
 
 def _through_crowns(forest: Forest, rows: DataFrame, trees: range, blocks: int, block_rows: int) -> DataFrame:
@@ -54,7 +54,7 @@ def _through_crowns(forest: Forest, rows: DataFrame, trees: range, blocks: int,
     keys = {"bundle": F.col("tree_no"), "subtree": F.struct("tree_no", "root")}
     keyed = packs.withColumns(keys), subtrees.withColumns(keys)
     sides = salted(*keyed, "subtree", spread_by="first_id", rows_per_salt=block_rows, weight=F.col("rows"))
-    return _walk(*sides, forest.layout.width, task_count(rows, len(trees) * blocks // 4))
+    return _walk(*sides, forest.layout.width, task_count(rows.sparkSession, len(trees) * blocks // 4))
 
 
 def score_rows(forest: Forest, rows: DataFrame, block_rows: int = ROWS_PER_SALT) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Joins that stay even when one key holds a large share of the rows, and broadcasts behind a size check."""
+"""Spreading work evenly: salted joins for hot keys, broadcasts behind a size check, and task counts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_lake.sources.scratch import freeze
@@ -10,6 +10,12 @@ ROWS_PER_SALT = 250_000
 # The most narrow rows, or bare 64-bit ids, that are copied to every executor.
 BROADCAST_ROWS = 200_000
 BROADCAST_IDS = 4_000_000
+_MOST_TASKS = 1 << 17
+
+
+def task_count(spark: SparkSession, wanted: int) -> int:
+    """The number of tasks for a stage whose cost Spark cannot tell from its input: at least one for each core."""
+    return max(spark.sparkContext.defaultParallelism, min(wanted, _MOST_TASKS))
 
 
 def broadcast_if_small(frame: DataFrame, rows: int | None, limit: int = BROADCAST_ROWS) -> DataFrame:

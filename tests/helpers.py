@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from incident_lake.kernels.blocks import Block
 from incident_lake.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -32,6 +33,11 @@ def as_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema({column: _ARROW_TYPES[kind] for column, kind in fields}))
 
 
+def as_block(points: np.ndarray) -> Block:
+    starts = np.append(0, np.count_nonzero(points, axis=1).cumsum())
+    return Block(starts, points.nonzero()[1], points[points != 0], points.shape[1])
+
+
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     """Write all input tables; those not named have no rows, and columns not named are null."""
     folder.mkdir(exist_ok=True)

@@ -1,11 +1,14 @@
 """Trees equal those of a plain recursion, whether their nodes are split inside a task or across the cluster."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from incident_lake.functions.vectors import to_sparse
 from incident_lake.kernels.draws import row_weights, tried_features
+from incident_lake.kernels.packing import PackedRows
+from incident_lake.kernels.subtrees import SubtreeGrower
 from incident_lake.operators.forest import Forest, grow_forest, tree_rules
 from incident_lake.operators.forest_scoring import score_rows
 from incident_lake.operators.splits import best_splits
@@ -14,7 +17,7 @@ from incident_lake.settings import ForestSettings
 from incident_lake.sources.tables import read_table
 from tests import awkward
 from tests.by_hand.learning import tree
-from tests.helpers import assert_rows, collected, rows_of
+from tests.helpers import as_block, assert_rows, collected, rows_of
 
 WIDTH = 6
 
@@ -54,6 +57,21 @@ def test_single_tree(spark, data_dir):
     assert_rows(learning.decision_tree_fit(spark, data_dir), tree(points, labels) if len(labels) else [])
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_subtree_on_mixed_signs_ties_and_several_words_of_features(seed):
+    generator = np.random.default_rng(seed)
+    count, width = generator.integers(1, 70), generator.choice([1, 3, 64, 65, 130])
+    palettes = generator.choice([-3, -1, -0.25, 0, 0, 0, 0.5, 1, 1, 7], (3, width))
+    points = np.take_along_axis(palettes, generator.integers(3, size=(count, width)), axis=0)
+    labels = generator.integers(2, size=count)
+    packed = PackedRows.of(pa.table({"row_id": np.arange(count), "label": labels}), as_block(points))
+    settings = ForestSettings(features_tried="all", bootstrap=False)
+    nodes = SubtreeGrower(packed, int(width), settings).grow(np.array([0]), 1)
+    splits = {path: rule for path, *rule in zip(nodes["path"], nodes["feature"], nodes["threshold"]) if rule[0] >= 0}
+    expected = (node for node in tree(points, labels) if node["threshold"] is not None)
+    assert splits == {_number(node["node_path"]): [node["feature_index"], node["threshold"]] for node in expected}
+
+
 def test_single_tree_that_is_too_large_for_a_task(rows, many_partitions):
     points, labels, _ = _arrays(awkward.training_vectors())
     assert_rows(tree_rules(rows.repartition(3), WIDTH, task_rows=25), tree(points, labels))

@@ -55,7 +55,7 @@ def test_replay_equals_merging_export_by_export(spark, awkward_dir, tmp_path):
     for export in sorted({row["export_no"] for row in rows_of(awkward_dir, "incidents")}):
         stepwise.merge(coordinate_totals(located.where(F.col("export_no") == export)))
     queries.ledger_export_replay(spark, awkward_dir, str(tmp_path))
-    assert_rows(_stored(spark, tmp_path), collected(stepwise.read()))
+    assert_rows(_stored(spark, tmp_path / "replayed"), collected(stepwise.read()))
 
 
 @pytest.mark.parametrize(("run_size", "attempted"), [(500, 500), (None, 551)])

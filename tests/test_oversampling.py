@@ -4,9 +4,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from incident_lake.functions.vectors import to_dense, to_sparse
+from incident_lake.kernels import cells
 from incident_lake.operators import scaling
 from incident_lake.operators.neighbours import APPROXIMATE_SLACK, nearest_neighbours
 from incident_lake.operators.oversampling import oversample
@@ -14,7 +18,7 @@ from incident_lake.plans import learning
 from incident_lake.sources.tables import read_table
 from incident_lake.sources.versions import Output
 from tests.by_hand.learning import neighbours
-from tests.helpers import as_table, assert_rows, collected, rows_of
+from tests.helpers import as_block, as_table, assert_rows, collected, rows_of
 
 
 def _truth(rows):
@@ -26,14 +30,28 @@ def _frame(spark, labels):
     return spark.createDataFrame(as_table("training_vectors", rows))
 
 
-@pytest.mark.parametrize("cell_rows", [3, 64])
-def test_search_over_many_cells_is_exact(spark, data_dir, cell_rows):
+@pytest.mark.parametrize("cells_outgrow_the_sample", [False, True])
+def test_search_over_many_cells_is_exact(spark, data_dir, monkeypatch, cells_outgrow_the_sample):
+    if cells_outgrow_the_sample:
+        monkeypatch.setattr("incident_lake.operators.neighbours._SAMPLE_VALUES", 1)
     rows = rows_of(data_dir, "training_vectors")
-    width = len(rows[0]["features"]) if rows else 0
+    width, cell_rows = len(rows[0]["features"]) if rows else 0, max(len(rows) // 50, 1)
     found = nearest_neighbours(read_table(spark, data_dir, "training_vectors"), width, cell_rows=cell_rows)
     assert_rows(found, _truth(rows))
 
 
+@settings(deadline=None, database=None)
+@given(
+    arrays(float, st.tuples(st.integers(2, 60), st.integers(1, 4)), elements=st.sampled_from([-2, 0, 0.5, 1, 1e6])),
+    st.integers(1, 20),
+)
+def test_search_within_one_task_is_exact(points, cell_rows):
+    ids = np.arange(len(points))[::-1]
+    rows = cells.Points(as_block(points), ids)
+    row_id, neighbour_id, _ = cells.nearest(rows, np.full(len(ids), np.inf), rows, 5, 1.0, cell_rows)
+    assert list(zip(row_id, neighbour_id)) == [(row["row_id"], row["neighbour_id"]) for row in neighbours(ids, points)]
+
+
 def test_approximate_search_finds_most_neighbours(spark, sample_dir):
     truth = _truth(sorted(rows_of(sample_dir, "training_vectors"), key=lambda row: row["row_id"]))
     vectors = read_table(spark, sample_dir, "training_vectors")
