@@ -89,7 +89,7 @@ class StoredLedger:
 
     def drain(self, responses: DataFrame) -> DataFrame:
         """Settle every outstanding request and return the new state with each row's ``tries``."""
-        drained = freeze(fetching.drain(self.read(), responses, self.policy, self.now))
+        drained = fetching.drain(self.read(), responses, self.policy, self.now)
         self.replace(drained)
         return drained
 
@@ -132,7 +132,7 @@ def process_archives(
 ) -> DataFrame:
     """Land the CSVs of ZIP downloads, queue their places, apply one fetch run and return the processing report.
 
-    Besides ``landing`` the output folder gets ``rejected_downloads``, ``files_without_coordinates``,
+    Besides ``landing`` the output folder gets ``landed_files``, ``rejected_downloads``, ``files_without_coordinates``,
     ``invalid_coordinates``, ``queue_counters`` and ``run_counters``. Run again after a stop, the job continues
     from the stored ledger, where uploaded pictures are no longer outstanding.
     """
@@ -145,6 +145,7 @@ def process_archives(
     attempts = ledger.run_once(responses)
     unresolved = lines.where("record_no = 0 and (latitude is null or longitude is null)")
     findings = {
+        "landed_files": manifest.where(F.col("status") == "LANDED").drop("status"),
         "rejected_downloads": manifest.where("object_key is null").selectExpr("download_id", "status as reason"),
         "files_without_coordinates": unresolved.select("download_id"),
         "invalid_coordinates": coordinates.invalid_examples(records),

@@ -113,12 +113,10 @@ def run_counters(ledger: DataFrame, attempts: DataFrame, policy: FetchPolicy) ->
     )
 
 
-def drain(ledger: DataFrame, responses: DataFrame, policy: FetchPolicy, now: str) -> DataFrame:
-    """The ledger once runs have been repeated until nothing is outstanding, with the ``tries`` each row took.
+def _last_attempts(outstanding: DataFrame, responses: DataFrame, policy: FetchPolicy) -> DataFrame:
+    """Add ``last``, each request's first picture or else its final attempt, and the ``tries`` it takes to get there.
 
-    Aborts and run sizes only delay a request, so its end state follows from its own answers: it stops at its
-    first picture or its last attempt. One join replaces the many runs; no request brings more than
-    ``max_attempts`` answers to it.
+    The log of one request holds no more than ``max_attempts`` answers.
     """
     reachable = responses.where(F.col("attempt") <= policy.max_attempts)
     answers = classify(_final_answers(reachable))
@@ -135,16 +133,22 @@ def drain(ledger: DataFrame, responses: DataFrame, policy: FetchPolicy, now: str
     known = {"attempt": F.col("stop"), "outcome": F.lit("TRANSPORT")}
     unanswered = F.struct(*(known.get(name, F.lit(None)).alias(name) for name in _ATTEMPT_FIELDS))
     last_status = F.try_element_at(F.filter("log", received), F.lit(-1)).http_status
-    settled = (
-        recover(ledger, policy.rendering, now)
-        .join(logs, "request_key", "left")
-        .withColumn("stop", F.when(is_outstanding(policy), stop))
-        .withColumns(
-            {
-                "last": F.when(F.isnotnull("stop"), F.coalesce(logged, unanswered)),
-                "tries": F.coalesce(F.col("stop") - F.col("attempts"), F.lit(0)),
-                "http_status": F.coalesce(last_status, "http_status"),
-            }
-        )
+    return outstanding.join(logs, "request_key", "left").withColumn("stop", stop).withColumns(
+        {
+            "last": F.coalesce(logged, unanswered),
+            "tries": F.col("stop") - F.col("attempts"),
+            "http_status": F.coalesce(last_status, "http_status"),
+        }
     )
-    return _record(settled, policy, now).select(*LEDGER_COLUMNS, "tries")
+
+
+def drain(ledger: DataFrame, responses: DataFrame, policy: FetchPolicy, now: str) -> DataFrame:
+    """The ledger once runs have been repeated until nothing is outstanding, with the ``tries`` each row took.
+
+    Aborts and run sizes only delay a request, so its end state follows from its own answers, and one join
+    replaces the many runs.
+    """
+    attempted = _last_attempts(ledger.where(is_outstanding(policy)), responses, policy)
+    settled = freeze(_record(attempted, policy, now).select(*LEDGER_COLUMNS, "tries"))
+    others = recover(ledger.where(~is_outstanding(policy)), policy.rendering, now)
+    return settled.union(others.select(*LEDGER_COLUMNS, F.lit(0)))

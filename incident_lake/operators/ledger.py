@@ -98,7 +98,8 @@ def upsert(ledger: DataFrame, requests: DataFrame) -> DataFrame:
 
 def merge_export(ledger: DataFrame, totals: DataFrame, rendering: Rendering, now: str) -> DataFrame:
     """Make the places of an export, given as ``coordinate_totals``, the current ones. No row is ever deleted."""
-    return upsert(begin_export(ledger, rendering, now), new_requests(totals, rendering, now))
+    own = begin_export(ledger.where(is_rendered_as(rendering)), rendering, now)
+    return upsert(own, new_requests(totals, rendering, now)).unionByName(ledger.where(~is_rendered_as(rendering)))
 
 
 def recover(ledger: DataFrame, rendering: Rendering, now: str) -> DataFrame:

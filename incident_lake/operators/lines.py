@@ -43,6 +43,11 @@ def with_geometry(strokes: DataFrame) -> DataFrame:
     )
 
 
+def _stroke() -> Column:
+    """All that clustering needs of a stroke, in a struct that sorts by id."""
+    return F.struct("segment_id", "angle_deg", "rho").alias("stroke")
+
+
 def _angle_between(first: Column, second: Column) -> Column:
     turn = F.abs(first["angle_deg"] - second["angle_deg"])
     return F.least(turn, 180 - turn)
@@ -69,22 +74,42 @@ def _with_seeds(strokes: DataFrame, seeds: DataFrame) -> DataFrame:
     return lookup_join(strokes, seeds, "image_id", spread_by="stroke", row_size=F.size("seeds"))
 
 
+def _earliest_around(strokes: DataFrame) -> DataFrame:
+    """The strokes that precede all others in their own and the eight adjacent cells of direction and distance.
+
+    Cells are a little wider than a road, so no earlier stroke is the same road as one of these.
+    """
+    sectors = 180 // (SAME_ROAD_DEGREES + 1)
+    cells = strokes.groupBy(
+        "image_id",
+        F.floor(F.col("stroke.angle_deg") * sectors / 180).alias("sector"),
+        F.floor(F.col("stroke.rho") / (SAME_ROAD_PIXELS + 1)).alias("band"),
+    ).agg(F.min("stroke").alias("stroke"))
+    steps = F.explode(F.lit([-1, 0, 1]))
+    offered = cells.withColumn("turn", steps).withColumn("shift", steps)
+    offer = F.struct("stroke", ((F.col("turn") == 0) & (F.col("shift") == 0)).alias("at_home"))
+    cell = F.pmod(F.col("sector") + F.col("turn"), F.lit(sectors)), F.col("band") + F.col("shift")
+    firsts = offered.groupBy("image_id", *cell).agg(F.min(offer).alias("first"))
+    return firsts.where("first.at_home").select("image_id", "first.stroke")
+
+
 def _thin_out(strokes: DataFrame, limit: int) -> DataFrame:
     """Leave out strokes that cannot be seeds until no picture has more than ``limit`` undecided ones.
 
-    A pass finds the seeds among the earliest undecided strokes of each crowded picture. They are final, because
-    only earlier strokes could displace them, and they rule out every stroke of the same road in parallel.
+    Only an earlier stroke can keep a stroke from being a seed. So in a crowded picture, the seeds among its
+    earliest undecided strokes, and among those that are earliest in their surroundings, are final. Each pass finds
+    these and rules out all strokes of their roads in parallel.
     """
     kept = []
     while True:
-        crowded = strokes.groupBy("image_id").count().where(F.col("count") > limit).select("image_id")
-        pictures = crowded.count()
-        if not pictures:
+        crowded = freeze(strokes.groupBy("image_id").count().where(F.col("count") > limit).select("image_id"))
+        if crowded.isEmpty():
             return reduce(DataFrame.union, [*kept, strokes])
-        crowded = broadcast_if_small(freeze(crowded), pictures)
-        undecided = strokes.join(crowded, "image_id", "left_semi")
-        earliest = top(undecided, ["stroke"], min(limit, _STROKES_PER_PASS), "place", by=["image_id"])
-        seeds = freeze(_seeds(earliest))
+        crowded = broadcast_if_small(crowded, crowded.count())
+        alike = strokes.join(crowded, "image_id", "left_semi").groupBy("image_id", "stroke.angle_deg", "stroke.rho")
+        undecided = freeze(alike.agg(F.min("stroke.segment_id").alias("segment_id")).select("image_id", _stroke()))
+        earliest = top(undecided, ["stroke"], min(limit, _STROKES_PER_PASS), "place", by=["image_id"]).drop("place")
+        seeds = freeze(_seeds(earliest.union(_earliest_around(undecided))))
         kept += [strokes.join(crowded, "image_id", "left_anti"), seeds.select("image_id", F.explode("seeds"))]
         taken = F.exists("seeds", lambda seed: _same_road(seed, F.col("stroke")))
         strokes = freeze(_with_seeds(undecided, seeds).where(~taken).drop("seeds"))
@@ -92,7 +117,7 @@ def _thin_out(strokes: DataFrame, limit: int) -> DataFrame:
 
 def _assign(strokes: DataFrame, limit: int) -> DataFrame:
     """Add the geometry and ``seed_id``, the first seed that a stroke is the same road as."""
-    shaped = with_geometry(strokes).withColumn("stroke", F.struct("segment_id", "angle_deg", "rho"))
+    shaped = with_geometry(strokes).select("*", _stroke())
     seeds = _seeds(_thin_out(shaped.select("image_id", "stroke"), limit))
     first_seed = F.filter("seeds", lambda seed: _same_road(seed, F.col("stroke")))[0]["segment_id"]
     return _with_seeds(shaped, seeds).withColumn("seed_id", first_seed).drop("seeds", "stroke")

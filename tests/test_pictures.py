@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -24,7 +25,7 @@ from incident_lake.sources.versions import Output
 from tests import awkward
 from tests.by_hand import files, pictures
 from tests.by_hand.learning import incident_pictures
-from tests.helpers import assert_rows, collected, png_file, rows_of, run_sql
+from tests.helpers import assert_rows, collected, png_file, rows_of, run_sql, write_tables
 
 
 @settings(deadline=None, database=None)
@@ -170,6 +171,19 @@ def test_crowded_pictures_cluster_the_same_after_thinning(spark, awkward_dir):
     assert_rows(clusters, run_sql(awkward_dir, pictures_sql.SEGMENT_CLUSTERS).to_pylist())
 
 
+def test_strokes_reported_road_by_road_are_thinned_in_few_passes(spark, tmp_path, monkeypatch):
+    ends = [(x + wobble % 3, 0, x + wobble // 3, 299) for x in range(0, 2_000, 50) for wobble in range(12)]
+    strokes = [
+        {"segment_id": number, "image_id": "wide", **dict(zip(("x1", "y1", "x2", "y2"), stroke))}
+        for number, stroke in enumerate(ends)
+    ]
+    folder, counting = write_tables(tmp_path, line_segments=strokes), Mock(wraps=lines.top)
+    monkeypatch.setattr(lines, "top", counting)
+    clusters = lines.cluster_strokes(read_table(spark, folder, "line_segments"), strokes_per_group=6)
+    assert_rows(clusters, run_sql(folder, pictures_sql.SEGMENT_CLUSTERS).to_pylist())
+    assert 1 <= counting.call_count <= 3
+
+
 def test_risk_attributes_and_their_victims(spark, data_dir):
     strokes = defaultdict(list)
     for stroke in sorted(rows_of(data_dir, "line_segments"), key=lambda row: row["segment_id"]):
