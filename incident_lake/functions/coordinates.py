@@ -26,8 +26,9 @@ def without_spaces(raw: Column) -> Column:
 
 def with_decimal_dot(text: Column) -> Column:
     """Take the rightmost kind of separator as the decimal mark and drop the other kind as thousands marks."""
-    comma_is_last = F.substring_index(text, ".", -1).contains(",")
-    return F.when(comma_is_last, F.translate(text, ",.", ".")).otherwise(F.replace(text, F.lit(",")))
+    dot, comma = F.lit("."), F.lit(",")
+    comma_is_last = F.substring_index(text, ".", -1).contains(comma)
+    return F.when(comma_is_last, F.replace(F.replace(text, dot), comma, dot)).otherwise(F.replace(text, comma))
 
 
 def magnitude(text: Column) -> Column:
