@@ -1,15 +1,17 @@
-"""Run a named query from the command line: ``python -m incident_lake <query> <data folder>``."""
+"""The command line: ``python -m incident_lake <query> <data folder>``, and ``import`` to fill that folder."""
 
 import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from incident_lake.jobs.fetching import current_time
 from incident_lake.plans import evaluation, files, incidents, learning, ledger, models, pictures, places, streams
 from incident_lake.session import session_builder
+from incident_lake.sources.folders import READERS
+from incident_lake.sources.scratch import write_table
 from incident_lake.sources.versions import Output
 
 _OPTION_HELP = {
@@ -38,9 +40,28 @@ def _settings_of(query: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(query).parameters.values())[2:]
 
 
+def _import_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = write_table(READERS[options.table](spark, options.source), f"{options.data_dir}/{options.table}.parquet")
+    print(f"{options.table}: {table.count()} rows")
+
+
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a query, store its rows if there is an output folder, and print some."""
+    query = options.query
+    result = query(spark, options.data_dir, *(getattr(options, setting.name) for setting in _settings_of(query)))
+    if options.output_dir:
+        result = Output(spark, f"{options.output_dir}/results/{query.__name__}").replace(result)
+    result.show(options.show)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="incident_lake", description="Run one of the library's named queries.")
-    commands = parser.add_subparsers(required=True, metavar="query")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="command")
+    importer = commands.add_parser("import", help="Make a new input table from a CSV export or a folder of files.")
+    importer.add_argument("table", choices=READERS)
+    importer.add_argument("source", help="the export or the folder")
+    importer.add_argument("data_dir", help="the folder that holds the input tables")
+    importer.set_defaults(action=_import_files)
     for name, query in named_queries().items():
         purpose = query.__doc__.replace("``", "'")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
@@ -52,16 +73,11 @@ def _parser() -> argparse.ArgumentParser:
                 kind, *_ = typing.get_args(setting.annotation) or [setting.annotation]
                 flag, text = setting.name.replace("_", "-"), f"{_OPTION_HELP[setting.name]} (default: %(default)s)"
                 command.add_argument(f"--{flag}", type=kind, default=setting.default, help=text)
-        command.set_defaults(query=query, now=current_time())
+        command.set_defaults(action=_run_query, query=query, now=current_time())
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the query that the arguments name, store its rows if there is an output folder, and print some."""
+    """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
-    query = options.query
-    spark = session_builder(query.__name__).getOrCreate()
-    result = query(spark, options.data_dir, *(getattr(options, setting.name) for setting in _settings_of(query)))
-    if options.output_dir:
-        result = Output(spark, f"{options.output_dir}/results/{query.__name__}").replace(result)
-    result.show(options.show)
+    options.action(session_builder(options.command).getOrCreate(), options)

@@ -60,7 +60,8 @@ def _through_crowns(forest: Forest, rows: DataFrame, trees: range, blocks: int,
 def score_rows(forest: Forest, rows: DataFrame, block_rows: int = ROWS_PER_SALT) -> DataFrame:
     """For each unique ``row_id``, the trees' mean leaf share of label 1 as ``probability``, and their ``vote``.
 
-    A tied vote is 0. A task scores about ``block_rows`` rows at a time.
+    A tied vote is 0. A task scores about ``block_rows`` rows at a time. The rows should come from a table or a
+    checkpoint, so that a retried task packs them as its first attempt did.
     """
     rows = rows.select("row_id", F.lit(0).alias("label"), "features")
     blocks = rows.count() // block_rows + 1

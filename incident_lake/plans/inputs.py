@@ -7,6 +7,7 @@ from incident_lake.operators.coordinates import with_coordinates
 from incident_lake.settings import FetchPolicy
 from incident_lake.sources.scratch import folder_or_new
 from incident_lake.sources.tables import read_spread, read_table
+from incident_lake.sources.versions import exists
 
 # Unless given a time, the named queries stamp changed ledger rows with this one, so that their results repeat.
 AS_OF = "2027-01-01T00:00:00Z"
@@ -24,6 +25,7 @@ def map_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_ledger(spark: SparkSession, data_dir: str, output_dir: str | None, now: str = AS_OF) -> StoredLedger:
-    """The ledger of an output folder, which opens with the rows of ``request_ledger``."""
-    opening = read_table(spark, data_dir, "request_ledger")
+    """The ledger of an output folder, which opens with the rows of ``request_ledger`` or, lacking that table, empty."""
+    starts_empty = output_dir is not None and not exists(spark, f"{data_dir}/request_ledger.parquet")
+    opening = None if starts_empty else read_table(spark, data_dir, "request_ledger")
     return StoredLedger(spark, folder_or_new(spark, output_dir), opening, POLICY, now)

@@ -105,7 +105,8 @@ def test_folders_become_input_tables(spark, empty_dir, tmp_path):
         assert {"maio 2026/região+1%.csv", b"x"} <= set(collected(table)[0].values())
 
 
-def test_export_is_read_by_header_name(spark, tmp_path):
+def test_export_is_read_by_header_name(spark, empty_dir, tmp_path):
     (tmp_path / "export.csv").write_text('uf;id;extra;causa_acidente\r\nSP;1;x;"a;""b""\nc"\r\n', encoding="utf-8-sig")
-    (row,) = folders.read_incident_export(spark, str(tmp_path)).collect()
-    assert (row.id, row.uf, row.causa_acidente, row.km) == ("1", "SP", 'a;"b"\nc', None)
+    export = folders.read_incident_export(spark, str(tmp_path))
+    assert export.dtypes == read_table(spark, empty_dir, "incidents").dtypes
+    assert export.select("source_row", "id", "uf", "causa_acidente", "km").collect() == [(2, 1, "SP", 'a;"b"\nc', None)]

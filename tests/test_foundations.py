@@ -115,3 +115,13 @@ def test_command_line_jobs_build_on_the_stored_ledger(spark, awkward_dir, tmp_pa
 def test_command_line_passes_settings_on(spark, awkward_dir, tmp_path):
     cli.main(["land_archive_csvs", awkward_dir, "--output-dir", str(tmp_path), "--prefix", "in", "--size-limit", "20"])
     assert list(files_under(tmp_path / "landing")) == ["in/relatório #1 100%.csv"]
+
+
+def test_command_line_goes_from_a_bare_export_to_a_request_plan(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("id;latitude;longitude\n1;-1,5;2\n2;-1.50;2,0\n3;;\n4;7;8\n")
+    tables, output = str(tmp_path / "tables"), str(tmp_path / "output")
+    cli.main(["import", "incidents", str(tmp_path / "export.csv"), tables])
+    for query in ("ledger_merge", "request_manifest"):
+        cli.main([query, tables, "--output-dir", output])
+    plan = Output(spark, f"{output}/results/request_manifest").read().orderBy("seq").collect()
+    assert [row.url_path.split("/")[-2][:17] for row in plan] == ["2.000000,-1.50000", "8.000000,7.000000"]
