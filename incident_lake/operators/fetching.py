@@ -55,7 +55,7 @@ def run_attempts(ledger: DataFrame, responses: DataFrame, policy: FetchPolicy) -
     """
     queue = ledger.where(is_outstanding(policy)).select(*QUEUE_ORDER, (F.col("attempts") + 1).alias("attempt"))
     if policy.run_size is not None:
-        queue = queue.orderBy(*QUEUE_ORDER).limit(policy.run_size)
+        queue = freeze(queue.orderBy(*QUEUE_ORDER).limit(policy.run_size))
     attempt = ["request_key", "attempt"]
     relevant = responses.join(broadcast_if_small(queue, policy.run_size), attempt, "left_semi")
     answers = _final_answers(relevant)

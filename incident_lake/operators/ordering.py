@@ -72,6 +72,12 @@ def random_rows(frame: DataFrame, key: str, wanted: int, rows: int, seed: int) -
     return frame.where(draw * rows < 2 * wanted).orderBy(draw, key).limit(wanted)
 
 
+def first_rows(frame: DataFrame, key: str, count: int) -> DataFrame:
+    """The rows with the smallest unique keys. Only the key is scanned in full; Parquet can skip the rest."""
+    last = frame.select(key).orderBy(key).limit(count).agg(F.max(key)).first()[0]
+    return frame.where(F.col(key) <= last).orderBy(key).limit(count)
+
+
 def top(frame: DataFrame, order: Sequence[Column | str], count: int, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Keep and rank the first ``count`` rows of each group. Spark trims every partition before it shuffles."""
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from incident_lake.operators import features
 from incident_lake.operators.encoding import feature_list
+from incident_lake.operators.ordering import first_rows
 from incident_lake.sources.scratch import folder_or_new
 from incident_lake.sources.tables import INCIDENT_TEXT_COLUMNS, read_table
 from incident_lake.sources.versions import Output
@@ -15,7 +16,7 @@ def _categories(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def incident_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten records exactly as they were loaded."""
-    return read_table(spark, data_dir, "incidents").orderBy("source_row").limit(10)
+    return first_rows(read_table(spark, data_dir, "incidents"), "source_row", 10)
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

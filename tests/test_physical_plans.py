@@ -52,6 +52,7 @@ def test_only_needed_columns_are_read(explain, query, columns):
 @pytest.mark.parametrize(
     ("query", "pushed"),
     [
+        (incidents.incident_preview, "LessThanOrEqual(source_row,"),
         (ledger.queue_summary, "EqualTo(render_signature,"),
         (files.landing_verification, "StringStartsWith(object_key,"),
         (evaluation.confusion_matrix, "LessThanOrEqual(score,"),
