@@ -13,12 +13,12 @@ from incident_lake.sources.pictures import scan_pictures
 from incident_lake.sources.scratch import freeze, spool
 from incident_lake.sources.versions import Output
 
-ATTRIBUTE_COLUMNS = (
-    "file_id", "record_no", "image_id", "lat", "lon",
+PICTURE_COLUMNS = (
     "file_name", "file_path", "format", "width", "height", "mode", "file_size_bytes",
     *pictures.BASIC_FEATURES, "edge_count", "edge_density", *lines.LINE_FEATURES,
     *pictures.SEGMENTATION_FEATURES, *pictures.TEXTURE_FEATURES, *risk.RISK_ATTRIBUTES,
 )
+ATTRIBUTE_COLUMNS = ("file_id", "record_no", "image_id", "lat", "lon", *PICTURE_COLUMNS)
 
 
 def describe_pictures(images: DataFrame) -> DataFrame:

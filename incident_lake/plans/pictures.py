@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incident_lake.jobs.location_attributes import build_location_attributes
+from incident_lake.jobs.location_attributes import PICTURE_COLUMNS, build_location_attributes, describe_pictures
 from incident_lake.operators import lines, pictures, risk
 from incident_lake.operators.features import labelled
 from incident_lake.plans.inputs import map_images
@@ -117,6 +117,11 @@ def incident_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return attached.select("source_row", "image_path", "image_found", *pictures.MAP_SHARES)
 
 
+def picture_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All visual features and risk attributes of every readable picture, with no need for traced strokes."""
+    return describe_pictures(map_images(spark, data_dir)).where("readable").select(*PICTURE_COLUMNS)
+
+
 def location_attribute_dataset(
     spark: SparkSession,
     data_dir: str,

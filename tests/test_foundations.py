@@ -1,6 +1,7 @@
 """Ordering, salting, stored outputs, settings and the command line."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -78,6 +79,14 @@ def test_scratch_folders_follow_the_session_setting(spark):
     assert len(folders) == 2 and all(folder.startswith(root) for folder in folders)
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(session)
+
+
 def test_only_exact_markers_become_null(spark):
     texts = spark.createDataFrame([("NA",), ("",), (" NA",), ("na",)], "text string")
     assert [row.text for row in nullify_markers(texts, ["text"]).collect()] == [None, None, " NA", "na"]

@@ -206,20 +206,22 @@ def test_risk_attributes_and_their_victims(spark, data_dir):
     assert_rows(queries.severity_by_road_type(spark, data_dir), expected)
 
 
-def test_location_attributes(spark, data_dir, tmp_path):
+def test_picture_and_location_attributes(spark, data_dir, tmp_path):
     firsts = {}
     for place in sorted(files.locations(rows_of(data_dir, "location_files"))[0], key=lambda row: row["file_id"]):
         if None not in (place["lat"], place["lon"]):
             firsts.setdefault((place["lat"], place["lon"]), place)
     smoothed = {row["file_path"]: row for row in collected(queries.smoothed_edge_density(spark, data_dir))}
     segments = collected(queries.road_segment_detection(spark, data_dir).orderBy("segment_no"))
-    expected = []
-    for place in firsts.values():
-        if picture := pictures.features(data_dir).get(path := f"image_lab/raw/{place['id']}.png"):
-            own = [segment for segment in segments if segment["file_path"] == path]
-            summary = pictures.line_summary(own, picture["width"], picture["height"])
-            expected.append(pictures.with_risk(place | picture | smoothed[path] | summary))
-
+    described = {}
+    for path, picture in pictures.features(data_dir).items():
+        own = [segment for segment in segments if segment["file_path"] == path]
+        summary = pictures.line_summary(own, picture["width"], picture["height"])
+        described[path] = pictures.with_risk(picture | smoothed[path] | summary)
+    assert_rows(queries.picture_attributes(spark, data_dir), described.values())
+
+    paths = ((place, f"image_lab/raw/{place['id']}.png") for place in firsts.values())
+    expected = [place | described[path] for place, path in paths if path in described]
     result = queries.location_attribute_dataset(spark, data_dir, str(tmp_path))
     assert_rows(result, expected)
     stored = Output(spark, f"{tmp_path}/attributes").read()
