@@ -21,6 +21,12 @@ from incident_lake.sources.versions import qualified
 _LONGEST_FILE_NAME = 255
 
 
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and the path in it that a qualified Hadoop path stands for."""
+    scheme, location = uri.split(":", 1)
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
+
+
 class LandingArea:
     """The objects under one folder on a local or shared disk, HDFS, S3 or GCS.
 
@@ -33,8 +39,7 @@ class LandingArea:
 
     @cached_property
     def _store(self) -> tuple[fs.FileSystem, str]:
-        scheme, location = self.root.split(":", 1)
-        return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
+        return arrow_location(self.root)
 
     def _path(self, key: str) -> str:
         """Keys that cannot be file names, such as '..', are kept under their digest and cannot leave the folder."""
