@@ -79,12 +79,10 @@ def test_scratch_folders_follow_the_session_setting(spark):
     assert len(folders) == 2 and all(folder.startswith(root) for folder in folders)
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
-def test_cluster_without_a_shared_folder_is_refused(master):
-    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    session.sparkContext.master = master
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_root(session)
+def test_a_session_without_a_checkpoint_folder_uses_its_warehouse():
+    session = Mock(**{"sparkContext.getCheckpointDir.return_value": None})
+    session.conf = {"spark.sql.warehouse.dir": "hdfs://head/warehouse/"}
+    assert shared_root(session) == "hdfs://head/warehouse/checkpoints"
 
 
 def test_only_exact_markers_become_null(spark):
