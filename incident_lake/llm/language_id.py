@@ -38,7 +38,7 @@ class LanguageSettings:
     sample_documents: int = 8_000
     max_languages: int = 256
     excerpt_bytes: int = 1_024
-    width: int = 12
+    width: int = 8
     window: int = 64
     steps: int = 240
     windows_per_step: int = 96

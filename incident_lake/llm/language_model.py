@@ -44,9 +44,9 @@ class ModelSettings:
     the table of counts, which spares that join its hot keys and changes no result.
     """
 
-    shortlist: int = 2_048
-    classes: int = 24
-    width: int = 16
+    shortlist: int = 1_024
+    classes: int = 16
+    width: int = 12
     steps: int = 32
     lanes: int = 256
     learning_rate: float = 0.005
