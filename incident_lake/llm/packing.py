@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incident_lake.functions.numbers import sum_or_zero
-from incident_lake.llm.batches import binary_column, borders, ranges, runs
+from incident_lake.llm.batches import binary_column, borders, runs
 from incident_lake.llm.corpus import draw, texts_of
-from incident_lake.llm.tokens import Vocabulary
+from incident_lake.llm.tokens import Encoded, Vocabulary
 from incident_lake.operators.skew import task_count
 from incident_lake.sources.scratch import new_folder
 
@@ -53,7 +53,7 @@ class InvertedIndex:
         owners = np.repeat(np.arange(len(documents), dtype=np.int32), np.diff(self.edges))
         lengths = np.array([len(ids) for ids in documents], np.float32) / statistics.mean_length
         damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths)
-        self.weights = statistics.rarity[self.terms] * counts * (_SATURATION + 1) / (counts + damping[owners])
+        self.weights = statistics.rarity.take(self.terms) * counts * (_SATURATION + 1) / (counts + damping.take(owners))
         order = np.argsort(self.terms, kind="stable")
         self.posted_documents, self.posted_weights = owners[order], self.weights[order]
         self.posting_counts = np.bincount(self.terms)
@@ -64,8 +64,10 @@ class InvertedIndex:
         own = slice(*self.edges[seed : seed + 2])
         weights = self.weights[own] * (self.posting_counts[self.terms[own]] > 1)
         query = self.terms[own][np.argsort(-weights, kind="stable")[:_QUERY_TERMS]]
-        postings = ranges(self.posting_starts[query], self.posting_counts[query])
-        return np.bincount(self.posted_documents[postings], self.posted_weights[postings], len(self.edges) - 1)
+        lists = list(map(slice, self.posting_starts[query].tolist(), self.posting_starts[1:][query].tolist()))
+        documents = np.concatenate([self.posted_documents[postings] for postings in lists])
+        weights = np.concatenate([self.posted_weights[postings] for postings in lists])
+        return np.bincount(documents, weights, len(self.edges) - 1)
 
 
 def _fill(documents: list[np.ndarray], index: InvertedIndex, window: int) -> Iterator[tuple[int, int, int, int]]:
@@ -84,14 +86,14 @@ def _fill(documents: list[np.ndarray], index: InvertedIndex, window: int) -> Ite
 def _encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's ``ids``, their number, and a ``topic``: the first of its tokens in a fixed random order."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(parts: Encoded) -> Iterator[pa.RecordBatch]:
         turns = np.random.default_rng(0).permutation(vocabulary.size).astype(np.int32)
-        for doc_ids, ids, edges in vocabulary.encode(batches):
+        for doc_ids, ids, edges in parts:
             columns = doc_ids, np.minimum.reduceat(turns[ids], edges[:-1]), np.diff(edges), binary_column(ids, edges)
             yield pa.record_batch(list(columns), ["doc_id", "topic", "n_tokens", "ids"])
 
     folder = new_folder(docs.sparkSession, "ids")
-    encoded = texts_of(docs).mapInArrow(encode, "doc_id bigint, topic int, n_tokens bigint, ids binary")
+    encoded = vocabulary.apply(texts_of(docs), describe, "doc_id bigint, topic int, n_tokens bigint, ids binary")
     encoded.write.parquet(folder, compression="zstd")
     return docs.sparkSession.read.schema(encoded.schema).parquet(folder)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_lake.llm.corpus import texts_of
-from incident_lake.llm.tokens import Vocabulary
+from incident_lake.llm.tokens import Encoded, Vocabulary
 from incident_lake.operators.ordering import running_totals
 from incident_lake.sources.scratch import spool
 
@@ -20,11 +20,11 @@ from incident_lake.sources.scratch import spool
 def document_lengths(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``n_tokens``, which includes the end id: a null or empty text has one token."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, _, edges in vocabulary.encode(batches):
+    def measure(encoded: Encoded) -> Iterator[pa.RecordBatch]:
+        for doc_ids, _, edges in encoded:
             yield pa.record_batch({"doc_id": doc_ids, "n_tokens": np.diff(edges)})
 
-    return texts_of(docs).mapInArrow(measure, "doc_id bigint, n_tokens bigint")
+    return vocabulary.apply(texts_of(docs), measure, "doc_id bigint, n_tokens bigint")
 
 
 def length_histogram(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from incident_lake.llm.batches import binary_column, borders, portions
 from incident_lake.llm.corpus import draw, texts_of
-from incident_lake.llm.tokens import Vocabulary
+from incident_lake.llm.tokens import Encoded, Vocabulary
 from incident_lake.operators.skew import task_count
 from incident_lake.sources.object_store import arrow_location
 from incident_lake.sources.scratch import spool
@@ -40,13 +40,13 @@ _TOKENS_PER_READ = 2 << 20
 def train_dictionary(texts: DataFrame, vocabulary: Vocabulary, size: int, sample_documents: int) -> bytes:
     """Train on at most 4 KiB of ids from each of ``sample_documents`` documents. It affects only the file sizes."""
 
-    def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, edges in vocabulary.encode(batches):
+    def serialize(encoded: Encoded) -> Iterator[pa.RecordBatch]:
+        for doc_ids, ids, edges in encoded:
             yield pa.record_batch({"doc_id": doc_ids, "ids": binary_column(ids, edges)})
 
     drawn = texts.where(draw("dictionary") * texts.count() < sample_documents)
-    encoded = drawn.repartition(1 + sample_documents // 1_000).mapInArrow(serialize, "doc_id bigint, ids binary")
-    excerpts = encoded.select("doc_id", F.substring("ids", 1, _SAMPLE_BYTES).alias("ids"))
+    arrays = vocabulary.apply(drawn.repartition(1 + sample_documents // 1_000), serialize, "doc_id bigint, ids binary")
+    excerpts = arrays.select("doc_id", F.substring("ids", 1, _SAMPLE_BYTES).alias("ids"))
     samples = [bytes(row.ids) for row in excerpts.orderBy("doc_id").limit(sample_documents).collect()]
     try:
         return zstandard.train_dictionary(size, samples, k=256, d=6).as_bytes()
@@ -95,19 +95,19 @@ def write_token_store(
         counts = {"documents": len(index), "tokens": int(index["tokens"].sum()), "bytes": size}
         return pa.RecordBatch.from_pylist([{"file": name, "first_doc_id": first, "last_doc_id": last} | counts])
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(encoded: Encoded) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary)
         codec = zstandard.ZstdCompressor(level, shared, write_checksum=True, write_dict_id=False)
         frames = (
             (doc_id, end - start, codec.compress(ids[start:end].tobytes()))
-            for doc_ids, ids, edges in vocabulary.encode(batches)
+            for doc_ids, ids, edges in encoded
             for doc_id, start, end in zip(doc_ids.to_pylist(), edges, edges[1:])
         )
         for first in frames:
             yield write_shard(chain([first], frames))
 
     ranged = texts.repartitionByRange(task_count(spark, texts.rdd.getNumPartitions()), "doc_id")
-    shards = spool(ranged.sortWithinPartitions("doc_id").mapInArrow(write, _SHARDS))
+    shards = spool(vocabulary.apply(ranged.sortWithinPartitions("doc_id"), write, _SHARDS))
     # One row per shard, whatever the number of documents in it.
     start = F.sum("tokens").over(Window.orderBy("first_doc_id")) - F.col("tokens")
     shards.withColumns({"start": start, "dictionary_sha256": F.lit(digest.hex())}).write.parquet(f"{root}/manifest")

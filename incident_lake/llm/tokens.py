@@ -1,30 +1,39 @@
 """Encoding texts with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from incident_lake.llm.batches import binary_column, chunks, raw_bytes
 
+# For each part of some documents: its doc_id column, all ids end to end, and the borders between the documents.
+Encoded = Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]
+
 _CHUNK_BYTES = 3 << 20
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 2_048
+_WORDS_PER_CALL = 64
+_DIVIDER = b" zoo"
+# Together these keep what a worker remembers under about 250 MB.
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1_250_000, 40
 # The bytes that the UTF-8 form of a white space character can begin with.
-_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_SPACE_LEADS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_OPENINGS = {bytes([mark, code]) for mark in b" .," for code in range(256) if mark in b".," or not _SPACE_LEADS[code]}
+_ASCII_LETTERS = np.array([bytes([code]).isalpha() for code in range(256)])
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer and the id that closes every document. It travels inside the tasks.
 
-    With ``by_words``, a task encodes each distinct word once, together with the space before it. That gives the
-    ids of the whole text for tokenizers that never merge across the start of a word, such as the byte-level and
-    word-end kinds of BPE. Turn it off for others.
+    With ``by_words``, a worker encodes each distinct word once, together with the space before it. That gives the
+    ids of the whole text for tokenizers that merge neither across the start of a word nor a letter with a full stop
+    or comma, such as the byte-level and word-end kinds of BPE. Turn it off for others.
     """
 
     definition: str = field(repr=False)
@@ -43,37 +52,58 @@ class Vocabulary:
         """The narrowest little-endian NumPy type that holds every id."""
         return "<u2" if self.size <= 1 << 16 else "<u4"
 
-    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For each part of the batches: its ``doc_id`` column, all ids end to end, and the documents' borders."""
+    def apply(self, texts: DataFrame, use: Callable[[Encoded], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """Encode every partition of ``doc_id`` and ``text``, and return the rows that a function makes of the ids."""
+        # A worker keeps its copy of a broadcast value from task to task, and with it the words it has met.
+        memory = texts.sparkSession.sparkContext.broadcast({})
+        return texts.mapInArrow(lambda batches: use(self.encode(batches, memory.value)), schema)
+
+    def encode(self, batches: Iterable[pa.RecordBatch], known: dict[bytes, bytes]) -> Encoded:
+        """Encode batches of ``doc_id`` and ``text``. The serialized ids of new words are added to the known ones."""
         # Spark gives a task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer, id_type = Tokenizer.from_str(self.definition), np.dtype(self.id_type)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        known, known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
         for chunk in chunks(batches, _CHUNK_BYTES):
             data, edges = raw_bytes(chunk["text"])
-            cuts = _word_starts(data, edges) if self.by_words else np.unique(edges)
-            coded = pa.concat_arrays([known, binary_column(data, cuts)]).dictionary_encode()
-            parts = [known_ids]
-            for first in range(len(known), len(coded.dictionary), _WORDS_PER_CALL):
-                words = coded.dictionary.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_numpy(False).tolist()
-                encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-                parts.append(pa.array([word.ids for word in encoded], known_ids.type))
-            word_ids = pa.concat_arrays(parts)
-            found = word_ids.take(coded.indices[len(known) :])
-            if self.by_words:
-                known, known_ids = coded.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
-            id_edges = found.offsets.to_numpy()[np.searchsorted(cuts, edges)]
-            ids = np.insert(found.flatten().to_numpy(), id_edges[1:], self.end_id)
-            yield chunk["doc_id"], ids, id_edges + np.arange(len(edges))
-
-
-def _word_starts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The borders of the texts, and every space in them that is followed by something other than white space."""
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+            cuts = _word_borders(data, edges) if self.by_words else np.unique(edges)
+            coded = binary_column(data, cuts).dictionary_encode()
+            words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            serialized = list(map(known.get, words))
+            missing = [place for place, ids in enumerate(serialized) if ids is None]
+            new = _encode_words(tokenizer, [words[place] for place in missing], id_type)
+            for place in missing:
+                serialized[place] = new[words[place]]
+            if len(known) < _REMEMBERED_WORDS:
+                known.update(entry for entry in new.items() if len(entry[0]) <= _LONGEST_REMEMBERED)
+            ids, word_edges = raw_bytes(pa.array(serialized, pa.large_binary()).take(coded.indices))
+            id_edges = word_edges[np.searchsorted(cuts, edges)] // id_type.itemsize
+            closed = np.insert(ids.view(id_type), id_edges[1:], self.end_id)
+            yield chunk["doc_id"], closed, id_edges + np.arange(len(edges))
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[bytes], id_type: np.dtype) -> dict[bytes, bytes]:
+    """The serialized ids of words. A call costs more than a word, so those that may follow a divider share one."""
+
+    def encode(text: bytes) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, id_type)
+
+    found, divider = {}, encode(_DIVIDER)
+    for some in batched((word for word in words if word[:2] in _OPENINGS), _WORDS_PER_CALL):
+        ids = encode(_DIVIDER.join(some))
+        data, ends = ids.tobytes(), np.flatnonzero(ids == divider[0]) * id_type.itemsize
+        if len(divider) == 1 and len(ends) == len(some) - 1:
+            spans = map(slice, [0, *(ends + id_type.itemsize).tolist()], [*ends.tolist(), None])
+            found.update(zip(some, (data[span] for span in spans)))
+    return found | {word: encode(word).tobytes() for word in words if word not in found}
+
+
+def _word_borders(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The borders of the texts, the spaces that no white space follows, and full stops and commas after a letter."""
+    spaces, marks = np.flatnonzero(data[:-1] == ord(" ")), np.flatnonzero((data == ord(".")) | (data == ord(",")))
     cut = np.zeros(len(data) + 1, bool)
-    cut[spaces] = np.isin(np.arange(256), _SPACE_LEADS, invert=True)[data[spaces + 1]]
+    cut[spaces], cut[marks] = ~_SPACE_LEADS.take(data.take(spaces + 1)), _ASCII_LETTERS.take(data.take(marks - 1))
     cut[edges - 1] = False
     cut[edges] = True
     return np.flatnonzero(cut)

@@ -29,12 +29,12 @@ def serialized(ids: list[int]) -> bytes:
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, by_words, monkeypatch):
     monkeypatch.setattr("incident_lake.llm.tokens._REMEMBERED_WORDS", 50)
     rng = random.Random(2)
-    parts = [*"    \n\t\r\x1c\x85\xa0 　aZé1.!'́Σ😀漢", "'s", "'ll", "<|endoftext|>", "the"]
-    texts = {n: "".join(rng.choices(parts, k=rng.randint(0, 14))) for n in range(4_000)}
+    parts = [*"    \n\t\r\x1c\x85\xa0 　aZé1.,!'́Σ😀漢", "'s", "'ll", "<|endoftext|>", "the"]
+    texts = {n: "".join(rng.choices(parts, k=rng.randint(0, 14))) for n in range(4_000)} | {7: "a zoo of zoos"}
     batches = pa.table({"doc_id": list(texts), "text": list(texts.values())}).to_batches(300)
     found = {
         doc_id: ids[start:end].tolist()
-        for doc_ids, ids, edges in Vocabulary.load(name, by_words=by_words).encode(batches)
+        for doc_ids, ids, edges in Vocabulary.load(name, by_words=by_words).encode(batches, {})
         for doc_id, (start, end) in zip(doc_ids.to_pylist(), pairwise(edges))
     }
     assert found == plainly_encoded(texts, name)
