@@ -4,6 +4,8 @@ import hashlib
 import math
 from dataclasses import dataclass
 
+import numpy as np
+
 # Folders of the object store and of the picture collections.
 LANDING_PREFIX = "raw/airflow"
 PICTURE_PREFIX = "mapbox/static-images"
@@ -14,6 +16,9 @@ MIB = 1 << 20
 SEED = 42
 # Help is dispatched from this probability of victims upward.
 DISPATCH_THRESHOLD = 0.37
+DEEPEST_TREE = 40
+# A forest has fewer than two nodes for each draw of its samples, and goes whole to every task that scores with it.
+_MOST_DRAWS = 5_000_000
 
 
 def require_between(name: str, value: float, low: float, high: float = math.inf) -> None:
@@ -71,9 +76,11 @@ class ForestSettings:
     """How trees are grown.
 
     ``features_tried`` is 'sqrt', 'log2', 'all', a count or a fraction. The features are drawn anew at each
-    node, or once for each tree if ``subset_per_tree`` is set. A node with more rows than one task holds tries
-    ``crown_bins`` quantiles of each feature as thresholds, or every midpoint if that is None; all smaller nodes
-    always try every midpoint.
+    node, or once for each tree if ``subset_per_tree`` is set.
+
+    ``rows_per_tree`` bounds the labelled rows that a fit uses, and so the size of the model: a tree's bootstrap
+    sample has as many draws as there are rows, but no more than that. Without ``bootstrap`` there is a single
+    tree, which takes every row once.
     """
 
     trees: int = 300
@@ -83,17 +90,26 @@ class ForestSettings:
     features_tried: str | int | float = "sqrt"
     subset_per_tree: bool = False
     bootstrap: bool = True
-    crown_bins: int | None = 64
+    rows_per_tree: int = 3_000
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        require_between("trees", self.trees, 1, 8000)
-        require_between("max_depth", self.max_depth, 0, 60)
+        require_between("trees", self.trees, 1, 8000 if self.bootstrap else 1)
+        require_between("rows_per_tree", self.rows_per_tree, 1, _MOST_DRAWS // self.trees)
+        require_between("max_depth", self.max_depth, 0, DEEPEST_TREE)
         require_between("min_split_rows", self.min_split_rows, 2)
         require_between("min_leaf_rows", self.min_leaf_rows, 1)
         if isinstance(self.features_tried, str) and self.features_tried not in ("sqrt", "log2", "all"):
             raise ValueError(f"unknown feature rule {self.features_tried!r}")
 
+    def sample_size(self, rows: int) -> int:
+        """How many rows each tree is grown on."""
+        return min(rows, self.rows_per_tree) if self.bootstrap else rows
+
+    def may_split(self, paths: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> np.ndarray:
+        """Which nodes are shallow, large and mixed enough to be split."""
+        return (paths >> self.max_depth == 0) & (rows >= self.min_split_rows) & (0 < positives) & (positives < rows)
+
     def subset_size(self, width: int) -> int:
         """How many of ``width`` features are tried."""
         rule = self.features_tried

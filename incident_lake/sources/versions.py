@@ -43,13 +43,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def entries(spark: SparkSession, parent: str) -> list[str]:
+    """The sorted names of what a folder holds; it may be absent."""
+    file_system, location = _locate(spark, parent)
+    listed = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in listed)
+
+
 def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> list[int]:
     """The ascending numbers of the entries named ``<prefix><number>`` in a folder, which may be absent."""
-    file_system, location = _locate(spark, parent)
-    if not file_system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    suffixes = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    suffixes = (name.removeprefix(prefix) for name in entries(spark, parent) if name.startswith(prefix))
     return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 
 

@@ -1,23 +1,22 @@
 """Trees equal those of a plain recursion, whether their nodes are split inside a task or across the cluster."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from incident_lake.functions.vectors import to_sparse
-from incident_lake.kernels.draws import row_weights, tried_features
-from incident_lake.kernels.packing import PackedRows
-from incident_lake.kernels.subtrees import SubtreeGrower
-from incident_lake.operators.forest import Forest, grow_forest, tree_rules
-from incident_lake.operators.forest_scoring import score_rows
+from incident_lake.kernels import subtrees
+from incident_lake.kernels.draws import tried_features
+from incident_lake.operators.forest import Forest, Handover, draw_samples, grow_forest, tree_rules
 from incident_lake.operators.splits import best_splits
+from incident_lake.operators.stored_forests import split_gains
 from incident_lake.plans import learning
 from incident_lake.settings import ForestSettings
+from incident_lake.sources.scratch import freeze
 from incident_lake.sources.tables import read_table
 from tests import awkward
 from tests.by_hand.learning import tree
-from tests.helpers import as_block, assert_rows, collected, rows_of
+from tests.helpers import assert_rows, collected, rows_of
 
 WIDTH = 6
 
@@ -30,26 +29,32 @@ def _number(path):
     return int(path.translate(str.maketrans("TLR", "101")), 2)
 
 
-def _plain_forest(settings):
+def _plain_forest(rows, settings):
     """Each tree grown by recursion on its bootstrap sample, as nodes by path."""
-    points, labels, ids = _arrays(awkward.training_vectors())
-    for number, weights in enumerate(row_weights(settings, np.arange(settings.trees), ids)):
+    vectors = {row["row_id"]: row for row in awkward.training_vectors()}
+    draws = draw_samples(rows, len(vectors), settings).select("tree_no", "row_id").collect()
+    for number in range(settings.trees):
 
         def features_at(path, number=number):
             return tried_features(settings, WIDTH, np.array([number]), np.array([_number(path)]))[0].tolist()
 
-        nodes = tree(points.repeat(weights, 0), labels.repeat(weights), "T", features_at, settings.max_depth)
+        points, labels, _ = _arrays([vectors[row_id] for tree_no, row_id in draws if tree_no == number])
+        nodes = tree(points, labels, "T", features_at, settings.max_depth)
         renamed = (node | {"tree_no": number, "feature": node["feature_index"]} for node in nodes)
         yield {_number(node["node_path"]): node for node in renamed}
 
 
+def _sparse_rows(spark, data_dir):
+    return freeze(read_table(spark, data_dir, "training_vectors").withColumn("features", to_sparse(F.col("features"))))
+
+
 def _impurity(node):
     return 2 * node["negatives"] * node["positives"] / (node["negatives"] + node["positives"])
 
 
 @pytest.fixture
 def rows(spark, awkward_dir):
-    return read_table(spark, awkward_dir, "training_vectors").withColumn("features", to_sparse(F.col("features")))
+    return _sparse_rows(spark, awkward_dir)
 
 
 def test_single_tree(spark, data_dir):
@@ -64,37 +69,36 @@ def test_subtree_on_mixed_signs_ties_and_several_words_of_features(seed):
     palettes = generator.choice([-3, -1, -0.25, 0, 0, 0, 0.5, 1, 1, 7], (3, width))
     points = np.take_along_axis(palettes, generator.integers(3, size=(count, width)), axis=0)
     labels = generator.integers(2, size=count)
-    packed = PackedRows.of(pa.table({"row_id": np.arange(count), "label": labels}), as_block(points))
-    settings = ForestSettings(features_tried="all", bootstrap=False)
-    nodes = SubtreeGrower(packed, int(width), settings).grow(np.array([0]), 1)
-    splits = {path: rule for path, *rule in zip(nodes["path"], nodes["feature"], nodes["threshold"]) if rule[0] >= 0}
+    settings = ForestSettings(trees=1, features_tried="all", bootstrap=False)
+    levels = subtrees.grow(points, labels, np.zeros(count, int), np.ones(count, int), settings)
+    splits = {path: rule for level in levels for path, *rule in zip(*level[1:4]) if rule[0] >= 0}
     expected = (node for node in tree(points, labels) if node["threshold"] is not None)
     assert splits == {_number(node["node_path"]): [node["feature_index"], node["threshold"]] for node in expected}
 
 
 def test_single_tree_that_is_too_large_for_a_task(rows, many_partitions):
     points, labels, _ = _arrays(awkward.training_vectors())
-    assert_rows(tree_rules(rows.repartition(3), WIDTH, task_rows=25), tree(points, labels))
+    assert_rows(tree_rules(rows.repartition(3), WIDTH, Handover(large_rows=25)), tree(points, labels))
 
 
-@pytest.mark.parametrize("task_rows", [1_000, 40])
+@pytest.mark.parametrize("handover", [Handover(), Handover(small_rows=10)], ids=["in tasks", "by aggregation"])
 @pytest.mark.parametrize(
     "settings",
     [
-        ForestSettings(trees=11, crown_bins=None),
-        ForestSettings(trees=10, features_tried=0.5, subset_per_tree=True, max_depth=3, crown_bins=None, seed=7),
+        ForestSettings(trees=11),
+        ForestSettings(trees=10, features_tried=0.5, subset_per_tree=True, max_depth=3, rows_per_tree=50, seed=7),
     ],
     ids=["per node", "per tree"],
 )
-def test_forest_nodes_gains_and_scores(spark, rows, settings, task_rows, tmp_path):
-    grow_forest(rows, WIDTH, settings, task_rows).save(str(tmp_path))
-    forest, plain = Forest.load(spark, str(tmp_path)), list(_plain_forest(settings))
-    assert forest.settings == settings
-    assert_rows(forest.nodes(), [node | {"path": path} for nodes in plain for path, node in nodes.items()])
+def test_forest_nodes_gains_and_scores(spark, rows, settings, handover):
+    names = spark.range(WIDTH).selectExpr("int(id) as feature_index", "string(id) as feature_name")
+    table = grow_forest(rows, WIDTH, settings, handover).as_node_table(names, "trial")
+    forest, plain = Forest.of_node_table(table, names), list(_plain_forest(rows, settings))
+    assert_rows(forest.nodes, [node | {"path": path} for nodes in plain for path, node in nodes.items()])
 
     gains = np.zeros((2, settings.trees, WIDTH))
-    for row in forest.gains().collect():
-        gains[0, row.tree_no, row.feature_index] += row.gain
+    for row in split_gains(table).collect():
+        gains[0, row.tree_no, int(row.feature_name)] += row.gain
     for nodes in plain:
         for path, node in nodes.items():
             if node["feature"] is not None:
@@ -112,41 +116,32 @@ def test_forest_nodes_gains_and_scores(spark, rows, settings, task_rows, tmp_pat
     for row in awkward.training_vectors():
         shares = np.array([leaf_share(nodes, row["features"]) for nodes in plain])
         expected.append(row | {"probability": float(shares.mean()), "vote": int((shares > 0.5).mean() > 0.5)})
-    assert_rows(score_rows(forest, rows), expected)
-    assert_rows(score_rows(forest, rows.repartition(6), block_rows=40), expected)
-
-
-def test_trees_are_the_same_when_grown_in_waves(rows, monkeypatch):
-    settings = ForestSettings(trees=3, max_depth=2, crown_bins=None)
-    whole = grow_forest(rows, WIDTH, settings)
-    monkeypatch.setattr("incident_lake.operators.forest._CROWN_NODES", 12)
-    in_waves = grow_forest(rows, WIDTH, settings, task_rows=100)
-    assert list(in_waves.layout.waves(settings)) == [range(2), range(2, 3)]
-    assert_rows(in_waves.nodes(), collected(whole.nodes()))
-    assert_rows(score_rows(in_waves, rows), collected(score_rows(whole, rows)))
-
-
-def test_binned_crowns_count_the_rows_that_their_thresholds_let_through(rows):
-    settings = ForestSettings(trees=6, crown_bins=3)
-    nodes = {(node.tree_no, node.path): node for node in grow_forest(rows, WIDTH, settings, 40).nodes().collect()}
-    points, labels, ids = _arrays(awkward.training_vectors())
-    reaching = {(number, 1): weights for number, weights in enumerate(row_weights(settings, np.arange(6), ids))}
-    for (number, path), node in sorted(nodes.items()):
-        weights = reaching.pop((number, path))
-        assert (node.negatives, node.positives) == (weights @ (1 - labels), weights @ labels)
-        if node.feature is not None:
-            left = points[:, node.feature] <= node.threshold
-            reaching[number, 2 * path], reaching[number, 2 * path + 1] = weights * left, weights * ~left
-    assert not reaching and len(nodes) > 60
-
-
-def test_splits_are_compared_beyond_double_precision(spark):
+    assert_rows(forest.score(rows.repartition(6)), expected)
+
+
+def test_the_default_forest_is_the_same_wherever_its_nodes_are_split(spark, tiny_dir):
+    rows = _sparse_rows(spark, tiny_dir)
+    in_tasks = grow_forest(rows, 110, handover=Handover(levels=0))
+    aggregated = grow_forest(rows.repartition(5), 110, handover=Handover(levels=5, small_rows=4))
+    assert_rows(aggregated.nodes, collected(in_tasks.nodes))
+    assert sorted(aggregated.score(rows.repartition(3)).collect()) == sorted(in_tasks.score(rows).collect())
+
+
+def test_scoring_moves_no_row(rows, capsys):
+    grow_forest(rows, WIDTH, ForestSettings(trees=2)).score(rows).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("walk(") == 1
+
+
+@pytest.mark.parametrize("largest", [None, 1], ids=["in slices", "whole"])
+def test_splits_are_compared_beyond_double_precision(spark, largest):
     many = 10**11
     tallies = {0: (many, many + 1, many + 1, many), 1: (many, many + 2, many + 1, many - 1)}
     cells = [(0.0, 0), (0.0, 1), (1.0, 0), (1.0, 1)]
     values = [(0, slot, *cell, weight) for slot, weights in tallies.items() for cell, weight in zip(cells, weights)]
     frame = spark.createDataFrame(values, "node int, slot int, value double, label int, rows bigint")
-    assert best_splits(frame.selectExpr("*", "label * rows as positives"), ["node"], 2).first().slot == 1
+    best = best_splits(frame.selectExpr("*", "label * rows as positives"), ["node"], 2, largest).first()
+    assert (best.slot, best.threshold) == (1, 0.5)
 
 
 def test_feature_draws_are_distinct_and_even():
@@ -155,8 +150,9 @@ def test_feature_draws_are_distinct_and_even():
     assert np.allclose(np.bincount(tried.ravel()), 200_000 / 110, rtol=0.1)
 
 
-def test_bootstrap_weights_are_those_of_drawing_with_replacement():
-    weights = row_weights(ForestSettings(), np.arange(50), np.arange(-5_000, 5_000))
+def test_bootstrap_weights_are_those_of_drawing_with_replacement(spark):
+    draws = draw_samples(spark.range(10_000).toDF("row_id"), 10_000, ForestSettings(trees=50, rows_per_tree=20_000))
+    weights = np.bincount(draws.selectExpr("tree_no * 10000 + row_id").toArrow()[0], minlength=500_000).reshape(50, -1)
     assert np.allclose([weights.mean(), weights.var(), (weights == 0).mean()], [1, 1, np.exp(-1)], atol=0.01)
     assert np.abs(np.corrcoef(weights) - np.eye(50)).max() < 0.05
 
