@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from incident_lake.functions.vectors import to_dense, to_sparse
 from incident_lake.kernels import cells
 from incident_lake.operators import scaling
+from incident_lake.operators.indicator_search import IndicatorBlocks
 from incident_lake.operators.neighbours import APPROXIMATE_SLACK, nearest_neighbours
 from incident_lake.operators.oversampling import oversample
 from incident_lake.plans import learning
@@ -40,6 +41,24 @@ def test_search_over_many_cells_is_exact(spark, data_dir, monkeypatch, cells_out
     assert_rows(found, _truth(rows))
 
 
+@pytest.mark.parametrize("one_hot", [True, False])
+def test_search_by_blocks_of_indicators_is_exact(spark, one_hot):
+    generator = np.random.default_rng(3)
+    flags = np.hstack([np.eye(6)[generator.geometric(0.7, 600).clip(1, 6) - 1] for _ in range(12)])
+    flags *= one_hot | (generator.random(flags.shape) < 0.98)
+    points = np.hstack([flags, generator.integers(3, size=(600, 1)) / 4])
+    rows = [{"row_id": row, "label": 0, "features": point} for row, point in enumerate(points.tolist())]
+    frame = spark.createDataFrame(as_table("training_vectors", rows))
+    sparse = frame.withColumn("features", to_sparse(F.col("features")))
+    blocks = IndicatorBlocks.of(sparse, 73)
+    squared = ((points[:, None] - points) ** 2).sum(axis=2)
+    near = (pair for pair in np.argwhere(squared <= 4).tolist() if pair[0] != pair[1])
+    expected = ({"row_id": one, "neighbour_id": other, "squared": float(squared[one, other])} for one, other in near)
+    assert blocks.step == 1 + one_hot
+    assert_rows(blocks.search(sparse.withColumn("reach", F.lit(4.0)), sparse), expected)
+    assert_rows(nearest_neighbours(frame, 73, cell_rows=12), _truth(rows))
+
+
 @settings(deadline=None, database=None)
 @given(
     arrays(float, st.tuples(st.integers(2, 60), st.integers(1, 4)), elements=st.sampled_from([-2, 0, 0.5, 1, 1e6])),
@@ -63,8 +82,12 @@ def test_approximate_search_finds_most_neighbours(spark, sample_dir):
 
 
 def test_approximate_neighbours_cover_the_minority(spark, data_dir):
-    ranks = learning.approx_minority_neighbours(spark, data_dir).select("row_id", "neighbour_rank")
-    assert_rows(ranks, collected(learning.minority_neighbours(spark, data_dir)))
+    queries = learning.approx_minority_neighbours, learning.minority_neighbours
+    found, exact = (sorted(query(spark, data_dir).collect()) for query in queries)
+    assert [row[:2] for row in found] == [row[:2] for row in exact]
+    farthest = {row.row_id: row.distance for row in exact}
+    assert sum(row.distance <= farthest[row.row_id] for row in found) >= 0.8 * len(found)
+    assert sum(row.distance for row in found) <= 1.05 * sum(row.distance for row in exact)
 
 
 def test_synthetic_rows_balance_the_classes(spark, data_dir, tmp_path):
