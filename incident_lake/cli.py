@@ -1,16 +1,18 @@
 """The command line: ``python -m incident_lake <query> <data folder>``, and ``import`` to fill that folder."""
 
 import argparse
+import dataclasses
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incident_lake.jobs.fetching import current_time
+from incident_lake.jobs.fetching import ExportFormat, current_time
+from incident_lake.jobs.imports import append_export
 from incident_lake.plans import evaluation, files, incidents, learning, ledger, models, pictures, places, streams
 from incident_lake.session import session_builder
-from incident_lake.sources.folders import READERS
+from incident_lake.sources import folders
 from incident_lake.sources.scratch import write_table
 from incident_lake.sources.versions import Output
 
@@ -22,7 +24,23 @@ _OPTION_HELP = {
     "threshold": "the probability of victims from which help is dispatched",
     "batch_start": "how many of the shuffled places to skip",
     "batch_size": "how many places to describe",
+    "model_name": "the name of the forest",
+    "export_no": "the one export to take, instead of all records",
+    "decimal_places": "the decimals that coordinates are rounded to",
+    "delimiter": "the character between the fields of a CSV file",
+    "latitude_column": "the header name of the latitude",
+    "longitude_column": "the header name of the longitude",
+    "style": "the map style, as owner/name",
+    "zoom": "the zoom level of the pictures",
+    "width": "the width of the pictures in pixels",
+    "height": "the height of the pictures in pixels",
+    "max_attempts": "how often a request is tried",
+    "run_size": "how many requests a run takes; 0 for all",
+    "requests_per_minute": "the most requests to send in a minute",
+    "picture_prefix": "the folder of the stored pictures' keys",
 }
+_READERS = {"run_size": lambda text: int(text) or None}
+_EXPORT_OPTIONS = ("delimiter", "latitude_column", "longitude_column")
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -35,20 +53,46 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _settings_of(query: Callable) -> list[inspect.Parameter]:
-    """A query's parameters after the session and the data folder."""
-    return list(inspect.signature(query).parameters.values())[2:]
+def _settings_of(target: Callable) -> list[inspect.Parameter]:
+    """The parameters, of a query or a group of settings, that have defaults."""
+    return [found for found in inspect.signature(target).parameters.values() if found.default is not found.empty]
+
+
+def _add_options(command: argparse.ArgumentParser, settings: Iterable[inspect.Parameter]) -> None:
+    """One option for each setting. A group of settings, such as the fetch policy, gives one for each of its own."""
+    for setting in settings:
+        if dataclasses.is_dataclass(setting.annotation):
+            _add_options(command, _settings_of(setting.annotation))
+        else:
+            kind, *_ = typing.get_args(setting.annotation) or [setting.annotation]
+            flag, text = setting.name.replace("_", "-"), f"{_OPTION_HELP[setting.name]} (default: %(default)s)"
+            command.add_argument(f"--{flag}", type=_READERS.get(setting.name, kind), default=setting.default, help=text)
+
+
+def _chosen(target: Callable, options: argparse.Namespace) -> dict:
+    """The arguments that the options give a query or a group of settings."""
+    return {
+        setting.name: setting.annotation(**_chosen(setting.annotation, options))
+        if dataclasses.is_dataclass(setting.annotation)
+        else getattr(options, setting.name)
+        for setting in _settings_of(target)
+    }
 
 
 def _import_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    table = write_table(READERS[options.table](spark, options.source), f"{options.data_dir}/{options.table}.parquet")
-    print(f"{options.table}: {table.count()} rows")
+    if options.table == "incidents":
+        export = ExportFormat(**{name: getattr(options, name) for name in _EXPORT_OPTIONS})
+        rows = append_export(folders.read_deliveries(spark, options.source), options.data_dir, export)
+    else:
+        files = folders.READERS[options.table](spark, options.source)
+        rows = write_table(files, f"{options.data_dir}/{options.table}.parquet")
+    print(f"{options.table}: {rows.count()} rows added")
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query, store its rows if there is an output folder, and print some."""
     query = options.query
-    result = query(spark, options.data_dir, *(getattr(options, setting.name) for setting in _settings_of(query)))
+    result = query(spark, options.data_dir, **_chosen(query, options))
     if options.output_dir:
         result = Output(spark, f"{options.output_dir}/results/{query.__name__}").replace(result)
     result.show(options.show)
@@ -57,10 +101,11 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="incident_lake", description="Run one of the library's named queries.")
     commands = parser.add_subparsers(required=True, dest="command", metavar="command")
-    importer = commands.add_parser("import", help="Make a new input table from a CSV export or a folder of files.")
-    importer.add_argument("table", choices=READERS)
+    importer = commands.add_parser("import", help="Add the next incident export, or make a table of a folder's files.")
+    importer.add_argument("table", choices=["incidents", *folders.READERS])
     importer.add_argument("source", help="the export or the folder")
     importer.add_argument("data_dir", help="the folder that holds the input tables")
+    _add_options(importer, (setting for setting in _settings_of(ExportFormat) if setting.name in _EXPORT_OPTIONS))
     importer.set_defaults(action=_import_files)
     for name, query in named_queries().items():
         purpose = query.__doc__.replace("``", "'")
@@ -68,11 +113,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--output-dir", help=f"where state and outputs are kept, and the rows in results/{name}")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
-        for setting in _settings_of(query):
-            if setting.name != "output_dir":
-                kind, *_ = typing.get_args(setting.annotation) or [setting.annotation]
-                flag, text = setting.name.replace("_", "-"), f"{_OPTION_HELP[setting.name]} (default: %(default)s)"
-                command.add_argument(f"--{flag}", type=kind, default=setting.default, help=text)
+        _add_options(command, (setting for setting in _settings_of(query) if setting.name != "output_dir"))
         command.set_defaults(action=_run_query, query=query, now=current_time())
     return parser
 

@@ -12,6 +12,8 @@ UTF8, LATIN1 = "utf-8-sig", "latin-1"
 DELIMITERS = (";", ",", "\t", "|")
 # One of these endings completes any UTF-8 character that has been cut short.
 _COMPLETIONS = (b"\x80", b"\x80\x80", b"\xa0\x80", b"\x80\x80\x80", b"\xa0\x80\x80")
+# The header starts after a byte-order mark and empty lines, and ends at the first LF outside quotes.
+_HEADER_LINE = r'\A\uFEFF?(?:\r?\n)*+((?:"[^"]*+"?|[^"\n]++)*+)'
 
 
 def sample_of(content: Column) -> Column:
@@ -45,7 +47,7 @@ def delimiter_of(sample: Column, configured: str | None = None) -> Column:
         if len(delimiter) != 1:
             raise ValueError(f"a delimiter is one character, not {configured!r}")
         return F.lit(delimiter)
-    header = F.regexp_extract(sample.cast("string"), r"\A[^\r\n]*", 0)
+    header = F.regexp_extract(sample.cast("string"), _HEADER_LINE, 1)
     marks = F.regexp_replace(header, f'"[^"]*"?|[^{"".join(DELIMITERS)}]', "")
 
     def most_frequent(text: Column) -> Column:

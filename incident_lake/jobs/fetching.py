@@ -11,11 +11,12 @@ from incident_lake.jobs.landing import land_archives
 from incident_lake.jobs.side_by_side import side_by_side
 from incident_lake.operators import coordinates, deliveries, fetching
 from incident_lake.operators import ledger as ledgers
-from incident_lake.operators.skew import task_count
+from incident_lake.operators.ordering import numbered
+from incident_lake.operators.skew import broadcast_if_small, joined_in_place, task_count
 from incident_lake.settings import MIB, FetchPolicy
 from incident_lake.sources.delimited import read_records
 from incident_lake.sources.keyed import KeyedTable
-from incident_lake.sources.object_store import LandingArea
+from incident_lake.sources.object_store import LandingArea, put_objects
 from incident_lake.sources.scratch import freeze, spool
 from incident_lake.sources.tables import SCHEMAS
 from incident_lake.sources.versions import Output
@@ -69,11 +70,31 @@ class StoredLedger:
         self.update(recovered.where("recovered"))
         return recovered
 
+    def _claim(self) -> DataFrame:
+        """Commit the recovery and the next run's claims. Returns those rows, recovered but not yet claimed."""
+        ledger = ledgers.recover(self.read(), self.policy.rendering, self.now)
+        run = fetching.next_run(ledger, self.policy).select("request_key", F.lit(True).alias("claimed"))
+        marked = ledger.join(broadcast_if_small(run, self.policy.run_size), "request_key", "left")
+        touched = freeze(marked.where(F.col("recovered") | F.col("claimed")))
+        self.update(fetching.claim(touched, F.col("claimed"), self.now))
+        return touched
+
+    def claim(self) -> DataFrame:
+        """Store the next run's requests as PROCESSING; return the new state with their places as ``claim_seq``."""
+        claimed = self._claim().where("claimed").select(*ledgers.QUEUE_ORDER)
+        places = numbered(claimed, ledgers.QUEUE_ORDER, "claim_seq").select("request_key", "claim_seq")
+        return self.read().join(broadcast_if_small(places, self.policy.run_size), "request_key", "left")
+
+    def settle(self, responses: DataFrame) -> DataFrame:
+        """Record the answers to claimed requests and return the new state. Unanswered ones stay claimed."""
+        self.update(fetching.settle_claims(self.read(), responses, self.policy, self.now))
+        return self.read()
+
     def run_once(self, responses: DataFrame) -> DataFrame:
-        """Apply one fetch run, aborted or not, and return its attempts."""
-        before = self.read()
-        attempts = fetching.run_attempts(before, responses, self.policy)
-        self.update(fetching.apply_attempts(before, attempts, self.policy, self.now).where("changed"))
+        """Claim and apply one fetch run, and return its attempts. Claims after an abort are given back."""
+        touched = self._claim()
+        attempts = fetching.run_attempts(touched.where("claimed"), responses, self.policy)
+        self.update(fetching.apply_attempts(touched, attempts, self.policy, self.now))
         return attempts
 
     def run_with_restarts(self, responses: DataFrame, restarts: int = 2) -> DataFrame:
@@ -100,6 +121,29 @@ class StoredLedger:
         return report
 
 
+def fetch_and_store(ledger: StoredLedger, answers: DataFrame, output_dir: str) -> DataFrame:
+    """Work through the whole queue, store the ``body`` of each accepted answer, and list the pictures stored.
+
+    Pictures go to ``store`` under their ledger keys, and what they show to the table ``pictures``. The ledger is
+    committed last, so it never claims a missing picture, and a rerun after a stop rewrites only unfinished objects.
+    """
+    spark, rendering = answers.sparkSession, ledger.policy.rendering
+    drained = fetching.drain(ledger.read(), answers, ledger.policy, ledger.now)
+    bodies = answers.select("response_id", F.coalesce("body", F.lit(b"")).alias("content"))
+    bodies = bodies.withColumns({"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)})
+    accepted = drained.where(ledgers.is_uploaded() & (F.col("tries") > 0))
+    pictures = freeze(accepted.join(bodies.drop("content").distinct(), "response_id").select(
+        "request_key", "coordinate_key", "attempts", "response_id", "object_key", "content_type", "size_bytes",
+        "sha256", "latitude", "longitude", F.lit(rendering.style).alias("style"),
+        F.lit(float(rendering.zoom)).alias("zoom"),
+    ))
+    for objects in joined_in_place(bodies, pictures.select("response_id", "object_key"), "response_id"):
+        put_objects(objects, LandingArea(spark, f"{output_dir}/store"))
+    KeyedTable(spark, f"{output_dir}/pictures", "object_key", pictures.schema).upsert(pictures)
+    ledger.replace(drained)
+    return pictures
+
+
 @dataclass(frozen=True)
 class ExportFormat:
     """What is known about the CSVs beforehand; whatever is left as None is detected for each file."""

@@ -1,40 +1,39 @@
 """Landing downloads in the raw area: as they are, or as the one CSV that each archive holds."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_lake.operators.landing import CSV_SIZE_LIMIT, inspect_archives, inspect_files, settle
-from incident_lake.operators.skew import BROADCAST_IDS, broadcast_if_small
+from incident_lake.operators.skew import joined_in_place
 from incident_lake.settings import LANDING_PREFIX
 from incident_lake.sources.object_store import LandingArea, put_objects
 from incident_lake.sources.scratch import freeze
 
-Inspector = Callable[[DataFrame], DataFrame]
+_OBJECT_COLUMNS = ("download_id", "object_key", "member_path", "size_bytes", "sha256")
+
 
+def manifest_of(inspected: DataFrame, area: LandingArea) -> DataFrame:
+    """Inspect downloads once. ``object_key`` becomes the key that the landing area can really store."""
+    return freeze(inspected.withColumn("object_key", area.storable(F.col("object_key"))))
 
-def write_winners(downloads: DataFrame, winners: DataFrame, inspect: Inspector, landing_dir: str) -> None:
-    """Write the objects of the downloads that a manifest lists.
 
-    Only ids are joined with the downloads, and these are inspected again. That keeps the join a broadcast, and
-    the contents out of the shuffle, for millions of files.
-    """
-    ids = broadcast_if_small(winners.select("download_id"), winners.count(), BROADCAST_IDS)
-    chosen = downloads.join(ids, "download_id", "left_semi")
-    put_objects(inspect(chosen), LandingArea(downloads.sparkSession, landing_dir))
+def write_winners(downloads: DataFrame, winners: DataFrame, area: LandingArea) -> None:
+    """Write the objects that a manifest lists, from the tasks that scan their downloads. No content is shuffled."""
+    wanted = winners.select(*(name for name in winners.columns if name in _OBJECT_COLUMNS))
+    for objects in joined_in_place(downloads.select("download_id", "content"), wanted, "download_id"):
+        put_objects(objects, area)
 
 
-def _land(downloads: DataFrame, inspect: Inspector, landing_dir: str) -> DataFrame:
-    settled = freeze(settle(freeze(inspect(downloads).drop("content"))))
-    write_winners(downloads, settled.where(F.col("status") == "LANDED"), inspect, landing_dir)
+def _land(downloads: DataFrame, inspected: DataFrame, landing_dir: str) -> DataFrame:
+    area = LandingArea(downloads.sparkSession, landing_dir)
+    settled = freeze(settle(manifest_of(inspected, area)))
+    write_winners(downloads, settled.where(F.col("status") == "LANDED"), area)
     return settled
 
 
 def land_files(downloads: DataFrame, landing_dir: str, prefix: str = LANDING_PREFIX) -> DataFrame:
     """Copy the newest non-empty download of each name into the landing folder; return every download's fate."""
-    return _land(downloads, partial(inspect_files, prefix=prefix), landing_dir)
+    return _land(downloads, inspect_files(downloads, prefix), landing_dir)
 
 
 def land_archives(
@@ -45,5 +44,4 @@ def land_archives(
     delimiter: str | None = None,
 ) -> DataFrame:
     """Land the newest sound CSV of each name from ZIP downloads; return every download's fate."""
-    inspect = partial(inspect_archives, prefix=prefix, size_limit=size_limit, delimiter=delimiter)
-    return _land(downloads, inspect, landing_dir)
+    return _land(downloads, inspect_archives(downloads, prefix, size_limit, delimiter), landing_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from incident_lake.jobs.side_by_side import side_by_side
 from incident_lake.operators import coordinates, deliveries, lines, pictures, risk
-from incident_lake.operators.skew import lookup_join
+from incident_lake.operators.skew import BROADCAST_ROWS, lookup_join
 from incident_lake.settings import LOCATION_PICTURE_FOLDER
 from incident_lake.sources.pictures import scan_pictures
 from incident_lake.sources.scratch import freeze, spool
@@ -58,7 +58,10 @@ def build_location_attributes(
     wanted = spool(coordinates.location_batch(places, batch_start, batch_size).withColumn("file_path", path))
 
     candidates = images.where(F.col("file_path").startswith(f"{picture_folder}/"))
-    described = describe_pictures(candidates.join(wanted.select("file_path").distinct(), "file_path", "left_semi"))
+    # Pictures are never shuffled. If the wanted ones are too many to name in every task, all of them are described.
+    if wanted.count() <= BROADCAST_ROWS:
+        candidates = candidates.join(F.broadcast(wanted.select("file_path")), "file_path", "left_semi")
+    described = describe_pictures(candidates)
     joined = lookup_join(wanted.withColumnRenamed("id", "image_id"), described, "file_path", F.struct("lat", "lon"))
     matched = freeze(joined.withColumn("extracted_at", F.current_timestamp()))
 

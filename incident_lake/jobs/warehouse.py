@@ -53,8 +53,11 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
 
     def load(self, files: DataFrame) -> DataFrame:
-        """Replace the raw table and its rejections with those of the files; return the staging view."""
-        self.create_layers()
+        """Replace the raw table and its rejections with those of the files; return the staging view.
+
+        The catalog's schemas are listed in the output ``schemas``.
+        """
+        Output(self.spark, f"{self.root}/schemas").replace(self.create_layers().coalesce(1))
         output = self._files_of(RAW_TABLE)
         records = store_records(files, output)
         folder = output.current()

@@ -13,12 +13,6 @@ def grey(planes: np.ndarray) -> np.ndarray:
     return ((299 * red + 587 * green + 114 * blue + 500) // 1000).astype(np.int16)
 
 
-def pixel_list(planes: np.ndarray) -> np.ndarray:
-    """Rows of (x, y, r, g, b) in reading order."""
-    y, x = np.indices(planes.shape[1:]).reshape(2, -1)
-    return np.column_stack([x, y, *planes.reshape(3, -1)])
-
-
 def colour_counts(planes: np.ndarray) -> np.ndarray:
     """Rows of (r, g, b, pixels, first x, first y). Maps have long runs of one colour, so runs are counted."""
     red, green, blue = planes.reshape(3, -1).astype(np.int32)

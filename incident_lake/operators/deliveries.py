@@ -1,5 +1,7 @@
 """From delivered CSV files to incident records, locations and coordinates."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,27 +42,31 @@ def with_dialect(files: DataFrame, delimiter: str | None = None) -> DataFrame:
     )
 
 
-def incident_records(files: DataFrame) -> DataFrame:
-    """The ``RAW_COLUMNS`` of every record of semicolon-separated UTF-8 files, with ``accepted`` and ``reason``.
+def incident_records(
+    files: DataFrame, delimiter: str = ";", headers: Mapping[str, str | None] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``RAW_COLUMNS`` of every record of delimited UTF-8 files, with ``accepted`` and ``reason``.
 
+    ``headers`` gives the header names of columns that go by another, and ``keep`` the files' columns to pass on.
     A rejected file gives one row, without a record number. Works on batches and on streams.
     """
     content = F.col("content")
     refusal = F.when(F.length(content) == 0, "EMPTY_FILE").when(~dialect.is_utf8(content), "NOT_UTF8")
     readable = files.withColumn("reason", refusal).select(
         "file_id",
+        *keep,
         "reason",
         F.when(F.isnull("reason"), content).otherwise(b"").alias("content"),
         F.lit(dialect.UTF8).alias("encoding"),
-        F.lit(";").alias("delimiter"),
+        dialect.delimiter_of(content, delimiter).alias("delimiter"),
     )
-    records = read_records(readable, {name: named(name) for name in RAW_COLUMNS[2:]})
+    records = read_records(readable, {name: named((headers or {}).get(name) or name) for name in RAW_COLUMNS[2:]})
     reason = F.coalesce("reason", F.when(F.col("surplus"), "SURPLUS_FIELDS"))
     return (
         records.where((F.col("record_no") > 0) | F.isnotnull("reason"))
         .withColumn("record_no", F.nullif("record_no", F.lit(0)))
         .withColumns({name: F.nullif(name, F.lit("")) for name in RAW_COLUMNS[2:]})
-        .select(*RAW_COLUMNS, reason.alias("reason"), reason.isNull().alias("accepted"))
+        .select(*RAW_COLUMNS, *keep, reason.alias("reason"), reason.isNull().alias("accepted"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from incident_lake.functions import categories as rules
 from incident_lake.functions.numbers import percentage, stable_sum, sum_or_zero
-from incident_lake.functions.text import is_marker, lowered, null_if_marker
+from incident_lake.functions.text import is_marker, lowered
 from incident_lake.operators.skew import broadcast_if_small
 from incident_lake.sources.scratch import freeze
 
@@ -18,11 +18,6 @@ CATEGORIES = (
 )
 
 
-def nullify_markers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn the missing-value markers in text columns into nulls."""
-    return frame.withColumns({name: null_if_marker(F.col(name)) for name in columns})
-
-
 def with_severity(incidents: DataFrame) -> DataFrame:
     """Add ``severity`` and ``label``; both are null for a record that has not been classified."""
     classification = F.col("classificacao_acidente")

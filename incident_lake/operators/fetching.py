@@ -22,7 +22,7 @@ from incident_lake.operators.skew import broadcast_if_small
 from incident_lake.settings import FetchPolicy
 from incident_lake.sources.scratch import freeze
 
-_ATTEMPT_FIELDS = ("attempt", "outcome", "http_status", "media_type", "extension", "etag", "body_text")
+_ATTEMPT_FIELDS = ("attempt", "response_id", "outcome", "http_status", "media_type", "extension", "etag", "body_text")
 
 
 def classify(answers: DataFrame) -> DataFrame:
@@ -43,19 +43,40 @@ def classify(answers: DataFrame) -> DataFrame:
 
 def _final_answers(responses: DataFrame) -> DataFrame:
     """The last answer to each attempt of each request."""
-    answer = F.max_by(F.struct("http_status", "content_type", "etag", "body_text"), "response_id").alias("answer")
+    fields = F.struct("response_id", "http_status", "content_type", "etag", "body_text")
+    answer = F.max_by(fields, "response_id").alias("answer")
     return responses.groupBy("request_key", "attempt").agg(answer).select("request_key", "attempt", "answer.*")
 
 
+def next_run(ledger: DataFrame, policy: FetchPolicy) -> DataFrame:
+    """The ledger rows at the head of the queue."""
+    queue = ledger.where(is_outstanding(policy))
+    return queue if policy.run_size is None else queue.orderBy(*QUEUE_ORDER).limit(policy.run_size)
+
+
+def claim(ledger: DataFrame, claimed: Column, now: str) -> DataFrame:
+    """Mark rows as being fetched. The attempt counts from now on, so a crash cannot make a request loop for ever."""
+    return update_where(
+        ledger, claimed, status="PROCESSING", attempts=F.col("attempts") + 1, error=F.lit(None), updated_at=now
+    )
+
+
+def settle_claims(ledger: DataFrame, responses: DataFrame, policy: FetchPolicy, now: str) -> DataFrame:
+    """The claimed rows whose attempt has been answered, with that answer recorded."""
+    claimed = ledger.where(is_current(policy.rendering) & (F.col("status") == "PROCESSING"))
+    asked, attempt = claimed.withColumn("attempt", F.col("attempts")), ["request_key", "attempt"]
+    answers = classify(_final_answers(responses.join(asked, attempt, "left_semi")))
+    answered = claimed.join(answers.select("request_key", F.struct(*_ATTEMPT_FIELDS).alias("last")), "request_key")
+    return _record(answered, policy, now).select(*LEDGER_COLUMNS)
+
+
 def run_attempts(ledger: DataFrame, responses: DataFrame, policy: FetchPolicy) -> DataFrame:
     """The classified attempts of the next run: the head of the queue, up to and including the first abort.
 
     An attempt that the log has no answer to counts as a transport failure. The first abort is found as a
     minimum over queue positions, so a run of any size needs no ordered pass.
     """
-    queue = ledger.where(is_outstanding(policy)).select(*QUEUE_ORDER, (F.col("attempts") + 1).alias("attempt"))
-    if policy.run_size is not None:
-        queue = freeze(queue.orderBy(*QUEUE_ORDER).limit(policy.run_size))
+    queue = next_run(ledger, policy).select(*QUEUE_ORDER, (F.col("attempts") + 1).alias("attempt"))
     attempt = ["request_key", "attempt"]
     relevant = responses.join(broadcast_if_small(queue, policy.run_size), attempt, "left_semi")
     answers = _final_answers(relevant)
@@ -145,10 +166,10 @@ def _last_attempts(outstanding: DataFrame, responses: DataFrame, policy: FetchPo
 def drain(ledger: DataFrame, responses: DataFrame, policy: FetchPolicy, now: str) -> DataFrame:
     """The ledger once runs have been repeated until nothing is outstanding, with the ``tries`` each row took.
 
-    Aborts and run sizes only delay a request, so its end state follows from its own answers, and one join
-    replaces the many runs.
+    ``response_id`` names the answer to a row's last try. Aborts and run sizes only delay a request, so its end
+    state follows from its own answers, and one join replaces the many runs.
     """
     attempted = _last_attempts(ledger.where(is_outstanding(policy)), responses, policy)
-    settled = freeze(_record(attempted, policy, now).select(*LEDGER_COLUMNS, "tries"))
+    settled = freeze(_record(attempted, policy, now).select(*LEDGER_COLUMNS, "tries", "last.response_id"))
     others = recover(ledger.where(~is_outstanding(policy)), policy.rendering, now)
-    return settled.union(others.select(*LEDGER_COLUMNS, F.lit(0)))
+    return settled.union(others.select(*LEDGER_COLUMNS, F.lit(0), F.lit(None)))

@@ -95,7 +95,6 @@ def inspect_archives(
             "status",
             "member_path",
             *(F.when(chosen, value).alias(name) for name, value in described.items()),
-            "content",
         )
     )
 
@@ -110,7 +109,6 @@ def inspect_files(downloads: DataFrame, prefix: str) -> DataFrame:
         F.when(filled, "OK").otherwise("EMPTY").alias("status"),
         _content_size().alias("size_bytes"),
         F.when(filled, F.sha2("content", 256)).alias("sha256"),
-        "content",
     )
 
 

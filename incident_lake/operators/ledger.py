@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from incident_lake.functions.categories import level_or_unknown
 from incident_lake.functions.numbers import quotient, sum_or_zero
 from incident_lake.functions.requests import object_stem, request_key, url_path
-from incident_lake.functions.text import as_folder
+from incident_lake.functions.text import as_folder, null_if_marker, strip
+from incident_lake.operators.coordinates import with_coordinates
 from incident_lake.operators.ordering import numbered
 from incident_lake.operators.skew import lookup_join
 from incident_lake.settings import FetchPolicy, Rendering
@@ -173,6 +174,25 @@ def processing_report(ledger: DataFrame, rendering: Rendering) -> DataFrame:
     return numbered(listed, QUEUE_ORDER, "report_row").select("report_row", *listed.columns[2:])
 
 
+def link_pictures(incidents: DataFrame, ledger: DataFrame, listing: DataFrame, policy: FetchPolicy) -> DataFrame:
+    """Give each record that names no picture the intact stored picture of its place, in ``caminho_imagem``.
+
+    Adds ``coordinate_key`` and ``link_source``: OWN, LEDGER or NONE. All other columns stay as they are.
+    """
+    own = ledger.where(is_rendered_as(policy.rendering))
+    intact = reconcile(own, listing, policy.picture_prefix).where(F.col("finding") == "OK")
+    stored = own.join(intact, "request_key", "left_semi").select("coordinate_key", "object_key")
+    located = with_coordinates(incidents.withColumn("_record", F.struct("*"))).select("_record.*", "coordinate_key")
+    joined = lookup_join(located.fillna({"coordinate_key": ""}), stored, "coordinate_key", "source_row")
+    states_one = strip(null_if_marker(F.col("caminho_imagem"))) != ""
+    links = {
+        "coordinate_key": F.nullif("coordinate_key", F.lit("")),
+        "link_source": F.when(states_one, "OWN").when(F.isnotnull("object_key"), "LEDGER").otherwise("NONE"),
+        "caminho_imagem": F.when(states_one, F.col("caminho_imagem")).otherwise(F.col("object_key")),
+    }
+    return joined.withColumns(links).select(*incidents.columns, "coordinate_key", "link_source")
+
+
 def reconcile(ledger: DataFrame, listing: DataFrame, prefix: str) -> DataFrame:
     """Check the pictures that the ledger calls uploaded and the store's listing against each other."""
     # Claims without an object key join under empty text, which no object has.

@@ -1,9 +1,12 @@
 """Spreading work evenly: salted joins for hot keys, broadcasts behind a size check, and task counts."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incident_lake.sources.scratch import freeze
+from incident_lake.operators.ordering import numbered
+from incident_lake.sources.scratch import freeze, spool
 
 # The most rows of one key that one task of a salted join is meant to take.
 ROWS_PER_SALT = 250_000
@@ -46,6 +49,22 @@ def salted(
     )
 
 
+def joined_in_place(large: DataFrame, narrow: DataFrame, key: str, rows: int = BROADCAST_ROWS) -> Iterator[DataFrame]:
+    """Inner-join rows that are too large to shuffle, such as files, with narrow ones that have unique keys.
+
+    The result comes in parts, to be used one after the other. Each broadcasts so many narrow ``rows`` at most, and
+    scans only their range of keys, which Parquet can skip to where the large rows are stored in key order.
+    """
+    count = narrow.count()
+    if count <= rows:
+        yield large.join(F.broadcast(narrow), key)
+        return
+    placed = spool(numbered(narrow, [key], "_place"))
+    for first in range(1, count + 1, rows):
+        part = placed.where(F.col("_place").between(first, first + rows - 1)).drop("_place")
+        yield large.where(F.col(key).between(*part.agg(F.min(key), F.max(key)).first())).join(F.broadcast(part), key)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from incident_lake.jobs.fetching import StoredLedger
-from incident_lake.operators.coordinates import with_coordinates
+from incident_lake.jobs.severity_model import published_forests
+from incident_lake.operators.coordinates import DECIMAL_PLACES, with_coordinates
 from incident_lake.settings import FetchPolicy
 from incident_lake.sources.scratch import folder_or_new
 from incident_lake.sources.tables import read_spread, read_table
@@ -14,9 +15,17 @@ AS_OF = "2027-01-01T00:00:00Z"
 POLICY = FetchPolicy()
 
 
-def located_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All incident records with canonical coordinates."""
-    return with_coordinates(read_table(spark, data_dir, "incidents"))
+def _table_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    return read_table(spark, data_dir, name) if exists(spark, f"{data_dir}/{name}.parquet") else None
+
+
+def located_incidents(
+    spark: SparkSession, data_dir: str, decimal_places: int = DECIMAL_PLACES, export_no: int | None = None
+) -> DataFrame:
+    """The incident records of one export, or of all, with canonical coordinates."""
+    records = read_table(spark, data_dir, "incidents")
+    chosen = records if export_no is None else records.where(records["export_no"] == export_no)
+    return with_coordinates(chosen, decimal_places)
 
 
 def map_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +33,16 @@ def map_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "map_images")
 
 
-def stored_ledger(spark: SparkSession, data_dir: str, output_dir: str | None, now: str = AS_OF) -> StoredLedger:
+def forest_nodes(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """The forests published in an output folder, and the others of the table ``forest_nodes`` if there is one."""
+    if output_dir is None:
+        return read_table(spark, data_dir, "forest_nodes")
+    return published_forests(spark, f"{output_dir}/forests", _table_if_present(spark, data_dir, "forest_nodes"))
+
+
+def stored_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None, now: str = AS_OF, policy: FetchPolicy = POLICY
+) -> StoredLedger:
     """The ledger of an output folder, which opens with the rows of ``request_ledger`` or, lacking that table, empty."""
-    starts_empty = output_dir is not None and not exists(spark, f"{data_dir}/request_ledger.parquet")
-    opening = None if starts_empty else read_table(spark, data_dir, "request_ledger")
-    return StoredLedger(spark, folder_or_new(spark, output_dir), opening, POLICY, now)
+    opening = (read_table if output_dir is None else _table_if_present)(spark, data_dir, "request_ledger")
+    return StoredLedger(spark, folder_or_new(spark, output_dir), opening, policy, now)

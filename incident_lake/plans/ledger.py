@@ -1,48 +1,91 @@
 """Queries that read or advance the request ledger.
 
 The ledger is the one stored in ``output_dir``, which opens with the rows of ``request_ledger``. Rows that change
-are stamped with ``now``.
+are stamped with ``now``, and ``policy`` sets the rendering and the limits of fetching.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incident_lake.jobs.fetching import process_archives
+from incident_lake.jobs.fetching import ExportFormat, process_archives
+from incident_lake.jobs.imports import ExportCycle
 from incident_lake.operators import fetching, ledger, replay
-from incident_lake.operators.coordinates import coordinate_totals
+from incident_lake.operators.coordinates import DECIMAL_PLACES, coordinate_totals
 from incident_lake.plans.inputs import AS_OF, POLICY, located_incidents, stored_ledger
+from incident_lake.settings import FetchPolicy
 from incident_lake.sources.scratch import folder_or_new, freeze
 from incident_lake.sources.tables import read_table
+from incident_lake.sources.versions import Output
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fetch_responses")
 
 
-def queue_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def queue_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: FetchPolicy = POLICY,
+    decimal_places: int = DECIMAL_PLACES,
+    export_no: int | None = None,
+) -> DataFrame:
     """What the incident records add to the picture queue."""
-    totals = coordinate_totals(located_incidents(spark, data_dir))
-    return ledger.queue_counters(totals, stored_ledger(spark, data_dir, output_dir).read(), POLICY)
+    totals = coordinate_totals(located_incidents(spark, data_dir, decimal_places, export_no))
+    return ledger.queue_counters(totals, stored_ledger(spark, data_dir, output_dir).read(), policy)
 
 
-def image_coverage_by_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def image_coverage_by_state(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: FetchPolicy = POLICY,
+    decimal_places: int = DECIMAL_PLACES,
+) -> DataFrame:
     """For each state, how many records have their picture, wait for it or cannot get one."""
     requests = stored_ledger(spark, data_dir, output_dir).read()
-    return ledger.coverage_by_state(located_incidents(spark, data_dir), requests, POLICY)
+    return ledger.coverage_by_state(located_incidents(spark, data_dir, decimal_places), requests, policy)
 
 
-def ledger_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF) -> DataFrame:
-    """Merge the places of all incident records into the ledger, keeping its fetch progress."""
-    return stored_ledger(spark, data_dir, output_dir, now).merge(coordinate_totals(located_incidents(spark, data_dir)))
+def ledger_merge(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: str = AS_OF,
+    policy: FetchPolicy = POLICY,
+    decimal_places: int = DECIMAL_PLACES,
+    export_no: int | None = None,
+) -> DataFrame:
+    """Merge the places of all incident records, or of one export, into the ledger, keeping its fetch progress."""
+    totals = coordinate_totals(located_incidents(spark, data_dir, decimal_places, export_no))
+    return stored_ledger(spark, data_dir, output_dir, now, policy).merge(totals)
 
 
-def ledger_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF) -> DataFrame:
+def ledger_recovery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF, policy: FetchPolicy = POLICY
+) -> DataFrame:
     """Put the requests that a crash left in progress back into the queue."""
-    return stored_ledger(spark, data_dir, output_dir, now).recover()
+    return stored_ledger(spark, data_dir, output_dir, now, policy).recover()
+
+
+def ledger_claim(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF, policy: FetchPolicy = POLICY
+) -> DataFrame:
+    """Claim the next run's requests before any is fetched, so that a crash leaves a trace and counts as an attempt."""
+    return stored_ledger(spark, data_dir, output_dir, now, policy).claim()
+
+
+def ledger_settlement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF, policy: FetchPolicy = POLICY
+) -> DataFrame:
+    """Record the logged answers to the requests that are claimed; those without an answer stay claimed."""
+    return stored_ledger(spark, data_dir, output_dir, now, policy).settle(_responses(spark, data_dir))
 
 
-def request_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def request_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: FetchPolicy = POLICY
+) -> DataFrame:
     """The outstanding requests with their order, run, paced start, path and target name."""
-    return ledger.plan_requests(stored_ledger(spark, data_dir, output_dir).read(), POLICY)
+    return ledger.plan_requests(stored_ledger(spark, data_dir, output_dir).read(), policy)
 
 
 def response_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,63 +95,108 @@ def response_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.classify(answers).select(*key, "media_type", "outcome", "status", "aborts", "extension")
 
 
-def ledger_fetch_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF) -> DataFrame:
+def ledger_fetch_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF, policy: FetchPolicy = POLICY
+) -> DataFrame:
     """The ledger after one fetch run, which stops at the first aborting answer."""
-    stored = stored_ledger(spark, data_dir, output_dir, now)
+    stored = stored_ledger(spark, data_dir, output_dir, now, policy)
     stored.run_once(_responses(spark, data_dir))
     return stored.read()
 
 
-def fetch_run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fetch_run_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: FetchPolicy = POLICY
+) -> DataFrame:
     """What the next fetch run achieves and how much work it leaves. The stored ledger stays as it is."""
     before = stored_ledger(spark, data_dir, output_dir).read()
-    attempts = fetching.run_attempts(before, _responses(spark, data_dir), POLICY)
-    return fetching.run_counters(fetching.apply_attempts(before, attempts, POLICY, AS_OF), attempts, POLICY)
+    attempts = fetching.run_attempts(before, _responses(spark, data_dir), policy)
+    return fetching.run_counters(fetching.apply_attempts(before, attempts, policy, AS_OF), attempts, policy)
 
 
 def fetch_with_restarts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF, policy: FetchPolicy = POLICY
 ) -> DataFrame:
     """Each request's state after a fetch run that is restarted up to twice when it aborts."""
-    final = stored_ledger(spark, data_dir, output_dir, now).run_with_restarts(_responses(spark, data_dir))
+    final = stored_ledger(spark, data_dir, output_dir, now, policy).run_with_restarts(_responses(spark, data_dir))
     return final.select("request_key", "status", "attempts", "object_key", "http_status", "last_run")
 
 
-def ledger_drain(spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF) -> DataFrame:
+def ledger_drain(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF, policy: FetchPolicy = POLICY
+) -> DataFrame:
     """Each current request's state once it is uploaded or out of attempts."""
-    drained = stored_ledger(spark, data_dir, output_dir, now).drain(_responses(spark, data_dir))
-    current = drained.where(ledger.is_current(POLICY.rendering))
+    drained = stored_ledger(spark, data_dir, output_dir, now, policy).drain(_responses(spark, data_dir))
+    current = drained.where(ledger.is_current(policy.rendering))
     return current.select("request_key", "status", "attempts", "tries", "http_status", "object_key")
 
 
 def ledger_export_replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: str = AS_OF,
+    policy: FetchPolicy = POLICY,
+    decimal_places: int = DECIMAL_PLACES,
 ) -> DataFrame:
     """Rebuild a ledger from the monthly exports alone, and show how each of them changes the queue.
 
     It knows no fetch progress, so it is stored under ``replayed`` and not in place of the working ledger.
     """
-    seen = freeze(replay.sightings(located_incidents(spark, data_dir)))
+    seen = freeze(replay.sightings(located_incidents(spark, data_dir, decimal_places)))
     rebuilt = stored_ledger(spark, data_dir, f"{folder_or_new(spark, output_dir)}/replayed")
-    rebuilt.replace(replay.final_ledger(seen, POLICY.rendering, now))
+    rebuilt.replace(replay.final_ledger(seen, policy.rendering, now))
     return replay.queue_changes(seen)
 
 
-def ledger_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ledger_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: FetchPolicy = POLICY
+) -> DataFrame:
     """Write and return the fetch state of every place of the current export, in queue order."""
-    return stored_ledger(spark, data_dir, output_dir).export_report()
+    return stored_ledger(spark, data_dir, output_dir, policy=policy).export_report()
 
 
-def ledger_store_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ledger_store_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: FetchPolicy = POLICY
+) -> DataFrame:
     """Whether each uploaded picture is intact in the store, and which stored pictures nobody claims."""
     listing = read_table(spark, data_dir, "stored_objects")
-    return ledger.reconcile(stored_ledger(spark, data_dir, output_dir).read(), listing, POLICY.picture_prefix)
+    return ledger.reconcile(stored_ledger(spark, data_dir, output_dir).read(), listing, policy.picture_prefix)
 
 
 def archives_to_fetch_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: str = AS_OF,
+    policy: FetchPolicy = POLICY,
+    export: ExportFormat = ExportFormat(),
 ) -> DataFrame:
     """From ZIP downloads through landing, the ledger and one fetch run to the processing report."""
     folder = folder_or_new(spark, output_dir)
-    downloads = read_table(spark, data_dir, "downloads")
-    return process_archives(downloads, _responses(spark, data_dir), stored_ledger(spark, data_dir, folder, now), folder)
+    downloads, stored = read_table(spark, data_dir, "downloads"), stored_ledger(spark, data_dir, folder, now, policy)
+    return process_archives(downloads, _responses(spark, data_dir), stored, folder, export)
+
+
+def monthly_export_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: str = AS_OF,
+    policy: FetchPolicy = POLICY,
+    export: ExportFormat = ExportFormat(),
+) -> DataFrame:
+    """Take each month's incident files as the next export: store it, merge it, fetch once and report."""
+    folder = folder_or_new(spark, output_dir)
+    cycle = ExportCycle(spark, folder, stored_ledger(spark, data_dir, folder, now, policy), export)
+    return cycle.add_months(read_table(spark, data_dir, "incident_files"), _responses(spark, data_dir))
+
+
+def incident_picture_links(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: FetchPolicy = POLICY
+) -> DataFrame:
+    """Give records without a picture the stored one of their place, and keep them as ``linked_incidents``."""
+    incidents, listing = (read_table(spark, data_dir, name) for name in ("incidents", "stored_objects"))
+    requests = stored_ledger(spark, data_dir, output_dir).read()
+    output = Output(spark, f"{folder_or_new(spark, output_dir)}/linked_incidents")
+    linked = output.replace(ledger.link_pictures(incidents, requests, listing, policy))
+    return linked.select("source_row", "id", "coordinate_key", "link_source", "caminho_imagem")

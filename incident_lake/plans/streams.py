@@ -7,9 +7,10 @@ it processes only the files that have arrived since.
 from pyspark.sql import DataFrame, SparkSession
 
 from incident_lake.operators.deliveries import RAW_COLUMNS
-from incident_lake.plans.inputs import AS_OF, stored_ledger
+from incident_lake.plans.inputs import AS_OF, POLICY, forest_nodes, stored_ledger
+from incident_lake.settings import FetchPolicy, Rendering
 from incident_lake.sources.scratch import folder_or_new
-from incident_lake.sources.tables import read_table, stream_spread, stream_table
+from incident_lake.sources.tables import stream_spread, stream_table
 from incident_lake.streaming import files, incidents, responses
 
 
@@ -38,25 +39,34 @@ def stream_image_features(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_ledger_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: str = AS_OF, export: str = "current"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: str = AS_OF,
+    export: str = "current",
+    policy: FetchPolicy = POLICY,
 ) -> DataFrame:
     """Keep the ledger current while the records of one export arrive. Give each export its own name."""
     folder = folder_or_new(spark, output_dir)
     arrivals = stream_table(spark, data_dir, "incidents")
-    ledger = stored_ledger(spark, data_dir, folder, now)
-    return incidents.merge_streamed_export(arrivals, ledger, f"{folder}/exports/{export}")
+    ledger = stored_ledger(spark, data_dir, folder, now, policy)
+    return incidents.merge_streamed_export(arrivals, ledger, f"{folder}/streamed_exports/{export}")
 
 
-def stream_coordinate_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_coordinate_dedupe(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rendering: Rendering = Rendering()
+) -> DataFrame:
     """Emit each place that still needs a picture exactly once."""
     arrivals, ledger = stream_table(spark, data_dir, "incidents"), stored_ledger(spark, data_dir, output_dir).read()
-    return incidents.emit_new_requests(arrivals, ledger, _own_folder(spark, output_dir, "new_requests"))
+    return incidents.emit_new_requests(arrivals, ledger, _own_folder(spark, output_dir, "new_requests"), rendering)
 
 
-def stream_incident_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decide for each arriving record, with the stored tabular forest, whether to send help."""
-    arrivals, nodes = stream_spread(spark, data_dir, "incidents"), read_table(spark, data_dir, "forest_nodes")
-    return incidents.decide_dispatches(arrivals, nodes, "tabular", _own_folder(spark, output_dir, "dispatches"))
+def stream_incident_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "tabular"
+) -> DataFrame:
+    """Decide for each arriving record, with a stored or published forest, whether to send help."""
+    arrivals, nodes = stream_spread(spark, data_dir, "incidents"), forest_nodes(spark, data_dir, output_dir)
+    return incidents.decide_dispatches(arrivals, nodes, model_name, _own_folder(spark, output_dir, "dispatches"))
 
 
 def stream_fetch_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +75,9 @@ def stream_fetch_outcomes(spark: SparkSession, data_dir: str, output_dir: str |
     return responses.track_outcomes(arrivals, _own_folder(spark, output_dir, "fetch_outcomes"))
 
 
-def stream_request_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_request_rate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: FetchPolicy = POLICY
+) -> DataFrame:
     """Count answers and push-backs minute by minute, and flag the minutes above the rate limit."""
     arrivals = stream_table(spark, data_dir, "fetch_responses")
-    return responses.track_request_rate(arrivals, _own_folder(spark, output_dir, "request_rate"))
+    return responses.track_request_rate(arrivals, _own_folder(spark, output_dir, "request_rate"), policy)

@@ -11,6 +11,7 @@ def session_builder(app_name: str = "incident_lake") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python call site of every expression costs more than running the short queries.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

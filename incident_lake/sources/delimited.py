@@ -4,12 +4,13 @@ Spark's CSV reader takes one dialect and one column order for all files and cann
 differ in both, so each file is streamed through a CSV reader inside the task that scans it.
 """
 
+import codecs
 import csv
 import io
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import islice
+from itertools import chain, islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ from incident_lake.sources.object_store import LandingArea
 Locator = Callable[[list[str]], int | None]
 
 _RECORDS_PER_BATCH = 10_000
+# The csv module ends a line at any CR, so a lone one passes through it as a character that no decoded text holds.
+_LONE_CR = "\ud800"
 
 
 def named(name: str) -> Locator:
@@ -45,10 +48,19 @@ def spelled_like(names: Sequence[str]) -> Locator:
     return locate
 
 
+def _lines(stream: BinaryIO, encoding: str, delimiter: str) -> Iterator[list[str]]:
+    """The fields of each non-empty line. Only LF and CRLF end a line, and a byte-order mark goes in any encoding."""
+    csv.field_size_limit(sys.maxsize)
+    text = io.TextIOWrapper(stream, encoding, "replace", newline="\n")
+    first = text.readline().removeprefix(codecs.BOM_UTF8.decode(encoding, "replace"))
+    masked = (line.replace("\r", _LONE_CR).replace(f"{_LONE_CR}\n", "\r\n") for line in chain([first], text))
+    for fields in filter(None, csv.reader(masked, delimiter=delimiter)):
+        yield [field.replace(_LONE_CR, "\r") for field in fields] if _LONE_CR in "".join(fields) else fields
+
+
 def _split(stream: BinaryIO, encoding: str, delimiter: str, locators: list[Locator], require_all: bool) -> Iterator:
     """The number, surplus flag and wanted fields of the header and of each record of one file."""
-    csv.field_size_limit(sys.maxsize)
-    lines = filter(None, csv.reader(io.TextIOWrapper(stream, encoding, "replace", newline=""), delimiter=delimiter))
+    lines = _lines(stream, encoding, delimiter)
     header = next(lines, [])
     places = [sys.maxsize if place is None else place for place in (locate(header) for locate in locators)]
     yield 0, False, [header[place] if place < len(header) else None for place in places]

@@ -3,6 +3,7 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from incident_lake.sources.scratch import freeze
@@ -11,6 +12,14 @@ from incident_lake.sources.versions import Output
 
 # The base is rewritten once the changes amount to this share of it.
 _REWRITE_SHARE = 0.1
+# Up to this many keys are named in a scan's filter.
+_LISTED_KEYS = 1_000
+
+
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A table's rows that have the wanted keys. Of files sorted by key, a few keys cost only the pages they are on."""
+    keys = wanted.select(key).limit(_LISTED_KEYS + 1).toArrow()[key].to_pylist()
+    return table.where(F.col(key).isin(keys)) if len(keys) <= _LISTED_KEYS else table.join(wanted, key, "left_semi")
 
 
 class KeyedTable:
@@ -45,8 +54,8 @@ class KeyedTable:
         return empty_frame(self._spark, self._schema) if rows is None else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Store a new set of rows and return them as read from there."""
-        return self._base.replace(rows)
+        """Store a new set of rows, each file in key order, and return them as read from there."""
+        return self._base.replace(rows.sortWithinPartitions(self._key))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows in place of those with the same keys. The rows are computed once."""

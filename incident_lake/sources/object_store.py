@@ -12,13 +12,16 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incident_lake.functions.text import base_name
 from incident_lake.sources.archives import open_member
 from incident_lake.sources.versions import qualified
 
 _LONGEST_FILE_NAME = 255
+# Stores without real folders limit only the whole key, to 1,024 bytes, of which the landing folder takes some.
+_FLAT_STORES, _LONGEST_KEY = ("s3:", "s3a:", "gs:"), 768
 
 
 def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
@@ -41,11 +44,18 @@ class LandingArea:
     def _store(self) -> tuple[fs.FileSystem, str]:
         return arrow_location(self.root)
 
+    def storable(self, key: Column) -> Column:
+        """The key itself, or else one made of its digest: for names such as '..', and those too long for the store."""
+        name = base_name(key)
+        too_long = F.octet_length(key) > _LONGEST_KEY
+        if not self.root.startswith(_FLAT_STORES):
+            too_long = F.octet_length(name) > _LONGEST_FILE_NAME
+        unsafe = name.isin("", ".", "..") | name.contains("\0") | too_long
+        return F.when(unsafe, F.concat(F.lit("_unsafe_names/"), F.sha2(key, 256))).otherwise(key)
+
     def _path(self, key: str) -> str:
-        """Keys that cannot be file names, such as '..', are kept under their digest and cannot leave the folder."""
-        name = posixpath.basename(key)
-        if name in ("", ".", "..") or "\0" in name or len(name.encode()) > _LONGEST_FILE_NAME:
-            key = f"_unsafe_names/{hashlib.sha256(key.encode()).hexdigest()}"
+        if ".." in key.split("/"):
+            raise ValueError(f"the key {key!r} would leave the landing folder")
         return f"{self._store[1]}/{key}"
 
     def size(self, key: str) -> int | None:

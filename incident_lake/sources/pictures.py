@@ -18,7 +18,6 @@ def _traced_edge_counts(planes: np.ndarray) -> np.ndarray:
 
 # Each measure is a list of whole-number records: its field names, and how to take it from the colour planes.
 MEASURES = {
-    "pixels": ("x y r g b", pixels.pixel_list),
     "colours": ("r g b pixel_count first_x first_y", pixels.colour_counts),
     "resampled_colours": ("r g b pixel_count", lambda planes: pixels.colour_counts(pixels.resample(planes))[:, :4]),
     "grey_pairs": ("i j pairs", pixels.grey_pair_counts),

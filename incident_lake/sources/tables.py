@@ -34,6 +34,10 @@ SCHEMAS = {
     "threshold double, left_id bigint, right_id bigint, negatives bigint, positives bigint",
 }
 
+# Pictures other than PNG files are imported with a further column, ``image``: what Spark's image source made of them.
+DECODED_IMAGE = "struct<origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"
+_READ_AS = SCHEMAS | {"map_images": f"{SCHEMAS['map_images']}, image {DECODED_IMAGE}"}
+
 
 def columns_of(name: str) -> list[str]:
     """The column names of a table, in order."""
@@ -47,12 +51,12 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(_READ_AS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 5_000) -> DataFrame:
     """Read a table as a stream in which each new file is an arrival. A backlog is taken in bounded batches."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(_READ_AS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a folder or a pattern. The braces make a pattern, which also matches a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -1,16 +1,20 @@
 """Dropping repeats from a stream in which one row may make up a large share."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
-_LANES = 32
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def first_of_each(stream: DataFrame, key: str) -> DataFrame:
     """Pass on one row per key, however late its repeats come; rows with the same key must be equal.
 
-    Streaming de-duplication has no map-side step and would send all copies of a key to one task. So copies are
-    first dropped within lanes, which follow the input's splits, and then across the few that are left.
+    Streaming de-duplication has no map-side step and would send all copies of a key to one task. So each batch of
+    rows first loses its own repeats where it is read. The state then holds one entry per key.
     """
-    laned = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
-    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(pc.unique(batch[key]), batch[key])) for batch in batches)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])

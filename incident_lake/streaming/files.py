@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_lake.jobs.landing import write_winners
+from incident_lake.jobs.landing import manifest_of, write_winners
 from incident_lake.operators import pictures
 from incident_lake.operators.deliveries import incident_records
 from incident_lake.operators.landing import CSV_SIZE_LIMIT, inspect_archives, newest
 from incident_lake.settings import LANDING_PREFIX
+from incident_lake.sources.keyed import KeyedTable, rows_with_keys
+from incident_lake.sources.object_store import LandingArea
 from incident_lake.sources.pictures import scan_pictures
 from incident_lake.sources.scratch import freeze
-from incident_lake.sources.tables import empty_frame
-from incident_lake.sources.versions import Output
 from incident_lake.streaming.sinks import BatchTable, append_batches, append_to_table, for_each_arrival
 
 
@@ -27,23 +27,24 @@ def land_arriving_archives(
     """
     spark = downloads.sparkSession
     inspect = partial(inspect_archives, prefix=prefix, size_limit=size_limit)
-    landed = Output(spark, f"{output_dir}/landed")
-    nothing = empty_frame(spark, inspect(downloads).drop("content").schema)
+    area = LandingArea(spark, f"{output_dir}/landing")
+    landed = KeyedTable(spark, f"{output_dir}/landed", "object_key", inspect(downloads).schema)
 
     def rejections(manifest: DataFrame) -> DataFrame:
         return manifest.where(F.col("status") != "OK").select("download_id", F.col("status").alias("reason"))
 
-    rejected = BatchTable(rejections(nothing), f"{output_dir}/rejected")
+    rejected = BatchTable(rejections(inspect(downloads)), f"{output_dir}/rejected")
 
     def land(arrival: DataFrame, number: int) -> None:
-        manifest = freeze(inspect(arrival).drop("content"))
-        winners = freeze(newest(manifest.unionByName(landed.read(if_absent=nothing))))
-        write_winners(arrival, winners, inspect, f"{output_dir}/landing")
+        manifest = manifest_of(inspect(arrival), area)
+        rivals = rows_with_keys(landed.read(), manifest, "object_key")
+        winners = freeze(newest(manifest.unionByName(rivals)).join(manifest, "download_id", "left_semi"))
+        write_winners(arrival, winners, area)
         rejected.write(rejections(manifest), number)
-        landed.replace(winners)
+        landed.upsert(winners)
 
     for_each_arrival(downloads, output_dir, land)
-    return landed.read(if_absent=nothing)
+    return landed.read()
 
 
 def load_arriving_files(files: DataFrame, output_dir: str) -> DataFrame:

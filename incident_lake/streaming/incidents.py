@@ -10,10 +10,11 @@ from incident_lake.operators.coordinates import coordinate_totals, with_coordina
 from incident_lake.operators.features import CATEGORIES, with_categories
 from incident_lake.operators.metrics import dispatches
 from incident_lake.settings import DISPATCH_THRESHOLD, Rendering
+from incident_lake.sources.keyed import rows_with_keys
 from incident_lake.sources.scratch import freeze
 from incident_lake.sources.versions import Output
 from incident_lake.streaming.dedupe import first_of_each
-from incident_lake.streaming.sinks import append_batches, append_to_table, for_each_arrival
+from incident_lake.streaming.sinks import append_batches, for_each_arrival
 
 
 def emit_new_requests(
@@ -21,9 +22,13 @@ def emit_new_requests(
 ) -> DataFrame:
     """Append one request for each place that the ledger has no picture of, the first time the place occurs."""
     places = with_coordinates(incidents).select("coordinate_key").where(F.isnotnull("coordinate_key"))
-    requests = ledgers.with_request(first_of_each(places, "coordinate_key"), rendering)
-    needed = requests.join(ledger.where(ledgers.is_uploaded()), "request_key", "left_anti")
-    return append_to_table(needed, output_dir)
+
+    def still_needed(arrival: DataFrame) -> DataFrame:
+        requests = freeze(ledgers.with_request(arrival, rendering))
+        pictured = rows_with_keys(ledger.where(ledgers.is_uploaded()), requests, "request_key")
+        return requests.join(pictured, "request_key", "left_anti")
+
+    return append_batches(first_of_each(places, "coordinate_key"), output_dir, still_needed)
 
 
 def merge_streamed_export(incidents: DataFrame, ledger: StoredLedger, output_dir: str) -> DataFrame:
@@ -40,10 +45,11 @@ def merge_streamed_export(incidents: DataFrame, ledger: StoredLedger, output_dir
     old_keys = known_before.read().withColumn("known", F.lit(True))
 
     def upsert(totals: DataFrame, _: int) -> None:
-        requests = freeze(ledgers.new_requests(totals, rendering, ledger.now).join(old_keys, "request_key", "left"))
+        requests = freeze(ledgers.new_requests(totals, rendering, ledger.now))
+        dated = requests.join(rows_with_keys(old_keys, requests, "request_key"), "request_key", "left")
         # A place that this export added moves up the queue if an earlier record of it arrives late.
-        positions = requests.select("request_key", F.when(F.isnull("known"), F.col("first_source_row")).alias("first"))
-        touched = ledger.read().join(positions, "request_key")
+        positions = dated.select("request_key", F.when(F.isnull("known"), F.col("first_source_row")).alias("first"))
+        touched = rows_with_keys(ledger.read(), requests, "request_key").join(positions, "request_key")
         requeued = touched.withColumn("first_source_row", F.coalesce("first", "first_source_row"))
         ledger.update(ledgers.upsert(requeued, requests))
 

@@ -9,6 +9,19 @@ from incident_lake.sources.keyed import KeyedTable
 from incident_lake.sources.tables import empty_frame
 from incident_lake.sources.versions import Output, numbered_folders
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def _writer(stream: DataFrame) -> DataStreamWriter:
+    """State is kept for good, so unless the session names a store, it goes to RocksDB, which commits only changes."""
+    settings = stream.sparkSession.conf
+    if settings.get(_STATE_STORE, None) is None:
+        settings.set(_STATE_STORE, _ROCKSDB)
+        settings.set(_CHANGELOG, "true")
+    return stream.writeStream
+
 
 def _catch_up(writer: DataStreamWriter, output_dir: str) -> None:
     query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(availableNow=True).start()
@@ -17,13 +30,13 @@ def _catch_up(writer: DataStreamWriter, output_dir: str) -> None:
 
 def for_each_arrival(stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand each batch and its number to a function, which must tolerate getting the last batch again."""
-    _catch_up(stream.writeStream.outputMode("update").foreachBatch(handle), output_dir)
+    _catch_up(_writer(stream).outputMode("update").foreachBatch(handle), output_dir)
 
 
 def append_to_table(stream: DataFrame, output_dir: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append a stream to ``<output_dir>/table`` through Spark's file sink and return the table."""
     path = f"{output_dir}/table"
-    _catch_up(stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by), output_dir)
+    _catch_up(_writer(stream).format("parquet").option("path", path).partitionBy(*partition_by), output_dir)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 

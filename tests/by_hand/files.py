@@ -15,7 +15,7 @@ NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 def split_csv(text: str, delimiter: str) -> list[list[str]]:
     mark = re.escape(delimiter)
     lines, fields = [], []
-    for match in re.finditer(rf'(?:"((?:[^"]+|"")*+)"|([^{mark}\r\n]*))({mark}|\r?\n|\Z)', text):
+    for match in re.finditer(rf'(?:"((?:[^"]+|"")*+)"|([^{mark}\n]*?))({mark}|\r?\n|\Z)', text):
         quoted, bare, end = match.groups()
         fields.append(bare if quoted is None else quoted.replace('""', '"'))
         if end != delimiter:
@@ -29,13 +29,14 @@ def dialect(content: bytes) -> dict:
     if not sample or re.search(rb"<html|<!doctype html", sample, re.IGNORECASE):
         return {"status": "HTML" if sample else "EMPTY", "encoding": None, "delimiter": None}
     decoded = codecs.getincrementaldecoder("utf-8")("surrogateescape").decode(sample, final=len(sample) < 65_536)
-    unquoted = "".join(sample.decode("latin-1").split("\n")[0].split('"')[::2])
+    start = re.sub(rb"\A(\r?\n)*", b"", sample.removeprefix(codecs.BOM_UTF8))
+    unquoted = "".join(start.decode("latin-1").split('"')[::2]).split("\n")[0]
     encoding = "latin-1" if re.search("[\udc80-\udcff]", decoded) else "utf-8-sig"
     return {"status": "OK", "encoding": encoding, "delimiter": max(";,\t|", key=unquoted.count)}
 
 
 def lines_of(content: bytes) -> list[list[str]]:
-    found = dialect(content)
+    found, content = dialect(content), content.removeprefix(codecs.BOM_UTF8)
     return split_csv(content.decode(found["encoding"], "replace"), found["delimiter"]) if found["encoding"] else [[]]
 
 

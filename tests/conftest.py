@@ -35,8 +35,19 @@ def many_partitions(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Leave only the broadcasts that the library asks for after checking a size."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

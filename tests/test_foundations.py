@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from incident_lake import cli
 from incident_lake.jobs.fetching import StoredLedger, current_time
-from incident_lake.operators.features import nullify_markers
 from incident_lake.operators.ordering import numbered, running_totals
-from incident_lake.operators.skew import lookup_join, salted
+from incident_lake.operators.skew import joined_in_place, lookup_join, salted
 from incident_lake.settings import FetchPolicy, ForestSettings, Rendering
-from incident_lake.sources.keyed import KeyedTable
+from incident_lake.sources.keyed import KeyedTable, rows_with_keys
 from incident_lake.sources.scratch import new_folder, shared_root
 from incident_lake.sources.versions import Output
 from tests.helpers import assert_rows, collected, files_under
@@ -61,6 +60,21 @@ def test_keyed_table_rewrites_its_base_only_once_many_rows_have_changed(spark, t
     assert versions == ["1", "1", "1", "2", "2"]
 
 
+def test_a_few_keys_are_pushed_into_the_scan(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "id", "id bigint").replace(spark.range(5_000))
+    few, many = (rows_with_keys(table, spark.range(-3, size), "id") for size in (20, 2_000))
+    few.explain("formatted")
+    assert "PushedFilters: [In(id" in capsys.readouterr().out and (few.count(), many.count()) == (20, 2_000)
+
+
+def test_large_rows_are_joined_in_parts_without_a_shuffle(spark, no_broadcasts, capsys):
+    parts = list(joined_in_place(spark.range(100), spark.range(0, 200, 3), "id", rows=20))
+    for part in parts:
+        part.explain()
+    assert len(parts) == 4 and " Exchange" not in capsys.readouterr().out
+    assert sorted(row.id for part in parts for row in part.collect()) == list(range(0, 100, 3))
+
+
 def test_failed_write_leaves_the_earlier_content(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -85,17 +99,12 @@ def test_a_session_without_a_checkpoint_folder_uses_its_warehouse():
     assert shared_root(session) == "hdfs://head/warehouse/checkpoints"
 
 
-def test_only_exact_markers_become_null(spark):
-    texts = spark.createDataFrame([("NA",), ("",), (" NA",), ("na",)], "text string")
-    assert [row.text for row in nullify_markers(texts, ["text"]).collect()] == [None, None, " NA", "na"]
-
-
 @pytest.mark.parametrize(
     ("settings", "values"),
     [
         (Rendering, {"style": "plain"}), (Rendering, {"zoom": 23}), (Rendering, {"width": 0}),
         (FetchPolicy, {"run_size": 0}), (FetchPolicy, {"max_attempts": 21}),
-        (ForestSettings, {"features_tried": "half"}),
+        (ForestSettings, {"features_tried": "half"}), (ForestSettings, {"rows_per_tree": 10**6}),
     ],
 )
 def test_settings_out_of_range_are_refused(settings, values):

@@ -63,14 +63,14 @@ def test_prefix_and_size_limit_are_settings(spark, tmp_path):
     assert sum(row["status"] == "TOO_LARGE" for row in manifest) == 6
 
 
-def test_names_that_cannot_be_files_stay_inside_the_folder(spark, tmp_path):
+def test_names_that_cannot_be_files_land_under_the_key_that_their_row_gives(spark, tmp_path):
     names = ["..", "folder/", "n" * 300, "kept.gz"]
     rows = [
         {"download_id": number, "file_name": name, "downloaded_at": at(0), "content": b"%d" % number}
         for number, name in enumerate(names)
     ]
-    land_files(spark.createDataFrame(as_table("downloads", rows)), str(tmp_path / "landing"), prefix="")
-    assert sorted(files_under(tmp_path / "landing").values()) == [b"0", b"1", b"2", b"3"]
+    manifest = land_files(spark.createDataFrame(as_table("downloads", rows)), str(tmp_path / "landing"), prefix="")
+    assert files_under(tmp_path / "landing") == {row.object_key: b"%d" % row.download_id for row in manifest.collect()}
     assert len(files_under(tmp_path)) == 4
 
 

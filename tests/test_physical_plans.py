@@ -1,9 +1,13 @@
 """The plans that make the queries scale: pruned scans, pushed filters, and no shuffle that is not needed."""
 
 import re
+from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
+from incident_lake.jobs import landing, location_attributes
+from incident_lake.operators import lines
 from incident_lake.plans import evaluation, files, incidents, ledger, pictures, places
 
 
@@ -66,6 +70,33 @@ def test_each_archive_is_opened_once(explain):
     assert explain(files.archive_member_choice, "simple").count("ArrowEvalPython") == 1
 
 
+def _input_of(module, step, monkeypatch, job):
+    """The frame that a job hands to one of its steps."""
+    watched = Mock(wraps=getattr(module, step))
+    monkeypatch.setattr(module, step, watched)
+    job()
+    return watched.call_args.args[0]
+
+
+def test_winning_archives_are_neither_shuffled_nor_inspected_again(spark, tiny_dir, no_broadcasts, monkeypatch, capsys):
+    _input_of(landing, "put_objects", monkeypatch, lambda: files.land_archive_csvs(spark, tiny_dir)).explain()
+    assert not re.search(" Exchange|ArrowEvalPython", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_pictures_are_decoded_where_they_lie(spark, tiny_dir, no_broadcasts, monkeypatch, capsys, broadcast_rows):
+    monkeypatch.setattr(location_attributes, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("incident_lake.sources.tables.fan_out", lambda scan: scan)
+    job = partial(pictures.location_attribute_dataset, spark, tiny_dir)
+    _input_of(location_attributes, "describe_pictures", monkeypatch, job).explain()
+    assert " Exchange" not in capsys.readouterr().out
+
+
+def test_strokes_without_a_picture_are_not_clustered(spark, tiny_dir, monkeypatch):
+    strokes = _input_of(lines, "road_lines", monkeypatch, lambda: pictures.road_risk_attributes(spark, tiny_dir))
+    assert strokes.join(pictures.image_metadata(spark, tiny_dir), "image_id", "left_anti").isEmpty()
+
+
 def test_category_rules_leave_the_jvm_room_to_compile_them(explain):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(incidents.incident_features, "codegen"))
     assert 0 < max(map(int, sizes)) < 6_000

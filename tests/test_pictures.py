@@ -9,7 +9,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
-from pyspark.sql import functions as F
 
 from incident_lake.jobs.location_attributes import build_location_attributes
 from incident_lake.kernels import edges, hough, png
@@ -25,7 +24,7 @@ from incident_lake.sources.versions import Output
 from tests import awkward
 from tests.by_hand import files, pictures
 from tests.by_hand.learning import incident_pictures
-from tests.helpers import assert_rows, collected, png_file, rows_of, run_sql, write_tables
+from tests.helpers import assert_rows, collected, files_under, png_file, rows_of, run_sql, write_tables
 
 
 @settings(deadline=None, database=None)
@@ -48,19 +47,16 @@ def test_cut_or_damaged_files_are_unreadable():
     assert png.decode(png_file(np.array([[0, 2]]), palette=np.zeros((2, 3)))) is None
 
 
-def test_pixels_can_be_listed(spark):
-    images = spark.createDataFrame([("a", png_file(np.arange(12).reshape(2, 2, 3)))], ["file_path", "content"])
-    listed = scan_pictures(images, "pixels").select(F.inline("pixels"))
-    assert listed.collect() == [(0, 0, 0, 1, 2), (1, 0, 3, 4, 5), (0, 1, 6, 7, 8), (1, 1, 9, 10, 11)]
-
-
 def test_other_formats_are_read_from_a_folder(spark, tmp_path):
     (tmp_path / "a map.png").write_bytes(png_file(awkward.street_map()))
     (tmp_path / "broken.jpg").write_bytes(b"<html>")
     codec, file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
     for extension in ("bmp", "jpg"):
-        codec.write(codec.read(file(f"{tmp_path}/a map.png")), extension, file(f"{tmp_path}/a map.{extension}"))
-    scanned = scan_pictures(read_pictures(spark, str(tmp_path), any_format=True), "colours")
+        target = file(f"{tmp_path}/_a {'long | ' * 30}name.{extension}")
+        codec.write(codec.read(file(f"{tmp_path}/a map.png")), extension, target)
+    images = read_pictures(spark, str(tmp_path))
+    assert dict(images.dropna(subset="modified_at").select("file_path", "content").collect()) == files_under(tmp_path)
+    scanned = scan_pictures(images, "colours")
     rows = {row.format: row for row in with_basic_features(scanned).collect()}
     assert rows["BMP"].colours == rows["PNG"].colours and not rows[None].readable
     assert rows["JPEG"].blue_mean == pytest.approx(rows["PNG"].blue_mean, abs=1)

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from incident_lake.operators.deliveries import RAW_COLUMNS
 from incident_lake.plans import ledger, streams, streams_sql
-from incident_lake.sources.tables import SCHEMAS
+from incident_lake.sources.tables import SCHEMAS, empty_frame
+from incident_lake.streaming.sinks import BatchTable
 from tests.by_hand import files, pictures
 from tests.helpers import as_table, assert_rows, collected, files_under, rows_of, run_sql, write_tables
 
@@ -77,6 +78,21 @@ def test_restarts_and_a_replayed_arrival(spark, awkward_dir, tmp_path, query, ta
     if table == "downloads":
         objects = {row["object_key"]: row["data"] for row in expected(awkward_dir)}
         assert files_under(output / "archives" / "landing") == objects
+        refused = (row for row in files.landed_archives(rows_of(awkward_dir, table)) if row["object_key"] is None)
+        stored = BatchTable(empty_frame(spark, "download_id bigint, reason string"), f"{output}/archives/rejected")
+        assert_rows(stored.read(), (row | {"reason": row["status"]} for row in refused))
+    if table == "incident_files":
+        stored = spark.read.parquet(f"{output}/raw_records/table").where("reason is not null")
+        _, refused = files.raw_incidents(rows_of(awkward_dir, table), RAW_COLUMNS)
+        assert_rows(stored.select("file_id", "record_no", "reason"), refused)
+
+
+def test_state_is_in_rocksdb_with_one_entry_per_key(spark, tiny_dir, tmp_path):
+    streams.stream_coordinate_dedupe(spark, tiny_dir, str(tmp_path))
+    checkpoint = tmp_path / "new_requests" / "checkpoint"
+    assert "RocksDB" in (checkpoint / "offsets" / "0").read_text() and len(list(checkpoint.glob("state/*"))) == 1
+    entries = spark.read.format("statestore").load(str(checkpoint)).count()
+    assert entries == ledger.queue_summary(spark, tiny_dir).first().unique_coordinates
 
 
 def test_fetch_progress_between_arrivals_is_kept(spark, awkward_dir, tmp_path):
