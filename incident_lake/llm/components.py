@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incident_lake.operators.skew import lookup_join
 from incident_lake.sources.scratch import spool
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
-    """Add to each edge the least of its ``node`` and that node's neighbours. Hubs are reduced before the shuffle."""
+    """Add to each edge the least of its ``node`` and that node's neighbours. A hub's edges stay spread."""
     least = edges.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-    return edges.join(spool(least), "node")
+    return lookup_join(edges, least, "node", spread_by="root")
 
 
 def _are_stars(edges: DataFrame) -> bool:
