@@ -240,7 +240,8 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 4 << 2
         for _, bucket in groupby(parcels, itemgetter("bucket")):
             yield from _bucket_spans(bucket, length, 8 * bucket_bytes)
 
-    parcels = texts.mapInArrow(deal, "bucket bigint, segments binary, text binary")
+    # In a fixed order, a repeated task cuts the same slices as the one whose output was lost.
+    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(deal, "bucket bigint, segments binary, text binary")
     dealt = parcels.repartition(task_count(spark, buckets // 2), "bucket").sortWithinPartitions("bucket")
     pieces = dealt.mapInArrow(sort, "doc_id bigint, start int, end int").groupBy("doc_id").agg(
         *(F.sort_array(F.collect_list(name)).alias(f"all_{name}s") for name in ("start", "end"))
