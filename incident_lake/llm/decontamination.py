@@ -113,6 +113,12 @@ def _scan(texts: DataFrame, items: list[tuple[int, str]], error_rate: float) ->
     return spool(texts.mapInArrow(scan, "doc_id bigint, matches array<struct<item_id: bigint, distance: int>>"))
 
 
+def with_long_lines(benchmark: DataFrame, min_chars: int = 50) -> DataFrame:
+    """The items, and each long line of one as a further text under its id, for documents that may have lost lines."""
+    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    return benchmark.select("item_id", "text").union(lines.where(F.length("text") >= min_chars))
+
+
 def contamination(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 16, block_chars: int = 1 << 20
 ) -> DataFrame:
