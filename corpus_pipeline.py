@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_lake.llm.corpus import read_benchmark, read_documents, without
-from incident_lake.llm.decontamination import contamination
+from incident_lake.llm.decontamination import contamination, with_long_lines
 from incident_lake.llm.jaccard_join import similarity_classes
 from incident_lake.llm.language_id import LanguageIdentifier
 from incident_lake.llm.line_dedup import drop_repeated_lines
@@ -44,8 +44,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts contain none."""
-    return without(docs, contamination(docs, read_benchmark(spark, sf_dir)).where("contaminated"))
+    """Drop the documents that contain a benchmark item. Null and empty texts contain none.
+
+    An item that leaked more than once has lost its inner lines by now, so a long line of one counts too.
+    """
+    return without(docs, contamination(docs, with_long_lines(read_benchmark(spark, sf_dir))).where("contaminated"))
 
 
 def pack_with_neighbours(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
