@@ -22,7 +22,7 @@ from incident_lake.llm.batches import binary_column, borders, runs
 from incident_lake.llm.corpus import draw, texts_of
 from incident_lake.llm.tokens import Encoded, Vocabulary
 from incident_lake.operators.skew import task_count
-from incident_lake.sources.scratch import new_folder
+from incident_lake.sources.scratch import spool
 
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 _QUERY_TERMS = 32
@@ -92,10 +92,7 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             columns = doc_ids, np.minimum.reduceat(turns[ids], edges[:-1]), np.diff(edges), binary_column(ids, edges)
             yield pa.record_batch(list(columns), ["doc_id", "topic", "n_tokens", "ids"])
 
-    folder = new_folder(docs.sparkSession, "ids")
-    encoded = vocabulary.apply(texts_of(docs), describe, "doc_id bigint, topic int, n_tokens bigint, ids binary")
-    encoded.write.parquet(folder, compression="zstd")
-    return docs.sparkSession.read.schema(encoded.schema).parquet(folder)
+    return spool(vocabulary.apply(texts_of(docs), describe, "doc_id bigint, topic int, n_tokens bigint, ids binary"))
 
 
 def _statistics(encoded: DataFrame, size: int, id_type: str, documents: int, tokens: int) -> Statistics:

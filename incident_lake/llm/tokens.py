@@ -25,6 +25,7 @@ _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1_250_000, 40
 _SPACE_LEADS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _OPENINGS = {bytes([mark, code]) for mark in b" .," for code in range(256) if mark in b".," or not _SPACE_LEADS[code]}
 _ASCII_LETTERS = np.array([bytes([code]).isalpha() for code in range(256)])
+_FOLDING, _FIRST_COMBINING_LEAD = bytes(range(256)).lower().replace(b"\n", b" "), 0xCC
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,7 @@ class Vocabulary:
         tokenizer.no_padding()
         for chunk in chunks(batches, _CHUNK_BYTES):
             data, edges = raw_bytes(chunk["text"])
+            data = _folded(data, tokenizer) if self.by_words else data
             cuts = _word_borders(data, edges) if self.by_words else np.unique(edges)
             coded = binary_column(data, cuts).dictionary_encode()
             words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -99,6 +101,21 @@ def _encode_words(tokenizer: Tokenizer, words: list[bytes], id_type: np.dtype) -
     return found | {word: encode(word).tobytes() for word in words if word not in found}
 
 
+def _folded(data: np.ndarray, tokenizer: Tokenizer) -> np.ndarray:
+    """Fold ASCII case and line breaks where the tokenizer does so anyway, so that fewer distinct words remain.
+
+    Nothing is folded before a possible combining mark, or where that could spell one of the tokenizer's added tokens.
+    """
+    if not tokenizer.normalizer or tokenizer.normalizer.normalize_str("A\nZ") != "a z":
+        return data
+    folded, marks = bytearray(data).translate(_FOLDING), np.flatnonzero(data[1:] >= _FIRST_COMBINING_LEAD)
+    if any(token.content.encode() in folded for token in tokenizer.get_added_tokens_decoder().values()):
+        return data
+    result = np.frombuffer(folded, np.uint8)
+    result[marks] = data[marks]
+    return result
+
+
 def _word_borders(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The borders of the texts, the spaces that no white space follows, and full stops and commas after a letter."""
     spaces, marks = np.flatnonzero(data[:-1] == ord(" ")), np.flatnonzero((data == ord(".")) | (data == ord(",")))

@@ -29,8 +29,10 @@ def serialized(ids: list[int]) -> bytes:
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, by_words, monkeypatch):
     monkeypatch.setattr("incident_lake.llm.tokens._REMEMBERED_WORDS", 50)
     rng = random.Random(2)
-    parts = [*"    \n\t\r\x1c\x85\xa0 　aZé1.,!'́Σ😀漢", "'s", "'ll", "<|endoftext|>", "the"]
-    texts = {n: "".join(rng.choices(parts, k=rng.randint(0, 14))) for n in range(4_000)} | {7: "a zoo of zoos"}
+    parts = [*"    \n\t\r\x1c\x85\xa0\u2003\u3000aZé1.,!'\u0301Σ😀漢"]
+    parts += ["'s", "'LL", "J\u030c", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = {n: "".join(rng.choices(parts[: -2 if n > 999 else None], k=rng.randint(0, 14))) for n in range(6_000)}
+    texts[7] = "a zoo of zoos"
     batches = pa.table({"doc_id": list(texts), "text": list(texts.values())}).to_batches(300)
     found = {
         doc_id: ids[start:end].tolist()
@@ -130,7 +132,7 @@ def test_packing_query_reports_checksums(spark, corpus):
 
 def test_packing_keeps_topics_together(spark):
     rng = random.Random(4)
-    topics = ["cat dog horse sheep goat", "red green blue yellow pink", "bread rice soup cake pie", "car bus train ship van"]
+    topics = ["cat dog cow sheep goat", "red green blue grey pink", "bread rice soup cake pie", "car bus tram ship van"]
     texts = {n: " ".join(rng.choices([*topics[n % 4].split(), "the", "and"], k=20)) for n in range(200)}
     sequences = defaultdict(set)
     for piece in collected(pack_sequences(frame_of(spark, texts), Vocabulary.load(WORD_END_VOCABULARY), window=128)):
