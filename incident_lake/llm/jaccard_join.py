@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_lake.functions.numbers import quotient
-from incident_lake.llm.batches import binary_column, chunks
+from incident_lake.llm.batches import chunks
 from incident_lake.llm.components import connected_components
 from incident_lake.llm.corpus import measured, texts_of
-from incident_lake.llm.shingles import ForestSettings, ascend, shingle_sets, signatures
+from incident_lake.llm.shingles import ForestSettings, ascend, prefix_hashes, shingle_sets, signatures
 from incident_lake.operators.ordering import running_totals
-from incident_lake.operators.skew import lookup_join, task_count
+from incident_lake.operators.skew import BROADCAST_IDS, lookup_join, task_count
 from incident_lake.sources.scratch import spool
 
 _CHUNK_BYTES = 1 << 20
@@ -36,27 +36,28 @@ _WEIGHT_PER_TASK = 2_000_000
 
 
 def _signed(texts: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Each document's ``digest`` and number of ``shingles``, and a hash of its shortest prefix in every tree."""
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
             sets = shingle_sets(chunk["text"], settings.shingle_words)
-            labels = signatures(sets, settings)
+            nodes = prefix_hashes(signatures(sets, settings), settings.shortest_prefix)
             yield pa.record_batch({
                 "doc_id": chunk["doc_id"],
                 "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                 "shingles": [len(shingles) for shingles in sets],
-                "signature": binary_column(labels.ravel(), np.arange(len(sets) + 1) * labels[0].size),
+                "nodes": list(nodes),
             })
 
-    return spool(texts.mapInArrow(sign, "doc_id bigint, digest binary, shingles bigint, signature binary"))
+    return spool(texts.mapInArrow(sign, "doc_id bigint, digest binary, shingles bigint, nodes array<bigint>"))
 
 
-def _leaders(signed: DataFrame, settings: ForestSettings) -> DataFrame:
+def _leaders(originals: DataFrame, settings: ForestSettings) -> DataFrame:
     """For documents that share a node: the ``leaders`` of their nodes, tree by tree. One that is alone leads itself."""
-    prefix = F.col("signature").substr(F.col("tree") * (2 * settings.depth) + 1, F.lit(2 * settings.shortest_prefix))
-    in_trees = signed.withColumn("tree", F.explode(F.lit(list(range(settings.trees)))))
-    entries = in_trees.select("doc_id", "tree", F.xxhash64("tree", prefix).alias("node"))
+    entries = originals.select("doc_id", F.posexplode("nodes").alias("tree", "node"))
     nodes = entries.groupBy("node").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    led = lookup_join(entries, nodes.where(F.col("size") > 1).drop("size"), "node", "doc_id").dropna(subset="leader")
+    shared = nodes.where(F.col("size") > 1).drop("size")
+    led = lookup_join(entries, shared, "node", "doc_id", 2, BROADCAST_IDS).dropna(subset="leader")
     by_tree = led.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("tree", "leader"))).alias("found"))
     leaders = F.array(*(F.coalesce(F.col("found")[tree], "doc_id") for tree in range(settings.trees)))
     return by_tree.select("doc_id", leaders.alias("leaders"))
@@ -77,10 +78,9 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
 
 def _search_tile(rows: list[dict], settings: ForestSettings) -> pa.RecordBatch:
     """Each linked document of a tile, the documents that it is linked to there, and a ``root`` connected to it."""
-    doc_ids, copies, blocks, leaders = (
-        np.array([row[name] for row in rows]) for name in ("doc_id", "copies", "block", "leaders")
+    doc_ids, copies, blocks, leaders, labels = (
+        np.array([row[name] for row in rows]) for name in ("doc_id", "copies", "block", "leaders", "labels")
     )
-    labels = np.frombuffer(b"".join(row["signature"] for row in rows), "<u2").reshape(len(rows), settings.trees, -1)
     sides = doc_ids if rows[0]["first_block"] == rows[0]["second_block"] else blocks
     unmet = sides[:, None] < sides
     owned = np.zeros_like(unmet)
@@ -102,8 +102,9 @@ def _search(texts: DataFrame, members: DataFrame, settings: ForestSettings, bloc
         for chunk in chunks(batches, _CHUNK_BYTES):
             sets = shingle_sets(chunk["text"], settings.shingle_words)
             leaders = chunk["leaders"].flatten().to_numpy().reshape(len(chunk), -1).copy()
-            for row, *found in zip(chunk.drop_columns(["text", "leaders"]).to_pylist(), sets, leaders):
-                yield row | dict(zip(("shingles", "leaders"), found))
+            rows = chunk.drop_columns(["text", "leaders"]).to_pylist()
+            for row, *found in zip(rows, sets, leaders, signatures(sets, settings)):
+                yield row | dict(zip(("shingles", "leaders", "labels"), found))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(shingled(batches), lambda row: [row[name] for name in _TILE]):
@@ -113,7 +114,7 @@ def _search(texts: DataFrame, members: DataFrame, settings: ForestSettings, bloc
     weight = tiles.agg(F.sum("weight")).first()[0] or 0
     needed = texts.join(measured(tiles.select("doc_id")), "doc_id", "left_semi")
     seats = needed.join(members.join(tiles, "doc_id"), "doc_id")
-    seats = seats.select("doc_id", "copies", "signature", "leaders", "text", F.inline("tiles"))
+    seats = seats.select("doc_id", "copies", "leaders", "text", F.inline("tiles"))
     dealt = seats.repartition(task_count(texts.sparkSession, weight // _WEIGHT_PER_TASK), *_TILE)
     return spool(dealt.sortWithinPartitions(_TILE).mapInArrow(search, "doc_id bigint, root bigint, links bigint"))
 
@@ -133,14 +134,15 @@ def similarity_classes(
     """
     texts = texts_of(docs)
     signed = _signed(texts, settings)
-    groups = spool(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    originals = signed.drop("digest").join(groups.drop("digest"), "doc_id")
-    members = spool(originals.join(_leaders(originals, settings), "doc_id"))
+    earliest = F.min(F.struct("doc_id", "shingles", "nodes")).alias("earliest")
+    groups = signed.groupBy("digest").agg(earliest, F.count("*").alias("copies"))
+    originals = spool(groups.select("digest", "copies", "earliest.*"))
+    members = spool(originals.drop("digest", "nodes").join(_leaders(originals, settings), "doc_id"))
     found = _search(texts, members, settings, block_weight)
 
     roots = connected_components(found.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    classes = groups.join(roots, "doc_id", "left").join(links, "doc_id", "left").select(
+    classes = originals.join(roots, "doc_id", "left").join(links, "doc_id", "left").select(
         "digest",
         F.coalesce("root", "doc_id").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

@@ -69,6 +69,14 @@ def signatures(sets: list[np.ndarray], settings: ForestSettings) -> np.ndarray:
     return (least.T * _MIXER >> 48).astype("<u2", order="C").reshape(len(sets), *shape)
 
 
+def prefix_hashes(labels: np.ndarray, length: int) -> np.ndarray:
+    """For (set, tree), a hash of the tree and of the first values of the set's label there."""
+    mixed = np.arange(labels.shape[1], dtype=np.uint64) * _MIXER
+    for level in range(length):
+        mixed = (mixed ^ mixed >> 29 ^ labels[:, :, level]) * _MIXER
+    return mixed.view(np.int64)
+
+
 def _trie_nodes(labels: np.ndarray) -> np.ndarray:
     """Number the nodes of each tree's trie: for (level, tree, set), the node that the set's label passes there.
 
