@@ -110,12 +110,11 @@ def _record(ledger: DataFrame, policy: FetchPolicy, now: str) -> DataFrame:
 
 
 def apply_attempts(ledger: DataFrame, attempts: DataFrame, policy: FetchPolicy, now: str) -> DataFrame:
-    """The ledger after a run: interrupted rows recovered, ``run_attempts`` recorded, both flagged ``changed``."""
+    """The ledger after a run: interrupted rows are recovered, and ``run_attempts`` recorded."""
     results = attempts.select("request_key", F.struct(*_ATTEMPT_FIELDS).alias("last"))
     recovered = recover(ledger, policy.rendering, now)
     joined = recovered.join(broadcast_if_small(results, policy.run_size), "request_key", "left")
-    changed = (F.col("recovered") | F.isnotnull("last")).alias("changed")
-    return _record(joined, policy, now).select(*LEDGER_COLUMNS, changed)
+    return _record(joined, policy, now).select(*LEDGER_COLUMNS)
 
 
 def run_counters(ledger: DataFrame, attempts: DataFrame, policy: FetchPolicy) -> DataFrame:
