@@ -113,7 +113,7 @@ def _search(texts: DataFrame, members: DataFrame, settings: ForestSettings, bloc
     tiles = _tiles(members, block_weight)
     weight = tiles.agg(F.sum("weight")).first()[0] or 0
     needed = texts.join(measured(tiles.select("doc_id")), "doc_id", "left_semi")
-    seats = needed.join(members.join(tiles, "doc_id"), "doc_id")
+    seats = needed.join(members.join(tiles, "doc_id").hint("merge"), "doc_id")
     seats = seats.select("doc_id", "copies", "leaders", "text", F.inline("tiles"))
     dealt = seats.repartition(task_count(texts.sparkSession, weight // _WEIGHT_PER_TASK), *_TILE)
     return spool(dealt.sortWithinPartitions(_TILE).mapInArrow(search, "doc_id bigint, root bigint, links bigint"))

@@ -189,7 +189,7 @@ class LanguageModel:
 
         columns = "n_tokens bigint, n_known bigint, base_score double, score double, rare_words array<string>"
         partial = spool(texts_of(docs).mapInArrow(read, f"doc_id bigint, {columns}"))
-        rare = partial.select("doc_id", F.explode("rare_words").alias("word")).join(self.counts, "word")
+        rare = partial.select("doc_id", F.explode("rare_words").alias("word")).join(self.counts.hint("merge"), "word")
         extra = rare.groupBy("doc_id").agg(
             F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs")
         )

@@ -111,7 +111,8 @@ def _candidates(variants: DataFrame, gaps: list[str]) -> DataFrame:
     earliest = ways.groupBy("variant", "paired", lone.alias("lone")).agg(F.min("later").alias("earlier"))
     earlier, later = (F.struct(f"{side}.doc_id", f"{side}.line_no") for side in ("earlier", "later"))
     close = (F.size("later.gaps") + F.col("lone") <= len(gaps)) & (earlier < later)
-    pairs = ways.join(earliest, ["variant", "paired"]).where(close)
+    # Repetitive lines take so little room in Parquet that Spark would mistake their variants for a small table.
+    pairs = ways.join(earliest.hint("merge"), ["variant", "paired"]).where(close)
     return pairs.groupBy(earlier, later).agg(F.min(F.struct("later", "earlier")).alias("pair")).select("pair.*")
 
 
@@ -123,7 +124,7 @@ def _near_repeats(texts: DataFrame, firsts: DataFrame, max_edits: int) -> DataFr
     pairs = _candidates(_variants(spread, gaps), gaps)
     for side in ("later", "earlier"):
         text = lines.select(*(F.col(name).alias(f"{side}_{name}") for name in lines.columns))
-        pairs = pairs.join(text, [F.col(f"{side}.{name}") == F.col(f"{side}_{name}") for name in _PLACE])
+        pairs = pairs.join(text.hint("merge"), [F.col(f"{side}.{name}") == F.col(f"{side}_{name}") for name in _PLACE])
 
     # What lies before the first gap and after the last is compared plainly, which keeps long lines cheap.
     one, other, spots = F.col("later_line"), F.col("earlier_line"), F.concat("later.gaps", "earlier.gaps")
