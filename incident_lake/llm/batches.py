@@ -1,11 +1,36 @@
 """Helpers for tasks that work on Arrow batches of texts in slices of bounded size."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(
+    frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for rows as large as documents, sparing the memory that an executor has beside its heap.
+
+    Batches are limited to 8 MiB unless the session has its own limit. A Python worker outlives its task, so it
+    returns what it has freed to the system afterwards.
+    """
+    if frame.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        frame.sparkSession.conf.set(_BATCH_LIMIT, "8m")
+
+    def work_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+            c_library.malloc_trim(0)
+
+    return frame.mapInArrow(work_and_release, schema)
 
 
 def borders(sizes: np.ndarray) -> np.ndarray:

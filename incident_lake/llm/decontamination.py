@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_lake.functions.numbers import quotient
-from incident_lake.llm.batches import borders, chunks, portions, ranges
+from incident_lake.llm.batches import borders, chunks, map_batches, portions, ranges
 from incident_lake.llm.corpus import texts_of
 from incident_lake.llm.edit_search import best_distance, best_distances
 from incident_lake.operators.ordering import running_totals
@@ -110,7 +110,7 @@ def _scan(texts: DataFrame, items: list[tuple[int, str]], error_rate: float) ->
                     matches[row].append(tuple(match))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "matches": pa.array(matches, kind)})
 
-    return spool(texts.mapInArrow(scan, "doc_id bigint, matches array<struct<item_id: bigint, distance: int>>"))
+    return spool(map_batches(texts, scan, "doc_id bigint, matches array<struct<item_id: bigint, distance: int>>"))
 
 
 def with_long_lines(benchmark: DataFrame, min_chars: int = 50) -> DataFrame:

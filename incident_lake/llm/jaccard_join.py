@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_lake.functions.numbers import quotient
-from incident_lake.llm.batches import chunks
+from incident_lake.llm.batches import chunks, map_batches
 from incident_lake.llm.components import connected_components
 from incident_lake.llm.corpus import measured, texts_of
 from incident_lake.llm.shingles import ForestSettings, ascend, prefix_hashes, shingle_sets, signatures
@@ -49,7 +49,7 @@ def _signed(texts: DataFrame, settings: ForestSettings) -> DataFrame:
                 "nodes": list(nodes),
             })
 
-    return spool(texts.mapInArrow(sign, "doc_id bigint, digest binary, shingles bigint, nodes array<bigint>"))
+    return spool(map_batches(texts, sign, "doc_id bigint, digest binary, shingles bigint, nodes array<bigint>"))
 
 
 def _leaders(originals: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -116,7 +116,7 @@ def _search(texts: DataFrame, members: DataFrame, settings: ForestSettings, bloc
     seats = needed.join(members.join(tiles, "doc_id").hint("merge"), "doc_id")
     seats = seats.select("doc_id", "copies", "leaders", "text", F.inline("tiles"))
     dealt = seats.repartition(task_count(texts.sparkSession, weight // _WEIGHT_PER_TASK), *_TILE)
-    return spool(dealt.sortWithinPartitions(_TILE).mapInArrow(search, "doc_id bigint, root bigint, links bigint"))
+    return spool(map_batches(dealt.sortWithinPartitions(_TILE), search, "doc_id bigint, root bigint, links bigint"))
 
 
 def similarity_classes(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_lake.llm import gru
-from incident_lake.llm.batches import borders, chunks, ranges, raw_bytes
+from incident_lake.llm.batches import borders, chunks, map_batches, ranges, raw_bytes
 from incident_lake.llm.corpus import draw, texts_of
 
 UNDETERMINED = "und"
@@ -173,4 +173,4 @@ class LanguageIdentifier:
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "lang_pred": best, "score": pooled.max(axis=1)})
 
         lettered = texts.withColumn("text", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).otherwise(""))
-        return lettered.mapInArrow(label, "doc_id bigint, lang_pred string, score double")
+        return map_batches(lettered, label, "doc_id bigint, lang_pred string, score double")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_lake.functions.numbers import stable_sum, sum_or_zero
-from incident_lake.llm.batches import borders, chunks, split_words
+from incident_lake.llm.batches import borders, chunks, map_batches, split_words
 from incident_lake.llm.corpus import draw, texts_of
 from incident_lake.llm.word_network import WordNetwork
 from incident_lake.operators.skew import BROADCAST_ROWS
@@ -72,7 +72,7 @@ def _token_counts(texts: DataFrame) -> DataFrame:
         if parts:
             yield from total(parts).to_batches()
 
-    partial = texts.mapInArrow(count, "word string, count bigint")
+    partial = map_batches(texts, count, "word string, count bigint")
     return spool(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
 
@@ -108,7 +108,7 @@ def _averaged(network: WordNetwork, texts: DataFrame, learn) -> WordNetwork:
             flat = np.concatenate([value.ravel() for value in own.weights.values()]).astype(np.float64)
             yield pa.record_batch({"place": np.arange(len(flat)), "sum": flat * seen, "seen": np.full(len(flat), seen)})
 
-    copies = texts.mapInArrow(train, "place bigint, sum double, seen bigint")
+    copies = map_batches(texts, train, "place bigint, sum double, seen bigint")
     means = copies.groupBy("place").agg((stable_sum(F.col("sum")) / F.sum("seen")).alias("mean")).toArrow()
     if not len(means):
         return network
@@ -188,7 +188,7 @@ class LanguageModel:
                 })
 
         columns = "n_tokens bigint, n_known bigint, base_score double, score double, rare_words array<string>"
-        partial = spool(texts_of(docs).mapInArrow(read, f"doc_id bigint, {columns}"))
+        partial = spool(map_batches(texts_of(docs), read, f"doc_id bigint, {columns}"))
         rare = partial.select("doc_id", F.explode("rare_words").alias("word")).join(self.counts.hint("merge"), "word")
         extra = rare.groupBy("doc_id").agg(
             F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs")

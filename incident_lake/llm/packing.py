@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incident_lake.functions.numbers import sum_or_zero
-from incident_lake.llm.batches import binary_column, borders, runs
+from incident_lake.llm.batches import binary_column, borders, map_batches, runs
 from incident_lake.llm.corpus import draw, texts_of
 from incident_lake.llm.tokens import Encoded, Vocabulary
 from incident_lake.operators.skew import task_count
@@ -104,7 +104,7 @@ def _statistics(encoded: DataFrame, size: int, id_type: str, documents: int, tok
                 holders[np.frombuffer(ids.as_buffer(), id_type).astype(np.intp)] += 1
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    partial = encoded.select("ids").mapInArrow(count, "term bigint, holders bigint")
+    partial = map_batches(encoded.select("ids"), count, "term bigint, holders bigint")
     found = partial.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.bincount(found["term"].to_numpy(), found["holders"].to_numpy(), size)
     rarity = np.log1p((documents - holders + 0.5) / (holders + 0.5))
@@ -149,4 +149,4 @@ def pack_sequences(
     shard_tokens = window * shard_windows
     tasks = task_count(docs.sparkSession, tokens // shard_tokens // 2)
     dealt = _sharded(encoded, shard_tokens).repartition(tasks, "shard").sortWithinPartitions("shard", "doc_id")
-    return dealt.mapInArrow(pack, ", ".join(f"{name} bigint" for name in _PLACES) + ", ids binary")
+    return map_batches(dealt, pack, ", ".join(f"{name} bigint" for name in _PLACES) + ", ids binary")

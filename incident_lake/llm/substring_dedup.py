@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_lake.llm.batches import borders, chunks, portions, ranges, raw_bytes, runs
+from incident_lake.llm.batches import borders, chunks, map_batches, portions, ranges, raw_bytes, runs
 from incident_lake.llm.corpus import draw, measured, texts_of
 from incident_lake.llm.suffix_sort import suffix_ranks, word_offsets, words_of
 from incident_lake.operators.skew import BROADCAST_ROWS, task_count
@@ -89,7 +89,7 @@ def _frequent_anchors(texts: DataFrame, length: int, bucket_bytes: int) -> np.nd
             anchors = _hashes(data, segments["start"] + segments["anchor"], _ANCHOR).view(np.int64)
             yield pa.record_batch(list(np.unique(anchors, return_counts=True)), ["anchor", "segments"])
 
-    counts = texts.where(draw("anchors") < _SURVEYED_SHARE).mapInArrow(count, "anchor bigint, segments bigint")
+    counts = map_batches(texts.where(draw("anchors") < _SURVEYED_SHARE), count, "anchor bigint, segments bigint")
     totals = counts.groupBy("anchor").agg(F.sum("segments").alias("segments"))
     frequent = totals.where(F.col("segments") * length > bucket_bytes * _SURVEYED_SHARE)
     hottest = frequent.orderBy(F.desc("segments"), "anchor").limit(BROADCAST_ROWS).collect()
@@ -241,9 +241,9 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 4 << 2
             yield from _bucket_spans(bucket, length, 8 * bucket_bytes)
 
     # In a fixed order, a repeated task cuts the same slices as the one whose output was lost.
-    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(deal, "bucket bigint, segments binary, text binary")
+    parcels = map_batches(texts.sortWithinPartitions("doc_id"), deal, "bucket bigint, segments binary, text binary")
     dealt = parcels.repartition(task_count(spark, buckets // 2), "bucket").sortWithinPartitions("bucket")
-    pieces = dealt.mapInArrow(sort, "doc_id bigint, start int, end int").groupBy("doc_id").agg(
+    pieces = map_batches(dealt, sort, "doc_id bigint, start int, end int").groupBy("doc_id").agg(
         *(F.sort_array(F.collect_list(name)).alias(f"all_{name}s") for name in ("start", "end"))
     )
     # With starts and ends sorted apart, a run ends wherever the next start lies beyond the end of the same rank.
@@ -277,4 +277,4 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int =
         *(F.coalesce(name, F.array().cast("array<int>")).alias(name) for name in ("starts", "ends")),
         F.col("text").cast("binary"),
     )
-    return marked.mapInArrow(cut, "doc_id bigint, n_bytes bigint, starts array<int>, ends array<int>, kept binary")
+    return map_batches(marked, cut, "doc_id bigint, n_bytes bigint, starts array<int>, ends array<int>, kept binary")

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incident_lake.llm.batches import binary_column, borders, portions
+from incident_lake.llm.batches import binary_column, borders, map_batches, portions
 from incident_lake.llm.corpus import draw, texts_of
 from incident_lake.llm.tokens import Encoded, Vocabulary
 from incident_lake.operators.skew import task_count
@@ -134,7 +134,7 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
 
     manifest = spark.read.parquet(f"{root}/manifest")
     spread = manifest.repartitionByRange(task_count(spark, manifest.count()), "first_doc_id")
-    return spread.mapInArrow(read, "doc_id bigint, start bigint, ids binary")
+    return map_batches(spread, read, "doc_id bigint, start bigint, ids binary")
 
 
 def _read_shard(

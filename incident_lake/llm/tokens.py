@@ -11,16 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from incident_lake.llm.batches import binary_column, chunks, raw_bytes
+from incident_lake.llm.batches import binary_column, chunks, map_batches, raw_bytes
 
 # For each part of some documents: its doc_id column, all ids end to end, and the borders between the documents.
 Encoded = Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]
 
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 2 << 20
 _WORDS_PER_CALL = 64
 _DIVIDER = b" zoo"
-# Together these keep what a worker remembers under about 250 MB.
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1_250_000, 40
+# Together these keep what a worker remembers under about 120 MB.
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 640_000, 40
 # The bytes that the UTF-8 form of a white space character can begin with.
 _SPACE_LEADS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _OPENINGS = {bytes([mark, code]) for mark in b" .," for code in range(256) if mark in b".," or not _SPACE_LEADS[code]}
@@ -57,7 +57,7 @@ class Vocabulary:
         """Encode every partition of ``doc_id`` and ``text``, and return the rows that a function makes of the ids."""
         # A worker keeps its copy of a broadcast value from task to task, and with it the words it has met.
         memory = texts.sparkSession.sparkContext.broadcast({})
-        return texts.mapInArrow(lambda batches: use(self.encode(batches, memory.value)), schema)
+        return map_batches(texts, lambda batches: use(self.encode(batches, memory.value)), schema)
 
     def encode(self, batches: Iterable[pa.RecordBatch], known: dict[bytes, bytes]) -> Encoded:
         """Encode batches of ``doc_id`` and ``text``. The serialized ids of new words are added to the known ones."""
