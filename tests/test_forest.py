@@ -133,9 +133,8 @@ def test_scoring_moves_no_row(rows, capsys):
     assert "Exchange" not in plan and plan.count("walk(") == 1
 
 
-@pytest.mark.parametrize("largest", [None, 1], ids=["in slices", "whole"])
-def test_splits_are_compared_beyond_double_precision(spark, largest):
-    many = 10**11
+@pytest.mark.parametrize(("many", "largest"), [(10**11, None), (24_999, 99_998)], ids=["decimals", "integers"])
+def test_splits_are_compared_beyond_double_precision(spark, many, largest):
     tallies = {0: (many, many + 1, many + 1, many), 1: (many, many + 2, many + 1, many - 1)}
     cells = [(0.0, 0), (0.0, 1), (1.0, 0), (1.0, 1)]
     values = [(0, slot, *cell, weight) for slot, weights in tallies.items() for cell, weight in zip(cells, weights)]
