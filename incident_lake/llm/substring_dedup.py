@@ -34,7 +34,7 @@ _SLICE_BYTES = 4 << 20
 _SCAN_BYTES = 1 << 15
 _SORT_SUFFIXES = 1 << 17
 # Frequent anchors are looked for in this share of the documents. They change routes only, never results.
-_SURVEYED_SHARE = 1 / 64
+_SAMPLED_SHARE = 1 / 64
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
@@ -89,9 +89,9 @@ def _frequent_anchors(texts: DataFrame, length: int, bucket_bytes: int) -> np.nd
             anchors = _hashes(data, segments["start"] + segments["anchor"], _ANCHOR).view(np.int64)
             yield pa.record_batch(list(np.unique(anchors, return_counts=True)), ["anchor", "segments"])
 
-    counts = map_batches(texts.where(draw("anchors") < _SURVEYED_SHARE), count, "anchor bigint, segments bigint")
+    counts = map_batches(texts.where(draw("anchors") < _SAMPLED_SHARE), count, "anchor bigint, segments bigint")
     totals = counts.groupBy("anchor").agg(F.sum("segments").alias("segments"))
-    frequent = totals.where(F.col("segments") * length > bucket_bytes * _SURVEYED_SHARE)
+    frequent = totals.where(F.col("segments") * length > bucket_bytes * _SAMPLED_SHARE)
     hottest = frequent.orderBy(F.desc("segments"), "anchor").limit(BROADCAST_ROWS).collect()
     return np.array([row.anchor for row in hottest], np.int64).view(np.uint64)
 
