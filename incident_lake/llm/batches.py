@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def release_memory() -> None:
+    """Return the memory that this process has freed to the system."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def map_batches(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
@@ -26,9 +33,7 @@ def map_batches(
 
     def work_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
-        pa.default_memory_pool().release_unused()
-        if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
-            c_library.malloc_trim(0)
+        release_memory()
 
     return frame.mapInArrow(work_and_release, schema)
 

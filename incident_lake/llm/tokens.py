@@ -8,19 +8,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from incident_lake.llm.batches import binary_column, chunks, map_batches, raw_bytes
+from incident_lake.llm.batches import binary_column, chunks, map_batches, raw_bytes, release_memory
 
 # For each part of some documents: its doc_id column, all ids end to end, and the borders between the documents.
 Encoded = Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 _WORDS_PER_CALL = 64
 _DIVIDER = b" zoo"
-# Together these keep what a worker remembers under about 120 MB.
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 640_000, 40
 # The bytes that the UTF-8 form of a white space character can begin with.
 _SPACE_LEADS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _OPENINGS = {bytes([mark, code]) for mark in b" .," for code in range(256) if mark in b".," or not _SPACE_LEADS[code]}
@@ -28,6 +27,38 @@ _ASCII_LETTERS = np.array([bytes([code]).isalpha() for code in range(256)])
 _FOLDING, _FIRST_COMBINING_LEAD = bytes(range(256)).lower().replace(b"\n", b" "), 0xCC
 
 
+class WordMemory:
+    """The serialized ids of the words met first, which include the frequent ones, in about 45 MB by default.
+
+    Words and their ids lie end to end in one buffer. A hash leads to one candidate, whose bytes are then compared.
+    """
+
+    def __init__(self, words: int = 1 << 20) -> None:
+        self._slots, self._edges = np.zeros(3 * words, np.int32), np.zeros(2 * words, np.int32)
+        # Unused slots lead to the first two entries, which are empty.
+        self._data, self._count = np.zeros(24 * words, np.uint8), 2
+
+    def ids_of(self, words: pa.Array, encode: Callable[[list[bytes]], dict[bytes, bytes]]) -> pa.Array:
+        """The ids of distinct words. Those that are not remembered are encoded, and kept while there is room."""
+        buffers = [None, pa.py_buffer(self._edges), pa.py_buffer(self._data)]
+        entries, spelled = pa.Array.from_buffers(pa.binary(), self._count, buffers), words.to_numpy(False)
+        slots = np.fromiter(map(hash, spelled), np.int64, len(words)) % len(self._slots)
+        found = self._slots[slots]
+        missing = pc.not_equal(entries.take(found), words).to_numpy(False)
+        encoded = encode(new_words := spelled[missing].tolist())
+        new_ids = pa.array(list(map(encoded.get, new_words)), pa.binary())
+        vacant = found[missing] == 0
+        self._keep(words.filter(missing).filter(vacant), new_ids.filter(vacant), slots[missing][vacant])
+        return pc.replace_with_mask(entries.take(found + 1), missing, new_ids)
+
+    def _keep(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        first, last, used = self._count, self._count + 2 * len(slots), int(self._edges[self._count])
+        data, edges = raw_bytes(pa.concat_arrays([words, ids]).take(np.arange(last - first).reshape(2, -1).T.ravel()))
+        if last < len(self._edges) and used + len(data) <= len(self._data):
+            self._data[used : used + len(data)], self._edges[first : last + 1] = data, used + edges
+            self._slots[slots], self._count = np.arange(first, last, 2), last
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer and the id that closes every document. It travels inside the tasks.
@@ -56,30 +87,34 @@ class Vocabulary:
     def apply(self, texts: DataFrame, use: Callable[[Encoded], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """Encode every partition of ``doc_id`` and ``text``, and return the rows that a function makes of the ids."""
         # A worker keeps its copy of a broadcast value from task to task, and with it the words it has met.
-        memory = texts.sparkSession.sparkContext.broadcast({})
-        return map_batches(texts, lambda batches: use(self.encode(batches, memory.value)), schema)
+        kept = texts.sparkSession.sparkContext.broadcast([])
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not kept.value:
+                kept.value.extend([self.tokenizer(), WordMemory()])
+            return use(self.encode(batches, *kept.value))
 
-    def encode(self, batches: Iterable[pa.RecordBatch], known: dict[bytes, bytes]) -> Encoded:
-        """Encode batches of ``doc_id`` and ``text``. The serialized ids of new words are added to the known ones."""
-        # Spark gives a task one core.
+        return map_batches(texts, work, schema)
+
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer, set to encode whole texts on the one core that Spark gives a task."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, id_type = Tokenizer.from_str(self.definition), np.dtype(self.id_type)
+        tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        release_memory()
+        return tokenizer
+
+    def encode(self, batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, memory: WordMemory) -> Encoded:
+        """Encode batches of ``doc_id`` and ``text``."""
+        id_type = np.dtype(self.id_type)
         for chunk in chunks(batches, _CHUNK_BYTES):
             data, edges = raw_bytes(chunk["text"])
             data = _folded(data, tokenizer) if self.by_words else data
             cuts = _word_borders(data, edges) if self.by_words else np.unique(edges)
             coded = binary_column(data, cuts).dictionary_encode()
-            words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            serialized = list(map(known.get, words))
-            missing = [place for place, ids in enumerate(serialized) if ids is None]
-            new = _encode_words(tokenizer, [words[place] for place in missing], id_type)
-            for place in missing:
-                serialized[place] = new[words[place]]
-            if len(known) < _REMEMBERED_WORDS:
-                known.update(entry for entry in new.items() if len(entry[0]) <= _LONGEST_REMEMBERED)
-            ids, word_edges = raw_bytes(pa.array(serialized, pa.large_binary()).take(coded.indices))
+            serialized = memory.ids_of(coded.dictionary, lambda words: _encode_words(tokenizer, words, id_type))
+            ids, word_edges = raw_bytes(serialized.take(coded.indices))
             id_edges = word_edges[np.searchsorted(cuts, edges)] // id_type.itemsize
             closed = np.insert(ids.view(id_type), id_edges[1:], self.end_id)
             yield chunk["doc_id"], closed, id_edges + np.arange(len(edges))

@@ -15,7 +15,7 @@ from incident_lake.llm.packing import InvertedIndex, Statistics, pack_sequences
 from incident_lake.llm.queries import BYTE_LEVEL_VOCABULARY, WORD_END_VOCABULARY
 from incident_lake.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from incident_lake.llm.token_store import read_token_store, write_token_store
-from incident_lake.llm.tokens import Vocabulary
+from incident_lake.llm.tokens import Vocabulary, WordMemory
 from tests.helpers import assert_rows, collected
 from tests.llm.corpora import frame_of, plainly_encoded, prose
 
@@ -26,17 +26,16 @@ def serialized(ids: list[int]) -> bytes:
 
 @pytest.mark.parametrize("by_words", [True, False])
 @pytest.mark.parametrize("name", [BYTE_LEVEL_VOCABULARY, WORD_END_VOCABULARY])
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, by_words, monkeypatch):
-    monkeypatch.setattr("incident_lake.llm.tokens._REMEMBERED_WORDS", 50)
-    rng = random.Random(2)
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, by_words):
+    rng, vocabulary = random.Random(2), Vocabulary.load(name, by_words=by_words)
     parts = [*"    \n\t\r\x1c\x85\xa0\u2003\u3000aZé1.,!'\u0301Σ😀漢"]
     parts += ["'s", "'LL", "J\u030c", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = {n: "".join(rng.choices(parts[: -2 if n > 999 else None], k=rng.randint(0, 14))) for n in range(6_000)}
-    texts[7] = "a zoo of zoos"
+    texts |= {7: "a zoo of zoos"} | dict.fromkeys(range(6_000, 6_300), "")
     batches = pa.table({"doc_id": list(texts), "text": list(texts.values())}).to_batches(300)
     found = {
         doc_id: ids[start:end].tolist()
-        for doc_ids, ids, edges in Vocabulary.load(name, by_words=by_words).encode(batches, {})
+        for doc_ids, ids, edges in vocabulary.encode(batches, vocabulary.tokenizer(), WordMemory(2_000))
         for doc_id, (start, end) in zip(doc_ids.to_pylist(), pairwise(edges))
     }
     assert found == plainly_encoded(texts, name)
