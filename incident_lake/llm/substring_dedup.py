@@ -3,7 +3,7 @@
 A *window* is the first ``length`` bytes of a suffix. Equal windows must meet in one task, but shipping each would
 multiply the corpus by their length. So a window is routed by its *anchor*, the 12 bytes in it with the least hash.
 Some twenty neighbouring windows have the same anchor and travel as one *segment*, and the segments that one slice
-of the input sends to one bucket are compressed together. Each bucket's suffixes are sorted by ``suffix_sort``;
+of the input sends to one bucket make up a *parcel*. Each bucket's suffixes are sorted by ``suffix_sort``;
 among suffixes of equal rank, those outside the earliest document are repeats.
 
 Hot keys are met twice. A segment that an earlier document of the same slice holds is not shipped at all, and the
@@ -12,16 +12,18 @@ windows around very frequent anchors are routed one by one, by all their bytes.
 
 from collections.abc import Iterable, Iterator
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_lake.llm.batches import borders, chunks, map_batches, portions, ranges, raw_bytes, runs
+from incident_lake.llm.batches import binary_column, borders, chunks, map_batches, portions, ranges, raw_bytes, runs
 from incident_lake.llm.corpus import draw, measured, texts_of
 from incident_lake.llm.suffix_sort import suffix_ranks, word_offsets, words_of
 from incident_lake.operators.skew import BROADCAST_ROWS, task_count
@@ -35,6 +37,17 @@ _SCAN_BYTES = 1 << 15
 _SORT_SUFFIXES = 1 << 17
 # Frequent anchors are looked for in this share of the documents. They change routes only, never results.
 _SAMPLED_SHARE = 1 / 64
+# Parcels shrink as the buckets multiply. Below this many segments, compressing each costs more than sorting it.
+_LEAST_PACKED = 32
+_PARCELS = pa.schema({"bucket": pa.int64(), "packed": pa.bool_(), "segments": pa.binary(), "text": pa.binary()})
+
+
+class _Parcel(NamedTuple):
+    """Segments that have reached their bucket. Those that are known to be repeats have no text."""
+
+    bucket: int
+    segments: np.ndarray
+    text: np.ndarray | None
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
@@ -122,9 +135,13 @@ def _seen_in_slice(data: np.ndarray, segments: np.ndarray, length: int) -> np.nd
     return seen
 
 
+def _rows(segments: np.ndarray) -> np.ndarray:
+    return segments[list(_SEGMENT.names)].astype(_SEGMENT)
+
+
 def _pack(segments: np.ndarray) -> bytes:
     """Segment rows with their places as differences, and byte by byte across the rows, which compresses best."""
-    rows = segments[list(_SEGMENT.names)].astype(_SEGMENT)
+    rows = _rows(segments)
     rows["doc_id"] = np.diff(rows["doc_id"], prepend=0)
     planes = rows.view(np.uint8).reshape(len(rows), _SEGMENT.itemsize).T
     codec = zstandard.ZstdCompressor(1).compressobj(planes.size)
@@ -139,11 +156,43 @@ def _unpack(packed: bytes) -> np.ndarray:
     return rows
 
 
-def _parcels(data: np.ndarray, segments: np.ndarray, length: int, buckets: int, frequent: np.ndarray) -> Iterator[dict]:
+def _wrapped(data: np.ndarray, segments: np.ndarray, targets: np.ndarray, length: int) -> pa.RecordBatch:
+    """One parcel for each run of segments with one target. Small ones are cut from flat arrays, all at once."""
+    firsts, sizes = runs(targets)
+    if packed := len(segments) >= _LEAST_PACKED * len(firsts):
+        codec, groups = zstandard.ZstdCompressor(1), np.split(segments, firsts[1:])
+        rows = [_pack(some) for some in groups]
+        texts = [codec.compress(_contents(data, some, length).tobytes()) for some in groups]
+    else:
+        edges = borders(sizes)
+        rows = binary_column(_rows(segments), edges)
+        texts = binary_column(_contents(data, segments, length), borders(segments["windows"] + (length - 1))[edges])
+    columns = [targets[firsts].astype(np.int64), np.full(len(firsts), packed), rows, texts]
+    return pa.record_batch(columns, schema=_PARCELS)
+
+
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[_Parcel]:
+    """The parcels of batches in bucket order. A batch's small parcels for one bucket are opened as one."""
+    for batch in batches:
+        buckets = batch["bucket"].to_numpy()
+        for first, size in zip(*runs(buckets)):
+            parcels = batch.slice(first, size)
+            for parcel in parcels.filter(parcels["packed"]).to_pylist():
+                text = parcel["text"] and np.frombuffer(zstandard.decompress(parcel["text"]), np.uint8)
+                yield _Parcel(buckets[first], _unpack(parcel["segments"]), text)
+            if len(small := parcels.filter(pc.invert(parcels["packed"]))):
+                rows, text = (raw_bytes(small[name])[0] for name in ("segments", "text"))
+                yield _Parcel(buckets[first], rows.view(_SEGMENT), text)
+
+
+def _parcels(
+    data: np.ndarray, segments: np.ndarray, length: int, buckets: int, frequent: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """One slice's segments by bucket. Those that are known to be repeats go without their text."""
     seen = _seen_in_slice(data, segments, length)
     if seen.any():
-        yield {"bucket": int(segments["doc_id"][0] % buckets), "segments": _pack(segments[seen]), "text": None}
+        repeats = {"bucket": int(segments["doc_id"][0] % buckets), "packed": True, "segments": _pack(segments[seen])}
+        yield pa.RecordBatch.from_pylist([repeats], _PARCELS)
     segments = segments[~seen]
     routes = _hashes(data, segments["start"] + segments["anchor"], _ANCHOR)
     hot = np.isin(routes, frequent)
@@ -154,11 +203,8 @@ def _parcels(data: np.ndarray, segments: np.ndarray, length: int, buckets: int,
     routes = np.concatenate([routes[~hot], _hashes(data, singles["start"], length)])
     targets = ((routes >> 16) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
-    codec = zstandard.ZstdCompressor(1)
-    for first, size in zip(*runs(targets[order])):
-        some = segments[order[first : first + size]]
-        text = codec.compress(_contents(data, some, length).tobytes())
-        yield {"bucket": int(targets[order[first]]), "segments": _pack(some), "text": text}
+    for some in portions(segments["windows"][order] + (length - 1), _SLICE_BYTES):
+        yield _wrapped(data, segments[order[some]], targets[order[some]], length)
 
 
 def _repeated_windows(text: np.ndarray, segments: np.ndarray, length: int) -> np.ndarray:
@@ -194,17 +240,16 @@ def _spans(segments: np.ndarray, skipped: np.ndarray | int, windows: np.ndarray,
     return pa.record_batch({"doc_id": segments["doc_id"].copy(), "start": starts, "end": ends})
 
 
-def _bucket_spans(parcels: Iterator[dict], length: int, memory_bytes: int) -> Iterator[pa.RecordBatch]:
+def _bucket_spans(parcels: Iterator[_Parcel], length: int, memory_bytes: int) -> Iterator[pa.RecordBatch]:
     """The repeats in one bucket. An overfull one is sorted in turns, between which only first occurrences are kept."""
     texts, parts, room, parcel = [], [], memory_bytes, next(parcels)
     while parcel:
-        segments = _unpack(parcel["segments"])
-        if parcel["text"] is None:
-            yield _spans(segments, 0, segments["windows"], length)
+        if parcel.text is None:
+            yield _spans(parcel.segments, 0, parcel.segments["windows"], length)
         else:
-            texts.append(np.frombuffer(zstandard.decompress(parcel["text"]), np.uint8))
-            parts.append(segments)
-            room -= len(texts[-1])
+            texts.append(parcel.text)
+            parts.append(parcel.segments)
+            room -= len(parcel.text)
         parcel = next(parcels, None)
         if parts and (room < 0 or not parcel):
             text, segments = np.concatenate(texts), np.concatenate(parts)
@@ -231,17 +276,16 @@ def repeated_spans(docs: DataFrame, length: int = 50, bucket_bytes: int = 4 << 2
     frequent = _frequent_anchors(texts, length, bucket_bytes)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"bucket": pa.int64(), "segments": pa.binary(), "text": pa.binary()})
         for data, segments in _slices(batches, length):
-            yield pa.RecordBatch.from_pylist(list(_parcels(data, segments, length, buckets, frequent)), schema)
+            yield from _parcels(data, segments, length, buckets, frequent)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-        for _, bucket in groupby(parcels, itemgetter("bucket")):
+        for _, bucket in groupby(_opened(batches), attrgetter("bucket")):
             yield from _bucket_spans(bucket, length, 8 * bucket_bytes)
 
     # In a fixed order, a repeated task cuts the same slices as the one whose output was lost.
-    parcels = map_batches(texts.sortWithinPartitions("doc_id"), deal, "bucket bigint, segments binary, text binary")
+    ordered = texts.sortWithinPartitions("doc_id")
+    parcels = map_batches(ordered, deal, "bucket bigint, packed boolean, segments binary, text binary")
     dealt = parcels.repartition(task_count(spark, buckets // 2), "bucket").sortWithinPartitions("bucket")
     pieces = map_batches(dealt, sort, "doc_id bigint, start int, end int").groupBy("doc_id").agg(
         *(F.sort_array(F.collect_list(name)).alias(f"all_{name}s") for name in ("start", "end"))

@@ -5,12 +5,13 @@ import random
 from bisect import bisect_left
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from incident_lake.llm import queries
-from incident_lake.llm.substring_dedup import remove_repeated_spans
+from incident_lake.llm.substring_dedup import _opened, _parcels, _slices, remove_repeated_spans
 from incident_lake.llm.suffix_sort import suffix_ranks
 from tests.helpers import assert_rows
 from tests.llm.corpora import edited, frame_of, prose
@@ -59,3 +60,18 @@ def test_hot_passages_cut_texts_and_overfull_buckets_change_nothing(spark, lengt
     passage = prose(rng, 40, "de")
     texts = {n: f"{prose(rng, 5 if n % 50 else 400)} {edited(rng, passage, n % 3)}" * (1 + n % 2) for n in range(400)}
     assert_rows(remove_repeated_spans(frame_of(spark, texts), length, bucket_bytes=1_000), by_hand(texts, length))
+
+
+@pytest.mark.parametrize("buckets", [1, 40, 10**7])
+def test_parcels_of_any_size_deliver_every_window_once(buckets):
+    rng = random.Random(buckets)
+    texts = [prose(rng, 4_000).encode(), prose(rng, 30).encode()]
+    slices = _slices(pa.table({"doc_id": [0, 1], "text": texts}).to_batches(1), 50)
+    sent = [batch for found in slices for batch in _parcels(*found, 50, buckets, np.array([], np.uint64))]
+    delivered = []
+    for _, segments, text in _opened(pa.Table.from_batches(sent).sort_by("bucket").to_batches(7)):
+        places = segments[["doc_id", "offset", "windows"]].tolist()
+        assert text.tobytes() == b"".join(texts[doc_id][at : at + windows + 49] for doc_id, at, windows in places)
+        delivered += [(doc_id, at + step) for doc_id, at, windows in places for step in range(windows)]
+    assert sorted(delivered) == [(doc_id, at) for doc_id, text in enumerate(texts) for at in range(len(text) - 49)]
+    assert [batch["packed"][0].as_py() for batch in sent] == [buckets <= 40, False]
