@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incident_lake.llm.corpus import texts_of
-from incident_lake.operators.skew import BROADCAST_IDS, BROADCAST_ROWS, broadcast_if_small
+from incident_lake.operators.skew import BROADCAST_IDS, BROADCAST_ROWS, ROWS_PER_SALT, broadcast_if_small, salted
 from incident_lake.sources.scratch import folder_or_new, spool, write_table
 
 # By default buckets grow with the corpus, so that the directory stays at about twice this many slots.
@@ -118,12 +118,16 @@ class HashIndex:
         columns = ["doc_id", "keep_id", "group_size", "text_sha256"]
         return settled.select(columns).union(self.pages.where(overflowed).join(merged, "head").select(columns))
 
-    def look_up(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``keep_id`` of those of some other documents whose text is already in the index."""
+    def look_up(self, docs: DataFrame, copies_per_task: int = ROWS_PER_SALT) -> DataFrame:
+        """``doc_id`` and ``keep_id`` of those of some other documents whose text is already in the index.
+
+        A text with very many copies among them is compared in several tasks, ``copies_per_task`` in each.
+        """
         depth, key_bits = self.directory.select("depth", "key_bits").first()
         entries = self._heads().groupBy("bucket", "key", "text").agg(F.max("head").alias("keep_id"))
         asked = _addressed(_keyed(docs, key_bits), self.directory, depth, key_bits)
-        return asked.join(entries, ["bucket", "key", "text"]).select("doc_id", "keep_id")
+        asked, entries = salted(asked, entries, "key", "doc_id", copies_per_task)
+        return asked.join(entries, ["bucket", "key", "_salt", "text"]).select("doc_id", "keep_id")
 
 
 def exact_duplicates(

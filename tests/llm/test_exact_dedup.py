@@ -43,6 +43,7 @@ def test_colliding_keys_and_a_hot_text_stay_apart(spark, tmp_path):
     assert longest_chain > 1 and lanes > 10
     later = frame_of(spark, {1: "HOT", 2: "TEXT 1", 3: "unseen"})
     assert_rows(index.look_up(later), [{"doc_id": 1, "keep_id": 897}, {"doc_id": 2, "keep_id": 401}])
+    assert_rows(index.look_up(frame_of(spark, texts), copies_per_task=20), by_hand(texts))
 
 
 def test_only_overfull_buckets_are_split(spark, tmp_path):
