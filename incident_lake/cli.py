@@ -9,11 +9,10 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from incident_lake.jobs.fetching import ExportFormat, current_time
-from incident_lake.jobs.imports import append_export
+from incident_lake.jobs.imports import append_export, append_files
 from incident_lake.plans import evaluation, files, incidents, learning, ledger, models, pictures, places, streams
 from incident_lake.session import session_builder
 from incident_lake.sources import folders
-from incident_lake.sources.scratch import write_table
 from incident_lake.sources.versions import Output
 
 _OPTION_HELP = {
@@ -82,11 +81,10 @@ def _chosen(target: Callable, options: argparse.Namespace) -> dict:
 def _import_files(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.table == "incidents":
         export = ExportFormat(**{name: getattr(options, name) for name in _EXPORT_OPTIONS})
-        rows = append_export(folders.read_deliveries(spark, options.source), options.data_dir, export)
+        added = append_export(folders.read_deliveries(spark, options.source), options.data_dir, export).count()
     else:
-        files = folders.READERS[options.table](spark, options.source)
-        rows = write_table(files, f"{options.data_dir}/{options.table}.parquet")
-    print(f"{options.table}: {rows.count()} rows added")
+        added = append_files(spark, options.source, options.data_dir, options.table)
+    print(f"{options.table}: {added} rows added")
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,7 +99,7 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="incident_lake", description="Run one of the library's named queries.")
     commands = parser.add_subparsers(required=True, dest="command", metavar="command")
-    importer = commands.add_parser("import", help="Add the next incident export, or make a table of a folder's files.")
+    importer = commands.add_parser("import", help="Add the next incident export, or a folder's new files, to a table.")
     importer.add_argument("table", choices=["incidents", *folders.READERS])
     importer.add_argument("source", help="the export or the folder")
     importer.add_argument("data_dir", help="the folder that holds the input tables")

@@ -2,8 +2,10 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from incident_lake import cli
 from incident_lake.functions.text import MISSING_MARKERS
 from incident_lake.jobs import warehouse
 from incident_lake.jobs.imports import append_export
@@ -141,6 +143,27 @@ def test_no_file_of_a_folder_is_lost(spark, tmp_path):
     assert dict(fates.select("file_name", "status").collect()) == expected
 
 
+@pytest.mark.parametrize("table", ["downloads", "map_images"])
+def test_importing_a_folder_again_adds_only_its_new_files(spark, tmp_path, capsys, table):
+    (tmp_path / "inbox").mkdir()
+    for names in ("ab", "c", ""):
+        for name in names:
+            (tmp_path / "inbox" / name).write_text(name)
+        cli.main(["import", table, str(tmp_path / "inbox"), str(tmp_path)])
+        assert f"{table}: {len(names)} rows added" in capsys.readouterr().out
+    assert sorted(row.content for row in read_table(spark, str(tmp_path), table).collect()) == [b"a", b"b", b"c"]
+
+
+def test_imported_files_are_stored_in_id_order(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in range(60):
+        (tmp_path / "inbox" / f"{number}.zip").touch()
+    cli.main(["import", "downloads", str(tmp_path / "inbox"), str(tmp_path)])
+    parts = sorted((tmp_path / "downloads.parquet").glob("part-*"))
+    ids = [number for part in parts for number in pq.read_table(part)["download_id"].to_pylist()]
+    assert len(ids) == 60 and ids == sorted(ids)
+
+
 def test_export_is_read_by_header_name_and_its_rejections_are_recorded(spark, empty_dir, tmp_path):
     (tmp_path / "in").mkdir()
     text = 'uf;id;extra;causa_acidente\r\nSP;1;x;"a;""b""\nc"\r\nRJ;2;x;y;surplus\nNA;-5\n'
