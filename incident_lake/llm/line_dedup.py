@@ -20,10 +20,10 @@ _BLOCK_CHARS = 32
 _CHARS_PER_TASK = 2_000_000
 
 
-def _lines(texts: DataFrame, min_chars: int) -> DataFrame:
-    """The trimmed lines that are long enough to be judged, numbered from 0 in their document."""
+def _lines(texts: DataFrame) -> DataFrame:
+    """The trimmed lines that are not blank, numbered from 0 in their document."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", _trimmed(F.col("line"))).where(F.length("line") >= min_chars)
+    return lines.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
 
 
 def _trimmed(line: Column) -> Column:
@@ -140,15 +140,15 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10) ->
 
     A line goes if an earlier one of the input, by ``doc_id`` and then line number, is within ``max_edits``
     insertions, deletions or substitutions of a character. Lines end at LF, and are compared without the spaces, tabs
-    and CRs at their ends. Those of fewer than ``min_chars`` characters, such as blank lines and brackets, resemble
-    each other by chance and always stay. A line of n characters has about n ** ``max_edits`` variants.
+    and CRs at their ends. Blank lines always stay. Lines of fewer than ``min_chars`` characters resemble others by
+    chance, so they match only their exact copies. A line of n characters has about n ** ``max_edits`` variants.
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars")
     texts = texts_of(docs)
-    lines = _lines(texts, min_chars)
+    lines = _lines(texts)
     digest = F.substring(F.unhex(F.sha2("line", 256)), 1, 16)
-    probes = _segment_probes(F.col("line"), F.col("chars"), max_edits)
+    probes = F.when(F.col("chars") >= min_chars, _segment_probes(F.col("line"), F.col("chars"), max_edits))
     prints = lines.withColumn("chars", F.length("line")).select(*_PLACE, digest.alias("digest"), probes.alias("probes"))
     firsts = spool(prints.groupBy("digest").agg(F.min(F.struct(*_PLACE, "probes")).alias("first")).select("first.*"))
     removed = lines.select(_PLACE).join(firsts, _PLACE, "left_anti")

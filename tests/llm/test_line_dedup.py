@@ -18,13 +18,16 @@ def within(one: str, other: str, edits: int) -> bool:
 
 
 def by_hand(texts: dict[int, str], max_edits: int = 1, min_chars: int = 10) -> list[dict]:
-    seen, rows = set(), []
+    seen, short, rows = set(), set(), []
     for doc_id, text in texts.items():
         lines, removed = text.split("\n"), []
         for number, line in enumerate(line.strip(" \t\r") for line in lines):
             if len(line) >= min_chars:
                 removed += [number] * any(within(line, earlier, max_edits) for earlier in seen)
                 seen.add(line)
+            elif line:
+                removed += [number] * (line in short)
+                short.add(line)
         left = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         counts = {"n_lines": len(lines), "n_removed": len(removed)}
         rows.append({"doc_id": doc_id, "removed_lines": removed, "text": left} | counts)
@@ -45,9 +48,18 @@ def test_every_kind_of_edit_is_found_at_every_place(spark, max_edits):
     assert_rows(line_report(frame_of(spark, texts), max_edits, 3), by_hand(texts, max_edits, 3))
 
 
+def test_a_short_footer_stays_only_where_it_first_occurs(spark):
+    rng = random.Random(3)
+    bodies = {n: f"{prose(rng, 12)}\n\n{prose(rng, 12)}" for n in range(60)}
+    texts = {n: f"{body}\n Share.\r" for n, body in bodies.items()}
+    texts |= {60: texts[5], 61: "Shore.\nx\n \nx\n \nx"}
+    cleaned = drop_repeated_lines(frame_of(spark, texts))
+    assert dict(cleaned.select("doc_id", "text").collect()) == bodies | {0: texts[0], 61: "Shore.\nx\n \n "}
+
+
 def test_documents_that_lose_everything_go(spark):
     texts = {1: "the first line\n}", 2: "  the first lime\r\n\n", 3: None, 4: "the first line\n}\nanother line"}
-    expected = {1: texts[1], 3: None, 4: "}\nanother line"}
+    expected = {1: texts[1], 3: None, 4: "another line"}
     cleaned = drop_repeated_lines(frame_of(spark, texts))
     assert dict(cleaned.select("doc_id", "text").collect()) == expected
     assert cleaned.columns == ["doc_id", "text", "lang", "source", "n_chars"]
