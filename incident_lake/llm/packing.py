@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incident_lake.functions.numbers import sum_or_zero
-from incident_lake.llm.batches import binary_column, borders, map_batches, runs
+from incident_lake.llm.batches import binary_column, borders, map_batches, ranges, runs
 from incident_lake.llm.corpus import draw, texts_of
 from incident_lake.llm.tokens import Encoded, Vocabulary
 from incident_lake.operators.skew import task_count
 from incident_lake.sources.scratch import spool
 
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
-_QUERY_TERMS = 32
+# From this share of a shard's documents on, adding a term's whole row is cheaper than following its postings.
+_DENSE_SHARE = 1 / 8
 _PLACES = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 
 
@@ -44,7 +45,7 @@ class Statistics:
 
 
 class InvertedIndex:
-    """The BM25 postings of one shard's documents."""
+    """The BM25 postings of one shard's documents. A frequent term also has its weights as one ``dense`` row."""
 
     def __init__(self, documents: list[np.ndarray], statistics: Statistics) -> None:
         terms, counts = zip(*map(_term_counts, documents))
@@ -58,16 +59,20 @@ class InvertedIndex:
         self.posted_documents, self.posted_weights = owners[order], self.weights[order]
         self.posting_counts = np.bincount(self.terms)
         self.posting_starts = borders(self.posting_counts)
+        frequent = np.flatnonzero(self.posting_counts >= max(_DENSE_SHARE * len(documents), 2))
+        self.rows = np.full(len(self.posting_counts), -1)
+        self.dense = np.zeros((len(frequent), len(documents)), self.weights.dtype)
+        for row, term in enumerate(frequent):
+            postings = slice(*self.posting_starts[term : term + 2])
+            self.rows[term], self.dense[row, self.posted_documents[postings]] = row, self.posted_weights[postings]
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the weightiest terms that the seed shares with any other."""
-        own = slice(*self.edges[seed : seed + 2])
-        weights = self.weights[own] * (self.posting_counts[self.terms[own]] > 1)
-        query = self.terms[own][np.argsort(-weights, kind="stable")[:_QUERY_TERMS]]
-        lists = list(map(slice, self.posting_starts[query].tolist(), self.posting_starts[1:][query].tolist()))
-        documents = np.concatenate([self.posted_documents[postings] for postings in lists])
-        weights = np.concatenate([self.posted_weights[postings] for postings in lists])
-        return np.bincount(documents, weights, len(self.edges) - 1)
+        """Every document's BM25 score for all distinct terms of the seed."""
+        query = self.terms[slice(*self.edges[seed : seed + 2])]
+        rows = self.rows.take(query)
+        postings = ranges(self.posting_starts.take(query[rows < 0]), self.posting_counts.take(query[rows < 0]))
+        documents, weights = self.posted_documents.take(postings), self.posted_weights.take(postings)
+        return np.bincount(documents, weights, len(self.edges) - 1) + self.dense[rows[rows >= 0]].sum(axis=0)
 
 
 def _fill(documents: list[np.ndarray], index: InvertedIndex, window: int) -> Iterator[tuple[int, int, int, int]]:

@@ -149,3 +149,10 @@ def test_index_scores_follow_bm25():
 
     expected = [weight(1, ids) + weight(2, ids) for ids in documents]
     assert InvertedIndex(documents, Statistics(rarity, 2.5)).scores(0) == pytest.approx(expected)
+
+
+def test_every_term_of_a_long_seed_counts():
+    rarity = np.linspace(2, 1, 200, dtype=np.float32)
+    documents = [np.arange(200), np.arange(10), np.arange(100, 200), *[np.arange(195, 200)] * 30]
+    expected = [rarity[ids].sum() * 2.2 / (1 + 1.2 * (0.25 + 0.75 * len(ids) / 50)) for ids in documents]
+    assert InvertedIndex(documents, Statistics(rarity, 50)).scores(0) == pytest.approx(expected, rel=1e-5)
