@@ -19,7 +19,7 @@ class ForestSettings:
     """What counts as a link, and the forest that looks for links.
 
     A signature has one label of ``depth`` MinHash values for each of the ``trees``. ``target_recall`` is the
-    expected share of links found, and the least chance with which one at the threshold becomes a candidate.
+    least chance with which a link is found, even one at the threshold.
     """
 
     shingle_words: int = 5
@@ -107,12 +107,12 @@ def ascend(sets: list[np.ndarray], labels: np.ndarray, open_pairs: np.ndarray, s
     """Which of the pairs that the square matrix ``open_pairs`` marks are links.
 
     The search starts at the leaves of all tries and shortens the matched prefix level by level, verifying the exact
-    similarity of the pairs that each level adds. A link found with chance p stands for 1/p links, and one at the
-    threshold is always assumed. The search stops once the links found make up the target share of that estimate.
+    similarity of the pairs that each level adds. It stops once no pair is waiting, or at the prefix that gives a link
+    at the threshold the target recall. So the chance of finding a link does not depend on the links around it.
     """
     sizes, nodes, bits = np.array([len(shingles) for shingles in sets]), _trie_nodes(labels), _bit_rows(sets)
     waiting = open_pairs & (np.minimum.outer(sizes, sizes) / np.maximum.outer(sizes, sizes) >= settings.threshold)
-    links, found = np.zeros_like(open_pairs), [np.array([settings.threshold])]
+    links = np.zeros_like(open_pairs)
     for prefix in range(settings.depth, settings.shortest_prefix - 1, -1):
         met = np.zeros_like(waiting)
         for tree in nodes[prefix - 1]:
@@ -122,8 +122,6 @@ def ascend(sets: list[np.ndarray], labels: np.ndarray, open_pairs: np.ndarray, s
             common = np.bitwise_count(bits.take(one, axis=0) & bits.take(other, axis=0)).sum(axis=1, dtype=np.int64)
             similarity = common / (sizes[one] + sizes[other] - common)
             links[one, other] = similarity >= settings.threshold
-            found.append(similarity[similarity >= settings.threshold])
-        recall = 1 / np.mean(1 / settings.recall(np.concatenate(found), prefix))
-        if recall >= settings.target_recall or not waiting.any():
+        if not waiting.any():
             break
     return links

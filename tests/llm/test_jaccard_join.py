@@ -69,6 +69,18 @@ def test_a_lower_target_recall_stops_at_longer_prefixes():
         ascend(sets, signatures(sets, ForestSettings(trees=2)), pairs, ForestSettings(trees=2))
 
 
+def test_many_close_links_do_not_end_the_search_for_a_weak_one():
+    settings = ForestSettings()
+    sets = [np.append(np.arange(400), 1_000 + n).astype(np.uint64) for n in range(60)]
+    sets += [np.arange(start, start + 90, dtype=np.uint64) for start in (2_000, 2_010)]
+    # The last two sets have a similarity of 0.8, and labels that agree on the shortest prefix only.
+    labels = np.zeros((62, settings.trees, settings.depth), "<u2")
+    labels[60:] = 1
+    labels[61, :, settings.shortest_prefix :] = 2
+    links = ascend(sets, labels, np.triu(np.ones((62, 62), bool), 1), settings)
+    assert links[60, 61] and links.sum() == 60 * 59 // 2 + 1
+
+
 def test_components_of_chains_and_hubs(spark):
     rng = random.Random(8)
     path = rng.sample(range(100), 100)
