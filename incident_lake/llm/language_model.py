@@ -4,8 +4,9 @@ A token is a run of characters other than ASCII white space, with A to Z in lowe
 The model has two parts, and both are learned from all training documents:
 
 * exact counts of all tokens, which stay a table, however large;
-* a ``WordNetwork`` over a shortlist of the most frequent tokens and one symbol for all others. These others share
-  that symbol's probability in proportion to their counts plus one, so every text has a proper probability.
+* a ``WordNetwork`` over a shortlist of the most frequent tokens and frequency bands for all others: one for each
+  doubling of the count, and one for the rarest and unseen tokens. The tokens of a band share its symbol's
+  probability in proportion to their counts plus one, so every text has a proper probability.
 
 The network is trained by parameter averaging. After a warm-up on a bounded sample gives them a common start, all
 tasks run truncated backpropagation over their own documents, and their weights are averaged by tokens seen.
@@ -34,6 +35,8 @@ _END = ""
 _CHUNK_BYTES = 8 << 20
 _COUNTED_WORDS = 1 << 20
 _WARM_UP_LANES = 32
+# Words with a smaller share of the tokens form the last band, so the words of the other bands fit into a task.
+_RAREST_SHARE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -78,11 +81,15 @@ def _token_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The common words by falling count. ``counts`` and ``symbols`` have one more entry, for any other word."""
+    """The common words by falling count. ``counts`` and ``symbols`` have one more entry, for any other word.
+
+    ``masses`` holds for each symbol the counts plus one of all words that it stands for.
+    """
 
     words: pa.Array
     counts: np.ndarray
     symbols: np.ndarray
+    masses: np.ndarray
 
     @property
     def end(self) -> int:
@@ -136,15 +143,21 @@ class LanguageModel:
         counts = _token_counts(texts)
         ends = F.when(F.col("word") == _END, F.col("count"))
         tokens, distinct, documents = counts.agg(sum_or_zero(F.col("count")), F.count("*"), sum_or_zero(ends)).first()
-        common = _commonest(counts.where(F.col("word") != _END), max(settings.common_words, settings.shortlist))
+        # Words seen once are always in the last band, where they teach the network to expect unseen ones.
+        least = max(math.ceil(tokens * _RAREST_SHARE), 2)
+        wanted = max(settings.common_words, settings.shortlist, counts.where(F.col("count") >= least).count())
+        common = _commonest(counts.where(F.col("word") != _END), wanted)
         known = np.concatenate([[documents], common["count"].to_numpy(), [0]])
 
-        # The shortlist starts with the end. All other tokens, and one unseen, make up the symbol after it.
-        listed = known[: min(settings.shortlist, len(known) - 1)] + 1
-        mass = np.append(listed, max(tokens + distinct + 1 - listed.sum(), 1))
+        # The shortlist starts with the end. The last band takes the tokens that are not common too, and one unseen.
+        listed = min(settings.shortlist, len(known) - 1)
+        _, bands = np.unique(np.frexp(known[listed:] // least)[1], return_inverse=True)
+        groups = np.concatenate([np.arange(listed), listed + bands])
+        mass = np.bincount(groups, known + 1)
+        mass[groups[-1]] += max(tokens + distinct + 1 - mass.sum(), 0)
         order = np.argsort(-mass, kind="stable")
-        symbols = np.argsort(order)[np.minimum(np.arange(len(known)), len(listed))].astype(np.int32)
-        lexicon = _Lexicon(pa.concat_arrays([pa.array([_END]), *common["word"].chunks]), known, symbols)
+        symbols = np.argsort(order)[groups].astype(np.int32)
+        lexicon = _Lexicon(pa.concat_arrays([pa.array([_END]), *common["word"].chunks]), known, symbols, mass[order])
         network = WordNetwork.untrained(mass[order], symbols[0], settings.width, settings.classes, settings.seed)
 
         def warm_up(own: WordNetwork, batches: Iterator[pa.RecordBatch]) -> int:
@@ -165,12 +178,11 @@ class LanguageModel:
         empty text is its end token alone.
         """
         lexicon, network, steps = self.lexicon, self.network, self.settings.steps
-        everything, unlisted = self.tokens + self.distinct + 1, lexicon.symbols == lexicon.symbols[-1]
-        unlisted_mass = max(everything - int((lexicon.counts[~unlisted] + 1).sum()), 1)
+        everything = self.tokens + self.distinct + 1
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             logs = np.log10(lexicon.counts + 1)
-            shares = np.where(unlisted, logs - math.log10(unlisted_mass), 0)
+            shares = logs - np.log10(lexicon.masses)[lexicon.symbols]
             for chunk in chunks(batches, _CHUNK_BYTES):
                 entries, edges, rare_words = lexicon.read(chunk["text"])
                 known, rare, log_counts, log_shares = (
