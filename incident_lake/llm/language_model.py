@@ -8,14 +8,16 @@ The model has two parts, and both are learned from all training documents:
   doubling of the count, and one for the rarest and unseen tokens. The tokens of a band share its symbol's
   probability in proportion to their counts plus one, so every text has a proper probability.
 
-The network is trained by parameter averaging. After a warm-up on a bounded sample gives them a common start, all
-tasks run truncated backpropagation over their own documents, and their weights are averaged by tokens seen.
+The network is trained by parameter averaging. After a warm-up on a bounded sample gives them a common start, its
+copies run truncated backpropagation over one shard each, and their weights are averaged by tokens seen. Hashes of
+``doc_id`` fix the shards and the order within them, so the weights depend neither on files nor on cores.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from copy import deepcopy
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incident_lake.functions.numbers import stable_sum, sum_or_zero
-from incident_lake.llm.batches import borders, chunks, map_batches, split_words
+from incident_lake.llm.batches import borders, chunks, map_batches, runs, split_words
 from incident_lake.llm.corpus import draw, texts_of
 from incident_lake.llm.word_network import WordNetwork
-from incident_lake.operators.skew import BROADCAST_ROWS
+from incident_lake.operators.skew import BROADCAST_ROWS, task_count
 from incident_lake.sources.scratch import spool
 
 # No word is empty, so the empty string can stand for the end of a document.
@@ -44,7 +46,8 @@ class ModelSettings:
     """The network's size and how it is trained.
 
     The counts of the ``common_words`` most frequent tokens travel with the tasks. Only rarer ones are joined with
-    the table of counts, which spares that join its hot keys and changes no result.
+    the table of counts, which spares that join its hot keys and changes no result. There are as many training
+    shards as it takes to keep their mean size within ``shard_tokens``.
     """
 
     shortlist: int = 1_024
@@ -57,6 +60,7 @@ class ModelSettings:
     warm_up_rate: float = 0.02
     common_words: int = BROADCAST_ROWS
     seed: int = 11
+    shard_tokens: int = 1 << 22
 
 
 def _token_counts(texts: DataFrame) -> DataFrame:
@@ -103,19 +107,34 @@ class _Lexicon:
         return entries, edges + np.arange(len(edges)), words.filter(found.is_null())
 
     def streams(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (self.symbols[self.read(chunk["text"])[0]] for chunk in chunks(batches, _CHUNK_BYTES))
+        """The symbols of one whole ``shard`` after the other, wherever the batches end."""
+        parts = (
+            chunk.slice(start, size)
+            for chunk in chunks(batches, _CHUNK_BYTES)
+            for start, size in zip(*runs(chunk["shard"].to_numpy()))
+        )
+        for _, shard in groupby(parts, lambda part: part["shard"][0].as_py()):
+            yield np.concatenate([self.symbols[self.read(part["text"])[0]] for part in shard])
+
+
+def _sharded(texts: DataFrame, shards: int) -> DataFrame:
+    """The texts by ``shard``, in a random order that their ids fix."""
+    placed = texts.withColumn("shard", F.floor(draw("shard") * shards))
+    dealt = placed.repartition(task_count(texts.sparkSession, shards), "shard")
+    return dealt.sortWithinPartitions("shard", draw("order"), "doc_id")
 
 
-def _averaged(network: WordNetwork, texts: DataFrame, learn) -> WordNetwork:
-    """Let each task ``learn`` with its own copy of the network, and average the copies by the tokens they saw."""
+def _averaged(network: WordNetwork, lexicon: _Lexicon, sharded: DataFrame, learn) -> WordNetwork:
+    """Let a copy of the network ``learn`` from each shard, and average the copies by the tokens they saw."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = deepcopy(network)
-        if seen := learn(own, batches):
+        for stream in lexicon.streams(batches):
+            own = deepcopy(network)
+            seen = learn(own, stream)
             flat = np.concatenate([value.ravel() for value in own.weights.values()]).astype(np.float64)
             yield pa.record_batch({"place": np.arange(len(flat)), "sum": flat * seen, "seen": np.full(len(flat), seen)})
 
-    copies = map_batches(texts, train, "place bigint, sum double, seen bigint")
+    copies = map_batches(sharded, train, "place bigint, sum double, seen bigint")
     means = copies.groupBy("place").agg((stable_sum(F.col("sum")) / F.sum("seen")).alias("mean")).toArrow()
     if not len(means):
         return network
@@ -160,15 +179,16 @@ class LanguageModel:
         lexicon = _Lexicon(pa.concat_arrays([pa.array([_END]), *common["word"].chunks]), known, symbols, mass[order])
         network = WordNetwork.untrained(mass[order], symbols[0], settings.width, settings.classes, settings.seed)
 
-        def warm_up(own: WordNetwork, batches: Iterator[pa.RecordBatch]) -> int:
-            return own.train(lexicon.streams(batches), settings.steps, _WARM_UP_LANES, settings.warm_up_rate)
+        def warm_up(own: WordNetwork, stream: np.ndarray) -> int:
+            return own.train([stream], settings.steps, _WARM_UP_LANES, settings.warm_up_rate)
 
-        def learn(own: WordNetwork, batches: Iterator[pa.RecordBatch]) -> int:
-            return own.train(lexicon.streams(batches), settings.steps, settings.lanes, settings.learning_rate)
+        def learn(own: WordNetwork, stream: np.ndarray) -> int:
+            return own.train([stream], settings.steps, settings.lanes, settings.learning_rate)
 
         sample = texts.where(draw("warm-up") * tokens < settings.warm_up_tokens)
-        network = _averaged(network, sample.repartition(1).sortWithinPartitions(draw("order")), warm_up)
-        return cls(counts, tokens, distinct, lexicon, _averaged(network, texts, learn), settings)
+        network = _averaged(network, lexicon, _sharded(sample, 1), warm_up)
+        network = _averaged(network, lexicon, _sharded(texts, -(-tokens // settings.shard_tokens)), learn)
+        return cls(counts, tokens, distinct, lexicon, network, settings)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every document's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
