@@ -1,6 +1,6 @@
 """Packing documents into training sequences together with their lexical neighbours.
 
-Documents are dealt into shards of bounded size, so that those with a common rare token tend to share one. Each
+Documents are dealt into shards of bounded size, so that those with common weighty tokens tend to share one. Each
 shard gets a BM25 inverted index over token ids, weighted by the document frequencies of the whole corpus. A seed
 document opens a sequence and serves as the query; the unused documents follow by falling score until the sequence
 is full. The one that does not fit is cut, and its rest seeds the next sequence. So only the last sequence of a
@@ -14,19 +14,22 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_lake.functions.numbers import sum_or_zero
-from incident_lake.llm.batches import binary_column, borders, map_batches, ranges, runs
-from incident_lake.llm.corpus import draw, texts_of
+from incident_lake.functions.numbers import quotient, sum_or_zero
+from incident_lake.llm.batches import binary_column, borders, chunks, map_batches, ranges, runs
+from incident_lake.llm.corpus import draw, measured, texts_of
 from incident_lake.llm.tokens import Encoded, Vocabulary
+from incident_lake.operators.ordering import running_totals
 from incident_lake.operators.skew import task_count
 from incident_lake.sources.scratch import spool
 
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 # From this share of a shard's documents on, adding a term's whole row is cheaper than following its postings.
 _DENSE_SHARE = 1 / 8
+_CHUNK_BYTES = 1 << 19
+_TOPICS = [f"topic_{level}" for level in range(8)]
 _PLACES = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 
 
@@ -44,17 +47,22 @@ class Statistics:
     mean_length: float
 
 
+def _weighted_terms(documents: list[np.ndarray], statistics: Statistics) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's distinct terms end to end, their BM25 weights, and the borders between the documents."""
+    terms, counts = zip(*map(_term_counts, documents))
+    sizes = np.array([len(found) for found in terms])
+    terms, counts = np.concatenate(terms), np.concatenate(counts)
+    lengths = np.array([len(ids) for ids in documents], np.float32) / statistics.mean_length
+    damping = np.repeat(_SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths), sizes)
+    return terms, statistics.rarity.take(terms) * counts * (_SATURATION + 1) / (counts + damping), borders(sizes)
+
+
 class InvertedIndex:
     """The BM25 postings of one shard's documents. A frequent term also has its weights as one ``dense`` row."""
 
     def __init__(self, documents: list[np.ndarray], statistics: Statistics) -> None:
-        terms, counts = zip(*map(_term_counts, documents))
-        self.edges = borders(np.array([len(found) for found in terms]))
-        self.terms, counts = np.concatenate(terms), np.concatenate(counts)
+        self.terms, self.weights, self.edges = _weighted_terms(documents, statistics)
         owners = np.repeat(np.arange(len(documents), dtype=np.int32), np.diff(self.edges))
-        lengths = np.array([len(ids) for ids in documents], np.float32) / statistics.mean_length
-        damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths)
-        self.weights = statistics.rarity.take(self.terms) * counts * (_SATURATION + 1) / (counts + damping.take(owners))
         order = np.argsort(self.terms, kind="stable")
         self.posted_documents, self.posted_weights = owners[order], self.weights[order]
         self.posting_counts = np.bincount(self.terms)
@@ -89,15 +97,13 @@ def _fill(documents: list[np.ndarray], index: InvertedIndex, window: int) -> Ite
 
 
 def _encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each document's ``ids``, their number, and a ``topic``: the first of its tokens in a fixed random order."""
+    """Each document's ``ids`` and their number."""
 
     def describe(parts: Encoded) -> Iterator[pa.RecordBatch]:
-        turns = np.random.default_rng(0).permutation(vocabulary.size).astype(np.int32)
         for doc_ids, ids, edges in parts:
-            columns = doc_ids, np.minimum.reduceat(turns[ids], edges[:-1]), np.diff(edges), binary_column(ids, edges)
-            yield pa.record_batch(list(columns), ["doc_id", "topic", "n_tokens", "ids"])
+            yield pa.record_batch([doc_ids, np.diff(edges), binary_column(ids, edges)], ["doc_id", "n_tokens", "ids"])
 
-    return spool(vocabulary.apply(texts_of(docs), describe, "doc_id bigint, topic int, n_tokens bigint, ids binary"))
+    return spool(vocabulary.apply(texts_of(docs), describe, "doc_id bigint, n_tokens bigint, ids binary"))
 
 
 def _statistics(encoded: DataFrame, size: int, id_type: str, documents: int, tokens: int) -> Statistics:
@@ -116,14 +122,33 @@ def _statistics(encoded: DataFrame, size: int, id_type: str, documents: int, tok
     return Statistics(rarity.astype(np.float32), tokens / max(documents, 1))
 
 
-def _sharded(encoded: DataFrame, shard_tokens: int) -> DataFrame:
-    """Add ``shard``. Topics lie end to end by their tokens, so a large topic spreads evenly over many shards."""
-    # One row per token of the vocabulary at most.
-    topics = encoded.groupBy("topic").agg(F.sum("n_tokens").alias("size"))
-    topics = topics.withColumn("end", F.sum("size").over(Window.orderBy("topic")))
-    position = F.col("end") - F.col("size") * (1 - draw("shard"))
-    placed = encoded.join(F.broadcast(topics), "topic")
-    return placed.select(F.floor(position / shard_tokens).alias("shard"), "doc_id", "ids")
+def _min_hashes(documents: list[np.ndarray], statistics: Statistics, waits: np.ndarray) -> Iterator[np.ndarray]:
+    """For each row of exponential ``waits``, one term of each document, chosen in proportion to its BM25 weight."""
+    terms, weights, edges = _weighted_terms(documents, statistics)
+    terms, sizes = terms.astype(np.int64), np.diff(edges)
+    for row in waits:
+        turns = row.take(terms) / weights
+        winners = np.flatnonzero(turns == np.repeat(np.minimum.reduceat(turns, edges[:-1]), sizes))
+        yield terms[winners[np.searchsorted(winners, edges[:-1])]]
+
+
+def _sharded(encoded: DataFrame, statistics: Statistics, id_type: str, shard_tokens: int) -> DataFrame:
+    """Add ``shard``. Documents lie end to end by their min-hashes, each of which splits the topics of the one before.
+
+    A draw orders only the documents that agree in all of them, so copies are parted only where a shard is full.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waits = np.random.default_rng(0).exponential(size=(len(_TOPICS), len(statistics.rarity))).astype(np.float32)
+        for chunk in chunks(batches, _CHUNK_BYTES, "ids"):
+            topics = _min_hashes([np.frombuffer(ids, id_type) for ids in chunk["ids"].to_pylist()], statistics, waits)
+            yield pa.record_batch([chunk["doc_id"], chunk["n_tokens"], *topics], columns)
+
+    columns = ["doc_id", "n_tokens", *_TOPICS]
+    described = spool(map_batches(encoded, describe, ", ".join(f"{name} bigint" for name in columns)))
+    placed = running_totals(described, [*_TOPICS, draw("shard"), "doc_id"], {"end": F.col("n_tokens")})
+    shards = placed.select("doc_id", quotient(F.col("end") - F.col("n_tokens"), shard_tokens).alias("shard"))
+    return encoded.join(measured(shards), "doc_id").select("shard", "doc_id", "ids")
 
 
 def pack_sequences(
@@ -153,5 +178,6 @@ def pack_sequences(
 
     shard_tokens = window * shard_windows
     tasks = task_count(docs.sparkSession, tokens // shard_tokens // 2)
-    dealt = _sharded(encoded, shard_tokens).repartition(tasks, "shard").sortWithinPartitions("shard", "doc_id")
+    sharded = _sharded(encoded, statistics, id_type, shard_tokens)
+    dealt = sharded.repartition(tasks, "shard").sortWithinPartitions("shard", "doc_id")
     return map_batches(dealt, pack, ", ".join(f"{name} bigint" for name in _PLACES) + ", ids binary")

@@ -139,6 +139,17 @@ def test_packing_keeps_topics_together(spark):
     assert sum(len(mix) > 1 for mix in sequences.values()) <= 3 < len(sequences) / 5
 
 
+def test_copies_share_a_shard_although_all_documents_have_the_same_common_words(spark):
+    rng = random.Random(5)
+    common = prose(rng, 300)
+    originals = [f"{common} {prose(rng, 6, 'de')} {prose(rng, 6, 'es')}" for _ in range(100)]
+    docs, shards = frame_of(spark, dict(enumerate(originals * 2))), defaultdict(set)
+    for piece in collected(pack_sequences(docs, Vocabulary.load(WORD_END_VOCABULARY), window=512, shard_windows=24)):
+        shards[piece["doc_id"] % 100].add(piece["sequence_id"] >> 32)
+    used = len(set().union(*shards.values()))
+    assert used > 5 and sum(len(found) > 1 for found in shards.values()) < used
+
+
 def test_index_scores_follow_bm25():
     documents = [np.array(ids, "<u2") for ids in ([1, 1, 2], [1, 3], [2, 2, 2, 4], [5])]
     rarity = np.array([0, 1, 2, 3, 4, 5], np.float32)
