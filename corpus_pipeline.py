@@ -33,7 +33,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines within one edit of an earlier one, and the documents of which nothing else remains.
 
-    Null and empty texts have no line to lose and stay. ``n_chars`` follows the new text.
+    Short lines go only as exact repeats. Null and empty texts have no line to lose and stay. ``n_chars`` follows the
+    new text.
     """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
