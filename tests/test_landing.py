@@ -1,15 +1,20 @@
 """Archives are judged like a direct reading of them, and the landing folder holds exactly what landed."""
 
+import hashlib
 import io
 
+import pyarrow as pa
 import pytest
 
+from incident_lake.functions.dialect import SAMPLE_BYTES
 from incident_lake.jobs.landing import land_archives, land_files
 from incident_lake.plans import files as queries
+from incident_lake.settings import MIB
+from incident_lake.sources import archives
 from incident_lake.sources.object_store import LandingArea, put_objects
 from tests import awkward
 from tests.by_hand import files
-from tests.helpers import as_table, assert_rows, at, collected, files_under, rows_of
+from tests.helpers import as_table, assert_rows, at, collected, files_under, rows_of, zipped
 
 
 def test_members_are_listed(spark, data_dir):
@@ -92,3 +97,12 @@ def test_object_of_the_wrong_size_fails_the_job(spark, tmp_path):
     objects = spark.createDataFrame([("a.csv", 9, "", b"short")], ["object_key", "size_bytes", "sha256", "content"])
     with pytest.raises(OSError, match="wrong size, such as a.csv"):
         put_objects(objects, LandingArea(spark, str(tmp_path / "landing")))
+
+
+def test_samples_of_a_large_batch_of_archives_are_handed_on_in_small_pieces():
+    text = b"1;2\n" * SAMPLE_BYTES
+    batch = pa.array([zipped({"a.csv": text})] * 500 + [None]), pa.array(["a.csv"] * 501)
+    pieces = list(archives.measure(iter([batch])))
+    measured = {"size_bytes": len(text), "sha256": hashlib.sha256(text).hexdigest(), "sample": text[:SAMPLE_BYTES]}
+    assert max(piece.nbytes for piece in pieces) < 8 * MIB
+    assert pa.concat_arrays(pieces).to_pylist() == [measured] * 500 + [None]
