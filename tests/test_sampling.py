@@ -1,10 +1,15 @@
 """Splits, folds and bootstrap samples have exact sizes, look random and ignore storage order."""
 
+import re
+
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from incident_lake.functions.numbers import random_bits
 from incident_lake.operators import sampling
+from incident_lake.operators.ordering import shuffled
 from incident_lake.plans import learning
 from tests.helpers import assert_rows, collected, rows_of
 
@@ -64,3 +69,13 @@ def test_bootstrap_samples_are_exact_independent_and_repeatable(rows, fan_out_bi
 )
 def test_every_row_is_kept(spark, data_dir, query):
     assert_rows(query(spark, data_dir).select("row_id", "label"), rows_of(data_dir, "training_vectors"))
+
+
+@pytest.mark.parametrize("by", [[], ["label"]])
+def test_shuffling_sorts_by_a_plain_number_and_keeps_null_groups(rows, no_broadcasts, capsys, by):
+    rows = rows.withColumn("label", F.nullif("label", F.lit(0)))
+    placed = shuffled(rows, ["row_id"], 1, "test", by).drop("position_total")
+    placed.explain()
+    assert re.search(r"Sort \[_slice_no#.*_draw#", capsys.readouterr().out)
+    order = Window.partitionBy(*by).orderBy(random_bits(1, "test", "row_id"))
+    assert_rows(placed, collected(rows.withColumn("position", F.row_number().over(order))))
