@@ -1,6 +1,7 @@
 """Neighbours equal a search over all pairs, and synthetic rows lie between real neighbours."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -128,3 +129,15 @@ def test_number_of_synthetic_rows(spark, labels, ratio, added):
 def test_single_minority_row_is_an_error(spark):
     with pytest.raises(ValueError, match="one row"):
         oversample(_frame(spark, [0, 1, 1]), 2)
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+def test_few_members_are_ranked_and_gaps_below_single_precision_still_count(monkeypatch, scale):
+    generator, ids = np.random.default_rng(4), np.arange(700)
+    points = scale * np.hstack([np.eye(9)[generator.integers(9, size=700)], 1e-5 * generator.random((700, 1))])
+    rows, partition = cells.Points(as_block(points), ids), Mock(wraps=np.partition)
+    monkeypatch.setattr(np, "partition", partition)
+    _, neighbour_id, _ = cells.nearest(rows, np.full(700, np.inf), rows, 5, 1.0, 700)
+    assert max(call.args[0].shape[1] for call in partition.call_args_list) < 200
+    squared = ((points[:, None] - points) ** 2).sum(axis=2)
+    assert neighbour_id.tolist() == squared.argsort(axis=1)[:, 1:6].ravel().tolist()
