@@ -1,5 +1,8 @@
 """Trees equal those of a plain recursion, whether their nodes are split inside a task or across the cluster."""
 
+import re
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from incident_lake.operators.splits import best_splits
 from incident_lake.operators.stored_forests import split_gains
 from incident_lake.plans import learning
 from incident_lake.settings import ForestSettings
-from incident_lake.sources.scratch import freeze
+from incident_lake.sources.scratch import freeze, spool
 from incident_lake.sources.tables import read_table
 from tests import awkward
 from tests.by_hand.learning import tree
@@ -161,3 +164,14 @@ def test_bootstrap_weights_are_those_of_drawing_with_replacement(spark):
 )
 def test_subset_sizes(rule, size):
     assert ForestSettings(features_tried=rule).subset_size(110) == size
+
+
+def test_rows_that_no_tree_draws_are_dropped_before_any_shuffle(spark, no_broadcasts, monkeypatch, capsys):
+    rows, settings = spark.range(2_000).selectExpr("-id as load", "id as row_id"), ForestSettings(5, rows_per_tree=40)
+    stored = Mock(wraps=spool)
+    monkeypatch.setattr("incident_lake.operators.forest.spool", stored)
+    draws = draw_samples(rows, 2_000, settings)
+    stored.call_args.args[0].explain()
+    assert re.search("BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
+    monkeypatch.setattr("incident_lake.operators.forest.BROADCAST_IDS", 0)
+    assert sorted(draws.collect()) == sorted(draw_samples(rows, 2_000, settings).collect()) and draws.count() == 200
