@@ -130,15 +130,18 @@ def fetch_and_store(ledger: StoredLedger, answers: DataFrame, output_dir: str) -
     spark, rendering = answers.sparkSession, ledger.policy.rendering
     drained = fetching.drain(ledger.read(), answers, ledger.policy, ledger.now)
     bodies = answers.select("response_id", F.coalesce("body", F.lit(b"")).alias("content"))
-    bodies = bodies.withColumns({"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)})
+    facts = {"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
     accepted = drained.where(ledgers.is_uploaded() & (F.col("tries") > 0))
-    pictures = freeze(accepted.join(bodies.drop("content").distinct(), "response_id").select(
+    # Only accepted bodies are measured, and in the pass that stores them.
+    stored = [
+        put_objects(objects.withColumns(facts), LandingArea(spark, f"{output_dir}/store"), ["response_id", *facts])
+        for objects in joined_in_place(bodies, accepted.select("response_id", "object_key"), "response_id")
+    ]
+    pictures = freeze(accepted.join(reduce(DataFrame.union, stored).distinct(), "response_id").select(
         "request_key", "coordinate_key", "attempts", "response_id", "object_key", "content_type", "size_bytes",
         "sha256", "latitude", "longitude", F.lit(rendering.style).alias("style"),
         F.lit(float(rendering.zoom)).alias("zoom"),
     ))
-    for objects in joined_in_place(bodies, pictures.select("response_id", "object_key"), "response_id"):
-        put_objects(objects, LandingArea(spark, f"{output_dir}/store"))
     KeyedTable(spark, f"{output_dir}/pictures", "object_key", pictures.schema).upsert(pictures)
     ledger.replace(drained)
     return pictures

@@ -5,7 +5,7 @@ import io
 import posixpath
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from typing import BinaryIO
 from urllib.parse import quote
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from incident_lake.functions.text import base_name
 from incident_lake.sources.archives import open_member
+from incident_lake.sources.scratch import freeze
 from incident_lake.sources.versions import qualified
 
 _LONGEST_FILE_NAME = 255
@@ -84,12 +85,14 @@ class LandingArea:
         store.move(staged, target)
 
 
-def put_objects(objects: DataFrame, area: LandingArea) -> None:
+def put_objects(objects: DataFrame, area: LandingArea, keep: Sequence[str] = ()) -> DataFrame | None:
     """Write one object per row from the executors, and fail unless each then exists with the expected size.
 
     Rows have ``object_key``, ``size_bytes``, ``sha256`` and ``content``. If they have a ``member_path`` too,
-    the content is an archive and the object is that member of it.
+    the content is an archive and the object is that member of it. Given columns to ``keep``, it returns those of
+    the written rows, which can then be used without reading the contents again.
     """
+    listed = objects.select(*dict.fromkeys(["object_key", *keep])).schema
 
     def put(row: dict) -> bool:
         key, content = row["object_key"], row["content"]
@@ -100,9 +103,13 @@ def put_objects(objects: DataFrame, area: LandingArea) -> None:
 
     def put_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            failed = [row["object_key"] for row in batch.to_pylist() if not put(row)]
-            yield pa.record_batch({"object_key": pa.array(failed, pa.string())})
+            intact = pa.array(map(put, batch.to_pylist()), pa.bool_())
+            yield batch.select(listed.names).append_column("intact", intact)
 
-    failures, example = objects.mapInArrow(put_all, "object_key string").agg(F.count("*"), F.min("object_key")).first()
+    written = objects.mapInArrow(put_all, f"{listed.toDDL()}, intact boolean")
+    if keep:
+        written = freeze(written)
+    failures, example = written.where("not intact").agg(F.count("*"), F.min("object_key")).first()
     if failures:
         raise OSError(f"{failures} objects under {area.root} are missing or of the wrong size, such as {example}")
+    return written.select(*keep) if keep else None

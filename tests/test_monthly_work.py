@@ -1,6 +1,10 @@
 """The work of each month: taking in an export, claiming and fetching its pictures, and handing them to the model."""
 
+import hashlib
+import re
+from functools import partial
 from itertools import groupby
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +13,9 @@ from incident_lake import cli
 from incident_lake.functions.text import MISSING_MARKERS
 from incident_lake.jobs.fetching import StoredLedger, fetch_and_store
 from incident_lake.jobs.imports import ExportCycle
-from incident_lake.operators.deliveries import RAW_COLUMNS
+from incident_lake.operators.deliveries import RAW_COLUMNS, incident_records
+from incident_lake.operators.ledger import LEDGER_COLUMNS, recover
+from incident_lake.operators.skew import joined_in_place
 from incident_lake.plans import ledger, ledger_sql, pictures, places_sql
 from incident_lake.plans.inputs import AS_OF, POLICY, stored_ledger
 from incident_lake.sources.tables import read_table
@@ -66,6 +72,38 @@ def test_pictures_are_stored_before_the_ledger_claims_them(spark, awkward_dir, t
     assert files_under(tmp_path / "store") == {row.object_key: b"%d" % row.response_id for row in stored.collect()}
 
 
+def test_each_body_is_read_once(spark, awkward_dir, tmp_path):
+    log, reads = read_table(spark, awkward_dir, "fetch_responses"), spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def body(response_id):
+        reads.add(1)
+        return b"%d" % response_id
+
+    answers = log.withColumn("body", body("response_id"))
+    assert fetch_and_store(stored_ledger(spark, awkward_dir, str(tmp_path)), answers, str(tmp_path)).collect()
+    assert 0 < reads.value <= log.count()
+
+
+@pytest.mark.parametrize("rows_per_part", [2, 100])
+def test_null_and_repeated_answers_are_listed_as_stored(spark, tmp_path, monkeypatch, rows_per_part):
+    monkeypatch.setattr("incident_lake.jobs.fetching.joined_in_place", partial(joined_in_place, rows=rows_per_part))
+    queue = [awkward.request(place) for place in awkward.PLACES[:4]]
+    keys = [row["request_key"] for row in queue]
+    # Made up for the test: an answer that comes twice, one without a body, one without an id and one without a request.
+    log = [
+        {"response_id": number, "request_key": key, "attempt": 1, "http_status": 200, "content_type": "image/png"}
+        for number, key in [(1, keys[0]), (1, keys[0]), (2, keys[1]), (3, keys[2]), (None, keys[3]), (4, None)]
+    ]
+    folder = write_tables(tmp_path / "inputs", request_ledger=queue, fetch_responses=log)
+    answers = read_table(spark, folder, "fetch_responses").withColumn("body", F.when(F.col("response_id") != 2, b"map"))
+    stored = fetch_and_store(stored_ledger(spark, folder, str(tmp_path)), answers, str(tmp_path))
+    bodies = {1: b"map", 2: b"", 3: b"map"}
+    facts = [(number, len(body), hashlib.sha256(body).hexdigest()) for number, body in bodies.items()]
+    assert sorted(stored.select("response_id", "size_bytes", "sha256").collect()) == facts
+    assert files_under(tmp_path / "store") == {row.object_key: bodies[row.response_id] for row in stored.collect()}
+
+
 def test_records_are_linked_to_intact_pictures_only(spark, data_dir, tmp_path):
     findings = run_sql(data_dir, ledger_sql.LEDGER_STORE_RECONCILIATION).to_pylist()
     intact = {row["request_key"] for row in findings if row["finding"] == "OK"}
