@@ -16,6 +16,7 @@ from incident_lake.operators import scaling
 from incident_lake.operators.indicator_search import IndicatorBlocks
 from incident_lake.operators.neighbours import APPROXIMATE_SLACK, nearest_neighbours
 from incident_lake.operators.oversampling import oversample
+from incident_lake.operators.skew import salted
 from incident_lake.plans import learning
 from incident_lake.sources.tables import read_table
 from incident_lake.sources.versions import Output
@@ -60,6 +61,44 @@ def test_search_by_blocks_of_indicators_is_exact(spark, one_hot):
     assert_rows(nearest_neighbours(frame, 73, cell_rows=12), _truth(rows))
 
 
+def _encoded(count):
+    """Rows of fourteen categories with three levels each."""
+    levels = np.random.default_rng(7).geometric(0.6, (count, 14)).clip(1, 3) - 1
+    points = np.eye(3)[levels].reshape(count, -1)
+    return points, [{"row_id": row, "label": 0, "features": point} for row, point in enumerate(points.tolist())]
+
+
+@pytest.mark.parametrize(("comparisons_per_key", "keys_per_member"), [(0, range(22, 121)), (100, range(1, 22))])
+def test_coarser_keys_find_the_same_rows_with_fewer_copies(spark, monkeypatch, comparisons_per_key, keys_per_member):
+    monkeypatch.setattr("incident_lake.operators.indicator_search._COMPARISONS_PER_KEY", comparisons_per_key)
+    points, rows = _encoded(300)
+    frame = spark.createDataFrame(as_table("training_vectors", rows))
+    sparse = frame.withColumn("features", to_sparse(F.col("features")))
+    blocks, queries = IndicatorBlocks.of(sparse, 42), sparse.withColumn("reach", F.col("row_id") % 6 * 2.0)
+    assert blocks.keyed_sides(queries, sparse)[1].count() // 300 in keys_per_member
+    squared = ((points[:, None] - points) ** 2).sum(axis=2)
+    near = (pair for pair in np.argwhere(squared <= np.arange(300)[:, None] % 6 * 2).tolist() if pair[0] != pair[1])
+    expected = ({"row_id": one, "neighbour_id": other, "squared": float(squared[one, other])} for one, other in near)
+    assert_rows(blocks.search(queries, sparse), expected)
+    assert blocks.search(queries.limit(0), sparse, 5).isEmpty()
+
+
+def test_a_row_travels_once_for_several_cells(spark, monkeypatch):
+    salting, (_, rows) = Mock(wraps=salted), _encoded(300)
+    monkeypatch.setattr("incident_lake.operators.neighbours.salted", salting)
+    found = nearest_neighbours(spark.createDataFrame(as_table("training_vectors", rows)), 42, cell_rows=24)
+    assert_rows(found, _truth(rows))
+    assert salting.call_args.args[0].count() < 5 * len(rows)
+
+
+def test_repeated_rows_and_null_vectors_are_searched_like_any_other(spark):
+    places = [(row, [float(row**2)]) for row in range(1, 13)]
+    rows = [{"row_id": row, "label": 0, "features": point} for row, point in [*places, places[5], (0, None)]]
+    found = nearest_neighbours(spark.createDataFrame(as_table("training_vectors", rows)), 1, count=2, cell_rows=3)
+    expected = [(0, 1, 1, 1.0), (0, 2, 2, 4.0), (6, 1, 5, 11.0), (6, 2, 5, 11.0), (7, 1, 6, 13.0), (7, 2, 6, 13.0)]
+    assert sorted(found.where("row_id in (0, 6, 7)").collect()) == expected
+
+
 @settings(deadline=None, database=None)
 @given(
     arrays(float, st.tuples(st.integers(2, 60), st.integers(1, 4)), elements=st.sampled_from([-2, 0, 0.5, 1, 1e6])),
